@@ -23,7 +23,7 @@ def great_circle_km(here: Column, there: Column) -> Column:
 
 
 def cartesian_km(latitude: Column, longitude: Column) -> list[Column]:
-    """Earth-centred ``x``, ``y`` and ``z``, in which poles and the date line are nothing special."""
+    """Earth-centred ``x``, ``y`` and ``z``, which have no seam at poles or date line."""
     north, east = F.radians(latitude), F.radians(longitude)
     return [
         (EARTH_RADIUS_KM * F.cos(north) * F.cos(east)).alias("x"),

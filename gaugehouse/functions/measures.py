@@ -21,9 +21,13 @@ def canonical_code(name: Column) -> Column:
     return F.coalesce(look_up(name, {m.alias: m.code for m in MEASURES if m.alias}), name)
 
 
-def repaired_unit(raw_unit: Column, code: Column) -> Column:
-    """The unit with its degree sign restored, or the standard one where none was given."""
-    unit = strip(F.replace(or_empty(raw_unit), F.lit("\N{REPLACEMENT CHARACTER}"), F.lit("°")))
+def tidy_unit(raw_unit: Column) -> Column:
+    """The unit text without padding, and with the degree sign that a wrong encoding destroyed."""
+    return strip(F.replace(or_empty(raw_unit), F.lit("\N{REPLACEMENT CHARACTER}"), F.lit("°")))
+
+
+def repaired_unit(unit: Column, code: Column) -> Column:
+    """A ``tidy_unit`` with Celsius spelled one way, or the standard one where none was given."""
     standard = look_up(code, {m.code: m.unit for m in MEASURES})
     return (
         F.when(unit.rlike(r"(?i)\A(?:mslp)?\z"), F.coalesce(standard, unit))

@@ -5,33 +5,20 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The code points with the Unicode White_Space property.
-_WHITE_SPACE_POINTS = (
-    *range(0x09, 0x0E),
-    0x20,
-    0x85,
-    0xA0,
-    0x1680,
-    *range(0x2000, 0x200B),
-    0x2028,
-    0x2029,
-    0x202F,
-    0x205F,
-    0x3000,
-)
-WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
-
 # Possessive quantifiers keep matching linear on long junk.
-_INTEGER = r"\A[+-]?+[0-9]++\z"
-_DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+_PADDING = r"\p{IsWhite_Space}*+"
+_STRIPPED = rf"(?s)\A{_PADDING}(.*\P{{IsWhite_Space}})"
+_INTEGER = rf"\A{_PADDING}([+-]?+[0-9]++){_PADDING}\z"
+_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_DECIMAL = rf"\A{_PADDING}({_NUMBER}){_PADDING}\z"
 _AFTER_BRACKET = r"(?<=\()[+-]?+[0-9]++(?:\.[0-9]++)?+"
 
 _SIZE_UNITS = ("bytes", "kB", "MB", "GB", "TB")
 
 
 def strip(text: Column) -> Column:
-    """The text without surrounding white space; ``trim`` alone would remove only blanks."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without surrounding Unicode white space; ``trim`` would remove only blanks."""
+    return F.regexp_extract(text, _STRIPPED, 1)
 
 
 def or_empty(text: Column | str) -> Column:
@@ -50,26 +37,30 @@ def look_up(text: Column, entries: dict) -> Column:
 
 
 def parse_integer(text: Column) -> Column:
-    """A signed run of ASCII digits that fits 64 bits."""
-    return F.regexp_substr(strip(text), F.lit(_INTEGER)).try_cast("bigint")
+    """A signed run of ASCII digits that fits 64 bits, padded or not."""
+    return F.regexp_extract(text, _INTEGER, 1).try_cast("bigint")
 
 
-def is_decimal(text: Column) -> Column:
-    return strip(text).rlike(_DECIMAL)
+def decimal_digits(text: Column) -> Column:
+    """The text without its padding if it is a decimal number, else the empty string.
 
+    A bare cast would also take ``25F``, ``0x1p3`` and ``nan``.
+    """
+    return F.regexp_extract(text, _DECIMAL, 1)
 
-def parse_decimal(text: Column) -> Column:
-    """A finite decimal number. A bare cast would also take ``25F``, ``0x1p3`` and ``nan``."""
-    return _finite(F.regexp_substr(strip(text), F.lit(_DECIMAL)))
 
+def bracketed_digits(text: Column) -> Column:
+    """The first number directly after an opening bracket, as in ``SW (231.4°)``, else null."""
+    return F.regexp_substr(text, F.lit(_AFTER_BRACKET))
 
-def parse_bracketed(text: Column) -> Column:
-    """The first number directly after an opening bracket, as in ``SW (231.4°)``."""
-    return _finite(F.regexp_substr(text, F.lit(_AFTER_BRACKET)))
 
+def finite_number(digits: Column) -> Column:
+    """The digits as a double. The remainder by infinity is NaN only where they overflow."""
+    return F.nanvl(F.nullif(digits, F.lit("")).try_cast("double") % math.inf, F.lit(None))
 
-def _finite(digits: Column) -> Column:
-    return F.nullif(F.nullif(digits.try_cast("double"), F.lit(math.inf)), F.lit(-math.inf))
+
+def parse_decimal(text: Column) -> Column:
+    return finite_number(decimal_digits(text))
 
 
 def readable_size(size: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gaugehouse.catalog import STEADY_MEASURES
 from gaugehouse.functions.text import look_up
 from gaugehouse.functions.times import HOUR, floor_to, micros, micros_between
+from gaugehouse.operators.joins import broadcast_if_small
 from gaugehouse.sources.scratch import materialize
 from gaugehouse.tables import SERIES
 
@@ -42,7 +43,8 @@ def _hour_summaries(readings: DataFrame) -> DataFrame:
     measured = readings.withColumn("value", F.col("value").cast("double"))
     return measured.groupBy(_SERIES_HOUR).agg(
         trimmed.otherwise((low + high) / 2).alias("typical"),
-        F.when(low == high, low).alias("constant"),
+        low.alias("low"),
+        high.alias("high"),
         count.alias("readings"),
         F.min("observed_at").alias("first"),
         F.max("observed_at").alias("last"),
@@ -81,7 +83,8 @@ def _with_expectations(hours: DataFrame, history: DataFrame, stations: DataFrame
 
 def _with_scatter(hours: DataFrame) -> DataFrame:
     """Add ``scatter``: how far this sensor usually is from what is expected of it."""
-    usual_miss = _median(F.abs(F.col("typical") - F.col("expected"))).over(Window.partitionBy(SERIES))
+    miss = F.abs(F.col("typical") - F.col("expected"))
+    usual_miss = _median(miss).over(Window.partitionBy(SERIES))
     least = look_up(F.col("parameter"), _LEAST_SCATTER)
     return hours.withColumn("scatter", F.greatest(_MAD_TO_SIGMA * usual_miss, least))
 
@@ -90,7 +93,7 @@ def _with_stuck_values(hours: DataFrame) -> DataFrame:
     """Add ``stuck_at``: the values of long constant spells that cover the hour or border on it."""
     in_order = Window.partitionBy(SERIES).orderBy("hour_start")
     spell = Window.partitionBy(*SERIES, "spell")
-    constant = F.col("constant")
+    constant = F.when(F.col("low") == F.col("high"), F.col("low"))
     continues = F.coalesce(constant == F.lag(constant).over(in_order), F.lit(False))
     lasted = micros_between(F.min("first").over(spell), F.max("last").over(spell))
     saturated = (F.col("parameter") == "humidity") & (constant == _SATURATED_HUMIDITY)
@@ -102,6 +105,17 @@ def _with_stuck_values(hours: DataFrame) -> DataFrame:
     )
 
 
+def _score(value: Column) -> Column:
+    return F.abs(value - F.col("expected")) / F.col("scatter")
+
+
+def _suspect_hours(hours: DataFrame) -> DataFrame:
+    """The few hours whose readings need to be looked at one by one."""
+    worst = F.greatest(_score(F.col("low")), _score(F.col("high")))
+    suspect = hours.where((worst > SPIKE_SCORE) | F.exists("stuck_at", F.isnotnull))
+    return materialize(suspect.select(*_SERIES_HOUR, "expected", "scatter", "stuck_at"), "suspects")
+
+
 def sensor_anomalies(readings: DataFrame, history: DataFrame, stations: DataFrame) -> DataFrame:
     """The readings of the steady measures whose ``anomaly`` is ``stuck`` or ``spike``.
 
@@ -116,8 +130,8 @@ def sensor_anomalies(readings: DataFrame, history: DataFrame, stations: DataFram
         F.col("score") > SPIKE_SCORE, "spike"
     )
     return (
-        steady.join(learned, _SERIES_HOUR)
-        .withColumn("score", F.abs(value - F.col("expected")) / F.col("scatter"))
+        steady.join(broadcast_if_small(_suspect_hours(learned)), _SERIES_HOUR)
+        .withColumn("score", _score(value))
         .select(*SERIES, "observed_at", "value", "expected", "score", anomaly.alias("anomaly"))
         .where(F.isnotnull("anomaly"))
     )

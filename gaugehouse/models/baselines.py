@@ -35,10 +35,8 @@ def _fences(count: int, total: int, squares: int) -> tuple[int, int]:
 
 def _clip(levels: list[int], counts: list[int]) -> tuple:
     """The ``_OUTCOME`` for ascending levels. What is kept is always one stretch of them."""
-    moments = [
-        list(accumulate((n * level**power for level, n in zip(levels, counts, strict=True)), initial=0))
-        for power in range(3)
-    ]
+    bars = list(zip(levels, counts, strict=True))
+    moments = [[0, *accumulate(n * level**power for level, n in bars)] for power in range(3)]
     start, stop, passes = 0, len(levels), 0
     while True:
         kept, total, squares = (sums[stop] - sums[start] for sums in moments)
@@ -68,7 +66,8 @@ def _clip_in_tasks(counts: DataFrame) -> DataFrame:
 def _clip_across_tasks(counts: DataFrame, series: DataFrame) -> list[DataFrame]:
     @F.pandas_udf("low bigint, high bigint")
     def fences(count: pd.Series, total: pd.Series, squares: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_fences(*map(int, m)) for m in zip(count, total, squares, strict=True)])
+        moments = zip(count, total, squares, strict=True)
+        return pd.DataFrame([_fences(*map(int, sums)) for sums in moments])
 
     level, count = F.col("level"), F.col("count")
     exact = level.cast("decimal(11,0)")
@@ -86,8 +85,9 @@ def _clip_across_tasks(counts: DataFrame, series: DataFrame) -> list[DataFrame]:
                 F.min(level).alias("low"),
                 F.max(level).alias("high"),
             )
+            .withColumn("fence", fences("kept", "total", "squares"))
         )
-        moments = materialize(moments.withColumn("fence", fences("kept", "total", "squares")), "fences")
+        moments = materialize(moments, "fences")
         outcomes.append(
             moments.where(settled).select(
                 *SERIES,

@@ -45,7 +45,7 @@ def climate_classes(readings: DataFrame, classes: int = 3) -> DataFrame:
     names = list(_MEDIANS.values())
     moments = (F.struct(F.avg(name), F.stddev_pop(name)) for name in names)
     stations, *scales = typical.agg(F.count("*"), *moments).first()
-    if not stations:
+    if not any(deviation for _, deviation in scales):
         return typical.withColumn("cluster", F.lit(0))
     standardised = {
         f"standard_{name}": (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
@@ -56,4 +56,6 @@ def climate_classes(readings: DataFrame, classes: int = 3) -> DataFrame:
     model = _best_of_several_starts(points, stations, classes)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(set(centres)).index(centre) for centre in centres])
-    return model.transform(points).select(*typical.columns, F.get(numbers, "prediction").alias("cluster"))
+    return model.transform(points).select(
+        *typical.columns, F.get(numbers, "prediction").alias("cluster")
+    )

@@ -32,7 +32,7 @@ def _fences(examples: DataFrame) -> Fences | None:
 
 
 def _terms(fences: Fences) -> dict[str, Column]:
-    """The terms of a quadratic surface. Inputs are held inside the fences, so it cannot run away."""
+    """The terms of a quadratic surface, with inputs held in the fences so it cannot run away."""
 
     def scaled(name: str) -> Column:
         low, high = fences[name]
@@ -54,7 +54,7 @@ def fit(labelled: DataFrame) -> Column:
     assembler = VectorAssembler(inputCols=list(terms), outputCol="features")
     regression = LinearRegression(labelCol=_LABEL, solver="normal", regParam=1e-4)
     model = regression.fit(assembler.transform(labelled.withColumns(terms)))
-    weighted = zip(model.coefficients.tolist(), terms.values(), strict=True)
+    weighted = zip(model.coefficients.toArray().tolist(), terms.values(), strict=True)
     return model.intercept + sum(weight * term for weight, term in weighted)
 
 

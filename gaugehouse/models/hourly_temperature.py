@@ -32,10 +32,11 @@ def predict_next_hour(hours: DataFrame, learn_before: datetime) -> DataFrame:
     )
     earlier = F.col("hour_start") < instant(learn_before)
     change = (F.col("actual") - F.col("previous")).cast("double")
-    usual = steps.where(earlier).groupBy("hour_of_day").agg(F.percentile_approx(change, 0.5).alias("change"))
+    median_change = F.percentile_approx(change, 0.5).alias("change")
+    at_most_24_rows = steps.where(earlier).groupBy("hour_of_day").agg(median_change)
     return (
         steps.where(~earlier)
-        .join(F.broadcast(usual), "hour_of_day", "left")
+        .join(F.broadcast(at_most_24_rows), "hour_of_day", "left")
         .withColumn("predicted", F.col("previous").cast("double") + F.zeroifnull("change"))
         .drop("hour_of_day", "change")
     )

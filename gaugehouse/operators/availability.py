@@ -31,7 +31,9 @@ def _sliced_series(readings: DataFrame, busy_rows: int) -> DataFrame:
     return slice_busy_keys(timed, SERIES, floor_to("observed_at", MINUTE), busy_rows)
 
 
-def reporting_gaps(readings: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def reporting_gaps(
+    readings: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The silences in which a series went stale; ``gap_end`` is null for one still open.
 
     No such silence fits inside a slot of its own length, so only each slot's first and last
@@ -70,7 +72,8 @@ def uptime(
 ) -> DataFrame:
     """For how much of the retention period each series' current reading was fresh and valid."""
     period = policy.raw_retention
-    linked = with_neighbours(_sliced_series(readings, busy_rows), SERIES, "observed_at", "observed_at")
+    sliced = _sliced_series(readings, busy_rows)
+    linked = with_neighbours(sliced, SERIES, "observed_at", "observed_at")
     start = F.greatest("observed_at", instant(as_of, -period))
     end = F.least("next", shifted("observed_at", policy.stale_after), instant(as_of))
     covered = F.when(F.isnotnull("value") & (start < end), micros_between(start, end)).otherwise(0)
@@ -137,6 +140,7 @@ def ingest_latency(readings: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
     delays = histogram(
         readings, ["site_id"], F.greatest(micros_between("observed_at", "ingested_at"), F.lit(-1))
     )
+    stale = delay > micros(policy.stale_after)
     misdated = F.col("future_readings")
     dated = F.col("readings") - misdated
 
@@ -148,7 +152,7 @@ def ingest_latency(readings: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
     totals = delays.groupBy("site_id").agg(
         F.sum(count).alias("readings"),
         F.sum(F.when(delay < 0, count).otherwise(0)).alias("future_readings"),
-        F.sum(F.when(delay > micros(policy.stale_after), count).otherwise(0)).alias("stale_on_arrival"),
+        F.sum(F.when(stale, count).otherwise(0)).alias("stale_on_arrival"),
     )
     found = levels_at_ranks(delays, ["site_id"], totals.withColumns(ranks), list(ranks))
     return found.withColumns({name: F.col(name) / micros(SECOND) for name in ranks})

@@ -35,27 +35,27 @@ def gate(parsed: DataFrame, feeds: Sequence[str] = STANDARD_FEEDS) -> DataFrame:
         F.count_if(outcome == "invalid").alias("invalid"),
         F.count_if(outcome == "unreadable").alias("unreadable"),
     )
-
-    def of_last_attempts(name: str) -> list[Column]:
-        attempt_at = [F.when(F.col("requested") == feed, F.col("response_id")) for feed in feeds]
-        return [F.max_by(name, attempt) for attempt in attempt_at]
+    attempt = F.struct("response_id", "valid", "invalid", "unreadable")
+    last_attempts = (F.max(F.when(F.col("requested") == feed, attempt)) for feed in feeds)
+    failed = F.zip_with(
+        F.lit(list(feeds)), "counted.valid", lambda feed, valid: F.when(
+            F.zeroifnull(valid) == 0, feed
+        )
+    )
 
     def total(name: str) -> Column:
-        return sum(map(F.zeroifnull, of_last_attempts(name))).alias(f"{name}_records")
+        counts = F.array_compact(f"counted.{name}")
+        return F.aggregate(counts, F.lit(0).cast("bigint"), lambda a, b: a + b)
 
-    failed = [
-        F.when(F.zeroifnull(valid) == 0, feed)
-        for feed, valid in zip(feeds, of_last_attempts("valid"), strict=True)
-    ]
     stage = F.when(~F.col("loadable"), "extract").when(F.col("unreadable_records") > 0, "transform")
     return (
         attempts.groupBy("batch_id")
-        .agg(
-            F.concat_ws(",", *failed).alias("failed_feeds"),
-            total("valid"),
-            total("invalid"),
-            total("unreadable"),
-            F.array(*of_last_attempts("response_id")).alias("responses"),
+        .agg(F.array(*last_attempts).alias("counted"))
+        .select(
+            "batch_id",
+            F.array_join(failed, ",").alias("failed_feeds"),
+            *(total(name).alias(f"{name}_records") for name in ("valid", "invalid", "unreadable")),
+            F.col("counted.response_id").alias("responses"),
         )
         .withColumn("loadable", F.col("failed_feeds") == "")
         .withColumn("failed_stage", stage)
@@ -90,7 +90,9 @@ def split_star(records: DataFrame, within: tuple[str, ...] = ()) -> tuple[DataFr
 
 def exit_codes(verdicts: DataFrame) -> DataFrame:
     """Add the ``exit_code`` that goes with each batch's ``failed_stage``."""
-    return verdicts.withColumn("exit_code", F.zeroifnull(look_up(F.col("failed_stage"), EXIT_CODES)))
+    return verdicts.withColumn(
+        "exit_code", F.zeroifnull(look_up(F.col("failed_stage"), EXIT_CODES))
+    )
 
 
 def check_limits(
@@ -122,5 +124,7 @@ def preview(readings: DataFrame, rows: int = 5) -> DataFrame:
     Spark applies the limit in every task before the shuffle, so a huge batch costs no more.
     """
     place = F.row_number().over(Window.partitionBy("batch_id").orderBy(*READING_KEY))
-    numbered = readings.select("batch_id", place.alias("preview_row"), *READING_KEY, "value", "unit")
+    numbered = readings.select(
+        "batch_id", place.alias("preview_row"), *READING_KEY, "value", "unit"
+    )
     return numbered.where(F.col("preview_row") <= rows).join(profile(readings), "batch_id")

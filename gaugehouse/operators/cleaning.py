@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.catalog import STANDARD_FEEDS
-from gaugehouse.functions.measures import canonical_code, is_fault, repaired_unit
+from gaugehouse.functions.measures import canonical_code, is_fault, repaired_unit, tidy_unit
 from gaugehouse.functions.text import (
+    bracketed_digits,
+    decimal_digits,
+    finite_number,
     or_else,
     or_empty,
-    parse_bracketed,
     parse_decimal,
     parse_integer,
     strip,
@@ -31,9 +33,9 @@ def stated_parameter() -> Column:
 def _parse_values(records: DataFrame, parameter: Column) -> DataFrame:
     """Replace ``parameter`` by its code and add ``parsed``, the value before the fault rule."""
     text = F.col("value")
-    bearing = F.when(F.col("parameter") == "wind-direction", parse_bracketed(text))
+    bearing = F.when(F.col("parameter") == "wind-direction", bracketed_digits(text))
     return records.withColumn("parameter", canonical_code(parameter)).withColumn(
-        "parsed", F.coalesce(parse_decimal(text), bearing)
+        "parsed", finite_number(F.coalesce(bearing, decimal_digits(text)))
     )
 
 
@@ -49,7 +51,7 @@ def clean_records(
     fault keeps its row, with a null value, so that the station shows as offline rather than stale.
     """
     parsed = _parse_values(records, stated_parameter() if parameter is None else parameter)
-    return parsed.select(
+    return parsed.withColumn("unit", tidy_unit(F.col("readable_unit"))).select(
         *keep,
         parse_integer(F.col("site_id")).alias("site_id"),
         strip(F.col("site_name")).alias("site_name"),
@@ -58,7 +60,7 @@ def clean_records(
         "parameter",
         parse_wall_clock(F.col("observed_at"), policy.zone).alias("observed_at"),
         F.when(~is_fault(F.col("parsed"), F.col("parameter")), F.col("parsed")).alias("value"),
-        repaired_unit(F.col("readable_unit"), F.col("parameter")).alias("unit"),
+        repaired_unit(F.col("unit"), F.col("parameter")).alias("unit"),
     )
 
 
@@ -85,7 +87,7 @@ def wind_degrees(records: DataFrame) -> DataFrame:
     source = F.when(bracket.isNotNull(), "bracket").when(plain.isNotNull(), "plain")
     return (
         records.where(canonical_code(stated_parameter()) == "wind-direction")
-        .withColumn("bracket", parse_bracketed(F.col("value")))
+        .withColumn("bracket", finite_number(bracketed_digits(F.col("value"))))
         .withColumn("plain", parse_decimal(F.col("value")))
         .select(
             "record_id",
@@ -134,6 +136,6 @@ def unit_repairs(records: DataFrame) -> DataFrame:
     return spellings.select(
         "parameter",
         "raw_unit",
-        repaired_unit(F.col("raw_unit"), F.col("parameter")).alias("unit"),
+        repaired_unit(tidy_unit(F.col("raw_unit")), F.col("parameter")).alias("unit"),
         F.col("count").alias("record_count"),
     )

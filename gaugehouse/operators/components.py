@@ -11,7 +11,7 @@ from gaugehouse.sources.scratch import materialize
 
 
 def _leaders_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node of a batch of edges, the node with the lowest lot that the batch links it to."""
+    """For each node in a batch of edges, the lowest-lot node that the batch connects it to."""
     for batch in batches:
         a, b, lot_a, lot_b = (column.to_numpy() for column in batch.columns)
         nodes, seen_at, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)

@@ -80,14 +80,14 @@ def screen_records(
     """
     carried = records.withColumn("raw", F.struct(*records.columns))
     cleaned = clean_records(carried, "record_id", "batch_id", "fetched_at", "raw", policy=policy)
-    sources = {
+    sources = {name: F.col("raw")[name] for name in CLEAN_COLUMNS} | {
         "latitude": F.col("raw.lat"),
         "longitude": F.col("raw.lon"),
         "parameter": or_else("raw.requested", "raw.parameter"),
         "unit": F.col("raw.readable_unit"),
     }
     reason = F.col("reason")
-    texts = (F.when(reason == name, sources.get(name, F.col("raw")[name])) for name in CLEAN_COLUMNS)
+    texts = (F.when(reason == name, text) for name, text in sources.items())
     return (
         flag_known_codes(cleaned, catalog)
         .withColumn("reason", F.coalesce(*(F.when(rule.broken, rule.column) for rule in _rules())))

@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.operators import rollups
-from gaugehouse.operators.dedupe import batch_offers, last_seen_stations
+from gaugehouse.operators.dedupe import batch_offers, last_seen_stations, newest_readings
 from gaugehouse.operators.joins import flag_known_codes
 from gaugehouse.operators.merges import flag_stored
 from gaugehouse.operators.sequences import BUSY_ROWS, runs, slice_busy_keys
+from gaugehouse.policy import DEFAULT_POLICY, Policy
 from gaugehouse.session import literal_frame, union_all
-from gaugehouse.tables import AGG_HOURLY, READING_KEY, SERIES, STATION_DETAILS, STATISTICS
+from gaugehouse.tables import (
+    AGG_DAILY,
+    AGG_HOURLY,
+    READING_KEY,
+    SERIES,
+    STATION_DETAILS,
+    STATISTICS,
+)
 
 
 def duplicate_keys(queue: DataFrame, stored: DataFrame) -> DataFrame:
@@ -28,7 +36,9 @@ def duplicate_keys(queue: DataFrame, stored: DataFrame) -> DataFrame:
     return flag_stored(queued, stored).where((F.col("staged_rows") > 1) | F.col("already_stored"))
 
 
-def orphans(children: Mapping[str, DataFrame], stations: DataFrame, catalog: DataFrame) -> DataFrame:
+def orphans(
+    children: Mapping[str, DataFrame], stations: DataFrame, catalog: DataFrame
+) -> DataFrame:
     """Per child table and key column, the rows that point to no station or no parameter.
 
     Each table is scanned once and shrinks to a count per series before it meets the dimensions.
@@ -112,3 +122,39 @@ def hourly_disagreements(hours: DataFrame, readings: DataFrame) -> DataFrame:
         F.col("stored.avg_value").alias("stored_avg"),
     )
     return compared.where(F.isnotnull("problem"))
+
+
+def snapshot_disagreements(snapshot: DataFrame, readings: DataFrame) -> DataFrame:
+    """The series whose snapshot row is ``missing``, ``behind`` its newest reading or ``different``.
+
+    A row that is ahead of the readings is fine, since readings expire and the snapshot does not.
+    """
+    shown = F.struct("observed_at", "value")
+    raw = newest_readings(readings).select(*SERIES, shown.alias("raw"))
+    problem = (
+        F.when(F.isnull("stored"), "missing")
+        .when(F.col("stored.observed_at") < F.col("raw.observed_at"), "behind")
+        .when(F.col("stored.observed_at") > F.col("raw.observed_at"), None)
+        .when(F.col("stored") != F.col("raw"), "different")
+    )
+    compared = raw.join(snapshot.select(*SERIES, shown.alias("stored")), SERIES, "left").select(
+        *SERIES,
+        problem.alias("problem"),
+        F.col("raw.observed_at").alias("raw_observed_at"),
+        F.col("raw.value").alias("raw_value"),
+        F.col("stored.observed_at").alias("stored_observed_at"),
+        F.col("stored.value").alias("stored_value"),
+    )
+    return compared.where(F.isnotnull("problem"))
+
+
+def eroded_days(days: DataFrame, hours: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The days whose hours hold more samples than their own summary, rebuilt from those hours.
+
+    A load recomputes a day from whatever readings of it are left, so an unsealed day loses samples
+    as they expire. ``stored_count`` is null for a day that has no summary at all.
+    """
+    key = list(AGG_DAILY.key)
+    stored = days.select(*key, F.col("sample_count").alias("stored_count"))
+    rebuilt = rollups.daily_from_hourly(hours, policy).join(stored, key, "left")
+    return rebuilt.where(F.col("sample_count") > F.zeroifnull("stored_count"))

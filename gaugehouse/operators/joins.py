@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_HASHES = 2_000_000
 CODES_PER_PAGE = 256
 
 
@@ -19,6 +20,20 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
 
 
+def narrowed_to(
+    large: DataFrame, small: DataFrame, keys: list[str], max_rows: int = MAX_BROADCAST_HASHES
+) -> DataFrame:
+    """The large frame without most rows that cannot match the small one, ahead of joining them.
+
+    An outer or anti join must shuffle its large side even when the other is tiny. A broadcast of
+    key hashes thins it out first; beyond ``max_rows`` the frame is returned whole.
+    """
+    if small.count() > max_rows:
+        return large
+    hashes = F.broadcast(small.select(F.xxhash64(*keys).alias("key_hash")))
+    return large.join(hashes, F.xxhash64(*keys) == F.col("key_hash"), "left_semi")
+
+
 def catalog_entries(catalog: DataFrame) -> DataFrame:
     """The parameter catalog under the column names that readings and views use."""
     return catalog.select(
@@ -30,12 +45,14 @@ def catalog_entries(catalog: DataFrame) -> DataFrame:
 
 def flag_known_codes(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``known_code``: whether the row's parameter is exactly a code of the catalog."""
-    codes = catalog.select(F.col("parameter_code").alias("known_code"))
-    matched = rows.join(broadcast_if_small(codes), F.col("parameter") == F.col("known_code"), "left")
+    codes = broadcast_if_small(catalog.select(F.col("parameter_code").alias("known_code")))
+    matched = rows.join(codes, F.col("parameter") == F.col("known_code"), "left")
     return matched.withColumn("known_code", F.col("known_code").isNotNull())
 
 
-def for_every_code(rows: DataFrame, catalog: DataFrame, page_size: int = CODES_PER_PAGE) -> DataFrame:
+def for_every_code(
+    rows: DataFrame, catalog: DataFrame, page_size: int = CODES_PER_PAGE
+) -> DataFrame:
     """Repeat each row for every catalog entry, adding the columns of ``catalog_entries``.
 
     A catalog of ordinary size becomes one array that each task unfolds, without any shuffle. A
@@ -46,6 +63,7 @@ def for_every_code(rows: DataFrame, catalog: DataFrame, page_size: int = CODES_P
     pages = -(-catalog.count() // page_size)
     if pages <= 1:
         return rows.select("*", F.inline(entries.agg(page).scalar()))
-    paged = entries.groupBy(F.pmod(F.hash("parameter"), pages).alias("page")).agg(page.alias("entries"))
+    number = F.pmod(F.hash("parameter"), pages).alias("page")
+    paged = entries.groupBy(number).agg(page.alias("entries"))
     wanted = rows.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(pages - 1))))
     return wanted.join(paged, "page").select(*rows.columns, F.inline("entries"))

@@ -14,11 +14,12 @@ def kpi_board(latest_view: DataFrame, *by: str) -> DataFrame:
     computed for every time and the newest picked afterwards, which takes one scan and no join.
     """
     parameter, value = F.col("parameter"), F.col("value")
-    shown = parameter.isin("temperature", "rainfall")
+    time = F.when(parameter.isin("temperature", "rainfall"), F.col("observed_at")).alias("time")
+    has_temperature = (parameter == "temperature") & value.isNotNull()
     hottest_first = F.struct(-value, F.lower("site_name"), "site_name")
-    per_time = latest_view.groupBy(*by, "parameter", F.when(shown, F.col("observed_at")).alias("time")).agg(
+    per_time = latest_view.groupBy(*by, "parameter", time).agg(
         F.avg(value.cast("double")).alias("mean"),
-        F.min(F.when((parameter == "temperature") & value.isNotNull(), hottest_first)).alias("hottest"),
+        F.min(F.when(has_temperature, hottest_first)).alias("hottest"),
         F.max("observed_at_manila").alias("local_time"),
         F.count_if(F.col("station_status") == ACTIVE).alias("active"),
         F.count_if(F.col("station_status") != ACTIVE).alias("offline"),

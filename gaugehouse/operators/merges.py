@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from gaugehouse.catalog import MEASURES, STANDARD_FEEDS, Fault
 from gaugehouse.functions.times import HOUR, floor_to, instant, local_date, local_midnight
+from gaugehouse.operators.dedupe import winning_offers
+from gaugehouse.operators.joins import narrowed_to
 from gaugehouse.policy import DEFAULT_POLICY, Policy
 from gaugehouse.session import literal_frame
 from gaugehouse.tables import (
@@ -61,9 +63,10 @@ def flag_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(keys, READING_KEY, "left").fillna({"already_stored": False})
 
 
-def unseen_readings(offers: DataFrame, stored: DataFrame) -> DataFrame:
-    """The offers whose key is not stored yet, each with a new ``reading_id``."""
-    return with_reading_ids(offers.join(stored, READING_KEY, "left_anti"), stored)
+def unseen_readings(queue: DataFrame, stored: DataFrame) -> DataFrame:
+    """The queue's winning offers whose key is not stored yet, each with a new ``reading_id``."""
+    rivals = narrowed_to(stored, queue, READING_KEY)
+    return with_reading_ids(winning_offers(queue).join(rivals, READING_KEY, "left_anti"), stored)
 
 
 def with_reading_ids(readings: DataFrame, stored: DataFrame) -> DataFrame:
@@ -80,7 +83,9 @@ def with_reading_ids(readings: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def merge_latest(stored: DataFrame, candidates: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def merge_latest(
+    stored: DataFrame, candidates: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Replace a series' snapshot row when the candidate's time or value differs from it."""
     old_time, new_time = F.col("old.observed_at"), F.col("new.observed_at")
     unchanged = (new_time == old_time) & F.col("new.value").eqNullSafe(F.col("old.value"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.json_values import is_truthy, json_type, members
-from gaugehouse.functions.text import is_decimal, or_empty, strip
+from gaugehouse.functions.text import decimal_digits, or_empty, strip
 from gaugehouse.operators.cleaning import clean_records
 from gaugehouse.policy import DEFAULT_POLICY, Policy
 from gaugehouse.session import apply_required_settings
@@ -69,12 +69,13 @@ def raw_records(responses: DataFrame) -> DataFrame:
     """Every element of the accepted responses as JSON text, with its type and station name."""
     # Variants respell numbers (1.0 as 1), so the elements' text comes from a second, untyped parse.
     as_written = F.from_json("text", "data array<string>")["data"]
-    elements = unnest(open_envelopes(responses).withColumn("as_written", as_written))
-    element, name = F.col("element"), F.col("name")
-    unquoted = F.col("element_type") == "string"
-    record = F.coalesce(F.when(~unquoted, F.get("as_written", "pos")), F.to_json(element))
+    both = F.arrays_zip("data", F.coalesce(as_written, F.array()).alias("as_written"))
+    element, name = F.col("element.data"), F.col("name")
+    lost_its_quotes = F.col("element_type") == "string"
+    record = F.coalesce(F.when(~lost_its_quotes, F.col("element.as_written")), F.to_json(element))
     return (
-        elements.where(F.col("pos").isNotNull())
+        unnest(open_envelopes(responses).withColumn("data", both))
+        .where(F.isnotnull("pos"))
         .withColumn("element_type", json_type(element))
         .withColumn("name", F.try_variant_get(element, "$.site_name", "variant"))
         .select(
@@ -96,7 +97,7 @@ def _breaks_rule(field: str) -> Column:
     if field == "site_id":
         return wrong_type | ((kind == "number") & (value.try_cast("double") % 1 != 0))
     if field in ("lat", "lon"):
-        return wrong_type | ((kind == "string") & ~is_decimal(value.try_cast("string")))
+        return wrong_type | ((kind == "string") & (decimal_digits(value.try_cast("string")) == ""))
     return wrong_type
 
 
@@ -117,15 +118,19 @@ def validate(elements: DataFrame) -> DataFrame:
     )
 
 
-def _as_flat_text(validated: DataFrame) -> DataFrame:
+def _as_flat_text(validated: DataFrame, *keep: str) -> DataFrame:
     """Spell the fields as a flat delivery would, so that one set of cleaning rules serves both."""
     fields = F.col("fields")
     text = {field: fields[field].try_cast("string") for field in RECORD_FIELDS}
+    del text["readable_parameter"]
     for field, kind in (("site_id", "number"), ("value", "boolean")):
         whole_number = fields[field].try_cast("bigint").cast("string")
         text[field] = F.when(F.col(f"{field}_type") == kind, whole_number).otherwise(text[field])
     text["value"] = F.when(~F.col("value_type").isin("array", "object"), text["value"])
-    return validated.withColumns(text)
+    row = F.struct(*keep, *(column.alias(field) for field, column in text.items()))
+    # Passing through a generator starts a new generated method. Validating and cleaning in a single
+    # one would exceed the size that the JVM is willing to compile.
+    return validated.select(F.array(row).alias("row")).select(F.inline_outer("row"))
 
 
 def parse_responses(responses: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -139,8 +144,10 @@ def parse_responses(responses: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
     - ``unreadable``: the record is valid, but its id or time (``reason``) does not parse;
     - ``clean``: the cleaned columns hold a reading.
     """
-    flat = _as_flat_text(validate(unnest(open_envelopes(responses))))
+    rejected_body = F.when(F.isnotnull("error"), F.col("text"))
+    elements = unnest(open_envelopes(responses).withColumn("text", rejected_body))
     evidence = ["error", "reject_reason", "text", "element"]
+    flat = _as_flat_text(validate(elements), *RESPONSE_COLUMNS, "pos", *evidence)
     cleaned = clean_records(flat, *RESPONSE_COLUMNS, "pos", *evidence, policy=policy)
     unreadable = F.coalesce(*(F.when(F.isnull(name), name) for name in ("site_id", "observed_at")))
     outcome = (

@@ -34,12 +34,16 @@ def daily(readings: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     return _summarise(readings, local_date("observed_at", policy.zone).alias("day_local"))
 
 
-def recent_hourly(readings: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def recent_hourly(
+    readings: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The hours that a load recomputes; the oldest only from its readings after the cutoff."""
     return hourly(readings.where(F.col("observed_at") >= instant(as_of, -policy.raw_retention)))
 
 
-def recent_daily(readings: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def recent_daily(
+    readings: DataFrame, as_of: datetime, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The days that a load recomputes, from whatever readings of them are still stored."""
     recent = readings.where(F.col("observed_at") >= instant(as_of, -policy.daily_lookback))
     return daily(recent, policy)
@@ -49,6 +53,15 @@ def _measured(summaries: DataFrame) -> DataFrame:
     return summaries.where(F.isnotnull("avg_value") & (F.col("sample_count") > 0))
 
 
+def _combined(weight: Column) -> list[Column]:
+    """The weighted mean and the extremes of several summaries."""
+    return [
+        stored_mean(F.sum(F.col("avg_value") * weight), F.sum(weight)).alias("avg_value"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+    ]
+
+
 def regional_trend(hours: DataFrame, stations: DataFrame) -> DataFrame:
     """One line per region and measure, in which every station weighs the same."""
     return (
@@ -57,17 +70,24 @@ def regional_trend(hours: DataFrame, stations: DataFrame) -> DataFrame:
         .groupBy("region", "parameter", "hour_start")
         .agg(
             F.count("*").alias("stations"),
-            stored_mean(F.sum("avg_value"), F.count("*")).alias("avg_value"),
-            F.min("min_value").alias("min_value"),
-            F.max("max_value").alias("max_value"),
+            *_combined(F.lit(1)),
             F.sum("sample_count").alias("sample_count"),
         )
     )
 
 
+def daily_from_hourly(hours: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Statistics per series and local day from its hours, for days whose readings have expired."""
+    samples = F.col("sample_count")
+    return (
+        _measured(hours)
+        .groupBy(*SERIES, local_date("hour_start", policy.zone).alias("day_local"))
+        .agg(*_combined(samples), F.sum(samples).alias("sample_count"))
+    )
+
+
 def monthly(days: DataFrame) -> DataFrame:
     """Statistics per series and month, weighted by samples, with the first day of the high."""
-    weighted_total = F.sum(F.col("avg_value") * F.col("sample_count"))
     # The day of the month sits below the value's last decimal place, so that it only breaks ties.
     high_then_early = F.col("max_value") * 100_000 - F.dayofmonth("day_local")
     return (
@@ -75,9 +95,7 @@ def monthly(days: DataFrame) -> DataFrame:
         .groupBy(*SERIES, F.trunc("day_local", "month").alias("month_start"))
         .agg(
             F.count("*").cast("int").alias("days"),
-            stored_mean(weighted_total, F.sum("sample_count")).alias("avg_value"),
-            F.min("min_value").alias("min_value"),
-            F.max("max_value").alias("max_value"),
+            *_combined(F.col("sample_count")),
             F.max_by("day_local", high_then_early).alias("max_day"),
             F.sum("sample_count").alias("sample_count"),
         )

@@ -19,6 +19,7 @@ from gaugehouse.operators.dedupe import keep_last
 from gaugehouse.policy import DEFAULT_POLICY, Policy
 from gaugehouse.session import union_all
 from gaugehouse.sources.scratch import materialize
+from gaugehouse.tables import DEFAULT_REGION
 
 CELL_CAPACITY = 64
 
@@ -30,14 +31,10 @@ _SLACK_KM = 2e-6
 _FINEST_KM = 1e-12
 
 
-def _is_placed() -> Column:
-    return on_earth(F.col("latitude"), F.col("longitude"))
-
-
 def _positions(stations: DataFrame, *details: Column) -> DataFrame:
     """One row per valid position, with its lowest ``site_id`` and number of ``stations``."""
     return (
-        stations.where(_is_placed())
+        stations.where(on_earth(F.col("latitude"), F.col("longitude")))
         .groupBy(_POSITION)
         .agg(F.min("site_id").alias("site_id"), F.count("*").alias("stations"), *details)
         .select("*", *cartesian_km(F.col("latitude"), F.col("longitude")))
@@ -68,6 +65,13 @@ def _with_box_distances(candidates: DataFrame) -> DataFrame:
     )
 
 
+def _opened(probes: DataFrame, targets: DataFrame, cell: str) -> DataFrame:
+    """Each probe beside the single positions of its cells that are within its reach."""
+    offsets = (F.col(f"probe.{axis}") - F.col(axis) for axis in _AXES)
+    near = F.sqrt(sum(offset * offset for offset in offsets)) <= F.col("reach")
+    return probes.join(targets, cell).where(near).select("probe", "target", "target.stations")
+
+
 def _search(
     probes: DataFrame,
     targets: DataFrame,
@@ -83,14 +87,18 @@ def _search(
     reach = chord_km(radius_km) + _SLACK_KM
     width = 2 * reach
     touched = F.array(*(_cell(width, -reach, steps) for steps in product((0, 1), repeat=3)))
+    # Probes are small but fan out, so they keep a fixed number of tasks instead of being coalesced.
+    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     frontier = probes.select(
         F.struct(*probes.columns).alias("probe"),
         F.lit(reach).alias("reach"),
         F.explode(touched).alias("parent"),
     )
-    targets = targets.select(*_AXES, F.struct(*targets.columns).alias("target"), _cell(width).alias("cell"))
+    target = F.struct(*targets.columns).alias("target")
+    targets = targets.select(*_AXES, target, _cell(width).alias("cell"))
     found = []
     while True:
+        frontier = frontier.repartition(tasks, "probe.site_id")
         targets = targets.withColumns({"parent": F.col("cell"), "cell": _cell(width)})
         cells = targets.groupBy("parent", "cell").agg(
             ((F.count("*") > capacity) & F.lit(width > _FINEST_KM)).alias("crowded"),
@@ -101,14 +109,14 @@ def _search(
         )
         crowded = cells.where("crowded").select("cell")
         if not found and crowded.isEmpty():
-            return frontier.join(targets, "parent").select("probe", "target", "target.stations")
+            return _opened(frontier, targets, "parent")
         judged = judge(_with_box_distances(frontier.join(cells, "parent")))
         in_reach = judged.where(F.col("nearest") <= F.col("reach"))
         kept = ["probe", "reach", "cell", "crowded", "whole", "target", "stations"]
         candidates = materialize(in_reach.select(kept), "cells")
-        opened = candidates.where("NOT whole AND NOT crowded").select("probe", "cell")
+        small_cells = candidates.where("NOT whole AND NOT crowded").select("probe", "reach", "cell")
         found.append(candidates.where("whole").select("probe", "target", "stations"))
-        found.append(opened.join(targets, "cell").select("probe", "target", "target.stations"))
+        found.append(_opened(small_cells, targets, "cell"))
         undecided = candidates.where("NOT whole AND crowded")
         if undecided.isEmpty():
             return union_all(found)
@@ -117,16 +125,12 @@ def _search(
         width /= 4
 
 
-def nearest_active(
-    stations: DataFrame,
-    snapshot: DataFrame,
-    as_of: datetime,
-    radius_km: float = 25.0,
-    policy: Policy = DEFAULT_POLICY,
-    capacity: int = CELL_CAPACITY,
+def nearest_known(
+    stations: DataFrame, detail: str, radius_km: float, capacity: int = CELL_CAPACITY
 ) -> DataFrame:
-    """For each station without a current temperature, the nearest one in the radius that has one.
+    """For each station whose ``detail`` is null, the nearest one in the radius that has it.
 
+    Gives ``neighbour_id``, ``distance_km`` and ``neighbour_<detail>``, null if there is none.
     Distances are rounded to the millimetre, and the lowest id wins a tie.
     """
 
@@ -134,24 +138,42 @@ def nearest_active(
         certain = F.min("farthest").over(Window.partitionBy("probe.site_id")) + _SLACK_KM
         return candidates.withColumns({"reach": F.least("reach", certain), "whole": F.lit(False)})
 
-    status = reading_status(F.col("value"), F.col("observed_at"), as_of, policy.stale_after)
-    current = snapshot.where((F.col("parameter") == "temperature") & (status == ACTIVE))
-    states = stations.select("site_id", *_POSITION).join(
-        current.select("site_id", "value"), "site_id", "left"
+    lacking = stations.where(F.isnull(detail)).select("site_id", *_POSITION)
+    known = stations.where(F.isnotnull(detail))
+    targets = _positions(known, F.min_by(detail, "site_id").alias(detail))
+    pairs = _search(
+        _positions(lacking), targets, radius_km, no_farther_than_the_best_cell, capacity
     )
-    idle = states.where(F.isnull("value"))
-    active = _positions(states.where(F.isnotnull("value")), F.min_by("value", "site_id").alias("value"))
-    pairs = _search(_positions(idle), active, radius_km, no_farther_than_the_best_cell, capacity)
     measured = pairs.select(
         "probe.latitude",
         "probe.longitude",
         F.col("target.site_id").alias("neighbour_id"),
         F.round(great_circle_km(F.col("probe"), F.col("target")), 6).alias("distance_km"),
-        F.col("target.value").alias("neighbour_value"),
+        F.col("target")[detail].alias(f"neighbour_{detail}"),
     )
     in_radius = measured.where(F.col("distance_km") <= radius_km)
     best = keep_last(in_radius, _POSITION, -F.col("distance_km"), F.bitwise_not("neighbour_id"))
-    return idle.join(best, _POSITION, "left").drop(*_POSITION, "value")
+    return lacking.join(best, _POSITION, "left").drop(*_POSITION)
+
+
+def nearest_active(
+    stations: DataFrame,
+    snapshot: DataFrame,
+    as_of: datetime,
+    radius_km: float = 25.0,
+    policy: Policy = DEFAULT_POLICY,
+    capacity: int = CELL_CAPACITY,
+) -> DataFrame:
+    """For each station without a current temperature, the nearest one that has one."""
+    status = reading_status(F.col("value"), F.col("observed_at"), as_of, policy.stale_after)
+    current = snapshot.where((F.col("parameter") == "temperature") & (status == ACTIVE))
+    return nearest_known(stations.join(current, "site_id", "left"), "value", radius_km, capacity)
+
+
+def suggested_regions(stations: DataFrame, radius_km: float = 50.0) -> DataFrame:
+    """For each station whose region nobody has set, that of the nearest station with one."""
+    set_by_hand = stations.withColumn("region", F.nullif("region", F.lit(DEFAULT_REGION)))
+    return nearest_known(set_by_hand, "region", radius_km)
 
 
 def colocated_groups(

@@ -29,19 +29,20 @@ def count_runs(rows: DataFrame, clocks: list[datetime], **times: Column) -> Data
     This is a binary search with one projection per step, which stays in generated code.
     """
     listed = F.lit([in_utc(clock) for clock in clocks])
+
+    def advanced(name: str, step: int) -> Column:
+        reached = F.try_element_at(listed, F.col(name) + step) <= times[name]
+        return F.col(name) + F.when(reached, step).otherwise(0)
+
     rows = rows.withColumns({name: F.lit(0) for name in times})
     for power in reversed(range(len(clocks).bit_length())):
-        further = {name: F.col(name) + 2**power for name in times}
-        rows = rows.withColumns(
-            {
-                name: F.when(F.try_element_at(listed, further[name]) <= time, further[name]).otherwise(F.col(name))
-                for name, time in times.items()
-            }
-        )
+        rows = rows.withColumns({name: advanced(name, 2**power) for name in times})
     return rows
 
 
-def reading_lives(stored: DataFrame, queue: DataFrame, clocks: list[datetime], policy: Policy) -> DataFrame:
+def reading_lives(
+    stored: DataFrame, queue: DataFrame, clocks: list[datetime], policy: Policy
+) -> DataFrame:
     """One row per stored reading and per run's offer, with the runs in which it plays a part.
 
     ``run`` offered it, and it is ``taken`` unless its key was stored at that moment. A taken

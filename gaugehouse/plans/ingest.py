@@ -65,7 +65,9 @@ def within_limits(ingested: Ingested, catalog: DataFrame) -> Ingested:
     )
     verdicts = materialize(batches.check_limits(verdicts, stations, readings, catalog), "verdicts")
     failed = verdicts.where(F.col("exit_code") != 0)
-    stations, readings = (rows.join(failed, "batch_id", "left_anti") for rows in (stations, readings))
+    stations, readings = (
+        rows.join(failed, "batch_id", "left_anti") for rows in (stations, readings)
+    )
     return Ingested(verdicts, rejected, stations, readings)
 
 
@@ -78,5 +80,7 @@ def report_verdicts(verdicts: DataFrame) -> int:
     )
     for code, stage, count, invalid in outcomes:
         level, fate = (logging.WARNING, f"failed at {stage}") if code else (logging.INFO, "passed")
-        log.log(level, "%d batches %s (exit code %d); %d invalid records", count, fate, code, invalid)
+        log.log(
+            level, "%d batches %s (exit code %d); %d invalid records", count, fate, code, invalid
+        )
     return max((outcome.exit_code for outcome in outcomes), default=0)

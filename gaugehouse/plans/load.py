@@ -12,6 +12,7 @@ from gaugehouse.functions.times import instant
 from gaugehouse.operators import merges, rollups
 from gaugehouse.operators.constraints import with_reasons
 from gaugehouse.operators.dedupe import last_seen_stations, snapshot_candidates, winning_offers
+from gaugehouse.operators.joins import narrowed_to
 from gaugehouse.operators.retention import is_expired
 from gaugehouse.plans.upkeep import expire, expired_rows, first_recomputed_day
 from gaugehouse.policy import DEFAULT_POLICY, Policy
@@ -28,6 +29,7 @@ from gaugehouse.tables import (
     FACT_TELEMETRY,
     FAILED,
     QUARANTINE,
+    READING_KEY,
     SUCCESS,
     Table,
 )
@@ -36,7 +38,11 @@ log = logging.getLogger(__name__)
 
 COUNTERS = ["rows_extracted", "rows_inserted", "stations_upserted"]
 # Per expiring table, the name under which the audit log notes its deletions.
-DELETIONS = {FACT_TELEMETRY: "deleted_raw", AGG_HOURLY: "deleted_hourly", AGG_DAILY: "deleted_daily"}
+DELETIONS = {
+    FACT_TELEMETRY: "deleted_raw",
+    AGG_HOURLY: "deleted_hourly",
+    AGG_DAILY: "deleted_daily",
+}
 SUMMARY_MERGES = {AGG_HOURLY: merges.merge_hourly, AGG_DAILY: merges.merge_daily}
 
 
@@ -44,6 +50,10 @@ class UnstorableReadings(ValueError):
     """A strict load met a reading that breaks a warehouse limit."""
 
 
+class LoadFailed(RuntimeError):
+    """A load stopped, leaving the tables as they were; its cause says why."""
+
+
 def write_stations(draft: Draft, seen: DataFrame) -> None:
     draft.write(DIM_STATION, merges.upsert_stations(draft.read(DIM_STATION), seen))
 
@@ -63,7 +73,9 @@ def write_summaries(
     expire(draft, table, clocks[-1], policy, after=merge, since=since)
 
 
-def write_audit(draft: Draft, runs: DataFrame, status: str = SUCCESS, notes: Column | None = None) -> None:
+def write_audit(
+    draft: Draft, runs: DataFrame, status: str = SUCCESS, notes: Column | None = None
+) -> None:
     """Log runs, given with their ``run`` number from 1, ``as_of``, counters and deletions."""
     earlier = draft.read(ETL_RUN)
     names = DELETIONS.values()
@@ -90,29 +102,29 @@ class Load:
     Readers see nothing before the commit, so a run that stops anywhere is simply started again.
 
     Args:
-        stations: One row per station seen, with its name and position.
-        offers: One rounded reading per key, with its ``ingested_at``.
+        queue: Storable readings, which may repeat, with their ``batch_id`` and ``arrival_id``.
+        stations: The last name and position of each station seen; by default the queue's.
         appended: Rows for further tables, such as the quarantine, that belong to the same commit.
     """
 
     def __init__(
         self,
         store: Store,
-        stations: DataFrame,
-        offers: DataFrame,
+        queue: DataFrame,
         as_of: datetime,
         policy: Policy = DEFAULT_POLICY,
+        stations: DataFrame | None = None,
         appended: dict[Table, DataFrame] | None = None,
     ):
         self.store, self.as_of, self.policy = store, as_of, policy
         self.draft = store.draft()
-        self._stations = stations.withColumn("updated_at", instant(as_of))
-        self._offers = offers
+        self._queue = queue
+        self._stations = last_seen_stations(queue) if stations is None else stations
         self._appended = appended or {}
         self._stored = store.read(FACT_TELEMETRY)
 
     @classmethod
-    def of_queue(
+    def screened(
         cls,
         store: Store,
         queue: DataFrame,
@@ -120,22 +132,22 @@ class Load:
         policy: Policy = DEFAULT_POLICY,
         strict: bool = False,
     ) -> "Load":
-        """A run over queued readings. Unstorable ones are quarantined, or refused if ``strict``."""
-        screened = with_reasons(queue, store.read(DIM_PARAMETER))
-        refused, accepted = screened.where(F.isnotnull("reasons")), screened.where(F.isnull("reasons"))
+        """A run over an unchecked queue; bad rows are quarantined, or raise if ``strict``."""
+        checked = with_reasons(queue, store.read(DIM_PARAMETER))
+        refused = checked.where(F.isnotnull("reasons"))
         if strict and (example := refused.first()):
             raise UnstorableReadings(f"Arrival {example.arrival_id} breaks {example.reasons}")
-        stations, offers = last_seen_stations(accepted), winning_offers(accepted)
-        return cls(store, stations, offers, as_of, policy, {QUARANTINE: refused})
+        accepted = checked.where(F.isnull("reasons"))
+        return cls(store, accepted, as_of, policy, appended={QUARANTINE: refused})
 
     def run(self) -> Store:
-        """Do all the steps, with the writes side by side. A failure is logged and raised."""
+        """Do all the steps, with the writes side by side. A failure enters the audit log."""
         try:
             side_by_side(self.store.spark, *self._fact_writes(), *self._derived_writes())
             return self.commit()
         except Exception as error:
             self._record_failure(error)
-            raise
+            raise LoadFailed(f"The load at {self.as_of} changed nothing") from error
 
     def write_facts(self) -> None:
         """Write the stations, the readings and the ``appended`` rows."""
@@ -151,7 +163,8 @@ class Load:
     @cached_property
     def _checked_offers(self) -> DataFrame:
         """The offers with ``already_stored``, written once since every table builds on them."""
-        flagged = merges.flag_stored(self._offers, self._stored)
+        rivals = narrowed_to(self._stored, self._queue, READING_KEY)
+        flagged = merges.flag_stored(winning_offers(self._queue), rivals)
         numbered = merges.with_reading_ids(flagged, self._stored)
         return materialize(numbered.select(*FACT_TELEMETRY.columns, "already_stored"), "offers")
 
@@ -160,9 +173,10 @@ class Load:
         return self._checked_offers.where("NOT already_stored").drop("already_stored")
 
     def _fact_writes(self) -> list[Callable[[], None]]:
+        seen = self._stations.withColumn("updated_at", instant(self.as_of))
         return [
             partial(write_readings, self.draft, self._inserted, self.as_of, self.policy),
-            partial(write_stations, self.draft, self._stations),
+            partial(write_stations, self.draft, seen),
             *(partial(self.draft.append, *entry) for entry in self._appended.items()),
         ]
 
@@ -183,9 +197,10 @@ class Load:
 
     def _tally(self) -> DataFrame:
         """Counted from files, since a task's own metrics count twice when it is run again."""
-        new = ~F.col("already_stored")
+        store, as_of, policy = self.store, self.as_of, self.policy
+        new, too_old = ~F.col("already_stored"), is_expired(FACT_TELEMETRY, as_of, policy)
         deleted = {
-            name: expired_rows(self.store, table, self.as_of, self.policy).agg(F.count("*")).scalar()
+            name: expired_rows(store, table, as_of, policy).agg(F.count("*")).scalar()
             for table, name in DELETIONS.items()
         }
         deleted["deleted_raw"] += F.col("expired_on_arrival")
@@ -193,7 +208,7 @@ class Load:
             F.count("*").alias("rows_extracted"),
             F.count_if(new).alias("rows_inserted"),
             F.count_distinct("site_id").alias("stations_upserted"),
-            F.count_if(new & is_expired(FACT_TELEMETRY, self.as_of, self.policy)).alias("expired_on_arrival"),
+            F.count_if(new & too_old).alias("expired_on_arrival"),
         )
         return counted.withColumns({"run": F.lit(1), "as_of": instant(self.as_of), **deleted})
 

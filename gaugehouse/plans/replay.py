@@ -18,7 +18,7 @@ from gaugehouse.functions.times import (
 )
 from gaugehouse.operators import timeline
 from gaugehouse.operators.accounting import add_up
-from gaugehouse.operators.dedupe import keep_last, last_seen_stations, winning_offers
+from gaugehouse.operators.dedupe import keep_last, last_seen_stations
 from gaugehouse.plans import load
 from gaugehouse.plans.upkeep import expired_rows, first_recomputed_day
 from gaugehouse.policy import DEFAULT_POLICY, Policy
@@ -42,7 +42,9 @@ _SAMPLES = {AGG_HOURLY: "hourly_samples", AGG_DAILY: "daily_samples"}
 _SIZES = ["raw_rows", "latest_rows", *_SAMPLES.values()]
 RUN_LOG = Table(
     "run_log",
-    ", ".join(["as_of timestamp", *(f"{n} bigint" for n in [*load.COUNTERS, "deleted_raw", *_SIZES])]),
+    "as_of timestamp, rows_extracted bigint, rows_inserted bigint, stations_upserted bigint, "
+    "deleted_raw bigint, raw_rows bigint, latest_rows bigint, hourly_samples bigint, "
+    "daily_samples bigint",
 )
 
 
@@ -54,12 +56,15 @@ class Runs:
         self._queue = queue.where(F.col("ingested_at").isin(clocks))
 
     def apply(self) -> Store:
-        store, clocks, policy, draft = self.store, self.clocks, self.policy, self.store.draft()
-        per_run = last_seen_stations(self._queue, within=("ingested_at",))
+        store, clocks, policy = self.store, self.clocks, self.policy
         if len(clocks) == 1:
-            return load.Load(store, per_run, winning_offers(self._queue), clocks[0], policy).run()
-        seen = keep_last(per_run, ["site_id"], "ingested_at").withColumnRenamed("ingested_at", "updated_at")
+            return load.Load(store, self._queue, clocks[0], policy).run()
+        draft = store.draft()
+        per_run = last_seen_stations(self._queue, within=("ingested_at",))
+        per_run = per_run.withColumnRenamed("ingested_at", "updated_at")
+        seen = keep_last(per_run, ["site_id"], "updated_at")
         inserted = self._lives.where("taken AND run > 0")
+        snapshot = timeline.final_snapshot(self._lives, store.read(FACT_LATEST))
 
         def write_summaries(table: Table) -> None:
             recomputed = timeline.last_recomputed(self._stretches(table), table)
@@ -67,7 +72,7 @@ class Runs:
 
         side_by_side(
             store.spark,
-            lambda: draft.write(FACT_LATEST, timeline.final_snapshot(self._lives, store.read(FACT_LATEST))),
+            partial(draft.write, FACT_LATEST, snapshot),
             partial(write_summaries, AGG_HOURLY),
             partial(write_summaries, AGG_DAILY),
             partial(load.write_readings, draft, inserted, clocks[-1], policy),
@@ -86,7 +91,8 @@ class Runs:
     @cached_property
     def _lives(self) -> DataFrame:
         stored = self.store.read(FACT_TELEMETRY)
-        return materialize(timeline.reading_lives(stored, self._queue, self.clocks, self.policy), "lives")
+        lives = timeline.reading_lives(stored, self._queue, self.clocks, self.policy)
+        return materialize(lives, "lives")
 
     def _stretches(self, table: Table) -> DataFrame:
         bucket, until = {
@@ -97,10 +103,10 @@ class Runs:
 
     def _expiring(self, table: Table, amount: Column) -> DataFrame:
         """An amount for each stored summary that expires, beside the ``run`` that removes it."""
-        policy = self.policy
+        policy, day_end = self.policy, shifted(utc_midnight("day_local"), DAY - MICROSECOND)
         kept_until = {
             AGG_HOURLY: shifted("hour_start", policy.hourly_retention),
-            AGG_DAILY: shifted(utc_midnight("day_local"), policy.daily_retention + DAY - MICROSECOND),
+            AGG_DAILY: shifted(day_end, policy.daily_retention),
         }[table]
         expired = expired_rows(self.store, table, self.clocks[-1], policy)
         counted = timeline.count_runs(expired, self.clocks, survived=kept_until)
@@ -121,14 +127,16 @@ class Runs:
         """Frames of ``run`` and what it adds to some of the ``_SIZES``."""
         store, taken = self.store, self._lives.where("taken")
         beforehand = F.lit(0).alias("run")
-        series = taken.select(*SERIES, "run").union(store.read(FACT_LATEST).select(*SERIES, beforehand))
+        known = store.read(FACT_LATEST).select(*SERIES, beforehand)
+        series = known.union(taken.select(known.columns)).groupBy(SERIES)
         changes = [
             taken.selectExpr("run", "1 AS raw_rows"),
             taken.selectExpr("deleted_by AS run", "-1 AS raw_rows"),
-            series.groupBy(SERIES).agg(F.min("run").alias("run")).selectExpr("run", "1 AS latest_rows"),
+            series.agg(F.min("run").alias("run")).selectExpr("run", "1 AS latest_rows"),
         ]
         for table, size in _SAMPLES.items():
-            recent = store.read_days(table, first_recomputed_day(table, self.clocks[0], self.policy))
+            first_day = first_recomputed_day(table, self.clocks[0], self.policy)
+            recent = store.read_days(table, first_day)
             changes += [
                 store.read(table).select(beforehand, F.col("sample_count").alias(size)),
                 timeline.sample_changes(self._stretches(table), recent, table).toDF("run", size),

@@ -7,19 +7,18 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.catalog import parse_feed_list
-from gaugehouse.functions.measures import stored_value
 from gaugehouse.functions.times import instant
 from gaugehouse.operators.batches import preview
 from gaugehouse.operators.dedupe import keep_last
 from gaugehouse.plans.health import report_health
 from gaugehouse.plans.ingest import ingest, report_verdicts, within_limits
 from gaugehouse.plans.load import Load
-from gaugehouse.plans.upkeep import initialize
+from gaugehouse.plans.upkeep import open_warehouse
 from gaugehouse.policy import DEFAULT_POLICY, Policy
 from gaugehouse.session import side_by_side
 from gaugehouse.sources.landing import read_responses
 from gaugehouse.sources.store import Store
-from gaugehouse.tables import DIM_PARAMETER, READING_KEY
+from gaugehouse.tables import DIM_PARAMETER
 
 
 class Outcome(NamedTuple):
@@ -62,18 +61,17 @@ def run_scheduled_load(
     expected = parse_feed_list(feeds)
     ingested = ingest(read_responses(spark, landing, expected), expected, policy)
     if dry_run:
-        return Outcome(report_verdicts(ingested.verdicts), ingested.verdicts, preview(ingested.readings))
+        return Outcome(
+            report_verdicts(ingested.verdicts), ingested.verdicts, preview(ingested.readings)
+        )
 
-    store = Store(spark, warehouse)
-    if not store.has(DIM_PARAMETER):
-        store = initialize(store)
+    store = open_warehouse(spark, warehouse)
     as_of = as_of or datetime.now(UTC)
     passed = within_limits(ingested, store.read(DIM_PARAMETER))
     stations = keep_last(passed.stations, ["site_id"], "batch_id")
-    offers = keep_last(passed.readings, READING_KEY, F.bitwise_not("batch_id")).withColumns(
-        {"value": stored_value(F.col("value")), "ingested_at": instant(as_of)}
-    )
-    store = Load(store, stations, offers, as_of, policy, passed.reports()).run()
+    # A batch's readings are already unique, so their order of arrival no longer matters.
+    queue = passed.readings.withColumns({"arrival_id": F.lit(0), "ingested_at": instant(as_of)})
+    store = Load(store, queue, as_of, policy, stations, passed.reports()).run()
     exit_code, health = side_by_side(
         spark, lambda: report_verdicts(passed.verdicts), lambda: report_health(store, policy)
     )

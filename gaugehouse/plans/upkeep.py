@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.functions.times import DAY, in_utc
 from gaugehouse.operators.joins import broadcast_if_small
@@ -12,7 +12,6 @@ from gaugehouse.operators.merges import reseed_catalog
 from gaugehouse.operators.retention import cutoff_day, is_expired
 from gaugehouse.policy import DEFAULT_POLICY, Policy
 from gaugehouse.session import side_by_side
-from gaugehouse.sources.files import Location
 from gaugehouse.sources.store import Draft, Folder, Part, Store
 from gaugehouse.tables import (
     AGG_DAILY,
@@ -33,7 +32,7 @@ def adopt(store: Store, source: Folder, tables: Iterable[Table] = STAR_SCHEMA) -
 
     The first change to such a table writes it into the store; the folder is never modified.
     """
-    found = [t for t in tables if not store.has(t) and Location(store.spark, source.path(t)).exists()]
+    found = [table for table in tables if source.has(table) and not store.has(table)]
     if not found:
         return store
     draft = store.draft()
@@ -48,6 +47,12 @@ def initialize(store: Store) -> Store:
     return store.replace(contents | {DIM_PARAMETER: reseed_catalog(store.read(DIM_PARAMETER))})
 
 
+def open_warehouse(spark: SparkSession, root: str) -> Store:
+    """The warehouse under ``root``, set up first if it has no parameter catalog yet."""
+    store = Store(spark, root)
+    return store if store.has(DIM_PARAMETER) else initialize(store)
+
+
 def first_recomputed_day(table: Table, as_of: datetime, policy: Policy = DEFAULT_POLICY) -> date:
     """The earliest day on which a load at ``as_of`` can change a summary, in any zone."""
     reach = {AGG_HOURLY: policy.raw_retention, AGG_DAILY: policy.daily_lookback + DAY}
@@ -86,16 +91,23 @@ def expire(
     revise(draft, table, lambda rows: after(rows).where(current), up_to=cutoff, since=since)
 
 
-def expired_rows(store: Store, table: Table, as_of: datetime, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def expired_rows(
+    store: Store, table: Table, as_of: datetime, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """The rows that ``expire`` would remove."""
     old = store.read_days(table, last=cutoff_day(table, as_of, policy))
     return old.where(is_expired(table, as_of, policy))
 
 
+def _as_laid_out(store: Store, tables: Iterable[Table]) -> list[Table]:
+    """An adopted table that is only filtered stays unfiled, which spares it a shuffle."""
+    return [t if all(part.is_filed for part in store.parts(t)) else t.unfiled for t in tables]
+
+
 def apply_retention(store: Store, as_of: datetime, policy: Policy = DEFAULT_POLICY) -> Store:
     """Expire old readings and summaries in one commit. The snapshot never expires."""
-    draft = store.draft()
-    side_by_side(store.spark, *(partial(expire, draft, t, as_of, policy) for t in EXPIRING_TABLES))
+    draft, tables = store.draft(), _as_laid_out(store, EXPIRING_TABLES)
+    side_by_side(store.spark, *(partial(expire, draft, table, as_of, policy) for table in tables))
     return draft.commit()
 
 
@@ -107,6 +119,5 @@ def stations_to_remove(store: Store, requests: DataFrame) -> DataFrame:
 
 def remove_stations(store: Store, site_ids: DataFrame) -> Store:
     """Delete the stations with their readings, snapshot rows and summaries in one commit."""
-    return store.replace(
-        {table: store.read(table).join(site_ids, "site_id", "left_anti") for table in STATION_TABLES}
-    )
+    tables = _as_laid_out(store, STATION_TABLES)
+    return store.replace({t: store.read(t).join(site_ids, "site_id", "left_anti") for t in tables})

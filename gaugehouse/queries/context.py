@@ -6,11 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.catalog import parse_feed_list
 from gaugehouse.operators.constraints import storable
+from gaugehouse.operators.joins import narrowed_to
 from gaugehouse.plans.upkeep import adopt
+from gaugehouse.session import spread
 from gaugehouse.sources.landing import land_responses
 from gaugehouse.sources.scratch import scratch_folder
 from gaugehouse.sources.store import Folder, Store
-from gaugehouse.tables import DIM_PARAMETER, FEED_RESPONSES, STAGED_READINGS, STAR_SCHEMA, Table
+from gaugehouse.tables import (
+    DIM_PARAMETER,
+    FACT_TELEMETRY,
+    FEED_RESPONSES,
+    READING_KEY,
+    STAGED_READINGS,
+    STAR_SCHEMA,
+    Table,
+)
 
 # Fixed defaults keep results reproducible on a capture of the network from 18 July 2025: when its
 # warehouse was copied, and when the last of its responses and of its flat records had arrived.
@@ -23,6 +33,10 @@ def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return Folder(spark, data_dir).read(table)
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    return spread(read(spark, data_dir, table))
+
+
 def read_each(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     return list(map(Folder(spark, data_dir).read, tables))
 
@@ -31,6 +45,11 @@ def storable_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return storable(*read_each(spark, data_dir, STAGED_READINGS, DIM_PARAMETER))
 
 
+def stored_under_queued_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At least those stored readings whose key is also in the queue."""
+    return narrowed_to(*read_each(spark, data_dir, FACT_TELEMETRY, STAGED_READINGS), READING_KEY)
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or scratch_folder(spark, "output")
 

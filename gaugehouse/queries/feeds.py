@@ -9,7 +9,7 @@ from gaugehouse.catalog import parse_feed_list
 from gaugehouse.operators import batches, feeds, responses
 from gaugehouse.plans.ingest import BATCH_REPORT, ingest, report_verdicts
 from gaugehouse.plans.scheduled import run_scheduled_load
-from gaugehouse.queries.context import landing_zone, output_folder, read
+from gaugehouse.queries.context import landing_zone, output_folder, read, read_for_parsing
 from gaugehouse.sources.landing import read_responses
 from gaugehouse.sources.store import Store, save, table_like
 from gaugehouse.tables import DIM_PARAMETER, FEED_RESPONSES
@@ -17,21 +17,25 @@ from gaugehouse.tables import DIM_PARAMETER, FEED_RESPONSES
 log = logging.getLogger(__name__)
 
 
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, FEED_RESPONSES)
+
+
 def check_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject every response by its envelope, with the reason or its number of records."""
-    envelopes = responses.open_envelopes(read(spark, data_dir, FEED_RESPONSES))
+    envelopes = responses.open_envelopes(_responses(spark, data_dir))
     record_count = F.array_size("data").alias("record_count")
     return envelopes.select("response_id", "batch_id", "requested", "error", record_count)
 
 
 def explode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unnest the accepted responses into one raw JSON record per row, keeping its position."""
-    return responses.raw_records(read(spark, data_dir, FEED_RESPONSES))
+    return responses.raw_records(_responses(spark, data_dir))
 
 
 def validate_records(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Name the field on which each record fails. The rejected ones are kept with their text."""
-    elements = responses.unnest(responses.open_envelopes(read(spark, data_dir, FEED_RESPONSES)))
+    elements = responses.unnest(responses.open_envelopes(_responses(spark, data_dir)))
     verdicts = responses.validate(elements.where(F.isnotnull("pos"))).select(
         "response_id", "pos", "reject_reason", "record"
     )
@@ -42,15 +46,18 @@ def validate_records(spark: SparkSession, data_dir: str, *, output: str | None =
 
 def gate_batches(spark: SparkSession, data_dir: str, *, feed_list: str = "") -> DataFrame:
     """Decide whether each batch may load: every expected feed must hold a valid record."""
-    elements = responses.unnest(responses.open_envelopes(read(spark, data_dir, FEED_RESPONSES)))
-    verdicts = batches.gate(batches.by_schema_alone(responses.validate(elements)), parse_feed_list(feed_list))
-    return verdicts.select("batch_id", "loadable", "failed_feeds", "valid_records", "invalid_records")
+    elements = responses.unnest(responses.open_envelopes(_responses(spark, data_dir)))
+    outcomes = batches.by_schema_alone(responses.validate(elements))
+    return batches.gate(outcomes, parse_feed_list(feed_list)).select(
+        "batch_id", "loadable", "failed_feeds", "valid_records", "invalid_records"
+    )
 
 
 def batch_exit_codes(spark: SparkSession, data_dir: str, *, feed_list: str = "") -> DataFrame:
     """Give each batch the outcome of its load: success, abort, or refusal by the warehouse."""
-    verdicts, _, stations, readings = ingest(read(spark, data_dir, FEED_RESPONSES), parse_feed_list(feed_list))
-    judged = batches.check_limits(verdicts, stations, readings, read(spark, data_dir, DIM_PARAMETER))
+    expected, catalog = parse_feed_list(feed_list), read(spark, data_dir, DIM_PARAMETER)
+    verdicts, _, stations, readings = ingest(_responses(spark, data_dir), expected)
+    judged = batches.check_limits(verdicts, stations, readings, catalog)
     return judged.select("batch_id", "exit_code", "failed_stage")
 
 
@@ -91,9 +98,9 @@ def dry_run(spark: SparkSession, data_dir: str, *, feed_list: str = "") -> DataF
 
 def feed_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each feed hour by hour: failed responses, invalid records and volume."""
-    return feeds.scorecard(read(spark, data_dir, FEED_RESPONSES))
+    return feeds.scorecard(_responses(spark, data_dir))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys and JSON types that each feed really sends."""
-    return feeds.schema_drift(read(spark, data_dir, FEED_RESPONSES))
+    return feeds.schema_drift(_responses(spark, data_dir))

@@ -41,7 +41,8 @@ def scheduled_load(
     """Run the scheduled job on the responses and show what the warehouse then holds per series."""
     warehouse = working_copy(spark, data_dir, output).root
     landing = landing_zone(spark, data_dir, feed_list)
-    return series_holdings(run_scheduled_load(spark, landing, warehouse, feed_list, as_of).warehouse)
+    outcome = run_scheduled_load(spark, landing, warehouse, feed_list, as_of)
+    return series_holdings(outcome.warehouse)
 
 
 def first_load_to_latest_view(
@@ -51,7 +52,7 @@ def first_load_to_latest_view(
     as_of: datetime = RESPONSES_CLOCK,
     output: str | None = None,
 ) -> DataFrame:
-    """Fill an empty warehouse from the responses and show each series as active, stale or offline."""
+    """Fill an empty warehouse from the responses and show each series with its status."""
     warehouse = working_copy(spark, data_dir, output, DIM_PARAMETER).root
     outcome = run_scheduled_load(spark, landing_zone(spark, data_dir), warehouse, as_of=as_of)
     return latest_view(outcome.warehouse, as_of).select(
@@ -68,7 +69,7 @@ def load_staged_readings(
 ) -> DataFrame:
     """Load the queue as one all-or-nothing run and return its audit row."""
     store = working_copy(spark, data_dir, output)
-    return last_run(Load.of_queue(store, read(spark, data_dir, STAGED_READINGS), as_of).run())
+    return last_run(Load.screened(store, read(spark, data_dir, STAGED_READINGS), as_of).run())
 
 
 def restart_interrupted_load(
@@ -84,8 +85,8 @@ def restart_interrupted_load(
     opens the warehouse afresh, as a new process would, and nothing is cleaned up in between.
     """
     store, queue = working_copy(spark, data_dir, output), read(spark, data_dir, STAGED_READINGS)
-    Load.of_queue(store, queue, as_of).write_facts()
-    loaded = Load.of_queue(Store(spark, store.root), queue, as_of).run()
+    Load.screened(store, queue, as_of).write_facts()
+    loaded = Load.screened(Store(spark, store.root), queue, as_of).run()
     totals = ("row_count", "station_count", "value_sum", "sample_sum")
     return per_table(STATION_TABLES, lambda t: loaded.read(t).agg(*control_totals(t, *totals)))
 

@@ -1,7 +1,7 @@
 """The single steps of a load, and the warehouse's other upkeep, each runnable on its own."""
 
 import logging
-from dataclasses import replace
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,7 @@ from gaugehouse.queries.context import (
     storable_queue,
     working_copy,
 )
+from gaugehouse.session import literal_frame
 from gaugehouse.sources.store import Store
 from gaugehouse.tables import (
     AGG_DAILY,
@@ -53,7 +54,9 @@ def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe.counted_offers(storable_queue(spark, data_dir))
 
 
-def latest_per_series(spark: SparkSession, data_dir: str, *, as_of: datetime = WAREHOUSE_CLOCK) -> DataFrame:
+def latest_per_series(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = WAREHOUSE_CLOCK
+) -> DataFrame:
     """Pick each series' newest reading among those loaded recently."""
     return dedupe.snapshot_candidates(read(spark, data_dir, FACT_TELEMETRY), as_of)
 
@@ -83,19 +86,22 @@ def upsert_stations(
     """Merge the queue's stations into the dimension: new name and position, same region."""
     store = working_copy(spark, data_dir, output, DIM_STATION)
     seen = dedupe.last_seen_stations(storable_queue(spark, data_dir))
-    merged = merges.upsert_stations(store.read(DIM_STATION), seen.withColumn("updated_at", instant(as_of)))
+    stamped = seen.withColumn("updated_at", instant(as_of))
+    merged = merges.upsert_stations(store.read(DIM_STATION), stamped)
     return _replace_with_merged(store, DIM_STATION, merged)
 
 
-def append_new_readings(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def append_new_readings(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Add the queue's unseen readings to a copy of the fact table, and return them."""
     store = Store(spark, output_folder(spark, output))
-    draft, unfiled = store.draft(), replace(FACT_TELEMETRY, period=None)
-    if not store.has(FACT_TELEMETRY):
-        draft.write(unfiled, read(spark, data_dir, FACT_TELEMETRY))
-    offers = dedupe.winning_offers(storable_queue(spark, data_dir))
-    inserted = draft.append(unfiled, merges.unseen_readings(offers, draft.read(unfiled)))
-    inserted = draft.commit().read_parts(unfiled, inserted)
+    draft, table = store.draft(), FACT_TELEMETRY.unfiled
+    if not store.has(table):
+        draft.write(table, read(spark, data_dir, table))
+    unseen = merges.unseen_readings(storable_queue(spark, data_dir), draft.read(table))
+    new_parts = draft.append(table, unseen)
+    inserted = draft.commit().read_parts(table, new_parts)
     log.info("Inserted %d readings", inserted.count())
     return inserted.drop("reading_id")
 
@@ -128,7 +134,12 @@ def merge_latest_monotonic(
 
 
 def _merge_summaries(
-    spark: SparkSession, data_dir: str, table: Table, as_of: datetime, output: str | None, policy: Policy
+    spark: SparkSession,
+    data_dir: str,
+    table: Table,
+    as_of: datetime,
+    output: str | None,
+    policy: Policy,
 ) -> DataFrame:
     """The table after a refresh. Only the periods that the refresh can reach are rewritten."""
     recompute = {AGG_HOURLY: rollups.recent_hourly, AGG_DAILY: rollups.recent_daily}[table]
@@ -142,7 +153,8 @@ def _merge_summaries(
     )
     store = draft.commit()
     untouched = store.read_parts(table, [p for p in store.parts(table) if p not in rewritten])
-    return store.read_parts(labelled, rewritten).union(untouched.withColumn("change", F.lit("kept")))
+    kept = untouched.withColumn("change", F.lit("kept"))
+    return store.read_parts(labelled, rewritten).union(kept)
 
 
 def merge_hourly(
@@ -164,7 +176,8 @@ def merge_hourly_sealed(
     output: str | None = None,
 ) -> DataFrame:
     """Merge hours without overwriting one from its last few readings; the recomputed hours."""
-    return _merge_summaries(spark, data_dir, AGG_HOURLY, as_of, output, _SEALED).where("change != 'kept'")
+    merged = _merge_summaries(spark, data_dir, AGG_HOURLY, as_of, output, _SEALED)
+    return merged.where(F.col("change") != "kept")
 
 
 def merge_daily(
@@ -186,7 +199,17 @@ def merge_daily_sealed(
     output: str | None = None,
 ) -> DataFrame:
     """Merge days without letting late readings overwrite a finished one; the recomputed days."""
-    return _merge_summaries(spark, data_dir, AGG_DAILY, as_of, output, _SEALED).where("change != 'kept'")
+    merged = _merge_summaries(spark, data_dir, AGG_DAILY, as_of, output, _SEALED)
+    return merged.where(F.col("change") != "kept")
+
+
+def _deleted_and_kept(
+    tables: Sequence[Table], deleted: Callable[[Table], DataFrame], after: Store
+) -> DataFrame:
+    """Per table and station, the rows that went and those that the written table holds."""
+    gone = per_table(tables, lambda t: deleted(t).selectExpr("site_id", "1 AS deleted_rows"))
+    kept = per_table(tables, lambda t: after.read(t).selectExpr("site_id", "1 AS kept_rows"))
+    return add_up(["table_name", "site_id"], gone, kept)
 
 
 def apply_retention(
@@ -199,30 +222,23 @@ def apply_retention(
     """Expire old readings and summaries, and count each station's deleted and kept rows."""
     before = working_copy(spark, data_dir, output, *EXPIRING_TABLES)
     after = upkeep.apply_retention(before, as_of)
-    deleted = per_table(
-        EXPIRING_TABLES,
-        lambda t: upkeep.expired_rows(before, t, as_of).selectExpr("site_id", "1 AS deleted_rows"),
+    return _deleted_and_kept(
+        EXPIRING_TABLES, lambda t: upkeep.expired_rows(before, t, as_of), after
     )
-    kept = per_table(EXPIRING_TABLES, lambda t: after.read(t).selectExpr("site_id", "1 AS kept_rows"))
-    return add_up(["table_name", "site_id"], deleted, kept)
 
 
-def cascade_station_delete(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def cascade_station_delete(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Remove the requested stations with all their data, and count what went and what stayed."""
     before = working_copy(spark, data_dir, output, *STATION_TABLES)
     removed = upkeep.stations_to_remove(before, read(spark, data_dir, STATION_REMOVALS))
     after = upkeep.remove_stations(before, removed)
-
-    def account(table: Table) -> DataFrame:
-        deleted = before.read(table).join(removed, "site_id", "left_semi")
-        per_station = add_up(
-            ["site_id"],
-            deleted.selectExpr("site_id", "1 AS deleted"),
-            after.read(table).selectExpr("site_id", "1 AS kept"),
-        )
-        return per_station.agg(
-            *(F.zeroifnull(F.sum(fate)).alias(f"{fate}_rows") for fate in ("deleted", "kept")),
-            *(F.count_if(F.col(fate) > 0).alias(f"{fate}_stations") for fate in ("deleted", "kept")),
-        )
-
-    return per_table(STATION_TABLES, account)
+    per_station = _deleted_and_kept(
+        STATION_TABLES, lambda t: before.read(t).join(removed, "site_id", "left_semi"), after
+    )
+    stations = {
+        f"{fate}_stations": (F.col(f"{fate}_rows") > 0).cast("int") for fate in ("deleted", "kept")
+    }
+    every_table = literal_frame(spark, [[t.name] for t in STATION_TABLES], "table_name string")
+    return add_up(["table_name"], per_station.drop("site_id").withColumns(stations), every_table)

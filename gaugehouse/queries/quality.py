@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.operators import accounting, availability, constraints, integrity, views
 from gaugehouse.plans import health
-from gaugehouse.queries.context import WAREHOUSE_CLOCK, read, read_each, storable_queue
+from gaugehouse.queries.context import (
+    WAREHOUSE_CLOCK,
+    read,
+    read_each,
+    storable_queue,
+    stored_under_queued_keys,
+)
 from gaugehouse.sources.store import Folder
 from gaugehouse.tables import (
+    AGG_DAILY,
     AGG_HOURLY,
     DIM_PARAMETER,
     DIM_STATION,
     ETL_RUN,
+    FACT_LATEST,
     FACT_TELEMETRY,
     STAGED_READINGS,
     STATION_CHILDREN,
@@ -26,7 +34,8 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the reading keys that would clash if the queue were inserted as it is."""
-    return integrity.duplicate_keys(*read_each(spark, data_dir, STAGED_READINGS, FACT_TELEMETRY))
+    stored = stored_under_queued_keys(spark, data_dir)
+    return integrity.duplicate_keys(read(spark, data_dir, STAGED_READINGS), stored)
 
 
 def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +46,7 @@ def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the corrected values that a load discards because a reading's first value stays."""
-    stored = read(spark, data_dir, FACT_TELEMETRY)
+    stored = stored_under_queued_keys(spark, data_dir)
     return integrity.ignored_corrections(storable_queue(spark, data_dir), stored)
 
 
@@ -51,6 +60,17 @@ def reconcile_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.hourly_disagreements(*read_each(spark, data_dir, AGG_HOURLY, FACT_TELEMETRY))
 
 
+def reconcile_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the snapshot rows that are missing, lag behind or contradict the stored readings."""
+    inputs = read_each(spark, data_dir, FACT_LATEST, FACT_TELEMETRY)
+    return integrity.snapshot_disagreements(*inputs)
+
+
+def rebuild_eroded_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild from the hourly history the days that lost samples as their readings expired."""
+    return integrity.eroded_days(*read_each(spark, data_dir, AGG_DAILY, AGG_HOURLY))
+
+
 def health_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the warehouse in one row: counts, newest observation, last good load and size."""
     return health.health(Folder(spark, data_dir))
@@ -71,13 +91,17 @@ def coverage_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.coverage(*read_each(spark, data_dir, DIM_STATION, DIM_PARAMETER, FACT_TELEMETRY))
 
 
-def status_history(spark: SparkSession, data_dir: str, *, as_of: datetime = WAREHOUSE_CLOCK) -> DataFrame:
+def status_history(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = WAREHOUSE_CLOCK
+) -> DataFrame:
     """Count the active, stale and offline stations per measure at every hour of two days."""
     inputs = read_each(spark, data_dir, FACT_TELEMETRY, DIM_STATION, DIM_PARAMETER)
     return availability.status_history(*inputs, as_of)
 
 
-def reporting_gaps(spark: SparkSession, data_dir: str, *, as_of: datetime = WAREHOUSE_CLOCK) -> DataFrame:
+def reporting_gaps(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = WAREHOUSE_CLOCK
+) -> DataFrame:
     """Find the silences in which a series went stale, including those still open."""
     return availability.reporting_gaps(read(spark, data_dir, FACT_TELEMETRY), as_of)
 
@@ -87,11 +111,13 @@ def fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.fault_episodes(read(spark, data_dir, FACT_TELEMETRY))
 
 
-def series_uptime(spark: SparkSession, data_dir: str, *, as_of: datetime = WAREHOUSE_CLOCK) -> DataFrame:
+def series_uptime(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = WAREHOUSE_CLOCK
+) -> DataFrame:
     """Measure for what share of the last 48 hours each series had a fresh, valid reading."""
     return availability.uptime(read(spark, data_dir, FACT_TELEMETRY), as_of)
 
 
 def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how long each station's readings take to arrive, and how many are stale or misdated."""
+    """Report how long each station's readings take to arrive, and the stale or misdated ones."""
     return availability.ingest_latency(read(spark, data_dir, FACT_TELEMETRY))

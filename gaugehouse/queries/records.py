@@ -12,7 +12,7 @@ from gaugehouse.functions.times import instant
 from gaugehouse.operators import cleaning
 from gaugehouse.operators.batches import split_star
 from gaugehouse.operators.constraints import screen_records
-from gaugehouse.queries.context import RECORDS_CLOCK, output_folder, read, read_each
+from gaugehouse.queries.context import RECORDS_CLOCK, output_folder, read, read_for_parsing
 from gaugehouse.sources.scratch import materialize
 from gaugehouse.sources.store import save
 from gaugehouse.tables import DIM_PARAMETER, FEED_RECORDS, READING_KEY, STATION_DETAILS
@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean each record: canonical parameter, parsed value, fault rule, repaired unit, UTC time."""
-    return cleaning.clean_records(read(spark, data_dir, FEED_RECORDS), "record_id")
+    return cleaning.clean_records(read_for_parsing(spark, data_dir, FEED_RECORDS), "record_id")
 
 
 def canonicalize_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +50,13 @@ def convert_observation_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.observation_times(read(spark, data_dir, FEED_RECORDS))
 
 
-def quarantine_records(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def quarantine_records(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Set aside the records that would stop a load, with the reason, and write the rest cleaned."""
-    screened = screen_records(*read_each(spark, data_dir, FEED_RECORDS, DIM_PARAMETER))
-    screened = materialize(screened, "screened")
+    records = read_for_parsing(spark, data_dir, FEED_RECORDS)
+    catalog = read(spark, data_dir, DIM_PARAMETER)
+    screened = materialize(screen_records(records, catalog), "screened")
     refused = F.isnotnull("reason")
     quarantined, _ = save(
         output_folder(spark, output),
@@ -74,9 +77,11 @@ def transform_records(
 
     Records without a readable station, position, parameter or time are skipped and counted.
     """
-    records = read(spark, data_dir, FEED_RECORDS)
+    records = read_for_parsing(spark, data_dir, FEED_RECORDS)
     arrival_id = F.col("record_id").alias("arrival_id")
-    cleaned = materialize(cleaning.clean_records(records, arrival_id, parameter=F.col("parameter")), "cleaned")
+    cleaned = materialize(
+        cleaning.clean_records(records, arrival_id, parameter=F.col("parameter")), "cleaned"
+    )
     complete = reduce(and_, map(F.isnotnull, [*READING_KEY, *STATION_DETAILS]))
     log.info("Skipped %d records", cleaned.where(~complete).count())
     stations, readings = split_star(cleaned.where(complete))

@@ -4,7 +4,8 @@ WITH staged AS (
         batch_id,
         CASE
             WHEN NOT loadable THEN 'extract'
-            WHEN batch_id IN (SELECT batch_id FROM gated_records WHERE NOT readable) THEN 'transform'
+            WHEN batch_id IN (SELECT batch_id FROM gated_records WHERE NOT readable)
+                THEN 'transform'
             WHEN batch_id IN (
                 SELECT batch_id
                 FROM ingest_responses

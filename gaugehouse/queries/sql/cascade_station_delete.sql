@@ -1,5 +1,7 @@
 WITH marked AS (
-    SELECT *, site_id IN (SELECT site_id FROM station_removals JOIN dim_station USING (site_id)) AS gone
+    SELECT
+        *,
+        site_id IN (SELECT site_id FROM station_removals JOIN dim_station USING (site_id)) AS gone
     FROM (
         SELECT table_name, site_id FROM child_rows
         UNION ALL

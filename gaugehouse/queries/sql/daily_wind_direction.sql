@@ -10,7 +10,8 @@ WITH vectors AS (
 )
 SELECT
     site_id, day_local,
-    if(steadiness < 0.001, NULL, round((degrees(atan2(east, north)) + 360) % 360, 9) % 360) AS direction,
+    if(steadiness < 0.001, NULL, round((degrees(atan2(east, north)) + 360) % 360, 9) % 360)
+        AS direction,
     steadiness,
     n::INT AS sample_count
 FROM measured

@@ -8,7 +8,8 @@ WITH per_batch AS (
     JOIN validated_elements USING (response_id)
     GROUP BY ALL
 ), every_batch AS (
-    SELECT DISTINCT batch_id, (SELECT list(requested ORDER BY feed_order) FROM expected_feeds) AS due
+    SELECT DISTINCT
+        batch_id, (SELECT list(requested ORDER BY feed_order) FROM expected_feeds) AS due
     FROM feed_responses
 )
 SELECT

@@ -1,5 +1,6 @@
 WITH delays AS (
-    SELECT site_id, (epoch_us(ingested_at) - epoch_us(observed_at)) / 1e6 AS delay FROM fact_telemetry
+    SELECT site_id, (epoch_us(ingested_at) - epoch_us(observed_at)) / 1e6 AS delay
+    FROM fact_telemetry
 ), per_station AS (
     SELECT
         site_id,

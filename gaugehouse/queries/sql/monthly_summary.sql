@@ -2,7 +2,10 @@ SELECT
     site_id, parameter, date_trunc('month', day_local)::DATE AS month_start, count(*)::INT AS days,
     (
         sign(sum(d.avg_value * d.sample_count))
-        * (((2000 * abs(sum(d.avg_value * d.sample_count)))::HUGEINT + sum(d.sample_count)) // (2 * sum(d.sample_count)))::BIGINT
+        * (
+            ((2000 * abs(sum(d.avg_value * d.sample_count)))::HUGEINT + sum(d.sample_count))
+            // (2 * sum(d.sample_count))
+        )::BIGINT
         * 0.001
     )::DECIMAL(10, 3) AS avg_value,
     min(d.min_value) AS min_value,

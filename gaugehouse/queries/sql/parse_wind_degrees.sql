@@ -1,6 +1,6 @@
 SELECT
     record_id,
     parsed AS degrees,
-    CASE WHEN bracketed NOTNULL THEN 'bracket' WHEN plain NOTNULL THEN 'plain' ELSE 'none' END AS source
+    if(bracketed IS NOT NULL, 'bracket', if(plain IS NOT NULL, 'plain', 'none')) AS source
 FROM cleaned_records
 WHERE stated IN ('wind-direction', 'wind_direction')

@@ -5,10 +5,11 @@ SELECT
     stations_upserted,
     count(*) FILTER (expired) AS deleted_raw,
     count(*) FILTER (NOT expired) AS raw_rows,
-    (SELECT count(DISTINCT (site_id, parameter)) FROM poll_offers WHERE run <= p.run) AS latest_rows,
-    (SELECT coalesce(sum(samples), 0)::BIGINT FROM summaries_by_run WHERE run = p.run AND grain = 'hourly')
+    (SELECT count(DISTINCT (site_id, parameter)) FROM poll_offers WHERE run <= p.run)
+        AS latest_rows,
+    (SELECT sum(if(grain = 'hourly' AND run = p.run, samples, 0))::BIGINT FROM summaries_by_run)
         AS hourly_samples,
-    (SELECT coalesce(sum(samples), 0)::BIGINT FROM summaries_by_run WHERE run = p.run AND grain = 'daily')
+    (SELECT sum(if(grain = 'daily' AND run = p.run, samples, 0))::BIGINT FROM summaries_by_run)
         AS daily_samples
 FROM polls AS p
 JOIN readings_by_run USING (run)

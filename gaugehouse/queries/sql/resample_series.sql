@@ -1,7 +1,8 @@
 WITH points AS (
     SELECT DISTINCT
         site_id, parameter,
-        time_bucket(INTERVAL 15 MINUTE, observed_at) + unnest(range(7)) * INTERVAL 15 MINUTE AS grid_time
+        time_bucket(INTERVAL 15 MINUTE, observed_at)
+            + unnest(range(7)) * INTERVAL 15 MINUTE AS grid_time
     FROM fact_telemetry
 )
 SELECT p.*, observed_at, value

@@ -4,7 +4,8 @@ WITH waits AS (
         status = 'success' AS ok,
         try_cast(regexp_extract(notes, 'deleted_raw=(\d*)', 1) AS BIGINT) AS deleted,
         epoch_us(started_at)
-            - lag(epoch_us(started_at)) OVER (PARTITION BY status ORDER BY started_at, run_id) AS wait
+            - lag(epoch_us(started_at)) OVER (PARTITION BY status ORDER BY started_at, run_id)
+            AS wait
     FROM etl_run
 )
 SELECT

@@ -3,7 +3,9 @@ WITH states AS (
     FROM storable
     QUALIFY arrival_id = max(arrival_id) OVER (PARTITION BY site_id, batch_id)
 ), changes AS (
-    SELECT *, state IS DISTINCT FROM (lag(state) OVER (PARTITION BY site_id ORDER BY batch_id)) AS changed
+    SELECT
+        *,
+        state IS DISTINCT FROM (lag(state) OVER (PARTITION BY site_id ORDER BY batch_id)) AS changed
     FROM states
 ), numbered AS (
     SELECT *, (sum(changed::INT) OVER (PARTITION BY site_id ORDER BY batch_id))::INT AS version

@@ -1,5 +1,6 @@
 WITH moments AS (
-    SELECT TIMESTAMPTZ '2025-07-16 07:00:00+00' + n * INTERVAL 1 HOUR AS as_of FROM range(48) AS t (n)
+    SELECT TIMESTAMPTZ '2025-07-16 07:00:00+00' + n * INTERVAL 1 HOUR AS as_of
+    FROM range(48) AS t (n)
 ), current AS (
     SELECT
         as_of, site_id, parameter,

@@ -5,7 +5,10 @@ WITH stripped AS (
         coalesce(m.code, stated) AS clean_parameter,
         standard_unit,
         list_transform(
-            [site_id, site_name, lat, lon, value, replace(coalesce(readable_unit, ''), chr(65533), '°')],
+            [
+                site_id, site_name, lat, lon, value,
+                replace(coalesce(readable_unit, ''), chr(65533), '°')
+            ],
             lambda t: regexp_replace(t, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')
         ) AS texts
     FROM text_records AS r
@@ -22,7 +25,8 @@ WITH stripped AS (
 )
 SELECT
     *,
-    if(regexp_full_match(texts[1], '[+-]?\d+'), try_cast(texts[1] AS BIGINT), NULL) AS clean_site_id,
+    if(regexp_full_match(texts[1], '[+-]?\d+'), try_cast(texts[1] AS BIGINT), NULL)
+        AS clean_site_id,
     texts[2] AS clean_site_name,
     numbers[1] AS clean_latitude,
     numbers[2] AS clean_longitude,

@@ -1,4 +1,4 @@
--- Stations more than a third of a degree apart in latitude are over 25 km from each other.
+-- Stations more than half a degree apart in latitude are over 50 km from each other.
 WITH placed AS (
     SELECT * FROM dim_station WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
 )
@@ -11,5 +11,5 @@ SELECT
         * sin(radians(b.longitude - a.longitude) / 2) ^ 2
     ))) AS km
 FROM placed AS a
-JOIN placed AS b ON b.latitude BETWEEN a.latitude - 0.33 AND a.latitude + 0.33
+JOIN placed AS b ON b.latitude BETWEEN a.latitude - 0.5 AND a.latitude + 0.5
 WHERE a.site_id <> b.site_id

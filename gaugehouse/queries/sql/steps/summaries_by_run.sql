@@ -7,7 +7,9 @@ WITH recomputed AS (
     WHERE NOT expired
     GROUP BY ALL
     UNION ALL
-    SELECT run, 'daily', site_id, parameter, timezone('Asia/Manila', observed_at)::DATE::VARCHAR, count(value)
+    SELECT
+        run, 'daily', site_id, parameter,
+        timezone('Asia/Manila', observed_at)::DATE::VARCHAR, count(value)
     FROM readings_by_run
     WHERE observed_at >= as_of - 40 * INTERVAL 24 HOUR
     GROUP BY ALL

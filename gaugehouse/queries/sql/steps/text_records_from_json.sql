@@ -13,7 +13,8 @@ SELECT
     element ->> 'readable_unit' AS readable_unit,
     element ->> 'observed_at' AS observed_at,
     CASE
-        WHEN json_type(element, 'value') = 'BOOLEAN' THEN if((element ->> 'value') = 'true', '1', '0')
+        WHEN json_type(element, 'value') = 'BOOLEAN'
+            THEN if((element ->> 'value') = 'true', '1', '0')
         WHEN json_type(element, 'value') NOT IN ('ARRAY', 'OBJECT') THEN element ->> 'value'
     END AS value
 FROM validated_elements

@@ -2,7 +2,9 @@ WITH snapshot AS (
     SELECT site_id, parameter, observed_at, value
     FROM readings_by_run
     WHERE ingested_at >= as_of - INTERVAL 2 HOUR
-    QUALIFY row_number() OVER (PARTITION BY site_id, parameter ORDER BY run DESC, observed_at DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY site_id, parameter ORDER BY run DESC, observed_at DESC
+    ) = 1
 ), station_names AS (
     SELECT site_id, max_by(site_name, (ingested_at, batch_id, arrival_id)) AS site_name
     FROM storable

@@ -3,32 +3,30 @@
 Called again with the same ``output``, a job resumes from its checkpoint and reads only new files.
 """
 
-from typing import TypeVar
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.plans.health import series_holdings
 from gaugehouse.queries.context import output_folder, read, working_copy
+from gaugehouse.session import spread
 from gaugehouse.sources.store import Folder
 from gaugehouse.streaming.intake import LatenessRouter, ResponseIntake
-from gaugehouse.streaming.job import StreamJob, watch
+from gaugehouse.streaming.job import watch
 from gaugehouse.streaming.polls import FirstOffers, WarehouseFeed
 from gaugehouse.streaming.silences import SilenceAlerts
 from gaugehouse.streaming.summaries import DailySummaries, HourlySummaries, LatestReadings
 from gaugehouse.tables import DIM_PARAMETER, FACT_TELEMETRY, FEED_RESPONSES, STAGED_READINGS, Table
 
-Job = TypeVar("Job", bound=StreamJob)
-
 
-def _caught_up(job: Job, data_dir: str, table: Table) -> Job:
-    job.run_once(watch(job.spark, Folder(job.spark, data_dir).path(table), table))
-    return job
+def _arrivals(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    return watch(spark, Folder(spark, data_dir).path(table), table)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Turn newly landed responses into clean readings, setting bad responses and records aside."""
     job = ResponseIntake(spark, output_folder(spark, output))
-    return _caught_up(job, data_dir, FEED_RESPONSES).read()
+    landed = read(spark, data_dir, FEED_RESPONSES)
+    job.run_once(spread(_arrivals(spark, data_dir, FEED_RESPONSES), like=landed))
+    return job.read()
 
 
 def stream_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -36,40 +34,51 @@ def stream_load(spark: SparkSession, data_dir: str, *, output: str | None = None
     folder = output_folder(spark, output)
     warehouse = working_copy(spark, data_dir, f"{folder}/warehouse", DIM_PARAMETER)
     job = WarehouseFeed(spark, folder, warehouse.root)
-    return series_holdings(_caught_up(job, data_dir, STAGED_READINGS).warehouse())
+    job.run_once(_arrivals(spark, data_dir, STAGED_READINGS))
+    return series_holdings(job.warehouse())
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Pass on each reading of overlapping polls once, remembering keys for 48 hours."""
     job = FirstOffers(spark, output_folder(spark, output), read(spark, data_dir, DIM_PARAMETER))
-    return _caught_up(job, data_dir, STAGED_READINGS).read()
+    job.run_once(_arrivals(spark, data_dir, STAGED_READINGS))
+    return job.read()
 
 
 def stream_hourly(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Maintain hourly summaries, revising an hour as readings up to 48 hours late arrive."""
     job = HourlySummaries(spark, output_folder(spark, output))
-    return _caught_up(job, data_dir, FACT_TELEMETRY).read()
+    job.run_once(_arrivals(spark, data_dir, FACT_TELEMETRY))
+    return job.read()
 
 
 def stream_daily(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Maintain local-day summaries, revising a day as readings up to 40 days late arrive."""
     job = DailySummaries(spark, output_folder(spark, output))
-    return _caught_up(job, data_dir, FACT_TELEMETRY).read()
+    job.run_once(_arrivals(spark, data_dir, FACT_TELEMETRY))
+    return job.read()
 
 
 def stream_latest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Maintain every series' newest reading, never expiring and never moving back in time."""
     job = LatestReadings(spark, output_folder(spark, output))
-    return _caught_up(job, data_dir, FACT_TELEMETRY).read()
+    job.run_once(_arrivals(spark, data_dir, FACT_TELEMETRY))
+    return job.read()
 
 
-def stream_route_late(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_route_late(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Route each reading by its lateness to the tables that it may still reach."""
     job = LatenessRouter(spark, output_folder(spark, output))
-    return _caught_up(job, data_dir, FACT_TELEMETRY).read()
+    job.run_once(_arrivals(spark, data_dir, FACT_TELEMETRY))
+    return job.read()
 
 
-def stream_silence_alerts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_silence_alerts(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Raise an alert when a station is silent for over 90 minutes, and close it on its return."""
     job = SilenceAlerts(spark, output_folder(spark, output))
-    return _caught_up(job, data_dir, FACT_TELEMETRY).read()
+    job.run_once(_arrivals(spark, data_dir, FACT_TELEMETRY))
+    return job.read()

@@ -54,7 +54,9 @@ def approx_reporting_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.reporting_stations(read(spark, data_dir, AGG_HOURLY))
 
 
-def nearest_active_station(spark: SparkSession, data_dir: str, *, as_of: datetime = WAREHOUSE_CLOCK) -> DataFrame:
+def nearest_active_station(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = WAREHOUSE_CLOCK
+) -> DataFrame:
     """Find a stand-in within 25 km for each station without a current temperature."""
     return spatial.nearest_active(*read_each(spark, data_dir, DIM_STATION, FACT_LATEST), as_of)
 
@@ -62,3 +64,8 @@ def nearest_active_station(spark: SparkSession, data_dir: str, *, as_of: datetim
 def colocated_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group stations chained by links of up to 500 m, to find sites registered several times."""
     return spatial.colocated_groups(read(spark, data_dir, DIM_STATION))
+
+
+def suggest_station_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a region for each station filed under Unknown, from a neighbour within 50 km."""
+    return spatial.suggested_regions(read(spark, data_dir, DIM_STATION))

@@ -24,8 +24,6 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a busy station's join partition even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Responses compress more than tenfold, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": "256k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -57,6 +55,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def spread(frame: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Deal an input that would leave most cores idle out to all of them.
+
+    Feed text compresses more than tenfold, so a file too small to be split can still take long to
+    parse. An input of any real size has splits enough and is not shuffled. A stream is judged
+    ``like`` a batch read of its files.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    splits = (frame if like is None else like).rdd.getNumPartitions()
+    return frame.repartition(cores) if 2 * splits < cores else frame
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at once, in the caller's job group, and list their results."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

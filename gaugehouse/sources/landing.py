@@ -9,15 +9,16 @@ one per response, are what a simple fetch script leaves::
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.catalog import FEED_NAME
-from gaugehouse.session import apply_required_settings
+from gaugehouse.session import apply_required_settings, literal_frame
 from gaugehouse.sources.files import Location
 from gaugehouse.tables import FEED_RESPONSES
 
 _LONGEST_FOLDER_NAME = 200
+_LOOSE_FILE = r"/batch_id=([^/]*)/requested=([^/]*)/([^/]*)\.json\z"
 
 
 def land_responses(responses: DataFrame, root: str) -> None:
@@ -45,10 +46,22 @@ def _read_loose_files(spark: SparkSession, root: str) -> DataFrame:
         "batch_id bigint, requested string",
         pathGlobFilter="*.json",
     )
-    return files.select(
-        F.regexp_extract("path", r"([^/]*)\.json\z", 1).cast("bigint").alias("response_id"),
+
+    def from_path(group: int) -> Column:
+        return F.regexp_extract("path", _LOOSE_FILE, group)
+
+    filled = files.select(
+        from_path(3).cast("bigint").alias("response_id"),
         "batch_id",
         "requested",
         F.col("modificationTime").alias("fetched_at"),
         F.col("content").alias("body"),
     )
+    # Spark lists empty files but yields no row for them, and an empty answer is an attempt too.
+    listed = literal_frame(spark, zip(files.inputFiles()), "path string").select(
+        from_path(3).cast("bigint").alias("response_id"),
+        from_path(1).cast("bigint").alias("batch_id"),
+        from_path(2).alias("requested"),
+    )
+    empty = listed.join(filled, "response_id", "left_anti")
+    return filled.unionByName(empty, allowMissingColumns=True)

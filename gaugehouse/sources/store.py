@@ -12,6 +12,7 @@ tables, and a period that a run does not touch is carried over by name instead o
 
 import calendar
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
@@ -40,11 +41,15 @@ class Part(NamedTuple):
     first_day: date = date.min
     last_day: date = date.max
 
+    @property
+    def is_filed(self) -> bool:
+        return self != Part(self.path)
+
 
 def day_of(table: Table) -> Column:
     """The day under which a row is filed: its date or UTC date, held within years 1 to 9999."""
     time = F.col(table.time_column)
-    day = time if table.types[table.time_column] == "date" else utc_date(time)
+    day = time if table.is_dated else utc_date(time)
     earliest, latest = (F.lit(str(end)).cast("date") for end in (date.min, date.max))
     return F.least(F.greatest(day, earliest), latest)
 
@@ -87,6 +92,9 @@ class Folder(Tables):
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.name}.parquet"
 
+    def has(self, table: Table) -> bool:
+        return Location(self.spark, self.path(table)).exists()
+
     def parts(self, table: Table) -> list[Part]:
         return [Part(self.path(table))]
 
@@ -97,13 +105,9 @@ class Store(Tables):
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         super().__init__(spark)
         self.root = str(Location(spark, root))
-        self.version = max(self.versions(), default=0) if version is None else version
+        self.version = self._newest_version() if version is None else version
         self.listed = self._read_manifest() if self.version else {}
 
-    def versions(self) -> list[int]:
-        names = Location(self.spark, f"{self.root}/_versions").names()
-        return [int(name) for name in names if name.isdigit()]
-
     def has(self, table: Table) -> bool:
         return table.name in self.listed
 
@@ -127,14 +131,25 @@ class Store(Tables):
         if keep_versions < 1:
             raise ValueError("At least the current version must be kept")
 
-        def paths(versions: list[int]) -> set[str]:
+        def paths(versions: range) -> set[str]:
             listings = (Store(self.spark, self.root, version).listed for version in versions)
             return {p.path for listed in listings for parts in listed.values() for p in parts}
 
-        versions = self.versions()
+        versions = range(1, self._newest_version() + 1)
         unused = paths(versions[:-keep_versions]) - paths(versions[-keep_versions:])
         return sorted(path for path in unused if path.startswith(f"{self.root}/"))
 
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a search finds the last without listing years of them."""
+
+        def is_missing(version: int) -> bool:
+            return not Location(self.spark, _version_folder(self.root, version)).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
     def _read_manifest(self) -> dict[str, list[Part]]:
         def part(path: str, first_day: str, last_day: str) -> Part:
             absolute = self.root + path[1:] if path.startswith("./") else path

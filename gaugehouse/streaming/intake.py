@@ -42,7 +42,9 @@ class LatenessRouter(StreamJob):
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         late_seconds = whole_spans(micros_between("observed_at", "ingested_at"), SECOND)
-        routed = source.withColumns({"late_seconds": late_seconds, "tier": lateness_tier(self.policy)})
+        routed = source.withColumns(
+            {"late_seconds": late_seconds, "tier": lateness_tier(self.policy)}
+        )
         return self._append(routed, "tier")
 
     def read(self) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import timedelta
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugehouse.functions.times import micros
 from gaugehouse.policy import DEFAULT_POLICY, Policy
@@ -16,6 +16,16 @@ from gaugehouse.tables import Table
 POLL_INTERVAL = timedelta(minutes=15)
 _PROGRESS_CHECK_SECONDS = 1
 
+# Used where the session does not decide otherwise. State grows with the network, so it is kept on
+# disk rather than on the heap, and a busy station's sessions are merged before the shuffle.
+_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
 
 def interval(span: timedelta) -> str:
     """A span as the text that triggers, windows and watermarks take."""
@@ -74,12 +84,21 @@ class StreamJob:
         finally:
             query.stop()
 
-    def _start(self, source: DataFrame, **trigger):
+    def _start(self, source: DataFrame, **trigger: bool | str) -> StreamingQuery:
         writer = self.writer(source).option("checkpointLocation", self.checkpoint)
-        return writer.trigger(**trigger).start()
+        # A query copies the session's settings as it starts, so they need not stay changed.
+        unset = [name for name in _DEFAULTS if self.spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                self.spark.conf.set(name, _DEFAULTS[name])
+            return writer.trigger(**trigger).start()
+        finally:
+            for name in unset:
+                self.spark.conf.unset(name)
 
     def _append(self, rows: DataFrame, *folders_by: str) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").partitionBy(*folders_by).option("path", self.output)
+        sink = rows.writeStream.format("parquet").option("path", self.output)
+        return sink.partitionBy(*folders_by)
 
     def _appended(self, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.output)

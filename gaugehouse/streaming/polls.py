@@ -11,6 +11,7 @@ from gaugehouse.functions.measures import arrived_within, stored_value
 from gaugehouse.functions.times import HOUR
 from gaugehouse.operators.constraints import storable, with_reasons
 from gaugehouse.plans.replay import catch_up
+from gaugehouse.plans.upkeep import open_warehouse
 from gaugehouse.policy import DEFAULT_POLICY, Policy
 from gaugehouse.sources.store import Store
 from gaugehouse.streaming.job import StreamJob, interval
@@ -53,12 +54,17 @@ class FirstOffers(StreamJob):
     def writer(self, source: DataFrame) -> DataStreamWriter:
         memory = self.policy.raw_retention
         timely = storable(source, self.catalog).where(arrived_within(memory))
-        offers = timely.select(*_PASSED_ON.columns, "arrival_id")
+        # Arrow would label instants with the session's zone and then refuse them on the way back.
+        times = ("observed_at", "ingested_at")
+        offers = timely.select(*_PASSED_ON.columns, "arrival_id").withColumns(
+            {name: F.unix_micros(name) for name in times}
+        )
         shards = _SHARDS_PER_TASK * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         first_offers = (
             offers.mapInArrow(_winners_per_chunk, offers.schema)
             .groupBy(F.pmod(F.xxhash64(*READING_KEY), shards))
             .applyInArrow(_winners, offers.schema)
+            .withColumns({name: F.timestamp_micros(name) for name in times})
             # A row on the watermark counts as late, so the watermark stays behind the oldest one.
             .withWatermark("observed_at", interval(memory + HOUR))
             .dropDuplicates(READING_KEY)
@@ -84,8 +90,8 @@ class WarehouseFeed(StreamJob):
         self._root = warehouse
 
     def warehouse(self) -> Store:
-        """The warehouse as it stands."""
-        return Store(self.spark, self._root)
+        """The warehouse as it stands, set up first if it is new."""
+        return open_warehouse(self.spark, self._root)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         screened = with_reasons(source, self.warehouse().read(DIM_PARAMETER))

@@ -49,7 +49,7 @@ class SilenceAlerts(StreamJob):
         """Every alert so far; ``resumed_at`` is null while the station is still silent."""
         ended = self._appended(_CONTACTS.schema).withColumn("ended", F.lit(True))
         ongoing = self._published().read(_CONTACTS)
-        # Watermarks count milliseconds, so the exact clock may be past a session that is still open.
+        # Watermarks count milliseconds, so the exact clock may be past a session still open.
         overdue = F.col("alert_at") < ongoing.agg(F.max("last_heard_at")).scalar()
         in_order = Window.partitionBy("site_id").orderBy("first_heard_at", "alert_at", "ended")
         return (

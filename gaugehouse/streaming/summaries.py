@@ -1,6 +1,5 @@
 """Hourly and daily summaries and the snapshot, kept current from a stream of readings."""
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -47,7 +46,8 @@ class _Summaries(StreamJob):
     def writer(self, source: DataFrame) -> DataStreamWriter:
         # The extra hour covers a local clock that is set back.
         delay = self._lateness() + HOUR
-        totals = (function("value").alias(function.__name__) for function in (F.sum, F.count, F.min, F.max))
+        # The state store calls each running total after its function, and so does the output.
+        totals = (F.expr(f"{name}(value) AS {name}") for name in ("sum", "count", "min", "max"))
         buckets = (
             source.where(arrived_within(self._lateness()))
             .select(*SERIES, "value", self._clock().alias("time"))
@@ -60,7 +60,7 @@ class _Summaries(StreamJob):
     def publish(self) -> None:
         if (state := self._state()) is not None:
             still_open = self._as_summaries(state.select("key.*", "value.*"))
-            self._published().replace({replace(self.table, period=None): still_open})
+            self._published().replace({self.table.unfiled: still_open})
 
     def read(self) -> DataFrame:
         """Every bucket in its last revision."""

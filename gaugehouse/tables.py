@@ -39,6 +39,16 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def is_dated(self) -> bool:
+        """Whether the time column holds dates rather than instants."""
+        return self.types[self.time_column] == "date"
+
+    @property
+    def unfiled(self) -> "Table":
+        """This table with all its rows in one folder."""
+        return replace(self, period=None)
+
     def plus(self, columns: str) -> "Table":
         """This table with further columns, which readers of the plain declaration do not see."""
         return replace(self, schema=f"{self.schema}, {columns}")

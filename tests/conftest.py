@@ -7,11 +7,17 @@ from gaugehouse.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def checkpoint_folder(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("checkpoints")
+
+
+@pytest.fixture(scope="session")
+def spark(checkpoint_folder):
     """A session in a zone with an odd offset and summer time, which no result may depend on."""
     session = build_session(
         {
             "spark.master": "local[*]",
+            "spark.checkpoint.dir": str(checkpoint_folder),
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-Duser.timezone=America/St_Johns",
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import json
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -7,9 +8,12 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from gaugehouse.operators.merges import reseed_catalog
 from gaugehouse.queries import sql
+from gaugehouse.session import literal_frame
+from gaugehouse.tables import DIM_PARAMETER, FEED_RECORDS, VALUE_TYPE, Table
 
 NOW = datetime(2025, 7, 18, 6, 20, tzinfo=UTC)
 
@@ -22,6 +26,69 @@ def stored(value: float | str | None) -> Decimal | None:
     return None if value is None else Decimal(str(value)).quantize(Decimal("0.001"))
 
 
+# Every station, reading and response that the tests build is made up.
+_USUAL = {
+    "batch_id": 1,
+    "site_id": 1,
+    "site_name": "Hilltop",
+    "latitude": 10.0,
+    "longitude": 120.0,
+    "region": "North",
+    "parameter": "temperature",
+    "requested": "temperature",
+    "observed_at": NOW,
+    "ingested_at": NOW,
+    "fetched_at": NOW,
+    "updated_at": ago(days=1),
+    "value": 20.0,
+    "unit": "°C",
+    "sample_count": 1,
+}
+_USUAL_TEXT = {
+    "site_id": "1",
+    "site_name": "Hilltop",
+    "lat": "10",
+    "lon": "120",
+    "parameter": "temperature",
+    "readable_unit": "°C",
+    "observed_at": "2025-07-18 14:20:00",
+    "value": "20",
+}
+ABSENT = object()
+
+
+def build(spark: SparkSession, table: Table, *rows: dict) -> DataFrame:
+    """Rows of a table. Columns left out get a usual value, and ids count up from 0."""
+    usual = _USUAL | (_USUAL_TEXT if table is FEED_RECORDS else {})
+
+    def complete(number: int, row: dict) -> list:
+        ids = dict.fromkeys(("reading_id", "arrival_id", "record_id", "response_id"), number)
+        given = usual | ids | row
+        return [
+            stored(given.get(name)) if kind == VALUE_TYPE else given.get(name)
+            for name, kind in table.types.items()
+        ]
+
+    return literal_frame(spark, [complete(*row) for row in enumerate(rows)], table.schema)
+
+
+def standard_catalog(spark: SparkSession) -> DataFrame:
+    return reseed_catalog(build(spark, DIM_PARAMETER))
+
+
+def record(**fields) -> dict:
+    """A valid JSON record, with fields changed or, if ``ABSENT``, left out."""
+    return {key: value for key, value in (_USUAL_TEXT | fields).items() if value is not ABSENT}
+
+
+def body(*elements) -> bytes:
+    return json.dumps({"success": True, "data": elements}).encode()
+
+
+def column_of(frame: DataFrame, name: str, by: str) -> list:
+    return [value for _, value in rows_of(frame, by, name)]
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with instants in UTC whatever the machine's zone."""
     table = _sorted(frame.select(*columns or "*").toArrow())
