@@ -14,6 +14,7 @@ from gaugehouse.catalog import STEADY_MEASURES
 from gaugehouse.functions.text import look_up
 from gaugehouse.functions.times import HOUR, floor_to, micros, micros_between
 from gaugehouse.operators.joins import broadcast_if_small
+from gaugehouse.operators.quantiles import bounded_percentile
 from gaugehouse.sources.scratch import materialize
 from gaugehouse.tables import SERIES
 
@@ -32,19 +33,14 @@ _MAD_TO_SIGMA = 1.4826
 _SERIES_HOUR = [*SERIES, "hour_start"]
 
 
-def _median(values: Column | str) -> Column:
-    return F.percentile_approx(values, 0.5, 500)
-
-
 def _hour_summaries(readings: DataFrame) -> DataFrame:
     """``typical`` leaves out the hour's lowest and highest reading, where it has others."""
     count, low, high = F.count("*"), F.min("value"), F.max("value")
     trimmed = F.when(count > 2, (F.sum("value") - low - high) / (count - 2))
-    measured = readings.withColumn("value", F.col("value").cast("double"))
-    return measured.groupBy(_SERIES_HOUR).agg(
-        trimmed.otherwise((low + high) / 2).alias("typical"),
-        low.alias("low"),
-        high.alias("high"),
+    return readings.groupBy(_SERIES_HOUR).agg(
+        trimmed.otherwise((low + high) / 2).cast("double").alias("typical"),
+        low.cast("double").alias("low"),
+        high.cast("double").alias("high"),
         count.alias("readings"),
         F.min("observed_at").alias("first"),
         F.max("observed_at").alias("last"),
@@ -56,7 +52,7 @@ def _normal_levels(hours: DataFrame, history: DataFrame) -> DataFrame:
         *SERIES, F.col("avg_value").cast("double").alias("typical")
     )
     known = hours.select(earlier.columns).union(earlier)
-    return known.groupBy(SERIES).agg(_median("typical").alias("normal"))
+    return known.groupBy(SERIES).agg(F.median("typical").alias("normal"))
 
 
 def _with_expectations(hours: DataFrame, history: DataFrame, stations: DataFrame) -> DataFrame:
@@ -70,7 +66,8 @@ def _with_expectations(hours: DataFrame, history: DataFrame, stations: DataFrame
     placed = materialize(placed, "departures")
 
     def consensus(name: str, keys: list[str], quorum: int) -> DataFrame:
-        agreed = F.when(F.count("*") >= quorum, _median("departure"))
+        median = bounded_percentile(F.col("departure"), 0.5, limit=100, places=1)
+        agreed = F.when(F.count("*") >= quorum, median)
         return placed.groupBy(keys).agg(agreed.alias(name))
 
     everywhere, nearby = ["parameter", "hour_start"], ["area", "parameter", "hour_start"]
@@ -84,7 +81,7 @@ def _with_expectations(hours: DataFrame, history: DataFrame, stations: DataFrame
 def _with_scatter(hours: DataFrame) -> DataFrame:
     """Add ``scatter``: how far this sensor usually is from what is expected of it."""
     miss = F.abs(F.col("typical") - F.col("expected"))
-    usual_miss = _median(miss).over(Window.partitionBy(SERIES))
+    usual_miss = F.median(miss).over(Window.partitionBy(SERIES))
     least = look_up(F.col("parameter"), _LEAST_SCATTER)
     return hours.withColumn("scatter", F.greatest(_MAD_TO_SIGMA * usual_miss, least))
 

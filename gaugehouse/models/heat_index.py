@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.times import instant
+from gaugehouse.operators.quantiles import bounded_percentile
 from gaugehouse.operators.weather import wide_observations
 from gaugehouse.sources.scratch import materialize
 
 _INPUTS = ["temperature", "humidity"]
 _LABEL = "heat_index"
+_RESOLUTION = 0.1
 
 Fences = dict[str, tuple[float, float]]
 
@@ -20,13 +22,14 @@ Fences = dict[str, tuple[float, float]]
 def _fences(examples: DataFrame) -> Fences | None:
     """Per column, the middle 80% widened by twice its own width; beyond lie the spikes."""
     columns = [*_INPUTS, _LABEL]
+    values = (F.col(name).cast("double") for name in columns)
     deciles = examples.agg(
-        *(F.percentile_approx(F.col(name).cast("double"), [0.1, 0.9]) for name in columns)
+        *(bounded_percentile(v, [0.1, 0.9], limit=500, places=1) for v in values)
     ).first()
     if deciles[0] is None:
         return None
     return {
-        name: (low - 2 * (high - low), high + 2 * (high - low))
+        name: (low - 2 * (high - low) - _RESOLUTION, high + 2 * (high - low) + _RESOLUTION)
         for name, (low, high) in zip(columns, deciles, strict=True)
     }
 
@@ -37,7 +40,7 @@ def _terms(fences: Fences) -> dict[str, Column]:
     def scaled(name: str) -> Column:
         low, high = fences[name]
         held = F.least(F.greatest(F.col(name).cast("double"), F.lit(low)), F.lit(high))
-        return (held - (low + high) / 2) / (high - low or 1)
+        return (held - (low + high) / 2) / (high - low)
 
     t, h = map(scaled, _INPUTS)
     return {"t": t, "h": h, "tt": t * t, "th": t * h, "hh": h * h}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.times import HOUR, instant, micros, whole_spans
+from gaugehouse.operators.quantiles import bounded_percentile
 
 
 def predict_next_hour(hours: DataFrame, learn_before: datetime) -> DataFrame:
@@ -32,7 +33,7 @@ def predict_next_hour(hours: DataFrame, learn_before: datetime) -> DataFrame:
     )
     earlier = F.col("hour_start") < instant(learn_before)
     change = (F.col("actual") - F.col("previous")).cast("double")
-    median_change = F.percentile_approx(change, 0.5).alias("change")
+    median_change = bounded_percentile(change, 0.5, limit=20, places=3).alias("change")
     at_most_24_rows = steps.where(earlier).groupBy("hour_of_day").agg(median_change)
     return (
         steps.where(~earlier)

@@ -49,7 +49,7 @@ def ingest(
     The JSON is parsed once, into typed rows; no body is ever shuffled.
     """
     parsed = materialize(parse_responses(responses, policy), "parsed")
-    verdicts = batches.exit_codes(batches.gate(parsed, feeds))
+    verdicts = materialize(batches.exit_codes(batches.gate(parsed, feeds)), "verdicts")
     records = batches.admitted_records(parsed, verdicts)
     stations, readings = batches.split_star(records, within=("batch_id",))
     return Ingested(verdicts, parsed.where(F.isnotnull("reason")), stations, readings)

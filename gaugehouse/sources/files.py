@@ -45,9 +45,17 @@ class Location:
     def rename(self, target: "Location") -> bool:
         return self._system.rename(self._path, target._path)
 
-    def create_for_session(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
+
+class OwnFolder(Location):
+    """A folder made here and now, and removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(str(self))
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

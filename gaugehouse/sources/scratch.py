@@ -1,12 +1,17 @@
 """Working folders on the shared storage that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.session import apply_required_settings
-from gaugehouse.sources.files import Location
+from gaugehouse.sources.files import OwnFolder
+
+_short_lived: ContextVar[list[OwnFolder]] = ContextVar("short_lived")
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -27,12 +32,25 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    folder = Location(spark, f"{_shared_folder(spark)}/gaugehouse-{purpose}-{uuid4().hex}")
-    folder.create_for_session()
+    """A new, empty shared folder that lasts as long as the application, unless ``short_lived``."""
+    folder = OwnFolder(spark, f"{_shared_folder(spark)}/gaugehouse-{purpose}-{uuid4().hex}")
+    _short_lived.get([]).append(folder)
     return str(folder)
 
 
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove the scratch folders made in this block at its end, for a job that runs for months."""
+    made: list[OwnFolder] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute a frame once and continue from its files.
 

@@ -216,7 +216,9 @@ class Draft(Tables):
         # Rebalancing gathers a sparse period into one file and splits a full one over many tasks.
         (
             rows.withColumn("period", day if table.period == "day" else F.trunc(day, "month"))
-            .hint("rebalance", "period")
+            .withColumn("split", F.expr(table.split_by or "0"))
+            .hint("rebalance", "period", "split")
+            .drop("split")
             .sortWithinPartitions("period", *table.key)
             .write.partitionBy("period")
             .parquet(folder)

@@ -13,6 +13,7 @@ from gaugehouse.operators.constraints import storable, with_reasons
 from gaugehouse.plans.replay import catch_up
 from gaugehouse.plans.upkeep import open_warehouse
 from gaugehouse.policy import DEFAULT_POLICY, Policy
+from gaugehouse.sources.scratch import short_lived
 from gaugehouse.sources.store import Store
 from gaugehouse.streaming.job import StreamJob, interval
 from gaugehouse.tables import DIM_PARAMETER, QUARANTINE, READING_KEY, VALUE_TYPE, Table
@@ -22,6 +23,7 @@ _PASSED_ON = Table(
     "site_id bigint, observed_at timestamp, parameter string, batch_id bigint, "
     f"value {VALUE_TYPE}, unit string, ingested_at timestamp",
 )
+_BOOKMARK = Table("bookmark", "written_micros bigint")
 _SHARDS_PER_TASK = 8
 
 
@@ -98,7 +100,16 @@ class WarehouseFeed(StreamJob):
         return self._append(screened.withColumn("storable", F.isnull("reasons")), "storable")
 
     def publish(self) -> None:
-        catch_up(self.warehouse(), self._journal().where("storable"), self.policy)
+        # The bookmark only spares reading old journal files; the audit log decides what is due.
+        written, bookmarks = F.col("_metadata.file_modification_time"), self._published()
+        fresh = self._journal().where("storable")
+        if bookmark := bookmarks.read(_BOOKMARK).first():
+            fresh = fresh.where(written >= F.timestamp_micros(F.lit(bookmark.written_micros)))
+        with short_lived():
+            _, applied = catch_up(self.warehouse(), fresh, self.policy)
+        if applied:
+            newest = fresh.select(written.alias("at")).agg(F.unix_micros(F.max("at")))
+            bookmarks.replace({_BOOKMARK: newest.toDF("written_micros")})
 
     def quarantined(self) -> DataFrame:
         """The unstorable readings so far, with their ``reasons``."""

@@ -124,6 +124,17 @@ def test_hourly_prediction_never_looks_ahead(spark, small_data):
     assert untrained.where("predicted != double(previous)").isEmpty()
 
 
+def test_an_unseen_station_gets_the_networks_usual_change(spark):
+    training = [(1, 20, 21), (2, 10, 11), (3, 20, 999.9)]
+    hours = [
+        (site, age, v) for site, *pair in training for age, v in zip((25, 24), pair, strict=True)
+    ]
+    hours += [(9, 1, 5), (9, 0, 30), (9, -1, 7), (9, -3, 8), (8, 1, None), (8, 0, 4)]
+    rows = ({"site_id": s, "hour_start": ago(hours=age), "avg_value": v} for s, age, v in hours)
+    predicted = predict_next_hour(build(spark, AGG_HOURLY, *rows), NOW)
+    assert rows_of(predicted, "site_id", "previous", "predicted") == [(9, 5, 6), (9, 30, 30)]
+
+
 def test_climate_classes_are_tight_ordered_and_repeatable(spark, data_root):
     data = str(data_root / "sf0.1")
     result = learning.cluster_station_climates(spark, data)

@@ -8,12 +8,29 @@ from pyspark.sql import functions as F
 
 from gaugehouse.cli import ready_made_jobs
 from gaugehouse.operators import availability, integrity, weather
+from gaugehouse.operators.accounting import run_reliability
 from gaugehouse.operators.sequences import slice_busy_keys, with_neighbours
 from gaugehouse.queries.context import storable_queue
 from gaugehouse.queries.weather import approx_reporting_stations, approx_value_quantiles
 from gaugehouse.sources.store import Folder
-from gaugehouse.tables import DIM_PARAMETER, DIM_STATION, FACT_TELEMETRY, STAGED_READINGS
-from tests.support import NOW, ago, assert_matches_sql, build, rows_of, run_sql, standard_catalog
+from gaugehouse.tables import (
+    AGG_HOURLY,
+    DIM_PARAMETER,
+    DIM_STATION,
+    ETL_RUN,
+    FACT_TELEMETRY,
+    STAGED_READINGS,
+)
+from tests.support import (
+    NOW,
+    ago,
+    assert_matches_sql,
+    build,
+    rows_of,
+    run_sql,
+    standard_catalog,
+    stored,
+)
 
 
 @pytest.fixture(scope="module")
@@ -150,3 +167,40 @@ def test_estimated_station_counts_are_close(spark, data_root):
             covered = (days.get((parameter, day - timedelta(days=n))) for n in range(span))
             true = len({site for row in covered if row for site in row["sites"]})
             assert abs(estimate - true) <= max(2, 0.05 * true)
+
+
+def test_quantiles_of_a_few_odd_values_are_among_them(spark):
+    values = [None, -9_999_999.999, 0.001, 0.001, 9_999_999.999]
+    only_faults = {"parameter": "humidity", "value": None}
+    readings = build(spark, FACT_TELEMETRY, *({"value": value} for value in values), only_faults)
+    [(_, _, count, *estimates)] = rows_of(weather.value_quantiles(readings))
+    assert (count, estimates) == (4, [stored(values[index]) for index in (1, 2, 4, 4)])
+
+
+def test_a_station_counts_once_in_a_week_of_seven_days(spark):
+    reports = [(1, 0, 1), (1, 6, 1), (2**40, 6, 2), (3, 7, 1), (4, 0, 0), (4, 3, 0)]
+    hours = (
+        {"site_id": s, "hour_start": ago(days=age), "sample_count": n} for s, age, n in reports
+    )
+    estimated = weather.reporting_stations(build(spark, AGG_HOURLY, *hours))
+    assert [row[2:] for row in rows_of(estimated)] == [(1, 1, 1), (3, 2, 3), (1, 1, 2)]
+
+
+def test_rain_adds_up_by_time_and_not_by_rows(spark):
+    rain = {25: 100, 24: 10, 23: 0, 1: None, 0: 1, -30: None}
+    hours = (
+        {"parameter": "rainfall", "hour_start": ago(hours=age), "avg_value": amount}
+        for age, amount in rain.items()
+    )
+    totals = rows_of(weather.rolling_rainfall(build(spark, AGG_HOURLY, *hours)))
+    assert [row[3:] for row in totals[-3:]] == [(10, 2), (1, 2), (None, 0)]
+
+
+def test_the_wait_for_a_good_load_spans_days_without_one(spark):
+    runs = [
+        (72, "success", "deleted_raw=7"), (48, "failed", "deleted_raw=9"), (24, "Success", None)
+    ]
+    runs += [(1, "success", "deleted_raw=x deleted_raw=5"), (0, "success", "a deleted_raw=003b")]
+    rows = ({"started_at": ago(hours=age), "status": s, "notes": n} for age, s, n in runs)
+    days = rows_of(run_reliability(build(spark, ETL_RUN, *rows)))
+    assert [row[-2:] for row in days] == [(7, None), (0, None), (0, None), (3, 71 * 3600)]

@@ -3,6 +3,7 @@
 import shutil
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -67,6 +68,21 @@ def test_scratch_lies_under_the_configured_checkpoint_folder(spark, checkpoint_f
     assert Path(folder.removeprefix("file:")).parent == checkpoint_folder
 
 
+def test_short_lived_scratch_goes_and_other_scratch_stays(spark):
+    lasting = scratch.materialize(spark.range(3), "trial")
+    with scratch.short_lived():
+        brief = Path(scratch.scratch_folder(spark, "trial").removeprefix("file:"))
+        assert brief.exists()
+    assert not brief.exists()
+    assert lasting.count() == 3
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "trial")
+
+
 def test_a_side_is_broadcast_only_up_to_its_limit(spark, capsys):
     for limit, hinted in [(10, True), (9, False)]:
         side = broadcast_if_small(spark.range(10), limit)
