@@ -9,7 +9,7 @@ from gaugehouse.catalog import STANDARD_FEEDS
 from gaugehouse.functions.text import look_up
 from gaugehouse.operators.constraints import is_storable
 from gaugehouse.operators.dedupe import keep_last
-from gaugehouse.operators.joins import flag_known_codes
+from gaugehouse.operators.joins import broadcast_if_small, flag_known_codes
 from gaugehouse.tables import READING_KEY, STATION_DETAILS
 
 # The exit code for the stage at which a batch fails; a batch that does not fail has 0.
@@ -37,11 +37,8 @@ def gate(parsed: DataFrame, feeds: Sequence[str] = STANDARD_FEEDS) -> DataFrame:
     )
     attempt = F.struct("response_id", "valid", "invalid", "unreadable")
     last_attempts = (F.max(F.when(F.col("requested") == feed, attempt)) for feed in feeds)
-    failed = F.zip_with(
-        F.lit(list(feeds)), "counted.valid", lambda feed, valid: F.when(
-            F.zeroifnull(valid) == 0, feed
-        )
-    )
+    names = F.lit(list(feeds))
+    failed = F.filter(names, lambda _, at: F.zeroifnull(F.get("counted.valid", at)) == 0)
 
     def total(name: str) -> Column:
         counts = F.array_compact(f"counted.{name}")
@@ -90,23 +87,40 @@ def split_star(records: DataFrame, within: tuple[str, ...] = ()) -> tuple[DataFr
 
 def exit_codes(verdicts: DataFrame) -> DataFrame:
     """Add the ``exit_code`` that goes with each batch's ``failed_stage``."""
-    return verdicts.withColumn(
-        "exit_code", F.zeroifnull(look_up(F.col("failed_stage"), EXIT_CODES))
-    )
+    code = F.zeroifnull(look_up(F.col("failed_stage"), EXIT_CODES))
+    return verdicts.withColumn("exit_code", code)
+
 
+def check_limits(verdicts: DataFrame, parsed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Fail at the ``load`` stage each batch with a station or reading that cannot be stored.
 
-def check_limits(
-    verdicts: DataFrame, stations: DataFrame, readings: DataFrame, catalog: DataFrame
-) -> DataFrame:
-    """Fail at the ``load`` stage each batch with a station or reading that cannot be stored."""
-    bad_stations = stations.where(~is_storable(STATION_DETAILS))
-    bad_readings = flag_known_codes(readings, catalog).where(
-        ~is_storable(["parameter", "value", "unit"])
+    A bad record does no harm if a later one of its batch replaces it. Only the few stations that
+    have a bad record need to be deduplicated to find out.
+    """
+    judged = flag_known_codes(parsed.where(F.col("outcome") == "clean"), catalog).withColumns(
+        {
+            "bad_station": ~is_storable(STATION_DETAILS),
+            "bad_reading": ~is_storable(["parameter", "value", "unit"]),
+        }
+    )
+    station = ["batch_id", "site_id"]
+    suspects = judged.where("bad_station OR bad_reading").select(station).distinct()
+    refused = (
+        admitted_records(judged.join(broadcast_if_small(suspects), station), verdicts)
+        .groupBy("batch_id", *READING_KEY)
+        .agg(
+            F.max("arrival_id").alias("arrival_id"),
+            *(F.max_by(bad, "arrival_id").alias(bad) for bad in ("bad_station", "bad_reading")),
+        )
+        .groupBy(station)
+        .agg((F.max_by("bad_station", "arrival_id") | F.bool_or("bad_reading")).alias("refused"))
+        .where("refused")
+        .select("batch_id", F.lit("load").alias("refused_at"))
+        .distinct()
     )
-    refused = bad_stations.select("batch_id").union(bad_readings.select("batch_id")).distinct()
-    judged = verdicts.join(refused.withColumn("refused_at", F.lit("load")), "batch_id", "left")
     stage = F.coalesce("failed_stage", "refused_at")
-    return exit_codes(judged.withColumn("failed_stage", stage).drop("refused_at"))
+    matched = verdicts.join(refused, "batch_id", "left")
+    return matched.withColumn("failed_stage", stage).drop("refused_at")
 
 
 def profile(readings: DataFrame) -> DataFrame:
@@ -124,7 +138,8 @@ def preview(readings: DataFrame, rows: int = 5) -> DataFrame:
     Spark applies the limit in every task before the shuffle, so a huge batch costs no more.
     """
     place = F.row_number().over(Window.partitionBy("batch_id").orderBy(*READING_KEY))
-    numbered = readings.select(
-        "batch_id", place.alias("preview_row"), *READING_KEY, "value", "unit"
+    return (
+        readings.select("batch_id", place.alias("preview_row"), *READING_KEY, "value", "unit")
+        .where(F.col("preview_row") <= rows)
+        .join(profile(readings), "batch_id")
     )
-    return numbered.where(F.col("preview_row") <= rows).join(profile(readings), "batch_id")

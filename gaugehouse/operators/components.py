@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     even a long chain takes a logarithmic number of passes.
     """
     passes = []
-    edges = materialize(_simple_edges(edges), "edges")
+    edges = _simple_edges(edges)
     while not passes or not edges.isEmpty():
         lots = (F.xxhash64(F.lit(len(passes)), end) for end in ("a", "b"))
         leaders = (

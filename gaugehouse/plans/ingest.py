@@ -11,7 +11,6 @@ from gaugehouse.catalog import STANDARD_FEEDS
 from gaugehouse.operators import batches
 from gaugehouse.operators.responses import parse_responses
 from gaugehouse.policy import DEFAULT_POLICY, Policy
-from gaugehouse.session import side_by_side
 from gaugehouse.sources.scratch import materialize
 from gaugehouse.tables import Table
 
@@ -30,45 +29,38 @@ REJECTED_INPUT = Table(
 
 
 class Ingested(NamedTuple):
-    """What an ingest yields. Stations and readings carry the ``batch_id`` they came in."""
+    """Each batch's verdict, the rejected input, and the clean records of the batches that pass."""
 
     verdicts: DataFrame
     rejected: DataFrame
-    stations: DataFrame
-    readings: DataFrame
+    records: DataFrame
+
+    def stations_and_readings(self) -> tuple[DataFrame, DataFrame]:
+        """The records deduplicated within each batch."""
+        return batches.split_star(self.records, within=("batch_id",))
 
     def reports(self) -> dict[Table, DataFrame]:
         return {BATCH_REPORT: self.verdicts, REJECTED_INPUT: self.rejected}
 
 
 def ingest(
-    responses: DataFrame, feeds: Sequence[str] = STANDARD_FEEDS, policy: Policy = DEFAULT_POLICY
+    responses: DataFrame,
+    feeds: Sequence[str] = STANDARD_FEEDS,
+    catalog: DataFrame | None = None,
+    policy: Policy = DEFAULT_POLICY,
 ) -> Ingested:
     """Validate and clean the responses. A batch in which an expected feed fails yields no rows.
 
-    The JSON is parsed once, into typed rows; no body is ever shuffled.
+    Given a warehouse's ``catalog``, neither does one with anything that it could not store. The
+    JSON is parsed once, into typed rows, and only those are shuffled.
     """
     parsed = materialize(parse_responses(responses, policy), "parsed")
-    verdicts = materialize(batches.exit_codes(batches.gate(parsed, feeds)), "verdicts")
-    records = batches.admitted_records(parsed, verdicts)
-    stations, readings = batches.split_star(records, within=("batch_id",))
-    return Ingested(verdicts, parsed.where(F.isnotnull("reason")), stations, readings)
-
-
-def within_limits(ingested: Ingested, catalog: DataFrame) -> Ingested:
-    """Also fail, as a whole, each batch with anything that the warehouse cannot store."""
-    verdicts, rejected, stations, readings = ingested
-    stations, readings = side_by_side(
-        catalog.sparkSession,
-        lambda: materialize(stations, "stations"),
-        lambda: materialize(readings, "readings"),
-    )
-    verdicts = materialize(batches.check_limits(verdicts, stations, readings, catalog), "verdicts")
-    failed = verdicts.where(F.col("exit_code") != 0)
-    stations, readings = (
-        rows.join(failed, "batch_id", "left_anti") for rows in (stations, readings)
-    )
-    return Ingested(verdicts, rejected, stations, readings)
+    verdicts = batches.gate(parsed, feeds)
+    if catalog is not None:
+        verdicts = batches.check_limits(verdicts, parsed, catalog)
+    verdicts = materialize(batches.exit_codes(verdicts), "verdicts")
+    rejected = parsed.where(F.isnotnull("reason"))
+    return Ingested(verdicts, rejected, batches.admitted_records(parsed, verdicts))
 
 
 def report_verdicts(verdicts: DataFrame) -> int:

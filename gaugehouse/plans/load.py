@@ -103,7 +103,6 @@ class Load:
 
     Args:
         queue: Storable readings, which may repeat, with their ``batch_id`` and ``arrival_id``.
-        stations: The last name and position of each station seen; by default the queue's.
         appended: Rows for further tables, such as the quarantine, that belong to the same commit.
     """
 
@@ -113,13 +112,11 @@ class Load:
         queue: DataFrame,
         as_of: datetime,
         policy: Policy = DEFAULT_POLICY,
-        stations: DataFrame | None = None,
         appended: dict[Table, DataFrame] | None = None,
     ):
         self.store, self.as_of, self.policy = store, as_of, policy
         self.draft = store.draft()
         self._queue = queue
-        self._stations = last_seen_stations(queue) if stations is None else stations
         self._appended = appended or {}
         self._stored = store.read(FACT_TELEMETRY)
 
@@ -138,7 +135,7 @@ class Load:
         if strict and (example := refused.first()):
             raise UnstorableReadings(f"Arrival {example.arrival_id} breaks {example.reasons}")
         accepted = checked.where(F.isnull("reasons"))
-        return cls(store, accepted, as_of, policy, appended={QUARANTINE: refused})
+        return cls(store, accepted, as_of, policy, {QUARANTINE: refused})
 
     def run(self) -> Store:
         """Do all the steps, with the writes side by side. A failure enters the audit log."""
@@ -173,7 +170,7 @@ class Load:
         return self._checked_offers.where("NOT already_stored").drop("already_stored")
 
     def _fact_writes(self) -> list[Callable[[], None]]:
-        seen = self._stations.withColumn("updated_at", instant(self.as_of))
+        seen = last_seen_stations(self._queue).withColumn("updated_at", instant(self.as_of))
         return [
             partial(write_readings, self.draft, self._inserted, self.as_of, self.policy),
             partial(write_stations, self.draft, seen),

@@ -39,7 +39,6 @@ from gaugehouse.tables import (
 POLLS_AT_ONCE = 96
 
 _SAMPLES = {AGG_HOURLY: "hourly_samples", AGG_DAILY: "daily_samples"}
-_SIZES = ["raw_rows", "latest_rows", *_SAMPLES.values()]
 RUN_LOG = Table(
     "run_log",
     "as_of timestamp, rows_extracted bigint, rows_inserted bigint, stations_upserted bigint, "
@@ -77,7 +76,7 @@ class Runs:
             partial(write_summaries, AGG_DAILY),
             partial(load.write_readings, draft, inserted, clocks[-1], policy),
             partial(load.write_stations, draft, seen),
-            lambda: load.write_audit(draft, self._tally()),
+            lambda: load.write_audit(draft, self._tally),
         )
         return draft.commit()
 
@@ -86,7 +85,7 @@ class Runs:
         later_runs = F.explode(F.sequence("run", F.lit(len(self.clocks))))
         growth = add_up(["run"], *self._size_changes()).where(F.col("run") <= len(self.clocks))
         sizes = add_up(["run"], growth.withColumn("run", later_runs))
-        return self._tally().join(sizes, "run").select(RUN_LOG.columns)
+        return self._tally.join(sizes, "run").select(RUN_LOG.columns)
 
     @cached_property
     def _lives(self) -> DataFrame:
@@ -112,8 +111,10 @@ class Runs:
         counted = timeline.count_runs(expired, self.clocks, survived=kept_until)
         return counted.select((F.col("survived") + 1).alias("run"), amount)
 
+    @cached_property
     def _tally(self) -> DataFrame:
-        offered = self._lives.where("run > 0").groupBy("run").agg(
+        offers = self._lives.where("run > 0")
+        offered = offers.groupBy("run").agg(
             F.count("*").alias("rows_extracted"),
             F.count_if("taken").alias("rows_inserted"),
             F.count_distinct("site_id").alias("stations_upserted"),
@@ -121,10 +122,11 @@ class Runs:
         deleted = self._lives.where("taken").selectExpr("deleted_by AS run", "1 AS deleted_raw")
         expired = (self._expiring(t, F.lit(1).alias(load.DELETIONS[t])) for t in _SAMPLES)
         tally = add_up(["run"], offered, deleted, *expired).where(F.col("run") <= len(self.clocks))
-        return tally.withColumn("as_of", F.element_at(F.lit(self.clocks), F.col("run")))
+        clock = F.element_at(F.lit(self.clocks), F.col("run"))
+        return materialize(tally.withColumn("as_of", clock), "tally")
 
     def _size_changes(self) -> list[DataFrame]:
-        """Frames of ``run`` and what it adds to some of the ``_SIZES``."""
+        """Frames of ``run`` and what it adds to the size of one table or another."""
         store, taken = self.store, self._lives.where("taken")
         beforehand = F.lit(0).alias("run")
         known = store.read(FACT_LATEST).select(*SERIES, beforehand)

@@ -4,14 +4,12 @@ from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from gaugehouse.catalog import parse_feed_list
 from gaugehouse.functions.times import instant
 from gaugehouse.operators.batches import preview
-from gaugehouse.operators.dedupe import keep_last
 from gaugehouse.plans.health import report_health
-from gaugehouse.plans.ingest import ingest, report_verdicts, within_limits
+from gaugehouse.plans.ingest import ingest, report_verdicts
 from gaugehouse.plans.load import Load
 from gaugehouse.plans.upkeep import open_warehouse
 from gaugehouse.policy import DEFAULT_POLICY, Policy
@@ -59,20 +57,18 @@ def run_scheduled_load(
     if not dry_run and not warehouse:
         raise ValueError("No warehouse folder is set")
     expected = parse_feed_list(feeds)
-    ingested = ingest(read_responses(spark, landing, expected), expected, policy)
+    responses = read_responses(spark, landing, expected)
     if dry_run:
-        return Outcome(
-            report_verdicts(ingested.verdicts), ingested.verdicts, preview(ingested.readings)
-        )
+        ingested = ingest(responses, expected, policy=policy)
+        _, readings = ingested.stations_and_readings()
+        return Outcome(report_verdicts(ingested.verdicts), ingested.verdicts, preview(readings))
 
     store = open_warehouse(spark, warehouse)
     as_of = as_of or datetime.now(UTC)
-    passed = within_limits(ingested, store.read(DIM_PARAMETER))
-    stations = keep_last(passed.stations, ["site_id"], "batch_id")
-    # A batch's readings are already unique, so their order of arrival no longer matters.
-    queue = passed.readings.withColumns({"arrival_id": F.lit(0), "ingested_at": instant(as_of)})
-    store = Load(store, queue, as_of, policy, stations, passed.reports()).run()
+    ingested = ingest(responses, expected, store.read(DIM_PARAMETER), policy)
+    queue = ingested.records.withColumn("ingested_at", instant(as_of))
+    store = Load(store, queue, as_of, policy, ingested.reports()).run()
     exit_code, health = side_by_side(
-        spark, lambda: report_verdicts(passed.verdicts), lambda: report_health(store, policy)
+        spark, lambda: report_verdicts(ingested.verdicts), lambda: report_health(store, policy)
     )
-    return Outcome(exit_code, passed.verdicts, warehouse=store, health=health)
+    return Outcome(exit_code, ingested.verdicts, warehouse=store, health=health)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from gaugehouse.catalog import parse_feed_list
 from gaugehouse.operators import batches, feeds, responses
-from gaugehouse.plans.ingest import BATCH_REPORT, ingest, report_verdicts
+from gaugehouse.plans.ingest import ingest, report_verdicts
 from gaugehouse.plans.scheduled import run_scheduled_load
 from gaugehouse.queries.context import landing_zone, output_folder, read, read_for_parsing
 from gaugehouse.sources.landing import read_responses
-from gaugehouse.sources.store import Store, save, table_like
+from gaugehouse.sources.store import save
 from gaugehouse.tables import DIM_PARAMETER, FEED_RESPONSES
 
 log = logging.getLogger(__name__)
@@ -56,9 +56,8 @@ def gate_batches(spark: SparkSession, data_dir: str, *, feed_list: str = "") ->
 def batch_exit_codes(spark: SparkSession, data_dir: str, *, feed_list: str = "") -> DataFrame:
     """Give each batch the outcome of its load: success, abort, or refusal by the warehouse."""
     expected, catalog = parse_feed_list(feed_list), read(spark, data_dir, DIM_PARAMETER)
-    verdicts, _, stations, readings = ingest(_responses(spark, data_dir), expected)
-    judged = batches.check_limits(verdicts, stations, readings, catalog)
-    return judged.select("batch_id", "exit_code", "failed_stage")
+    verdicts = ingest(_responses(spark, data_dir), expected, catalog).verdicts
+    return verdicts.select("batch_id", "exit_code", "failed_stage")
 
 
 def ingest_responses(
@@ -71,12 +70,12 @@ def ingest_responses(
     expected = parse_feed_list(feed_list)
     landed = read_responses(spark, landing_zone(spark, data_dir, feed_list), expected)
     ingested = ingest(landed, expected)
-    stations = table_like("stations", ingested.stations)
-    readings = table_like("readings", ingested.readings)
-    contents = {stations: ingested.stations, readings: ingested.readings, **ingested.reports()}
-    written = Store(spark, output_folder(spark, output)).replace(contents)
-    report_verdicts(written.read(BATCH_REPORT))
-    return written.read(readings).join(written.read(stations), ["batch_id", "site_id"])
+    stations, readings = ingested.stations_and_readings()
+    reports = {table.name: rows.select(table.columns) for table, rows in ingested.reports().items()}
+    folder = output_folder(spark, output)
+    stations, readings, *_ = save(folder, stations=stations, readings=readings, **reports)
+    report_verdicts(ingested.verdicts)
+    return readings.join(stations, ["batch_id", "site_id"])
 
 
 def ingest_selected_feeds(

@@ -22,12 +22,13 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.times import utc_date
+from gaugehouse.functions.times import HOUR, floor_to, utc_date
 from gaugehouse.session import apply_required_settings, literal_frame, side_by_side
 from gaugehouse.sources.files import Location
 from gaugehouse.tables import Table
 
 _MANIFEST = "manifest.json"
+_SLOT_OF_A_CROWDED_DAY = 4 * HOUR
 
 
 class ConcurrentChange(RuntimeError):
@@ -212,25 +213,26 @@ class Draft(Tables):
         return Store(self.spark, root, version)
 
     def _write_periods(self, table: Table, rows: DataFrame, folder: str) -> list[Part]:
-        day = day_of(table)
+        day = day_of(table).cast("string")
+        month = F.substring(day, 1, len("yyyy-mm"))
+        period, slot = day if table.period == "day" else month, F.lit(0)
+        if table.stragglers:
+            straggles = F.expr(table.stragglers)
+            period = F.when(straggles, month).otherwise(period)
+            slot = F.when(~straggles, floor_to(table.time_column, _SLOT_OF_A_CROWDED_DAY))
         # Rebalancing gathers a sparse period into one file and splits a full one over many tasks.
         (
-            rows.withColumn("period", day if table.period == "day" else F.trunc(day, "month"))
-            .withColumn("split", F.expr(table.split_by or "0"))
-            .hint("rebalance", "period", "split")
-            .drop("split")
+            rows.withColumns({"period": period, "slot": slot})
+            .hint("rebalance", "period", "slot")
+            .drop("slot")
             .sortWithinPartitions("period", *table.key)
             .write.partitionBy("period")
             .parquet(folder)
         )
-        parts = []
-        for name in Location(self.spark, folder).names():
-            if name.startswith("period="):
-                first = last = date.fromisoformat(name.removeprefix("period="))
-                if table.period == "month":
-                    last = first.replace(day=calendar.monthrange(first.year, first.month)[1])
-                parts.append(Part(f"{folder}/{name}", first, last))
-        return parts
+        names = (
+            name for name in Location(self.spark, folder).names() if name.startswith("period=")
+        )
+        return [Part(f"{folder}/{name}", *_days_of(name.removeprefix("period="))) for name in names]
 
 
 def save(root: str, **frames: DataFrame) -> list[DataFrame]:
@@ -240,5 +242,12 @@ def save(root: str, **frames: DataFrame) -> list[DataFrame]:
     return list(map(written.read, contents))
 
 
+def _days_of(period: str) -> tuple[date, date]:
+    """The first and last day of ``2025-07-18`` or ``2025-07``."""
+    year, month, *day = map(int, period.split("-"))
+    first, last = day * 2 or (1, calendar.monthrange(year, month)[1])
+    return date(year, month, first), date(year, month, last)
+
+
 def _version_folder(root: str, version: int) -> str:
     return f"{root}/_versions/{version:010d}"

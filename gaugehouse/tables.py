@@ -21,7 +21,8 @@ class Table:
         key: Columns that identify a row.
         time_column: The instant or date by which rows are filed and expire.
         period: ``day`` or ``month`` if the rows are filed in one folder per period.
-        split_by: A SQL expression whose values are written by separate tasks within a period.
+        stragglers: For a table whose rows crowd into a few days, a SQL condition for the rest.
+            They are filed by month, so that they do not leave hundreds of tiny files.
         value_column: The measurement that control totals add up.
     """
 
@@ -30,7 +31,7 @@ class Table:
     key: tuple[str, ...] = ()
     time_column: str | None = None
     period: str | None = None
-    split_by: str | None = None
+    stragglers: str | None = None
     value_column: str | None = None
 
     @property
@@ -98,10 +99,7 @@ FACT_TELEMETRY = Table(
     key=tuple(READING_KEY),
     time_column="observed_at",
     period="day",
-    # Punctual readings crowd into two or three days and are split into four-hour slots. Stragglers
-    # are spread thinly over hundreds of days and stay in one file each.
-    split_by="IF(abs(unix_seconds(ingested_at) - unix_seconds(observed_at)) < 4 * 3600, "
-    "unix_seconds(observed_at) DIV (4 * 3600), NULL)",
+    stragglers="abs(unix_seconds(ingested_at) - unix_seconds(observed_at)) > 48 * 3600",
     value_column="value",
 )
 FACT_LATEST = Table(

@@ -219,8 +219,8 @@ def test_guarded_policy_keeps_whole_hours_and_the_newest_reading(spark, tmp_path
 
 
 def test_expiry_drops_whole_days_unread_and_is_repeatable(spark, tmp_path):
-    ages = (0, 24, 48, 49, 72)
-    readings = build(spark, FACT_TELEMETRY, *({"observed_at": ago(hours=age)} for age in ages))
+    times = (ago(hours=age) for age in (0, 24, 48, 49, 72))
+    readings = build(spark, FACT_TELEMETRY, *({"observed_at": t, "ingested_at": t} for t in times))
     before = Store(spark, str(tmp_path)).replace({FACT_TELEMETRY: readings})
     for file in tmp_path.glob("*/*/period=2025-07-15/*.parquet"):
         file.write_bytes(b"unreadable")

@@ -6,7 +6,7 @@ import random
 import pyarrow.parquet as pq
 
 from gaugehouse.operators import batches, feeds, responses
-from gaugehouse.plans.ingest import ingest, within_limits
+from gaugehouse.plans.ingest import ingest
 from gaugehouse.queries.feeds import explode_records
 from gaugehouse.sources.landing import land_responses, read_responses
 from gaugehouse.tables import FEED_RESPONSES
@@ -171,13 +171,11 @@ def test_batches_pass_or_fail_whole_and_limits_apply_after_deduplication(spark):
     }
     answers = [answer(batch, "rainfall", *records) for batch, records in second_feed.items()]
     answers += [answer(batch, "wind-speed", record(lat=95)) for batch in second_feed]
-    ingested = ingest(build(spark, FEED_RESPONSES, *answers), TWO_FEEDS)
-    passed = within_limits(ingested, standard_catalog(spark))
-    assert column_of(passed.verdicts, "exit_code", by="batch_id") == [0, 1, 2, 2, 1, 1]
-    assert rows_of(passed.stations) == [(1, 1, "Last", 10, 120)]
-    assert rows_of(passed.readings, "parameter", "value") == [
-        ("rainfall", None), ("wind-speed", 20)
-    ]
+    ingested = ingest(build(spark, FEED_RESPONSES, *answers), TWO_FEEDS, standard_catalog(spark))
+    assert column_of(ingested.verdicts, "exit_code", by="batch_id") == [0, 1, 2, 2, 1, 1]
+    stations, readings = ingested.stations_and_readings()
+    assert rows_of(stations) == [(1, 1, "Last", 10, 120)]
+    assert rows_of(readings, "parameter", "value") == [("rainfall", None), ("wind-speed", 20)]
 
 
 def test_landed_bundles_of_other_feeds_are_not_opened(spark, tmp_path):

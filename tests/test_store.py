@@ -28,11 +28,15 @@ def test_rows_come_back_unchanged(spark, tmp_path):
 
 
 def test_a_date_range_opens_only_its_own_files(spark, tmp_path):
-    readings = build(spark, FACT_TELEMETRY, *({"observed_at": ago(days=n)} for n in range(5)))
+    punctual = ({"observed_at": ago(days=n), "ingested_at": ago(days=n)} for n in range(5))
+    stragglers = ({"observed_at": ago(days=n)} for n in range(20, 40))
+    readings = build(spark, FACT_TELEMETRY, *punctual, *stragglers)
     store = Store(spark, str(tmp_path)).replace({FACT_TELEMETRY: readings})
     two_days = store.read_days(FACT_TELEMETRY, date(2025, 7, 16), date(2025, 7, 17))
     assert rows_of(two_days, "reading_id") == [(1,), (2,)]
     assert len(two_days.inputFiles()) == 2
+    assert len(store.parts(FACT_TELEMETRY)) == 5 + 1
+    assert store.read_days(FACT_TELEMETRY, date(2025, 6, 20), date(2025, 6, 21)).count() == 2
 
 
 def test_nothing_shows_before_the_commit_and_only_one_rival_commits(spark, tmp_path):
