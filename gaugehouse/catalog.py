@@ -14,6 +14,8 @@ class Fault(Enum):
 
 
 class Measure(NamedTuple):
+    """Something that stations measure, delivered by the feed that has its code as a name."""
+
     code: str
     alias: str | None
     display_name: str

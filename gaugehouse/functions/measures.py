@@ -62,6 +62,7 @@ def thousandths(value: Column) -> Column:
 
 
 def from_thousandths(count: Column) -> Column:
+    """The inverse of ``thousandths``."""
     return (count.cast("decimal(13,0)") / 1000).cast(VALUE_TYPE)
 
 

@@ -60,6 +60,7 @@ def finite_number(digits: Column) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
+    """A finite decimal number such as ``+1``, ``.5``, ``7.`` or ``1e3``, padded or not."""
     return finite_number(decimal_digits(text))
 
 

@@ -38,6 +38,7 @@ def instant(moment: datetime | Column, offset: timedelta = timedelta()) -> Colum
 
 
 def shifted(time: Column | str, span: timedelta) -> Column:
+    """The instant a span later. Adding an interval would follow the session's summer time."""
     return F.timestamp_micros(F.unix_micros(time) + micros(span))
 
 
@@ -71,10 +72,12 @@ def utc_midnight(day: Column | str) -> Column:
 
 
 def local_date(time: Column | str, zone: str) -> Column:
+    """The date that the zone has at the instant."""
     return utc_date(F.from_utc_timestamp(time, zone))
 
 
 def local_midnight(day: Column | str, zone: str) -> Column:
+    """The instant at which the date begins in the zone."""
     return F.to_utc_timestamp(utc_midnight(day), zone)
 
 

@@ -123,9 +123,8 @@ def sensor_anomalies(readings: DataFrame, history: DataFrame, stations: DataFram
     hours = materialize(_hour_summaries(steady), "hours")
     learned = _with_stuck_values(_with_scatter(_with_expectations(hours, history, stations)))
     value = F.col("value").cast("double")
-    anomaly = F.when(F.array_contains("stuck_at", value), "stuck").when(
-        F.col("score") > SPIKE_SCORE, "spike"
-    )
+    stuck, spike = F.array_contains("stuck_at", value), F.col("score") > SPIKE_SCORE
+    anomaly = F.when(stuck, "stuck").when(spike, "spike")
     return (
         steady.join(broadcast_if_small(_suspect_hours(learned)), _SERIES_HOUR)
         .withColumn("score", _score(value))

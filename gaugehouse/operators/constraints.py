@@ -21,6 +21,8 @@ VALUE_LIMIT = 9_999_999.9995
 
 
 class Rule(NamedTuple):
+    """One limit on one column."""
+
     column: str
     name: str
     broken: Column

@@ -65,11 +65,16 @@ def _with_box_distances(candidates: DataFrame) -> DataFrame:
     )
 
 
+def _to_target() -> Column:
+    """The straight-line distance from ``probe`` to ``target``."""
+    offsets = (F.col(f"probe.{axis}") - F.col(f"target.{axis}") for axis in _AXES)
+    return F.sqrt(sum(offset * offset for offset in offsets))
+
+
 def _opened(probes: DataFrame, targets: DataFrame, cell: str) -> DataFrame:
     """Each probe beside the single positions of its cells that are within its reach."""
-    offsets = (F.col(f"probe.{axis}") - F.col(axis) for axis in _AXES)
-    near = F.sqrt(sum(offset * offset for offset in offsets)) <= F.col("reach")
-    return probes.join(targets, cell).where(near).select("probe", "target", "target.stations")
+    near = probes.join(targets, cell).where(_to_target() <= F.col("reach"))
+    return near.select("probe", "target", "target.stations")
 
 
 def _search(
@@ -98,6 +103,7 @@ def _search(
     targets = targets.select(*_AXES, target, _cell(width).alias("cell"))
     found = []
     while True:
+        # A probe meets the cells inside each ``parent`` that it kept; at first a cell is its own.
         frontier = frontier.repartition(tasks, "probe.site_id")
         targets = targets.withColumns({"parent": F.col("cell"), "cell": _cell(width)})
         cells = targets.groupBy("parent", "cell").agg(
@@ -134,16 +140,14 @@ def nearest_known(
     Distances are rounded to the millimetre, and the lowest id wins a tie.
     """
 
-    def no_farther_than_the_best_cell(candidates: DataFrame) -> DataFrame:
-        certain = F.min("farthest").over(Window.partitionBy("probe.site_id")) + _SLACK_KM
+    def within_the_best_so_far(candidates: DataFrame) -> DataFrame:
+        certain = F.min(_to_target()).over(Window.partitionBy("probe.site_id")) + _SLACK_KM
         return candidates.withColumns({"reach": F.least("reach", certain), "whole": F.lit(False)})
 
     lacking = stations.where(F.isnull(detail)).select("site_id", *_POSITION)
     known = stations.where(F.isnotnull(detail))
     targets = _positions(known, F.min_by(detail, "site_id").alias(detail))
-    pairs = _search(
-        _positions(lacking), targets, radius_km, no_farther_than_the_best_cell, capacity
-    )
+    pairs = _search(_positions(lacking), targets, radius_km, within_the_best_so_far, capacity)
     measured = pairs.select(
         "probe.latitude",
         "probe.longitude",
@@ -206,9 +210,8 @@ def colocated_groups(
     linked = materialize(linked.select("probe.*", "neighbours", "linked_blocks"), "links")
     edges = linked.select(F.col("block").alias("a"), F.explode("linked_blocks").alias("b"))
     components = connected_components(edges).withColumnRenamed("node", "block")
-    labelled = linked.join(components, "block", "left").withColumn(
-        "component", F.coalesce("component", "block")
-    )
+    component = F.coalesce("component", "block")
+    labelled = linked.join(components, "block", "left").withColumn("component", component)
     groups = labelled.groupBy("component").agg(
         F.min("site_id").alias("group_id"), F.sum("stations").alias("group_size")
     )

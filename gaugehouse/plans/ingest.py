@@ -40,6 +40,7 @@ class Ingested(NamedTuple):
         return batches.split_star(self.records, within=("batch_id",))
 
     def reports(self) -> dict[Table, DataFrame]:
+        """The rows to keep as evidence of what was refused and why."""
         return {BATCH_REPORT: self.verdicts, REJECTED_INPUT: self.rejected}
 
 

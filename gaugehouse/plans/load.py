@@ -55,6 +55,7 @@ class LoadFailed(RuntimeError):
 
 
 def write_stations(draft: Draft, seen: DataFrame) -> None:
+    """Upsert the stations seen, one row each with its ``updated_at``."""
     draft.write(DIM_STATION, merges.upsert_stations(draft.read(DIM_STATION), seen))
 
 
@@ -155,6 +156,7 @@ class Load:
         side_by_side(self.store.spark, *self._derived_writes())
 
     def commit(self) -> Store:
+        """Make all the writes visible at once."""
         return self.draft.commit()
 
     @cached_property

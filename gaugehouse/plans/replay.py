@@ -55,6 +55,7 @@ class Runs:
         self._queue = queue.where(F.col("ingested_at").isin(clocks))
 
     def apply(self) -> Store:
+        """Write the tables as the last run leaves them, with an audit row for every run."""
         store, clocks, policy = self.store, self.clocks, self.policy
         if len(clocks) == 1:
             return load.Load(store, self._queue, clocks[0], policy).run()

@@ -30,10 +30,12 @@ RECORDS_CLOCK = datetime(2025, 7, 18, 22, 0, tzinfo=UTC)
 
 
 def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """One of the folder's tables, with its declared schema."""
     return Folder(spark, data_dir).read(table)
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A table of feed text, in enough tasks to keep the cores busy."""
     return spread(read(spark, data_dir, table))
 
 
@@ -42,6 +44,7 @@ def read_each(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFr
 
 
 def storable_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's queued readings that break no warehouse limit."""
     return storable(*read_each(spark, data_dir, STAGED_READINGS, DIM_PARAMETER))
 
 
@@ -51,6 +54,7 @@ def stored_under_queued_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The folder that the caller named, or else a new scratch folder."""
     return output or scratch_folder(spark, "output")
 
 

@@ -37,6 +37,7 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 
 def apply_required_settings(spark: SparkSession) -> None:
+    """Set the ``REQUIRED_SETTINGS`` on a session that may have been built elsewhere."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
 

@@ -12,9 +12,10 @@ tables, and a period that a run does not touch is carried over by name instead o
 
 import calendar
 import json
+from abc import ABC, abstractmethod
 from bisect import bisect_left
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime, time
 from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
@@ -22,7 +23,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.times import HOUR, floor_to, utc_date
+from gaugehouse.functions.times import DAY, HOUR, floor_to, utc_date
 from gaugehouse.session import apply_required_settings, literal_frame, side_by_side
 from gaugehouse.sources.files import Location
 from gaugehouse.tables import Table
@@ -49,8 +50,7 @@ class Part(NamedTuple):
 
 def day_of(table: Table) -> Column:
     """The day under which a row is filed: its date or UTC date, held within years 1 to 9999."""
-    time = F.col(table.time_column)
-    day = time if table.is_dated else utc_date(time)
+    day = F.col(table.time_column) if table.is_dated else utc_date(table.time_column)
     earliest, latest = (F.lit(str(end)).cast("date") for end in (date.min, date.max))
     return F.least(F.greatest(day, earliest), latest)
 
@@ -60,22 +60,32 @@ def table_like(name: str, frame: DataFrame) -> Table:
     return Table(name, ", ".join(f"{column} {kind}" for column, kind in frame.dtypes))
 
 
-class Tables:
+class Tables(ABC):
     """A fixed set of Parquet tables, read with their declared schemas."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
+    @abstractmethod
     def parts(self, table: Table) -> list[Part]:
-        raise NotImplementedError
+        """The files and folders that make up the table."""
 
     def read(self, table: Table) -> DataFrame:
         return self.read_parts(table, self.parts(table))
 
     def read_days(self, table: Table, first: date = date.min, last: date = date.max) -> DataFrame:
         """The rows from ``first`` to ``last`` inclusive; other periods are not even listed."""
+
+        def start_of(day: date) -> Column:
+            return F.lit(day if table.is_dated else datetime.combine(day, time(), UTC))
+
         parts = [p for p in self.parts(table) if p.first_day <= last and p.last_day >= first]
-        return self.read_parts(table, parts).where(day_of(table).between(str(first), str(last)))
+        rows, filed_under = self.read_parts(table, parts), F.col(table.time_column)
+        if first > date.min:
+            rows = rows.where(filed_under >= start_of(first))
+        if last < date.max:
+            rows = rows.where(filed_under < start_of(last + DAY))
+        return rows
 
     def read_parts(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         if not parts:
@@ -116,6 +126,7 @@ class Store(Tables):
         return self.listed.get(table.name, [])
 
     def draft(self) -> "Draft":
+        """Begin the next version."""
         return Draft(self)
 
     def replace(self, contents: dict[Table, DataFrame]) -> "Store":
@@ -174,6 +185,7 @@ class Draft(Tables):
         return self._listed.get(table.name, [])
 
     def set_parts(self, table: Table, parts: Iterable[Part]) -> None:
+        """Make the table consist of existing files, without writing any."""
         self._listed[table.name] = list(parts)
 
     def write(self, table: Table, rows: DataFrame, keep: Iterable[Part] = ()) -> list[Part]:
@@ -189,6 +201,7 @@ class Draft(Tables):
         return written
 
     def append(self, table: Table, rows: DataFrame) -> list[Part]:
+        """Add rows to the table, leaving its files as they are; return the new parts."""
         return self.write(table, rows, keep=self.parts(table))
 
     def commit(self) -> Store:
@@ -215,7 +228,8 @@ class Draft(Tables):
     def _write_periods(self, table: Table, rows: DataFrame, folder: str) -> list[Part]:
         day = day_of(table).cast("string")
         month = F.substring(day, 1, len("yyyy-mm"))
-        period, slot = day if table.period == "day" else month, F.lit(0)
+        period = day if table.period == "day" else month
+        slot = F.lit(0)
         if table.stragglers:
             straggles = F.expr(table.stragglers)
             period = F.when(straggles, month).otherwise(period)
@@ -229,9 +243,8 @@ class Draft(Tables):
             .write.partitionBy("period")
             .parquet(folder)
         )
-        names = (
-            name for name in Location(self.spark, folder).names() if name.startswith("period=")
-        )
+        written = Location(self.spark, folder).names()
+        names = (name for name in written if name.startswith("period="))
         return [Part(f"{folder}/{name}", *_days_of(name.removeprefix("period="))) for name in names]
 
 
@@ -244,9 +257,10 @@ def save(root: str, **frames: DataFrame) -> list[DataFrame]:
 
 def _days_of(period: str) -> tuple[date, date]:
     """The first and last day of ``2025-07-18`` or ``2025-07``."""
-    year, month, *day = map(int, period.split("-"))
-    first, last = day * 2 or (1, calendar.monthrange(year, month)[1])
-    return date(year, month, first), date(year, month, last)
+    if len(period) > len("yyyy-mm"):
+        return date.fromisoformat(period), date.fromisoformat(period)
+    first = date.fromisoformat(f"{period}-01")
+    return first, first.replace(day=calendar.monthrange(first.year, first.month)[1])
 
 
 def _version_folder(root: str, version: int) -> str:

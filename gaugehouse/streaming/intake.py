@@ -48,6 +48,7 @@ class LatenessRouter(StreamJob):
         return self._append(routed, "tier")
 
     def read(self) -> DataFrame:
+        """The readings routed so far, with their tier and lateness."""
         rows = self._appended(
             "reading_id bigint, site_id bigint, parameter string, observed_at timestamp, "
             f"value {VALUE_TYPE}, late_seconds bigint, tier string"

@@ -1,5 +1,8 @@
 """What all streaming jobs share: a file source, a checkpoint and two ways to run."""
 
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 from threading import Event
 
@@ -10,6 +13,7 @@ from gaugehouse.functions.times import micros
 from gaugehouse.policy import DEFAULT_POLICY, Policy
 from gaugehouse.session import apply_required_settings
 from gaugehouse.sources.files import Location
+from gaugehouse.sources.scratch import is_local
 from gaugehouse.sources.store import Store
 from gaugehouse.tables import Table
 
@@ -46,7 +50,24 @@ def watch(spark: SparkSession, path: str, table: Table, **options: str) -> DataF
     return reader.parquet(path)
 
 
-class StreamJob:
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in unset options while a query starts, which is when it copies the session's."""
+    defaults = dict(_DEFAULTS)
+    if is_local(spark):
+        # Nothing coalesces a stream's partitions, and each has a state store of its own.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+class StreamJob(ABC):
     """A stream that can stop at any point and resumes from its folder, losing and doubling nothing.
 
     Rows that are final go to Spark's exactly-once file sink. What the stream may still revise is
@@ -59,9 +80,9 @@ class StreamJob:
         self.checkpoint = f"{folder}/checkpoint"
         self.output = f"{folder}/output"
 
+    @abstractmethod
     def writer(self, source: DataFrame) -> DataStreamWriter:
         """The job's streaming query, ready to be started."""
-        raise NotImplementedError
 
     def publish(self) -> None:
         """Bring the tables that follow from the stream up to date; by default there are none."""
@@ -86,15 +107,8 @@ class StreamJob:
 
     def _start(self, source: DataFrame, **trigger: bool | str) -> StreamingQuery:
         writer = self.writer(source).option("checkpointLocation", self.checkpoint)
-        # A query copies the session's settings as it starts, so they need not stay changed.
-        unset = [name for name in _DEFAULTS if self.spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                self.spark.conf.set(name, _DEFAULTS[name])
+        with _stream_defaults(self.spark):
             return writer.trigger(**trigger).start()
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)
 
     def _append(self, rows: DataFrame, *folders_by: str) -> DataStreamWriter:
         sink = rows.writeStream.format("parquet").option("path", self.output)

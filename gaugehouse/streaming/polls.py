@@ -75,6 +75,7 @@ class FirstOffers(StreamJob):
         return self._append(first_offers.select(_PASSED_ON.columns))
 
     def read(self) -> DataFrame:
+        """The readings passed on so far."""
         return self._appended(_PASSED_ON.schema)
 
 

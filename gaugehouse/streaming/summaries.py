@@ -1,5 +1,6 @@
 """Hourly and daily summaries and the snapshot, kept current from a stream of readings."""
 
+from abc import abstractmethod
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +24,9 @@ class _Summaries(StreamJob):
     table: Table
     width: timedelta
 
+    @abstractmethod
     def _lateness(self) -> timedelta:
-        raise NotImplementedError
+        """How late a reading may be and still count."""
 
     def _clock(self) -> Column:
         """The time whose multiples of ``width`` are the bucket boundaries."""
@@ -112,4 +114,5 @@ class LatestReadings(StreamJob):
             self._published().replace({FACT_LATEST: state.select("key.*", "value.max.*")})
 
     def read(self) -> DataFrame:
+        """The snapshot as last published."""
         return self._published().read(FACT_LATEST)

@@ -41,9 +41,8 @@ def test_every_broken_rule_is_listed_once(spark):
         (4, "parameter", "not_null"),
         (4, "unit", "length"),
     ]
-    assert rows_of(constraints.storable(queue, standard_catalog(spark)), "arrival_id") == [
-        (0,), (1,)
-    ]
+    storable = constraints.storable(queue, standard_catalog(spark))
+    assert rows_of(storable, "arrival_id") == [(0,), (1,)]
 
 
 def test_a_refused_record_names_its_first_bad_column_and_that_text(spark):
@@ -147,15 +146,13 @@ def test_a_partly_expired_bucket_erodes_unless_sealed(spark, seal, fate):
     whole = {
         "avg_value": 20, "hour_start": ago(hours=48, minutes=20), "day_local": date(2025, 7, 16)
     }
-    hours = rollups.recent_hourly(readings, NOW), build(
-        spark, AGG_HOURLY, whole
-    ), merges.merge_hourly
-    days = rollups.recent_daily(readings, NOW), build(spark, AGG_DAILY, whole), merges.merge_daily
-    for recomputed, history, merge in (hours, days):
-        merged = merge(history, recomputed, NOW, policy)
-        assert rows_of(merged, "site_id", "avg_value", "change") == [
-            (1, *fate), (2, 30, "inserted")
-        ]
+    for table, recompute, merge in [
+        (AGG_HOURLY, rollups.recent_hourly, merges.merge_hourly),
+        (AGG_DAILY, rollups.recent_daily, merges.merge_daily),
+    ]:
+        merged = merge(build(spark, table, whole), recompute(readings, NOW), NOW, policy)
+        outcomes = rows_of(merged, "site_id", "avg_value", "change")
+        assert outcomes == [(1, *fate), (2, 30, "inserted")]
 
 
 @pytest.mark.parametrize(

@@ -64,6 +64,5 @@ def test_long_chains_of_scattered_ids_span_many_batches(spark):
         F.xxhash64("id").alias("node"), F.expr("id DIV 20000 AS chain")
     )
     found = connected_components(edges).join(chain, "node").groupBy("component")
-    assert rows_of(found.agg(F.count("*"), F.count_distinct("chain")).drop("component")) == [
-        (20_000, 1)
-    ] * 3
+    sizes = found.agg(F.count("*"), F.count_distinct("chain")).drop("component")
+    assert rows_of(sizes) == [(20_000, 1)] * 3

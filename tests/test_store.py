@@ -93,9 +93,8 @@ def test_a_side_is_broadcast_only_up_to_its_limit(spark, capsys):
         side.explain("extended")
         assert ("broadcast" in capsys.readouterr().out) == hinted
         assert side.count() == 10
-        assert narrowed_to(spark.range(50), spark.range(10), ["id"], limit).count() == (
-            10 if hinted else 50
-        )
+        narrowed = narrowed_to(spark.range(50), spark.range(10), ["id"], limit)
+        assert narrowed.count() == (10 if hinted else 50)
 
 
 def test_a_large_catalog_is_paged_with_the_same_result(spark):

@@ -121,9 +121,8 @@ def test_an_alert_is_written_before_the_station_returns(spark, tmp_path):
     deliver(job, FACT_TELEMETRY, {"site_id": 2, "ingested_at": ago(minutes=-90, microseconds=-1)})
     assert rows_of(job.read()) == [(*alert, None)]
     deliver(job, FACT_TELEMETRY, {"site_id": 2, "ingested_at": ago(minutes=-91)})
-    assert rows_of(spark.read.parquet(job.output), "site_id", "last_heard_at", "alert_at") == [
-        alert
-    ]
+    written = spark.read.parquet(job.output)
+    assert rows_of(written, "site_id", "last_heard_at", "alert_at") == [alert]
     deliver(job, FACT_TELEMETRY, {"ingested_at": ago(minutes=-91)})
     assert rows_of(job.read()) == [(*alert, ago(minutes=-91))]
 
