@@ -27,6 +27,7 @@ _LEAST_SCATTER = {"temperature": 0.75, "heat-index": 1.0, "humidity": 3.5, "pres
 _SATURATED_HUMIDITY = 100
 _AREA_DEGREES = 1.0
 _AREA_QUORUM = 5
+_DRIFT_REACH = timedelta(hours=3)
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
 
@@ -42,6 +43,7 @@ def _hour_summaries(readings: DataFrame) -> DataFrame:
         low.cast("double").alias("low"),
         high.cast("double").alias("high"),
         count.alias("readings"),
+        F.unix_micros("hour_start").alias("clock"),
         F.min("observed_at").alias("first"),
         F.max("observed_at").alias("last"),
     )
@@ -78,17 +80,35 @@ def _with_expectations(hours: DataFrame, history: DataFrame, stations: DataFrame
     )
 
 
+def _with_drift(hours: DataFrame) -> DataFrame:
+    """Add ``drift``: the sensor's median miss in the hours around, null if there are too few.
+
+    A miss that lasts for hours is local weather or calibration, not a spike.
+    """
+    reach = micros(_DRIFT_REACH)
+    around = Window.partitionBy(SERIES).orderBy("clock").rangeBetween(-reach, reach)
+    misses = F.sort_array(F.collect_list(F.col("typical") - F.col("expected")).over(around))
+    middle = F.get("misses", F.shiftright(F.size("misses"), 1))
+    drift = F.when(F.size("misses") >= 3, middle)
+    return hours.withColumn("misses", misses).withColumn("drift", drift).drop("misses")
+
+
 def _with_scatter(hours: DataFrame) -> DataFrame:
-    """Add ``scatter``: how far this sensor usually is from what is expected of it."""
+    """Correct ``expected`` by the drift, and add ``scatter``: how far off the sensor usually is.
+
+    An hour that stands alone gives less to go by, so it is allowed twice as much.
+    """
     miss = F.abs(F.col("typical") - F.col("expected"))
-    usual_miss = F.median(miss).over(Window.partitionBy(SERIES))
+    usual = _MAD_TO_SIGMA * F.median(miss).over(Window.partitionBy(SERIES))
     least = look_up(F.col("parameter"), _LEAST_SCATTER)
-    return hours.withColumn("scatter", F.greatest(_MAD_TO_SIGMA * usual_miss, least))
+    leniency = F.when(F.isnull("drift"), 2).otherwise(1)
+    corrected = _with_drift(hours).withColumn("expected", F.col("expected") + F.zeroifnull("drift"))
+    return corrected.withColumn("scatter", leniency * F.greatest(usual, least))
 
 
 def _with_stuck_values(hours: DataFrame) -> DataFrame:
     """Add ``stuck_at``: the values of long constant spells that cover the hour or border on it."""
-    in_order = Window.partitionBy(SERIES).orderBy("hour_start")
+    in_order = Window.partitionBy(SERIES).orderBy("clock")
     spell = Window.partitionBy(*SERIES, "spell")
     constant = F.when(F.col("low") == F.col("high"), F.col("low"))
     continues = F.coalesce(constant == F.lag(constant).over(in_order), F.lit(False))

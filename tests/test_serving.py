@@ -1,6 +1,7 @@
 """Views, headline figures, exports, health and the database."""
 
 import logging
+import math
 from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
@@ -128,6 +129,15 @@ def test_publishing_twice_round_trips_exactly(spark):
     assert rows_of(replace(database, connections=3).read(spark, relation)) == rows_of(view)
 
 
+def test_coordinates_that_are_not_finite_round_trip(spark):
+    latitudes = [math.nan, math.inf, -math.inf, 0.1 + 0.2]
+    rows = ({"site_id": site, "latitude": value} for site, value in enumerate(latitudes))
+    database = Database.at(spark, EMBEDDED)
+    database.publish(spark, {DIM_STATION: build(spark, DIM_STATION, *rows)})
+    found = column_of(database.read(spark, DIM_STATION), "latitude", by="site_id")
+    assert repr(found) == repr(latitudes)
+
+
 def test_a_second_publication_doubles_nothing(spark, small_data):
     source, database = Folder(spark, small_data), Database.at(spark, EMBEDDED)
     first = rows_of(serving.publish_star(source, database))
