@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gaugehouse.catalog import STEADY_MEASURES
 from gaugehouse.functions.text import look_up
 from gaugehouse.functions.times import HOUR, floor_to, micros, micros_between
-from gaugehouse.operators.joins import broadcast_if_small
+from gaugehouse.operators.joins import join_lookup
 from gaugehouse.operators.quantiles import bounded_percentile
 from gaugehouse.sources.scratch import materialize
 from gaugehouse.tables import SERIES
@@ -139,14 +139,15 @@ def sensor_anomalies(readings: DataFrame, history: DataFrame, stations: DataFram
     ``score`` is the distance from ``expected`` in units of the sensor's own scatter.
     """
     steady = readings.where(F.col("parameter").isin(*STEADY_MEASURES) & F.isnotnull("value"))
-    steady = steady.withColumn("hour_start", floor_to("observed_at", HOUR))
+    hour_start = floor_to("observed_at", HOUR).alias("hour_start")
+    steady = steady.select(*SERIES, hour_start, "observed_at", "value")
     hours = materialize(_hour_summaries(steady), "hours")
     learned = _with_stuck_values(_with_scatter(_with_expectations(hours, history, stations)))
     value = F.col("value").cast("double")
     stuck, spike = F.array_contains("stuck_at", value), F.col("score") > SPIKE_SCORE
     anomaly = F.when(stuck, "stuck").when(spike, "spike")
     return (
-        steady.join(broadcast_if_small(_suspect_hours(learned)), _SERIES_HOUR)
+        join_lookup(steady, _suspect_hours(learned), _SERIES_HOUR)
         .withColumn("score", _score(value))
         .select(*SERIES, "observed_at", "value", "expected", "score", anomaly.alias("anomaly"))
         .where(F.isnotnull("anomaly"))

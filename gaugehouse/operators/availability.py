@@ -19,8 +19,9 @@ from gaugehouse.functions.times import (
     ticks,
     whole_spans,
 )
+from gaugehouse.operators.joins import BUSY_ROWS
 from gaugehouse.operators.quantiles import histogram, levels_at_ranks
-from gaugehouse.operators.sequences import BUSY_ROWS, runs, slice_busy_keys, with_neighbours
+from gaugehouse.operators.sequences import runs, slice_busy_keys, with_neighbours
 from gaugehouse.policy import DEFAULT_POLICY, Policy
 from gaugehouse.tables import SERIES
 

@@ -9,7 +9,7 @@ from gaugehouse.catalog import STANDARD_FEEDS
 from gaugehouse.functions.text import look_up
 from gaugehouse.operators.constraints import is_storable
 from gaugehouse.operators.dedupe import keep_last
-from gaugehouse.operators.joins import broadcast_if_small, flag_known_codes
+from gaugehouse.operators.joins import flag_known_codes, join_lookup
 from gaugehouse.tables import READING_KEY, STATION_DETAILS
 
 # The exit code for the stage at which a batch fails; a batch that does not fail has 0.
@@ -106,7 +106,7 @@ def check_limits(verdicts: DataFrame, parsed: DataFrame, catalog: DataFrame) ->
     station = ["batch_id", "site_id"]
     suspects = judged.where("bad_station OR bad_reading").select(station).distinct()
     refused = (
-        admitted_records(judged.join(broadcast_if_small(suspects), station), verdicts)
+        admitted_records(join_lookup(judged, suspects, station), verdicts)
         .groupBy("batch_id", *READING_KEY)
         .agg(
             F.max("arrival_id").alias("arrival_id"),

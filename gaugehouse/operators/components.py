@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.operators.joins import join_lookup
 from gaugehouse.sources.scratch import materialize
 
 
@@ -28,7 +29,7 @@ def _leaders_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     new_names = names.select(F.col("node").alias(column), F.col("component").alias("renamed"))
-    matched = rows.join(new_names, column, "left")
+    matched = join_lookup(rows, new_names, [column], "left")
     return matched.withColumn(column, F.coalesce("renamed", column)).drop("renamed")
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from gaugehouse.operators import rollups
 from gaugehouse.operators.dedupe import batch_offers, last_seen_stations, newest_readings
-from gaugehouse.operators.joins import flag_known_codes
+from gaugehouse.operators.joins import BUSY_ROWS, flag_known_codes
 from gaugehouse.operators.merges import flag_stored
-from gaugehouse.operators.sequences import BUSY_ROWS, runs, slice_busy_keys
+from gaugehouse.operators.sequences import runs, slice_busy_keys
 from gaugehouse.policy import DEFAULT_POLICY, Policy
 from gaugehouse.session import literal_frame, union_all
 from gaugehouse.tables import (

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_COPIED_ROWS = 20_000
+MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_HASHES = 2_000_000
+BUSY_ROWS = 100_000
 CODES_PER_PAGE = 256
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A broadcast copy of the frame if it has at most ``max_rows``, else the frame as it is.
+def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_COPIED_ROWS) -> DataFrame:
+    """A broadcast copy of the frame if it has at most ``max_rows``, else the frame itself.
 
-    The copy is computed once, and if it is empty the optimizer drops the join altogether. A larger
-    frame is joined by shuffle, where adaptive execution splits the partitions of busy keys.
+    This suits a handful of rows that may be costly to find: the copy is computed once, and if it is
+    empty the optimizer drops the join altogether.
     """
     head = frame.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
@@ -20,6 +22,37 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
 
 
+def busy_keys(rows: DataFrame, keys: list[str], busy_rows: int = BUSY_ROWS) -> DataFrame:
+    """The keys with more than ``busy_rows`` rows and their ``key_rows``, ready for joining."""
+    counts = rows.groupBy(keys).agg(F.count("*").alias("key_rows"))
+    return broadcast_if_small(counts.where(F.col("key_rows") > busy_rows))
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    max_rows: int = MAX_BROADCAST_ROWS,
+    busy_rows: int = BUSY_ROWS,
+) -> DataFrame:
+    """Join distinct rows, of which one key may have most, to a lookup with a few rows per key.
+
+    A small lookup is broadcast. Otherwise each busy key is salted into pieces of about
+    ``busy_rows``, and only that key's lookup row is repeated for them. ``how`` is ``inner`` or one
+    of the left joins.
+    """
+    if lookup.count() <= max_rows:
+        return rows.join(F.broadcast(lookup), keys, how)
+    busy = busy_keys(rows, keys, busy_rows)
+    pieces = F.coalesce(F.ceil(F.col("key_rows") / busy_rows), F.lit(1))
+    salt = F.pmod(F.xxhash64(*rows.columns), pieces).alias("salt")
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("salt")
+    salted = rows.join(busy, keys, "left").select(*rows.columns, salt)
+    repeated = lookup.join(busy, keys, "left").select(*lookup.columns, every_salt)
+    return salted.join(repeated, [*keys, "salt"], how).drop("salt")
+
+
 def narrowed_to(
     large: DataFrame, small: DataFrame, keys: list[str], max_rows: int = MAX_BROADCAST_HASHES
 ) -> DataFrame:

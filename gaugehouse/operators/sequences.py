@@ -9,9 +9,7 @@ optimizer removes that second step and a plain window remains.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.operators.joins import broadcast_if_small
-
-BUSY_ROWS = 100_000
+from gaugehouse.operators.joins import BUSY_ROWS, busy_keys
 
 
 def slice_busy_keys(
@@ -21,9 +19,8 @@ def slice_busy_keys(
 
     ``slice_of`` must never decrease along the order in which the rows will be walked.
     """
-    busy = rows.groupBy(keys).agg((F.count("*") > busy_rows).alias("busy")).where("busy")
-    flagged = rows.join(broadcast_if_small(busy), keys, "left")
-    return flagged.withColumn("slice", F.when(F.col("busy"), slice_of)).drop("busy")
+    counted = rows.join(busy_keys(rows, keys, busy_rows), keys, "left")
+    return counted.withColumn("slice", F.when(F.isnotnull("key_rows"), slice_of)).drop("key_rows")
 
 
 def with_neighbours(sliced: DataFrame, keys: list[str], order: str, carried: str) -> DataFrame:

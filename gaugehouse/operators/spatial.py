@@ -1,135 +1,29 @@
-"""Exact neighbour searches that never pair up a crowd of stations.
+"""Which stations stand near each other."""
 
-Stations at one position are searched for once. Positions meet through a grid, and a cell that
-holds more than a handful is not opened but judged by its bounding box: dropped, taken whole, or cut
-into smaller cells. A position is therefore only ever compared with cells of bounded size.
-"""
-
-from collections.abc import Callable
 from datetime import datetime
-from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.geo import cartesian_km, chord_km, great_circle_km, on_earth
+from gaugehouse.functions.geo import chord_km, great_circle_km
 from gaugehouse.functions.measures import ACTIVE, reading_status
 from gaugehouse.operators.components import connected_components
 from gaugehouse.operators.dedupe import keep_last
+from gaugehouse.operators.joins import join_lookup
+from gaugehouse.operators.neighbours import (
+    CELL_CAPACITY,
+    POSITION,
+    SLACK_KM,
+    diagonal,
+    positions,
+    search,
+    to_far_corner,
+    to_target,
+)
 from gaugehouse.policy import DEFAULT_POLICY, Policy
-from gaugehouse.session import union_all
 from gaugehouse.sources.scratch import materialize
 from gaugehouse.tables import DEFAULT_REGION
 
-CELL_CAPACITY = 64
-
-_POSITION = ["latitude", "longitude"]
-_AXES = ("x", "y", "z")
-# Distances are compared in whole millimetres, so boxes are judged with a little more to spare.
-_SLACK_KM = 2e-6
-# Coordinates resolve nothing finer, so cutting a cell further could not separate its positions.
-_FINEST_KM = 1e-12
-
-
-def _positions(stations: DataFrame, *details: Column) -> DataFrame:
-    """One row per valid position, with its lowest ``site_id`` and number of ``stations``."""
-    return (
-        stations.where(on_earth(F.col("latitude"), F.col("longitude")))
-        .groupBy(_POSITION)
-        .agg(F.min("site_id").alias("site_id"), F.count("*").alias("stations"), *details)
-        .select("*", *cartesian_km(F.col("latitude"), F.col("longitude")))
-    )
-
-
-def _cell(width: float, shift: float = 0.0, steps: tuple[int, ...] = (0, 0, 0)) -> Column:
-    indices = (
-        (F.floor((F.col(axis) + shift) / width) + step).alias(axis)
-        for axis, step in zip(_AXES, steps, strict=True)
-    )
-    return F.struct(*indices)
-
-
-def _with_box_distances(candidates: DataFrame) -> DataFrame:
-    """Add the ``nearest`` and ``farthest`` that a cell's positions can be, and its ``diagonal``."""
-
-    def length(side: Callable[[Column, Column, Column], Column]) -> Column:
-        sides = (side(F.col(f"probe.{a}"), F.col(f"low_{a}"), F.col(f"high_{a}")) for a in _AXES)
-        return F.sqrt(sum(part * part for part in sides))
-
-    return candidates.withColumns(
-        {
-            "nearest": length(lambda at, low, high: F.greatest(low - at, at - high, F.lit(0.0))),
-            "farthest": length(lambda at, low, high: F.greatest(at - low, high - at)),
-            "diagonal": length(lambda _, low, high: high - low),
-        }
-    )
-
-
-def _to_target() -> Column:
-    """The straight-line distance from ``probe`` to ``target``."""
-    offsets = (F.col(f"probe.{axis}") - F.col(f"target.{axis}") for axis in _AXES)
-    return F.sqrt(sum(offset * offset for offset in offsets))
-
-
-def _opened(probes: DataFrame, targets: DataFrame, cell: str) -> DataFrame:
-    """Each probe beside the single positions of its cells that are within its reach."""
-    near = probes.join(targets, cell).where(_to_target() <= F.col("reach"))
-    return near.select("probe", "target", "target.stations")
-
-
-def _search(
-    probes: DataFrame,
-    targets: DataFrame,
-    radius_km: float,
-    judge: Callable[[DataFrame], DataFrame],
-    capacity: int,
-) -> DataFrame:
-    """Rows of ``probe``, ``target`` and the ``stations`` it stands for that may be in the radius.
-
-    ``judge`` sees each probe beside the boxes of its candidate cells. It may lower the probe's
-    ``reach``, and sets ``whole`` where a cell's lowest station may stand for all of it.
-    """
-    reach = chord_km(radius_km) + _SLACK_KM
-    width = 2 * reach
-    touched = F.array(*(_cell(width, -reach, steps) for steps in product((0, 1), repeat=3)))
-    # Probes are small but fan out, so they keep a fixed number of tasks instead of being coalesced.
-    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frontier = probes.select(
-        F.struct(*probes.columns).alias("probe"),
-        F.lit(reach).alias("reach"),
-        F.explode(touched).alias("parent"),
-    )
-    target = F.struct(*targets.columns).alias("target")
-    targets = targets.select(*_AXES, target, _cell(width).alias("cell"))
-    found = []
-    while True:
-        # A probe meets the cells inside each ``parent`` that it kept; at first a cell is its own.
-        frontier = frontier.repartition(tasks, "probe.site_id")
-        targets = targets.withColumns({"parent": F.col("cell"), "cell": _cell(width)})
-        cells = targets.groupBy("parent", "cell").agg(
-            ((F.count("*") > capacity) & F.lit(width > _FINEST_KM)).alias("crowded"),
-            F.sum("target.stations").alias("stations"),
-            F.min_by("target", "target.site_id").alias("target"),
-            *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
-            *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
-        )
-        crowded = cells.where("crowded").select("cell")
-        if not found and crowded.isEmpty():
-            return _opened(frontier, targets, "parent")
-        judged = judge(_with_box_distances(frontier.join(cells, "parent")))
-        in_reach = judged.where(F.col("nearest") <= F.col("reach"))
-        kept = ["probe", "reach", "cell", "crowded", "whole", "target", "stations"]
-        candidates = materialize(in_reach.select(kept), "cells")
-        small_cells = candidates.where("NOT whole AND NOT crowded").select("probe", "reach", "cell")
-        found.append(candidates.where("whole").select("probe", "target", "stations"))
-        found.append(_opened(small_cells, targets, "cell"))
-        undecided = candidates.where("NOT whole AND crowded")
-        if undecided.isEmpty():
-            return union_all(found)
-        frontier = undecided.select("probe", "reach", F.col("cell").alias("parent"))
-        targets = materialize(targets.join(crowded, "cell", "left_semi"), "crowds")
-        width /= 4
-
 
 def nearest_known(
     stations: DataFrame, detail: str, radius_km: float, capacity: int = CELL_CAPACITY
@@ -141,13 +35,13 @@ def nearest_known(
     """
 
     def within_the_best_so_far(candidates: DataFrame) -> DataFrame:
-        certain = F.min(_to_target()).over(Window.partitionBy("probe.site_id")) + _SLACK_KM
+        certain = F.min(to_target()).over(Window.partitionBy("probe_id")) + SLACK_KM
         return candidates.withColumns({"reach": F.least("reach", certain), "whole": F.lit(False)})
 
-    lacking = stations.where(F.isnull(detail)).select("site_id", *_POSITION)
+    lacking = stations.where(F.isnull(detail)).select("site_id", *POSITION)
     known = stations.where(F.isnotnull(detail))
-    targets = _positions(known, F.min_by(detail, "site_id").alias(detail))
-    pairs = _search(_positions(lacking), targets, radius_km, within_the_best_so_far, capacity)
+    targets = positions(known, F.min_by(detail, "site_id").alias(detail))
+    pairs = search(positions(lacking), targets, radius_km, within_the_best_so_far, capacity)
     measured = pairs.select(
         "probe.latitude",
         "probe.longitude",
@@ -156,8 +50,8 @@ def nearest_known(
         F.col("target")[detail].alias(f"neighbour_{detail}"),
     )
     in_radius = measured.where(F.col("distance_km") <= radius_km)
-    best = keep_last(in_radius, _POSITION, -F.col("distance_km"), F.bitwise_not("neighbour_id"))
-    return lacking.join(best, _POSITION, "left").drop(*_POSITION)
+    best = keep_last(in_radius, POSITION, -F.col("distance_km"), F.bitwise_not("neighbour_id"))
+    return join_lookup(lacking, materialize(best, "nearest"), POSITION, "left").drop(*POSITION)
 
 
 def nearest_active(
@@ -190,33 +84,35 @@ def colocated_groups(
     """
     if radius_km < 0.02:
         raise ValueError("Blocks for a radius under 20 m cannot be numbered in 64 bits")
-    certain = chord_km(radius_km) - _SLACK_KM
+    certain = chord_km(radius_km) - SLACK_KM
 
     def whole_if_all_linked(candidates: DataFrame) -> DataFrame:
-        return candidates.withColumn("whole", F.greatest("farthest", "diagonal") <= certain)
-
-    cube = _cell(certain / 2)
-    block = sum(cube[axis] * 2 ** (21 * place) for place, axis in enumerate(_AXES))
-    positions = _positions(stations).withColumn("block", block)
-    linked = (
-        _search(positions, positions, radius_km, whole_if_all_linked, capacity)
-        .where(great_circle_km(F.col("probe"), F.col("target")) <= radius_km)
-        .groupBy("probe")
-        .agg(
-            (F.sum("stations") - 1).alias("neighbours"),
-            F.collect_set("target.block").alias("linked_blocks"),
-        )
+        return candidates.withColumn("whole", F.greatest(to_far_corner(), diagonal()) <= certain)
+
+    indices = (F.floor(F.col(axis) / (certain / 2)) for axis in "xyz")
+    block = sum(index * 2 ** (21 * place) for place, index in enumerate(indices))
+    sites = materialize(positions(stations).withColumn("block", block), "positions")
+    in_radius = great_circle_km(F.col("probe"), F.col("target")) <= radius_km
+    links = (
+        search(sites, sites, radius_km, whole_if_all_linked, capacity)
+        .where((to_target() <= certain) | in_radius)
+        .selectExpr("probe.site_id", "probe.block AS a", "target.block AS b", "stations")
+        .groupBy("site_id", "a", "b")
+        .agg(F.sum("stations").alias("linked"))
     )
-    linked = materialize(linked.select("probe.*", "neighbours", "linked_blocks"), "links")
-    edges = linked.select(F.col("block").alias("a"), F.explode("linked_blocks").alias("b"))
+    edges = materialize(links, "links")
+    counts = edges.groupBy("site_id").agg((F.sum("linked") - 1).alias("neighbours"))
+    linked = sites.join(counts, "site_id")
     components = connected_components(edges).withColumnRenamed("node", "block")
     component = F.coalesce("component", "block")
     labelled = linked.join(components, "block", "left").withColumn("component", component)
     groups = labelled.groupBy("component").agg(
         F.min("site_id").alias("group_id"), F.sum("stations").alias("group_size")
     )
-    placed = labelled.select(*_POSITION, "component", "neighbours").join(groups, "component")
-    return stations.join(placed, _POSITION, "left").select(
+    placed = join_lookup(
+        labelled.select(*POSITION, "component", "neighbours"), groups, ["component"]
+    )
+    return join_lookup(stations.select("site_id", *POSITION), placed, POSITION, "left").select(
         "site_id",
         F.coalesce("group_id", "site_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.functions.times import DAY, in_utc
-from gaugehouse.operators.joins import broadcast_if_small
+from gaugehouse.operators.joins import join_lookup
 from gaugehouse.operators.merges import reseed_catalog
 from gaugehouse.operators.retention import cutoff_day, is_expired
 from gaugehouse.policy import DEFAULT_POLICY, Policy
 from gaugehouse.session import side_by_side
+from gaugehouse.sources.scratch import materialize
 from gaugehouse.sources.store import Draft, Folder, Part, Store
 from gaugehouse.tables import (
     AGG_DAILY,
@@ -112,12 +113,16 @@ def apply_retention(store: Store, as_of: datetime, policy: Policy = DEFAULT_POLI
 
 
 def stations_to_remove(store: Store, requests: DataFrame) -> DataFrame:
-    """The ids of the known stations whose removal is requested, ready for joining."""
+    """The ids of the known stations whose removal is requested."""
     known = store.read(DIM_STATION).select("site_id")
-    return broadcast_if_small(known.join(requests.select("site_id").distinct(), "site_id"))
+    return materialize(known.join(requests.select("site_id").distinct(), "site_id"), "removals")
 
 
 def remove_stations(store: Store, site_ids: DataFrame) -> Store:
     """Delete the stations with their readings, snapshot rows and summaries in one commit."""
-    tables = _as_laid_out(store, STATION_TABLES)
-    return store.replace({t: store.read(t).join(site_ids, "site_id", "left_anti") for t in tables})
+    return store.replace(
+        {
+            table: join_lookup(store.read(table), site_ids, ["site_id"], "left_anti")
+            for table in _as_laid_out(store, STATION_TABLES)
+        }
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.catalog import parse_feed_list
 from gaugehouse.operators import batches, feeds, responses
+from gaugehouse.operators.joins import join_lookup
 from gaugehouse.plans.ingest import ingest, report_verdicts
 from gaugehouse.plans.scheduled import run_scheduled_load
 from gaugehouse.queries.context import landing_zone, output_folder, read, read_for_parsing
@@ -75,7 +76,7 @@ def ingest_responses(
     folder = output_folder(spark, output)
     stations, readings, *_ = save(folder, stations=stations, readings=readings, **reports)
     report_verdicts(ingested.verdicts)
-    return readings.join(stations, ["batch_id", "site_id"])
+    return join_lookup(readings, stations, ["batch_id", "site_id"])
 
 
 def ingest_selected_feeds(

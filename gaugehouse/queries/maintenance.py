@@ -206,8 +206,8 @@ def merge_daily_sealed(
 def _deleted_and_kept(
     tables: Sequence[Table], deleted: Callable[[Table], DataFrame], after: Store
 ) -> DataFrame:
-    """Per table and station, the rows that went and those that the written table holds."""
-    gone = per_table(tables, lambda t: deleted(t).selectExpr("site_id", "1 AS deleted_rows"))
+    """Per table and station, the ``count`` that went and what the written table holds."""
+    gone = per_table(tables, deleted).withColumnRenamed("count", "deleted_rows")
     kept = per_table(tables, lambda t: after.read(t).selectExpr("site_id", "1 AS kept_rows"))
     return add_up(["table_name", "site_id"], gone, kept)
 
@@ -222,9 +222,11 @@ def apply_retention(
     """Expire old readings and summaries, and count each station's deleted and kept rows."""
     before = working_copy(spark, data_dir, output, *EXPIRING_TABLES)
     after = upkeep.apply_retention(before, as_of)
-    return _deleted_and_kept(
-        EXPIRING_TABLES, lambda t: upkeep.expired_rows(before, t, as_of), after
-    )
+
+    def expired(table: Table) -> DataFrame:
+        return upkeep.expired_rows(before, table, as_of).groupBy("site_id").count()
+
+    return _deleted_and_kept(EXPIRING_TABLES, expired, after)
 
 
 def cascade_station_delete(
@@ -234,9 +236,11 @@ def cascade_station_delete(
     before = working_copy(spark, data_dir, output, *STATION_TABLES)
     removed = upkeep.stations_to_remove(before, read(spark, data_dir, STATION_REMOVALS))
     after = upkeep.remove_stations(before, removed)
-    per_station = _deleted_and_kept(
-        STATION_TABLES, lambda t: before.read(t).join(removed, "site_id", "left_semi"), after
-    )
+
+    def of_removed_stations(table: Table) -> DataFrame:
+        return before.read(table).groupBy("site_id").count().join(removed, "site_id")
+
+    per_station = _deleted_and_kept(STATION_TABLES, of_removed_stations, after)
     stations = {
         f"{fate}_stations": (F.col(f"{fate}_rows") > 0).cast("int") for fate in ("deleted", "kept")
     }

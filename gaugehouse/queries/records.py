@@ -12,6 +12,7 @@ from gaugehouse.functions.times import instant
 from gaugehouse.operators import cleaning
 from gaugehouse.operators.batches import split_star
 from gaugehouse.operators.constraints import screen_records
+from gaugehouse.operators.joins import join_lookup
 from gaugehouse.queries.context import RECORDS_CLOCK, output_folder, read, read_for_parsing
 from gaugehouse.sources.scratch import materialize
 from gaugehouse.sources.store import save
@@ -90,4 +91,4 @@ def transform_records(
         stations=stations.orderBy("site_id"),
         readings=readings.withColumn("ingested_at", instant(as_of)).orderBy(READING_KEY),
     )
-    return readings.join(stations, "site_id")
+    return join_lookup(readings, stations, ["site_id"])

@@ -17,6 +17,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The default encoding has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM only interprets longer methods; Spark then does better to generate several short ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 PREFERRED_SETTINGS = {

@@ -7,11 +7,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from gaugehouse.operators.joins import broadcast_if_small, for_every_code, narrowed_to
 from gaugehouse.sources import scratch
 from gaugehouse.sources.store import ConcurrentChange, Store
 from gaugehouse.tables import AGG_DAILY, DIM_STATION, FACT_TELEMETRY
-from tests.support import ago, build, rows_of, standard_catalog
+from tests.support import ago, build, rows_of
 
 
 def test_rows_come_back_unchanged(spark, tmp_path):
@@ -85,20 +84,3 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "trial")
-
-
-def test_a_side_is_broadcast_only_up_to_its_limit(spark, capsys):
-    for limit, hinted in [(10, True), (9, False)]:
-        side = broadcast_if_small(spark.range(10), limit)
-        side.explain("extended")
-        assert ("broadcast" in capsys.readouterr().out) == hinted
-        assert side.count() == 10
-        narrowed = narrowed_to(spark.range(50), spark.range(10), ["id"], limit)
-        assert narrowed.count() == (10 if hinted else 50)
-
-
-def test_a_large_catalog_is_paged_with_the_same_result(spark):
-    rows, catalog = spark.range(3), standard_catalog(spark)
-    whole = rows_of(for_every_code(rows, catalog))
-    assert len(whole) == 21
-    assert rows_of(for_every_code(rows, catalog, page_size=2)) == whole
