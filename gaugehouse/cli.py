@@ -90,7 +90,11 @@ def _jobs(_: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     """Run a ready-made job on a folder of tables and show or save its result."""
-    result = ready_made_jobs()[args.job](build_session(), args.data)
+    job = ready_made_jobs()[args.job]
+    options = {name: vars(args)[name] for name in ("as_of", "output") if vars(args)[name]}
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{args.job} takes no {' and no '.join(sorted(unknown))}")
+    result = job(build_session(), args.data, **options)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -129,6 +133,8 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_run)
     option("job", choices=ready_made_jobs(), metavar="job")
     option("data")
+    option("--as-of", type=_moment, help="the job's clock, with its zone")
+    option("--output", metavar="FOLDER", help="where the job keeps its own tables and checkpoint")
     option("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
     return parser
 

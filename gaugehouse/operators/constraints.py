@@ -32,23 +32,26 @@ def _rules(columns: Collection[str] = CLEAN_COLUMNS) -> list[Rule]:
     """The rules in column order. ``broken`` is null where the rule has nothing to check."""
     rules = []
     for name in columns:
-        column = F.col(name)
         if name == "value":
-            rules.append(Rule(name, "range", F.abs(column) >= VALUE_LIMIT))
+            rules.append((name, "range", f"abs({name}) >= {VALUE_LIMIT}"))
         else:
-            rules.append(Rule(name, "not_null", column.isNull()))
+            rules.append((name, "not_null", f"{name} IS NULL"))
         if name in MAX_DEGREES:
-            rules.append(Rule(name, "range", F.abs(column) > MAX_DEGREES[name]))
+            rules.append((name, "range", f"abs({name}) > {MAX_DEGREES[name]}"))
         if name in MAX_LENGTH:
-            rules.append(Rule(name, "length", F.length(column) > MAX_LENGTH[name]))
+            rules.append((name, "length", f"length({name}) > {MAX_LENGTH[name]}"))
         if name == "parameter":
-            rules.append(Rule(name, "unknown_code", column.isNotNull() & ~F.col("known_code")))
-    return rules
+            rules.append((name, "unknown_code", f"{name} IS NOT NULL AND NOT known_code"))
+    return [Rule(column, rule, F.expr(broken)) for column, rule, broken in rules]
+
+
+def _any_broken(rules: list[Rule]) -> Column:
+    return reduce(or_, (rule.broken for rule in rules)).eqNullSafe(True)
 
 
 def is_storable(columns: Collection[str] = CLEAN_COLUMNS) -> Column:
     """Whether the columns break no rule. The parameter's rule needs ``flag_known_codes``."""
-    return ~reduce(or_, (rule.broken for rule in _rules(columns))).eqNullSafe(True)
+    return ~_any_broken(_rules(columns))
 
 
 def storable(queue: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -58,8 +61,9 @@ def storable(queue: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def with_reasons(queue: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``reasons``, such as ``latitude:range,unit:length``; null for a storable reading."""
-    reasons = (F.when(rule.broken, f"{rule.column}:{rule.name}") for rule in _rules())
-    listed = F.when(~is_storable(), F.concat_ws(",", *reasons))
+    rules = _rules()
+    reasons = (F.when(rule.broken, f"{rule.column}:{rule.name}") for rule in rules)
+    listed = F.when(_any_broken(rules), F.concat_ws(",", *reasons))
     return flag_known_codes(queue, catalog).withColumn("reasons", listed).drop("known_code")
 
 

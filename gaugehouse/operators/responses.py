@@ -92,19 +92,20 @@ def raw_records(responses: DataFrame) -> DataFrame:
 
 
 def _breaks_rule(field: str) -> Column:
-    value, kind = F.col("fields")[field], F.col(f"{field}_type")
-    wrong_type = ~kind.isin(*RECORD_FIELDS[field])
+    wrong_type = F.expr(f"{field}_type NOT IN ({', '.join(map(repr, RECORD_FIELDS[field]))})")
     if field == "site_id":
-        return wrong_type | ((kind == "number") & (value.try_cast("double") % 1 != 0))
+        fraction = F.col("fields.site_id").try_cast("double") % 1
+        return wrong_type | ((F.col("site_id_type") == "number") & (fraction != 0))
     if field in ("lat", "lon"):
-        return wrong_type | ((kind == "string") & (decimal_digits(value.try_cast("string")) == ""))
+        digits = decimal_digits(F.col(f"fields.{field}").try_cast("string"))
+        return wrong_type | ((F.col(f"{field}_type") == "string") & (digits == ""))
     return wrong_type
 
 
 def validate(elements: DataFrame) -> DataFrame:
     """Add ``reject_reason``, the first field that breaks its rule, and a rejected ``record``."""
     types = {
-        f"{field}_type": F.coalesce(json_type(F.col("fields")[field]), F.lit(ABSENT))
+        f"{field}_type": F.coalesce(json_type(F.col(f"fields.{field}")), F.lit(ABSENT))
         for field in RECORD_FIELDS
     }
     reason = F.when(F.col("pos").isNull(), None).when(F.col("fields").isNull(), "not_object")

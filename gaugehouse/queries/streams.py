@@ -6,7 +6,7 @@ Called again with the same ``output``, a job resumes from its checkpoint and rea
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.plans.health import series_holdings
-from gaugehouse.queries.context import output_folder, read, working_copy
+from gaugehouse.queries.context import output_folder, read, read_each, working_copy
 from gaugehouse.session import spread
 from gaugehouse.sources.store import Folder
 from gaugehouse.streaming.intake import LatenessRouter, ResponseIntake
@@ -40,7 +40,8 @@ def stream_load(spark: SparkSession, data_dir: str, *, output: str | None = None
 
 def stream_dedupe(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Pass on each reading of overlapping polls once, remembering keys for 48 hours."""
-    job = FirstOffers(spark, output_folder(spark, output), read(spark, data_dir, DIM_PARAMETER))
+    catalog, backlog = read_each(spark, data_dir, DIM_PARAMETER, STAGED_READINGS)
+    job = FirstOffers(spark, output_folder(spark, output), catalog, largest_trigger=backlog.count())
     job.run_once(_arrivals(spark, data_dir, STAGED_READINGS))
     return job.read()
 

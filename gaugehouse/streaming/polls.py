@@ -25,6 +25,7 @@ _PASSED_ON = Table(
 )
 _BOOKMARK = Table("bookmark", "written_micros bigint")
 _SHARDS_PER_TASK = 8
+_ROWS_PER_SHARD = 200_000
 
 
 def _winners(offers: pa.Table) -> pa.Table:
@@ -45,13 +46,21 @@ class FirstOffers(StreamJob):
     ``dropDuplicates`` keeps an arbitrary row among those of one trigger, and a stream cannot be
     sorted or aggregated ahead of it. So each trigger's winners are picked in Arrow first: within
     every task, which disarms a key that is repeated endlessly, and then within shards of the keys.
+    ``largest_trigger``, the most rows expected at once, keeps those shards small.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, catalog: DataFrame, policy: Policy = DEFAULT_POLICY
+        self,
+        spark: SparkSession,
+        folder: str,
+        catalog: DataFrame,
+        policy: Policy = DEFAULT_POLICY,
+        largest_trigger: int = 0,
     ):
         super().__init__(spark, folder, policy)
         self.catalog = catalog
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.shards = max(_SHARDS_PER_TASK * tasks, largest_trigger // _ROWS_PER_SHARD)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         memory = self.policy.raw_retention
@@ -61,10 +70,9 @@ class FirstOffers(StreamJob):
         offers = timely.select(*_PASSED_ON.columns, "arrival_id").withColumns(
             {name: F.unix_micros(name) for name in times}
         )
-        shards = _SHARDS_PER_TASK * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         first_offers = (
             offers.mapInArrow(_winners_per_chunk, offers.schema)
-            .groupBy(F.pmod(F.xxhash64(*READING_KEY), shards))
+            .groupBy(F.pmod(F.xxhash64(*READING_KEY), self.shards))
             .applyInArrow(_winners, offers.schema)
             .withColumns({name: F.timestamp_micros(name) for name in times})
             # A row on the watermark counts as late, so the watermark stays behind the oldest one.

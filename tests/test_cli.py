@@ -61,6 +61,13 @@ def test_a_listed_job_can_be_run_and_saved(spark, small_data, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "days")).count() > 0
 
 
+def test_a_job_gets_only_the_options_that_it_takes(spark, small_data, tmp_path):
+    cli.main(["run", "merge_latest", small_data, "--output", str(tmp_path)])
+    assert Store(spark, str(tmp_path)).has(FACT_LATEST)
+    with pytest.raises(SystemExit, match="takes no output"):
+        cli.main(["run", "daily_view", small_data, "--output", str(tmp_path)])
+
+
 def test_publishing_needs_an_address(tmp_path, monkeypatch):
     monkeypatch.delenv(cli.DATABASE_VARIABLE, raising=False)
     with pytest.raises(ValueError, match="No database address"):

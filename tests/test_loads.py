@@ -2,17 +2,21 @@
 
 import random
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP
 from zoneinfo import ZoneInfo
 
 import pytest
 
+from gaugehouse.operators.kpis import kpi_board
 from gaugehouse.plans import load, upkeep
 from gaugehouse.plans.load import Load, LoadFailed, UnstorableReadings
 from gaugehouse.plans.replay import catch_up, run_log
+from gaugehouse.plans.scheduled import run_scheduled_load
+from gaugehouse.plans.serving import latest_view
 from gaugehouse.policy import DEFAULT_POLICY, Policy
 from gaugehouse.queries.maintenance import init_warehouse, merge_hourly_sealed
+from gaugehouse.sources.landing import land_responses
 from gaugehouse.sources.store import Folder, Store
 from gaugehouse.tables import (
     AGG_DAILY,
@@ -22,12 +26,13 @@ from gaugehouse.tables import (
     ETL_RUN,
     FACT_LATEST,
     FACT_TELEMETRY,
+    FEED_RESPONSES,
     QUARANTINE,
     STAGED_READINGS,
     STAR_SCHEMA,
     STATION_TABLES,
 )
-from tests.support import NOW, ago, build, rows_of, standard_catalog, stored
+from tests.support import NOW, ago, body, build, record, rows_of, standard_catalog, stored
 
 
 class PlainWarehouse:
@@ -158,6 +163,27 @@ def test_catching_up_equals_one_load_per_poll(spark, tmp_path, seed, policy, pol
     assert catch_up(store, queue, policy)[1] == []
 
 
+def test_one_poll_from_landed_responses_to_the_dashboard(spark, tmp_path):
+    early, late = {"observed_at": "2025-07-18 12:40:00"}, {"observed_at": "2025-07-18 13:50:00"}
+    sent = {
+        "temperature": [(1, early, "24.5"), (2, late, "0"), (3, late, "0.0")],
+        "rainfall": [(1, early, "0"), (2, late, "1"), (2, late, "12.5")],
+        "wind-direction": [(1, early, "SSE (160.5°)"), (3, late, "N (0°)")],
+    }
+    answers = (
+        {"requested": feed, "body": body(*(record(site_id=s, value=v, **at) for s, at, v in rows))}
+        for feed, rows in sent.items()
+    )
+    landing, warehouse = str(tmp_path / "landing"), str(tmp_path / "warehouse")
+    land_responses(build(spark, FEED_RESPONSES, *answers), landing)
+    outcome = run_scheduled_load(spark, landing, warehouse, ",".join(sent), NOW)
+    assert (outcome.exit_code, *outcome.health[:3]) == (0, 3, 7, 7)
+    view = latest_view(outcome.warehouse, NOW)
+    statuses = dict(rows_of(view.groupBy("station_status").count()))
+    assert statuses == {"Active": 2, "Stale": 3, "Offline / Fault": 16}
+    assert rows_of(kpi_board(view)) == [(None, 0, 3, None, datetime(2025, 7, 18, 13, 50), 12.5)]
+
+
 def test_an_interrupted_load_shows_nothing_and_a_restart_equals_one_run(
     spark, warehouse, queue, small_data, tmp_path
 ):
