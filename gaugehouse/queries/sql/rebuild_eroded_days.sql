@@ -1,7 +1,7 @@
 WITH summed AS (
     SELECT
         site_id, parameter, timezone('Asia/Manila', hour_start)::DATE AS day_local,
-        (1000 * sum(avg_value * sample_count))::HUGEINT AS total,
+        (1000 * sum(avg_value::DECIMAL(25, 3) * sample_count))::HUGEINT AS total,
         sum(sample_count)::BIGINT AS n,
         min(min_value) AS low,
         max(max_value) AS high

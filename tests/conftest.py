@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from gaugehouse.operators import joins
 from gaugehouse.session import build_session
 
 
@@ -42,3 +43,10 @@ def small_data(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium_data(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture
+def nothing_is_small(monkeypatch):
+    """Send lookups down the paths that they take on large data: shuffled, with busy keys salted."""
+    monkeypatch.setattr(joins.join_lookup, "__defaults__", ("inner", -1, 20))
+    monkeypatch.setattr(joins.narrowed_to, "__defaults__", (-1,))

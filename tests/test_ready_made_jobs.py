@@ -43,6 +43,20 @@ def test_result_matches_its_sql_and_plan_scales(spark, medium_data, capsys, name
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "batch_exit_codes",
+        "transform_records",
+        "cascade_station_delete",
+        "append_new_readings",
+        "colocated_station_groups",
+    ],
+)
+def test_the_paths_for_large_data_give_the_same_result(spark, medium_data, nothing_is_small, name):
+    assert_matches_sql(JOBS[name](spark, medium_data), name, medium_data)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_give_only_the_fixed_rows(spark, empty_data, name):
     assert len(JOBS[name](spark, empty_data).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -57,6 +57,12 @@ def test_colocated_groups(spark, network, capacity):
     assert_matches_sql(groups, "colocated_station_groups", network)
 
 
+def test_a_deep_search_without_broadcasts(spark, network, nothing_is_small):
+    inputs = map(Folder(spark, network).read, (DIM_STATION, FACT_LATEST))
+    found = spatial.nearest_active(*inputs, NOW, capacity=24)
+    assert_matches_sql(found, "nearest_active_station", network)
+
+
 def test_long_chains_of_scattered_ids_span_many_batches(spark):
     links = spark.range(60_000).where("id % 20000 != 19999")
     edges = links.select(F.xxhash64("id").alias("a"), F.xxhash64(F.col("id") + 1).alias("b"))
