@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from gaugehouse.operators.joins import join_lookup
 from gaugehouse.sources.scratch import materialize
 
+EDGES_PER_TASK = 500_000
 
-def _leaders_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node in a batch of edges, the lowest-lot node that the batch connects it to."""
-    for batch in batches:
-        a, b, lot_a, lot_b = (column.to_numpy() for column in batch.columns)
+
+def _leaders_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node in a task's edges, the lowest-lot node that those edges connect it to."""
+    if held := list(batches):
+        a, b, lot_a, lot_b = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
         nodes, seen_at, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
         lots = np.r_[lot_a, lot_b][seen_at]
         by_lot = np.argsort(lots)
@@ -38,29 +40,29 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For each ``node`` of the edges (``a``, ``b``), a node that names its whole ``component``.
 
-    Every pass merges whatever one Arrow batch of edges connects and carries on with the edges left
-    between the merged nodes. Sorting brings neighbours into the same batch, which settles most of
-    a geographic graph at once; drawing leaders by lot shrinks any graph by a constant factor, so
-    even a long chain takes a logarithmic number of passes.
+    Every pass merges whatever one task's ``edges_per_task`` edges connect and carries on with the
+    edges left between the merged nodes. Sorting brings neighbours into the same task, which settles
+    most of a graph at once; drawing leaders by lot shrinks any graph by a constant factor, so even
+    a long chain takes a logarithmic number of passes. The last pass is the one that needs one task.
     """
     passes = []
-    edges = _simple_edges(edges)
-    while not passes or not edges.isEmpty():
+    while True:
+        edges = materialize(_simple_edges(edges), "edges")
+        tasks = -(-edges.count() // edges_per_task)
+        dealt = edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
         lots = (F.xxhash64(F.lit(len(passes)), end) for end in ("a", "b"))
-        leaders = (
-            edges.orderBy("a", "b")
-            .select("a", "b", *lots)
-            .mapInArrow(_leaders_in_batch, "node bigint, component bigint, lot bigint")
-            .groupBy("node")
-            .agg(F.min_by("component", "lot").alias("component"))
+        leaders = dealt.select("a", "b", *lots).mapInArrow(
+            _leaders_in_task, "node bigint, component bigint, lot bigint"
         )
-        passes.append(materialize(leaders, "leaders"))
-        contracted = _renamed(_renamed(edges, "a", passes[-1]), "b", passes[-1])
-        edges = materialize(_simple_edges(contracted), "edges")
-    names = passes.pop()
+        if tasks <= 1:
+            break
+        chosen = leaders.groupBy("node").agg(F.min_by("component", "lot").alias("component"))
+        passes.append(materialize(chosen, "leaders"))
+        edges = _renamed(_renamed(edges, "a", passes[-1]), "b", passes[-1])
+    names = materialize(leaders.drop("lot"), "leaders")
     while passes:
-        names = _renamed(passes.pop(), "component", names)
+        names = materialize(_renamed(passes.pop(), "component", names), "components")
     return names

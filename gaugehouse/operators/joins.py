@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 MAX_COPIED_ROWS = 20_000
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 64 << 20
 MAX_BROADCAST_HASHES = 2_000_000
 BUSY_ROWS = 100_000
 CODES_PER_PAGE = 256
@@ -28,22 +29,29 @@ def busy_keys(rows: DataFrame, keys: list[str], busy_rows: int = BUSY_ROWS) -> D
     return broadcast_if_small(counts.where(F.col("key_rows") > busy_rows))
 
 
-def join_lookup(
+def fits_in_memory(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether the frame has at most ``max_rows`` rows and ``MAX_BROADCAST_BYTES`` bytes."""
+    width = F.lit(8 * len(frame.columns)).cast("long")
+    for name, kind in frame.dtypes:
+        if kind in ("string", "binary"):
+            width += F.coalesce(F.octet_length(name), F.lit(0))
+        elif kind.startswith(("array", "map", "struct")):
+            width += F.coalesce(F.octet_length(F.to_json(name)), F.lit(0))
+    rows, size = frame.agg(F.count("*"), F.sum(width)).first()
+    return rows <= max_rows and (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: list[str],
     how: str = "inner",
-    max_rows: int = MAX_BROADCAST_ROWS,
     busy_rows: int = BUSY_ROWS,
 ) -> DataFrame:
-    """Join distinct rows, of which one key may have most, to a lookup with a few rows per key.
+    """A shuffled join of distinct rows that cuts each busy key into pieces of about ``busy_rows``.
 
-    A small lookup is broadcast. Otherwise each busy key is salted into pieces of about
-    ``busy_rows``, and only that key's lookup row is repeated for them. ``how`` is ``inner`` or one
-    of the left joins.
+    Only the lookup rows of those keys are repeated. ``how`` is ``inner`` or one of the left joins.
     """
-    if lookup.count() <= max_rows:
-        return rows.join(F.broadcast(lookup), keys, how)
     busy = busy_keys(rows, keys, busy_rows)
     pieces = F.coalesce(F.ceil(F.col("key_rows") / busy_rows), F.lit(1))
     salt = F.pmod(F.xxhash64(*rows.columns), pieces).alias("salt")
@@ -53,6 +61,23 @@ def join_lookup(
     return salted.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    max_rows: int = MAX_BROADCAST_ROWS,
+    busy_rows: int = BUSY_ROWS,
+) -> DataFrame:
+    """Join distinct rows, of which one key may have most, to a lookup with a few rows per key.
+
+    A lookup that is small in rows and bytes is broadcast; any other goes through ``salted_join``.
+    """
+    if fits_in_memory(lookup, max_rows):
+        return rows.join(F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, how, busy_rows)
+
+
 def narrowed_to(
     large: DataFrame, small: DataFrame, keys: list[str], max_rows: int = MAX_BROADCAST_HASHES
 ) -> DataFrame:
