@@ -137,7 +137,7 @@ RULES = (
     Rule("shouting", lambda m: 100 * m.n_capital_words > 40 * m.n_words),
     Rule("stutter", lambda m: 100 * m.n_echo_words > 25 * m.n_words),
     Rule("duplicate_lines", lambda m: (m.n_dup_lines > 1) & (100 * m.n_dup_lines > 30 * m.n_lines)),
-    Rule("abusive", lambda m: 1000 * m.n_abusive_words > 3 * m.n_words),
+    Rule("abusive", lambda m: (m.n_abusive_words > 1) & (200 * m.n_abusive_words > m.n_words)),
 )
 
 

@@ -10,11 +10,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.decontamination import flag_contamination
+from gaugehouse.llm.extraction import extract_main_text
 from gaugehouse.llm.jaccard import group_near_duplicates
+from gaugehouse.llm.licenses import scan_licenses
 from gaugehouse.llm.packing import pack_documents
+from gaugehouse.llm.personal import find_personal_data
 from gaugehouse.llm.quality import REPETITIVE, TOO_SHORT, judge_quality
 from gaugehouse.llm.secrets import scan_secrets
 from gaugehouse.llm.substrings import remove_repeated_passages
+from gaugehouse.llm.url_examples import starter_examples
+from gaugehouse.llm.urls import fit_url_model, judge_urls
+
+URL_RULES = {
+    "net/": "block",
+    "example.net/en/": "allow",
+    "example.com/de/": "block",
+    "org/fr/": "allow",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,6 +76,12 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(read_table(spark, data_dir, "documents"), width=3, similarity=0.9)
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assigned passwords, access keys, hex strings and random strings of each document."""
     scanned = scan_secrets(read_table(spark, data_dir, "documents"))
@@ -78,7 +96,28 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
 
 
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by ``URL_RULES`` or else by a model of the starter examples."""
+    model = fit_url_model(starter_examples(spark))
+    judged = judge_urls(read_table(spark, data_dir, "pages"), model, URL_RULES)
+    score = F.round("score", 4).alias("score")
+    return judged.select("page_id", "host", "path", "rule", "verdict", score)
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold a benchmark item, as it stands or with other numbers, names or units."""
     documents = read_table(spark, data_dir, "documents")
     return flag_contamination(documents, read_table(spark, data_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mail and IP addresses, cards and phones of each document, and what the field adds."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    return _span_report(found, ("email", "ip", "card", "phone"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences, their strictest category and the sentences that show them."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    listed = (F.array_join(name, ",").alias(name) for name in ("licenses", "sentences"))
+    return scanned.select("doc_id", "category", *listed)
