@@ -5,12 +5,18 @@ its content. A block stores the first bytes of all its records, then the second
 which lets ids, counters and positions compress to almost nothing.
 """
 
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 
 from gaugehouse.llm.words import as_bytes
 
 BLOCK_SCHEMA = "bucket long, n_records long, payload binary"
+MAX_FAN_OUT = 512
 
 
 def bucket_of(values: np.ndarray, buckets: int) -> np.ndarray:
@@ -53,3 +59,38 @@ def unpack(blocks: pa.Table, layout: np.dtype) -> np.ndarray:
         cells[first : first + size] = planes.reshape(-1, size).T
         first += size
     return cells.reshape(-1).view(layout)
+
+
+@dataclass(frozen=True)
+class Exchange:
+    """Brings records to the bucket that their field ``to`` names.
+
+    If every sender wrote to every bucket, the blocks would shrink to single records as both grow
+    with the corpus. So a sender writes at most ``MAX_FAN_OUT`` blocks, and beyond that many buckets
+    the records are relayed as in a radix sort, each hop settling one digit of the address.
+    """
+
+    buckets: int
+    strides: tuple[int, ...]
+
+    @classmethod
+    def of(cls, buckets: int) -> "Exchange":
+        hops = max(1, math.ceil(math.log(buckets, MAX_FAN_OUT)))
+        radix = math.ceil(buckets ** (1 / hops))
+        return cls(buckets, tuple(radix**left for left in reversed(range(hops))))
+
+    def send(self, records: np.ndarray, sender: int, hop: int = 0) -> pa.Table:
+        """Blocks for the next hop. Any evenly spread number of the sender balances the relays."""
+        stride = self.strides[hop]
+        stations = records["to"] // stride * stride + sender % stride
+        return pack(records, stations.astype(np.min_scalar_type(self.buckets + stride)))
+
+    def deliver(self, blocks: DataFrame, layout: np.dtype) -> GroupedData:
+        """The blocks that ``send`` gave, grouped by the buckets for which they are meant."""
+
+        def relay(hop: int) -> Callable[[pa.Table], pa.Table]:
+            return lambda held: self.send(unpack(held, layout), held["bucket"][0].as_py(), hop)
+
+        for hop in range(1, len(self.strides)):
+            blocks = blocks.groupBy("bucket").applyInArrow(relay(hop), BLOCK_SCHEMA)
+        return blocks.groupBy("bucket")

@@ -13,19 +13,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from gaugehouse.llm.blocks import BLOCK_SCHEMA, bucket_of, pack, records_of, unpack
+from gaugehouse.llm.blocks import BLOCK_SCHEMA, Exchange, bucket_of, records_of, unpack
 from gaugehouse.llm.corpus import bucket_count, texts_of, with_row_key, workspace
 from gaugehouse.llm.words import Words, chunks, find_repeats, list_array
 
 WINDOW_WORDS = 35
 BYTES_PER_BUCKET = 6 << 20
 
-_WINDOW = np.dtype([("hash", "<u8"), ("row_key", "<i8"), ("start", "<i4"), ("repeated", "?")])
-_PLACE = np.dtype([("row_key", "<i8"), ("start", "<i4")])
+_PLACE = np.dtype([("row_key", "<i8"), ("start", "<i4"), ("to", "<u4")])
+_WINDOW = np.dtype([*_PLACE.descr, ("hash", "<u8"), ("repeated", "?")])
 _INTERVALS = "array<struct<start: long, end: long>>"
 
 
-def _hash_windows(chunk: pa.RecordBatch, width: int, buckets: int) -> pa.Table:
+def _hash_windows(chunk: pa.RecordBatch, width: int, exchange: Exchange) -> pa.Table:
     """Blocks of a chunk's windows, addressed to the buckets that count them.
 
     Of windows that already repeat within the chunk, one is enough to tell the others' bucket. The
@@ -37,18 +37,25 @@ def _hash_windows(chunk: pa.RecordBatch, width: int, buckets: int) -> pa.Table:
     hashes, routes = words.hashes(starts, ends), words.hashes(starts, ends, lane=1)
     repeated, settled = find_repeats(hashes)
     hashes[settled], routes[settled] = 0, row_keys[settled]
-    places = starts - words.offsets[owners]
-    windows = records_of(_WINDOW, hash=hashes, row_key=row_keys, start=places, repeated=repeated)
-    return pack(windows, bucket_of(routes, buckets))
+    windows = records_of(
+        _WINDOW,
+        row_key=row_keys,
+        start=starts - words.offsets[owners],
+        to=bucket_of(routes, exchange.buckets),
+        hash=hashes,
+        repeated=repeated,
+    )
+    return exchange.send(windows, sender=int(hashes.sum()) + chunk["row_key"][0].as_py())
 
 
-def _repeated_places(blocks: pa.Table, buckets: int) -> pa.Table:
+def _repeated_places(blocks: pa.Table, exchange: Exchange) -> pa.Table:
     """Blocks of the places of one bucket's repeated windows, addressed by document."""
     windows = unpack(blocks, _WINDOW)
     found = windows[windows["repeated"] | find_repeats(windows["hash"].copy())[0]]
     found = found[np.argsort(found["row_key"], kind="stable")]
-    places = records_of(_PLACE, row_key=found["row_key"], start=found["start"])
-    return pack(places, bucket_of(places["row_key"], buckets))
+    homes = bucket_of(found["row_key"], exchange.buckets)
+    places = records_of(_PLACE, row_key=found["row_key"], start=found["start"], to=homes)
+    return exchange.send(places, sender=blocks["bucket"][0].as_py())
 
 
 def _merge_places(blocks: pa.Table, width: int) -> pa.Table:
@@ -63,20 +70,17 @@ def _merge_places(blocks: pa.Table, width: int) -> pa.Table:
     return pa.table({"row_key": documents, "removed": list_array(counts, spans)})
 
 
-def _removal_intervals(rows: DataFrame, width: int, buckets: int) -> DataFrame:
+def _removal_intervals(rows: DataFrame, width: int, exchange: Exchange) -> DataFrame:
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            yield from _hash_windows(chunk, width, buckets).to_batches()
-
-    return (
-        rows.select("row_key", "text")
-        .mapInArrow(hash_windows, BLOCK_SCHEMA)
-        .groupBy("bucket")
-        .applyInArrow(lambda blocks: _repeated_places(blocks, buckets), BLOCK_SCHEMA)
-        .groupBy("bucket")
-        .applyInArrow(
-            lambda blocks: _merge_places(blocks, width), f"row_key long, removed {_INTERVALS}"
-        )
+            yield from _hash_windows(chunk, width, exchange).to_batches()
+
+    # A task that is run again must cut the same chunks, as they decide where its windows go.
+    ordered = rows.select("row_key", "text").sortWithinPartitions("row_key")
+    windows = exchange.deliver(ordered.mapInArrow(hash_windows, BLOCK_SCHEMA), _WINDOW)
+    places = windows.applyInArrow(lambda blocks: _repeated_places(blocks, exchange), BLOCK_SCHEMA)
+    return exchange.deliver(places, _PLACE).applyInArrow(
+        lambda blocks: _merge_places(blocks, width), f"row_key long, removed {_INTERVALS}"
     )
 
 
@@ -120,7 +124,8 @@ def remove_repeated_passages(
     if width < 1:
         raise ValueError("A window needs at least one word")
     rows = with_row_key(texts_of(documents))
+    exchange = Exchange.of(bucket_count(rows, bytes_per_bucket))
     with workspace(rows.sparkSession, "intervals") as keep:
-        intervals = keep(_removal_intervals(rows, width, bucket_count(rows, bytes_per_bucket)))
+        intervals = keep(_removal_intervals(rows, width, exchange))
     schema = f"doc_id long, text string, n_words long, n_removed long, removed {_INTERVALS}"
     return rows.join(intervals, "row_key", "left").mapInArrow(_cut_out, schema)
