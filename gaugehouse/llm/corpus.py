@@ -28,10 +28,9 @@ def with_row_key(documents: DataFrame) -> DataFrame:
 
 
 def bucket_count(documents: DataFrame, bytes_per_bucket: int) -> int:
-    """Into how many parts to cut the texts: none over the size, and some for every partition."""
+    """Into how many parts to cut the texts: none over the size, and one for every core."""
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(-(-size // bytes_per_bucket), 4 * partitions)
+    return max(-(-size // bytes_per_bucket), documents.sparkSession.sparkContext.defaultParallelism)
 
 
 @contextmanager

@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gaugehouse.llm.blocks import BLOCK_SCHEMA, bucket_of, pack, records_of, unpack
+from gaugehouse.llm.blocks import BLOCK_SCHEMA, Exchange, bucket_of, records_of, unpack
 from gaugehouse.llm.corpus import bucket_count
 from gaugehouse.llm.words import Words, offsets_of
 
 BYTES_PER_SHARD = 4 << 20
 PARITY_WORDS = 16
 
-_TALLY = np.dtype([("counter", "<u8"), ("documents", "<u4"), ("shard", "<u4")])
-_TOTAL = np.dtype([("counter", "<u8"), ("documents", "<i8")])
+_TALLY = np.dtype([("counter", "<u8"), ("documents", "<u4"), ("shard", "<u4"), ("to", "<u4")])
+_TOTAL = np.dtype([("counter", "<u8"), ("documents", "<i8"), ("to", "<u4")])
 _LONGS = pa.list_(pa.int64())
 _SIGNATURE = pa.struct(
     {
@@ -58,22 +58,22 @@ def _counters(shingles: np.ndarray, buckets: int) -> np.ndarray:
     return bucket_of(shingles, buckets).astype(np.uint64) << 32 | shingles >> 32
 
 
-def _tally(shard: pa.Table, width: int, buckets: int) -> pa.Table:
+def _tally(shard: pa.Table, width: int, exchange: Exchange) -> pa.Table:
     shingles, _ = _shingle_sets(shard, width)
-    counters, counts = np.unique(_counters(shingles, buckets), return_counts=True)
+    counters, counts = np.unique(_counters(shingles, exchange.buckets), return_counts=True)
     sender = shard["shard"][0].as_py()
-    tallies = records_of(_TALLY, counter=counters, documents=counts, shard=sender)
-    return pack(tallies, counters >> 32)
+    tallies = records_of(_TALLY, counter=counters, documents=counts, shard=sender, to=counters >> 32)
+    return exchange.send(tallies, sender)
 
 
-def _answer(blocks: pa.Table) -> pa.Table:
+def _answer(blocks: pa.Table, exchange: Exchange) -> pa.Table:
     """Tell each shard the totals of those of its counters that more than one document touches."""
     tallies = unpack(blocks, _TALLY)
     _, group = np.unique(tallies["counter"], return_inverse=True)
     totals = np.bincount(group, tallies["documents"])[group]
-    shared = totals > 1
-    answers = records_of(_TOTAL, counter=tallies["counter"][shared], documents=totals[shared])
-    return pack(answers, tallies["shard"][shared])
+    shared, totals = tallies[totals > 1], totals[totals > 1]
+    answers = records_of(_TOTAL, counter=shared["counter"], documents=totals, to=shared["shard"])
+    return exchange.send(answers, blocks["bucket"][0].as_py())
 
 
 def _signature(shingles: np.ndarray, frequency: np.ndarray, needed: int, fragments: int) -> dict:
@@ -129,17 +129,14 @@ def profile_documents(rows: DataFrame, width: int, least: Fraction, fragments: i
         columns = (F.col(name).alias(name) for name in ("row_key", "doc_id", "text"))
         return rows.select(shard.alias("shard"), *columns)
 
-    answers = (
-        sharded()
-        .groupBy("shard")
-        .applyInArrow(lambda texts: _tally(texts, width, shards), BLOCK_SCHEMA)
-        .groupBy("bucket")
-        .applyInArrow(_answer, BLOCK_SCHEMA)
-    )
+    exchange, by_shard = Exchange.of(shards), sharded().groupBy("shard")
+    sent = by_shard.applyInArrow(lambda texts: _tally(texts, width, exchange), BLOCK_SCHEMA)
+    tallies = exchange.deliver(sent, _TALLY)
+    answers = tallies.applyInArrow(lambda blocks: _answer(blocks, exchange), BLOCK_SCHEMA)
     return (
         sharded()
         .groupBy("shard")
-        .cogroup(answers.groupBy("bucket"))
+        .cogroup(exchange.deliver(answers, _TOTAL))
         .applyInArrow(
             lambda texts, totals: _profile(texts, totals, width, shards, least, fragments),
             from_arrow_schema(_PROFILE),
