@@ -43,13 +43,9 @@ FEED_NAME = r"[A-Za-z0-9_-]+"
 
 
 def parse_feed_list(setting: str) -> tuple[str, ...]:
-    """The feeds named in a comma-separated setting, in order; blank means the standard ones."""
-    if not setting.strip():
-        return STANDARD_FEEDS
+    """The feeds named in a comma-separated setting, in order; none means the standard ones."""
     feeds = tuple(dict.fromkeys(filter(None, map(str.strip, setting.split(",")))))
-    if not feeds:
-        raise ValueError(f"The feed list {setting!r} names no feed")
     refused = [feed for feed in feeds if not re.fullmatch(FEED_NAME, feed)]
     if refused:
         raise ValueError(f"Feed names may hold only ASCII letters, digits, _ and -: {refused}")
-    return feeds
+    return feeds or STANDARD_FEEDS

@@ -56,6 +56,12 @@ def stored_mean(total: Column, count: Column) -> Column:
     return F.try_divide(total, count).cast(VALUE_TYPE)
 
 
+def weighted_mean(total: Column, weight: Column) -> Column:
+    """``stored_mean`` for a total so wide that dividing it would already round to six places."""
+    half_up = F.call_function("div", F.abs(total) * 2000 + weight, 2 * weight)
+    return from_thousandths(F.when(total < 0, -half_up).otherwise(half_up))
+
+
 def thousandths(value: Column) -> Column:
     """A stored value as an exact integer."""
     return (value * 1000).cast("bigint")

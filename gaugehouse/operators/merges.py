@@ -26,7 +26,9 @@ from gaugehouse.tables import (
 )
 
 _TAKEN = ("inserted", "updated", "replaced")
-_ROW_BITS, _TASK_BITS = 33, 20
+_ROW_BITS, _TASK_BITS, _ID_BLOCK_BITS = 33, 20, 48
+# The ids that one load may use up, at a quarter of a billion rows in each task.
+IDS_PER_LOAD = 2**_ID_BLOCK_BITS
 
 
 def _merge(table: Table, stored: DataFrame, offered: DataFrame, on_conflict: Column) -> DataFrame:
@@ -69,18 +71,34 @@ def unseen_readings(queue: DataFrame, stored: DataFrame) -> DataFrame:
     return with_reading_ids(winning_offers(queue).join(rivals, READING_KEY, "left_anti"), stored)
 
 
-def with_reading_ids(readings: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add a unique ``reading_id`` above all stored ones; write the result before using it twice.
+def free_reading_ids(stored: DataFrame) -> range:
+    """A wide range of unused ids: those above all stored ones, or else the widest gap among them."""
+    blocks = stored.groupBy(F.shiftright("reading_id", _ID_BLOCK_BITS))
+    used = sorted(row[1:] for row in blocks.agg(F.min("reading_id"), F.max("reading_id")).collect())
+    starts = [-(2**63), *(high + 1 for _, high in used)] if used else [1]
+    gaps = list(map(range, starts, [*(low for low, _ in used), 2**63 - 1]))
+    if gaps[-1].stop - gaps[-1].start >= IDS_PER_LOAD:
+        return gaps[-1]
+    return max(gaps, key=lambda gap: gap.stop - gap.start)
+
+
+def numbered_from(readings: DataFrame, free: range) -> DataFrame:
+    """Add a unique ``reading_id`` from the range; write the result before using it twice.
 
     Tasks take turns in the low bits, which needs no coordination between them and uses up the id
     range far more slowly than giving each task a block of 2**33.
     """
     serial = F.col("reading_id")
     task, row = F.shiftright(serial, _ROW_BITS), serial % 2**_ROW_BITS
-    highest = F.zeroifnull(stored.agg(F.max("reading_id")).scalar())
-    return readings.withColumn("reading_id", F.monotonically_increasing_id()).withColumn(
-        "reading_id", highest + 1 + F.shiftleft(row, _TASK_BITS) + task
-    )
+    new_id = F.lit(free.start).cast("bigint") + F.shiftleft(row, _TASK_BITS) + task
+    checked = F.when(new_id < free.stop, new_id).otherwise(F.raise_error("No reading id is left"))
+    serials = readings.withColumn("reading_id", F.monotonically_increasing_id())
+    return serials.withColumn("reading_id", checked)
+
+
+def with_reading_ids(readings: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add a unique ``reading_id`` that no stored reading has."""
+    return numbered_from(readings, free_reading_ids(stored))
 
 
 def merge_latest(

@@ -7,6 +7,7 @@ batch and streaming frames alike.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.json_text import SHORTEST_OVERSIZED, taken_apart
 from gaugehouse.functions.json_values import is_truthy, json_type, members
 from gaugehouse.functions.text import decimal_digits, or_empty, strip
 from gaugehouse.operators.cleaning import clean_records
@@ -32,14 +33,20 @@ UNCHECKED_FIELDS = ("24_hr_value", "hr_value_24")
 
 RESPONSE_COLUMNS = ["response_id", "batch_id", "requested", "fetched_at"]
 
+# A number with more digits or a larger exponent than a double is sure to keep.
+_FRAGILE_NUMBER = "[0-9.]{17}|[0-9][eE][+-]?[0-9]{3}"
+
 
 def open_envelopes(responses: DataFrame) -> DataFrame:
     """Add the body's ``text``, the envelope's ``error`` and, if there is none, its ``data``."""
     apply_required_settings(responses.sparkSession)
     text, mark, envelope = F.col("text"), F.col("mark"), F.col("envelope")
-    # Spark's parser ignores whatever follows the first document. Parsing ``[text, mark]`` exposes
-    # it, and since the mark is the text's own hash, the text cannot supply the mark itself.
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")))
+
+    def marked(document: Column) -> Column:
+        # Spark's parser ignores whatever follows the first document. Parsing ``[text, mark]``
+        # exposes it, and since the mark is the text's own hash, the text cannot supply it itself.
+        return F.try_parse_json(F.concat(F.lit("["), document, F.lit(","), mark, F.lit("]")))
+
     is_one_document = F.try_variant_get("pair", "$[1]", "string").eqNullSafe(mark)
     has_data = F.try_variant_get("pair", "$[0].data", "variant").isNotNull()
     error = (
@@ -48,15 +55,19 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
         .when(~is_truthy(envelope["success"]), "unsuccessful")
         .when(envelope["data"].isNull(), F.when(has_data, "data_not_list").otherwise("no_data"))
     )
+    maybe_oversized = ~is_one_document & (F.octet_length(text) >= SHORTEST_OVERSIZED)
+    one_by_one = F.transform("pieces.tamed", lambda element: F.try_parse_json(element))
     shape = "struct<success:variant,data:array<variant>>"
     return (
         responses.withColumn("text", or_empty(F.make_valid_utf8(F.col("body").cast("string"))))
         .withColumn("mark", F.xxhash64(text).cast("string"))
-        .withColumn("pair", pair)
+        .withColumn("pair", marked(text))
+        .withColumn("pieces", taken_apart(F.when(maybe_oversized, text)))
+        .withColumn("pair", F.coalesce(marked(F.col("pieces.envelope")), "pair"))
         .withColumn("envelope", F.try_variant_get("pair", "$[0]", shape))
         .withColumn("error", error)
-        .withColumn("data", F.when(F.col("error").isNull(), envelope["data"]))
-        .drop("mark", "pair", "envelope")
+        .withColumn("data", F.when(F.isnull("error"), F.coalesce(one_by_one, envelope["data"])))
+        .drop("mark", "pair", "pieces", "envelope")
     )
 
 
@@ -68,13 +79,17 @@ def unnest(envelopes: DataFrame) -> DataFrame:
 def raw_records(responses: DataFrame) -> DataFrame:
     """Every element of the accepted responses as JSON text, with its type and station name."""
     # Variants respell numbers (1.0 as 1), so the elements' text comes from a second, untyped parse.
-    as_written = F.from_json("text", "data array<string>")["data"]
-    both = F.arrays_zip("data", F.coalesce(as_written, F.array()).alias("as_written"))
+    # Where even that fails or might alter a number, the elements are cut out of the body instead.
+    text, accepted = F.col("text"), open_envelopes(responses)
+    reparsed = accepted.withColumn("reparsed", F.from_json(text, "data array<string>")["data"])
+    doubtful = F.isnull("error") & (F.isnull("reparsed") | text.rlike(_FRAGILE_NUMBER))
+    spellings = {"cut_out": taken_apart(F.when(doubtful, text))["as_written"], "reparsed": "reparsed"}
+    both = F.arrays_zip("data", *(F.coalesce(of, F.array()).alias(n) for n, of in spellings.items()))
     element, name = F.col("element.data"), F.col("name")
     lost_its_quotes = F.col("element_type") == "string"
-    record = F.coalesce(F.when(~lost_its_quotes, F.col("element.as_written")), F.to_json(element))
+    respelled = F.coalesce(F.when(~lost_its_quotes, F.col("element.reparsed")), F.to_json(element))
     return (
-        unnest(open_envelopes(responses).withColumn("data", both))
+        unnest(reparsed.withColumn("data", both))
         .where(F.isnotnull("pos"))
         .withColumn("element_type", json_type(element))
         .withColumn("name", F.try_variant_get(element, "$.site_name", "variant"))
@@ -86,7 +101,7 @@ def raw_records(responses: DataFrame) -> DataFrame:
             "fetched_at",
             "element_type",
             F.when(json_type(name) == "string", name.cast("string")).alias("site_name"),
-            record.alias("record"),
+            F.coalesce("element.cut_out", respelled).alias("record"),
         )
     )
 
@@ -94,8 +109,10 @@ def raw_records(responses: DataFrame) -> DataFrame:
 def _breaks_rule(field: str) -> Column:
     wrong_type = F.expr(f"{field}_type NOT IN ({', '.join(map(repr, RECORD_FIELDS[field]))})")
     if field == "site_id":
-        fraction = F.col("fields.site_id").try_cast("double") % 1
-        return wrong_type | ((F.col("site_id_type") == "number") & (fraction != 0))
+        number = F.col("fields.site_id")
+        in_its_digits = number.try_cast("string").rlike(r"\.[0-9]*[1-9]0*\z")
+        has_fraction = in_its_digits | (F.nanvl(number.try_cast("double") % 1, F.lit(0.0)) != 0)
+        return wrong_type | ((F.col("site_id_type") == "number") & has_fraction)
     if field in ("lat", "lon"):
         digits = decimal_digits(F.col(f"fields.{field}").try_cast("string"))
         return wrong_type | ((F.col(f"{field}_type") == "string") & (digits == ""))

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.measures import stored_mean
+from gaugehouse.functions.measures import stored_mean, weighted_mean
 from gaugehouse.functions.times import HOUR, floor_to, instant, local_date
 from gaugehouse.policy import DEFAULT_POLICY, Policy
 from gaugehouse.tables import SERIES
@@ -56,7 +56,7 @@ def _measured(summaries: DataFrame) -> DataFrame:
 def _combined(weight: Column) -> list[Column]:
     """The weighted mean and the extremes of several summaries."""
     return [
-        stored_mean(F.sum(F.col("avg_value") * weight), F.sum(weight)).alias("avg_value"),
+        weighted_mean(F.sum(F.col("avg_value") * weight), F.sum(weight)).alias("avg_value"),
         F.min("min_value").alias("min_value"),
         F.max("max_value").alias("max_value"),
     ]

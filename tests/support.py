@@ -9,10 +9,11 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gaugehouse.operators.merges import reseed_catalog
 from gaugehouse.queries import sql
-from gaugehouse.session import literal_frame
 from gaugehouse.tables import DIM_PARAMETER, FEED_RECORDS, VALUE_TYPE, Table
 
 NOW = datetime(2025, 7, 18, 6, 20, tzinfo=UTC)
@@ -57,19 +58,25 @@ _USUAL_TEXT = {
 ABSENT = object()
 
 
-def build(spark: SparkSession, table: Table, *rows: dict) -> DataFrame:
+def arrow_rows(table: Table, *rows: dict) -> pa.Table:
     """Rows of a table. Columns left out get a usual value, and ids count up from 0."""
     usual = _USUAL | (_USUAL_TEXT if table is FEED_RECORDS else {})
 
-    def complete(number: int, row: dict) -> list:
+    def complete(number: int, row: dict) -> dict:
         ids = dict.fromkeys(("reading_id", "arrival_id", "record_id", "response_id"), number)
         given = usual | ids | row
-        return [
-            stored(given.get(name)) if kind == VALUE_TYPE else given.get(name)
+        return {
+            name: stored(given.get(name)) if kind == VALUE_TYPE else given.get(name)
             for name, kind in table.types.items()
-        ]
+        }
+
+    schema = to_arrow_schema(StructType.fromDDL(table.schema))
+    return pa.Table.from_pylist([complete(*row) for row in enumerate(rows)], schema)
 
-    return literal_frame(spark, [complete(*row) for row in enumerate(rows)], table.schema)
+
+def build(spark: SparkSession, table: Table, *rows: dict) -> DataFrame:
+    """``arrow_rows`` as a frame."""
+    return spark.createDataFrame(arrow_rows(table, *rows), table.schema)
 
 
 def standard_catalog(spark: SparkSession) -> DataFrame:

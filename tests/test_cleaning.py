@@ -20,11 +20,11 @@ def cleaned(spark, column: str, rows: list[dict]) -> list:
 
 
 def test_feed_list_keeps_order_and_blank_means_all():
-    assert parse_feed_list(" \t") == STANDARD_FEEDS
+    assert parse_feed_list(" \t") == parse_feed_list(" , ") == STANDARD_FEEDS
     assert parse_feed_list(" wind-speed, ,rainfall,wind-speed,") == ("wind-speed", "rainfall")
 
 
-@pytest.mark.parametrize("setting", ["rain fall", "a/b", "régn", "x;y", ",,"])
+@pytest.mark.parametrize("setting", ["rain fall", "a/b", "régn", "x;y"])
 def test_unsafe_feed_names_are_refused(setting):
     with pytest.raises(ValueError):
         parse_feed_list(setting)

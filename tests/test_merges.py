@@ -87,6 +87,24 @@ def test_a_stored_reading_is_never_offered_again_and_new_ids_are_unique(spark):
     assert merges.with_reading_ids(queue.repartition(7), held).distinct().count() == 3000
 
 
+def test_new_ids_are_found_when_the_stored_ones_reach_the_limits(spark):
+    taken = [2**63 - 1, -(2**63), 0]
+    held = build(spark, FACT_TELEMETRY, *({"site_id": n, "reading_id": n} for n in taken))
+    queue = build(spark, STAGED_READINGS, {"site_id": 1}, {"site_id": 2})
+    new = column_of(merges.unseen_readings(queue, held), "reading_id", by="site_id")
+    assert len({*new, *taken}) == 5
+
+
+@pytest.mark.parametrize("sign", [1, -1])
+def test_a_mean_of_many_samples_is_still_rounded_once(spark, sign):
+    days = [(1, "20.001", 10_000_000), (2, "20.000", 10_000_001)]
+    rows = (
+        {"day_local": date(2025, 7, day), "avg_value": sign * stored(mean), "sample_count": samples}
+        for day, mean, samples in days
+    )
+    assert rows_of(rollups.monthly(build(spark, AGG_DAILY, *rows)), "avg_value") == [(sign * 20,)]
+
+
 def test_means_are_rounded_once_and_faulty_hours_stay(spark):
     just_under_half = [{"value": 0.001}] * 10_000 + [{"value": 0}] * 10_001
     negative_half = [{"site_id": 2, "value": value} for value in (-0.001, 0, None)]
