@@ -1,11 +1,12 @@
 """Which stations stand near each other."""
 
+import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.geo import chord_km, great_circle_km
+from gaugehouse.functions.geo import EARTH_RADIUS_KM, chord_km, great_circle_km, on_earth
 from gaugehouse.functions.measures import ACTIVE, reading_status
 from gaugehouse.operators.components import connected_components
 from gaugehouse.operators.dedupe import keep_last
@@ -118,3 +119,44 @@ def colocated_groups(
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         F.zeroifnull("neighbours").alias("neighbours"),
     )
+
+
+def _tenths_around(degrees: Column, reach: Column | float) -> Column:
+    ends = (F.floor((degrees - reach) * 10), F.ceil((degrees + reach) * 10))
+    return F.sequence(*(end.cast("int") for end in ends))
+
+
+def interpolated_grid(latest: DataFrame, radius_km: float = 25.0) -> DataFrame:
+    """Each measure on a grid of tenths of a degree, from the active readings within the radius.
+
+    Readings are weighted by their inverse squared distance, taken as 1 km at least. Each position
+    lists the few grid points around it, so stations are never joined to a grid. Bearings cannot be
+    averaged this way and are left out.
+    """
+    latitude, longitude, reach = F.col("latitude"), F.col("longitude"), radius_km / EARTH_RADIUS_KM
+    usable = (F.col("station_status") == ACTIVE) & (F.col("parameter") != "wind-direction")
+    sources = (
+        latest.where(usable & on_earth(latitude, longitude))
+        .groupBy("parameter", *POSITION)
+        .agg(F.count("*").alias("stations"), F.sum("value").alias("total"))
+    )
+    holds_pole = F.abs(latitude) + math.degrees(reach) >= 90
+    sideways = F.degrees(F.asin(F.least(math.sin(reach) / F.cos(F.radians(latitude)), F.lit(1.0))))
+    meridians = F.when(holds_pole, F.sequence(F.lit(-1800), F.lit(1799)))
+    point = F.struct(
+        (F.col("lat_tenths") / 10).alias("latitude"), (F.col("lon_tenths") / 10).alias("longitude")
+    )
+    weight = 1 / F.pow(F.greatest("km", F.lit(1.0)), 2)
+    return (
+        sources.withColumn("lat_tenths", F.explode(_tenths_around(latitude, math.degrees(reach))))
+        .where(F.col("lat_tenths").between(-900, 900))
+        .withColumn("lon_tenths", F.explode(meridians.otherwise(_tenths_around(longitude, sideways))))
+        .withColumn("lon_tenths", F.pmod(F.col("lon_tenths") + 1800, 3600) - 1800)
+        .withColumn("km", great_circle_km(F.struct(*POSITION), point))
+        .where(F.round("km", 6) <= radius_km)
+        .groupBy("parameter", "lat_tenths", "lon_tenths")
+        .agg(
+            F.sum("stations").alias("stations"),
+            (F.sum(weight * F.col("total")) / F.sum(weight * F.col("stations"))).alias("value"),
+        )
+    )

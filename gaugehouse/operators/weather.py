@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.catalog import STANDARD_FEEDS
-from gaugehouse.functions.times import DAY, ceil_to, local_date, micros, shifted, ticks
+from gaugehouse.functions.times import (
+    DAY,
+    HOUR,
+    ceil_to,
+    local_date,
+    micros,
+    micros_between,
+    shifted,
+    ticks,
+)
 from gaugehouse.policy import DEFAULT_POLICY, Policy
 from gaugehouse.tables import SERIES
 
@@ -68,6 +77,29 @@ def rolling_rainfall(hours: DataFrame) -> DataFrame:
     )
 
 
+def rain_events(hours: DataFrame, dry_spell: timedelta = 6 * HOUR) -> DataFrame:
+    """Each station's storms: runs of wet hours that no ``dry_spell`` interrupts.
+
+    A station has one row for each hour however often it reports, so none outgrows a task.
+    """
+    in_order = Window.partitionBy("site_id").orderBy("hour_start")
+    since_wet = micros_between(F.lag("hour_start").over(in_order), "hour_start")
+    wet = hours.where((F.col("parameter") == "rainfall") & (F.col("avg_value") > 0))
+    return (
+        wet.withColumn("event", F.count_if(since_wet >= micros(dry_spell + HOUR)).over(in_order))
+        .groupBy("site_id", "event")
+        .agg(
+            F.min("hour_start").alias("started_at"),
+            shifted(F.max("hour_start"), HOUR).alias("ended_at"),
+            F.count("*").cast("int").alias("wet_hours"),
+            F.sum("avg_value").alias("total_rain"),
+            F.max("avg_value").alias("peak_rain"),
+            F.min(F.struct(-F.col("avg_value"), "hour_start"))["hour_start"].alias("peak_hour"),
+        )
+        .drop("event")
+    )
+
+
 def prevailing_wind(readings: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The circular mean of each station's bearings per local day; null where they cancel out."""
     bearing, east, north = F.radians("value"), F.col("east"), F.col("north")

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.catalog import STANDARD_FEEDS
@@ -19,12 +19,16 @@ log = logging.getLogger(__name__)
 BATCH_REPORT = Table(
     "batch_report",
     "batch_id bigint, exit_code int, failed_stage string, failed_feeds string, "
-    "valid_records bigint, invalid_records bigint, unreadable_records bigint",
+    "valid_records bigint, invalid_records bigint, unreadable_records bigint, judged_at timestamp",
+    time_column="judged_at",
+    period="day",
 )
 REJECTED_INPUT = Table(
     "rejected_input",
     "response_id bigint, pos int, batch_id bigint, requested string, fetched_at timestamp, "
-    "outcome string, reason string, raw_text string",
+    "outcome string, reason string, raw_text string, judged_at timestamp",
+    time_column="judged_at",
+    period="day",
 )
 
 
@@ -39,9 +43,10 @@ class Ingested(NamedTuple):
         """The records deduplicated within each batch."""
         return batches.split_star(self.records, within=("batch_id",))
 
-    def reports(self) -> dict[Table, DataFrame]:
+    def reports(self, judged_at: Column) -> dict[Table, DataFrame]:
         """The rows to keep as evidence of what was refused and why."""
-        return {BATCH_REPORT: self.verdicts, REJECTED_INPUT: self.rejected}
+        evidence = {BATCH_REPORT: self.verdicts, REJECTED_INPUT: self.rejected}
+        return {table: rows.withColumn("judged_at", judged_at) for table, rows in evidence.items()}
 
 
 def ingest(
@@ -60,12 +65,12 @@ def ingest(
     if catalog is not None:
         verdicts = batches.check_limits(verdicts, parsed, catalog)
     verdicts = materialize(batches.exit_codes(verdicts), "verdicts")
-    rejected = parsed.where(F.isnotnull("reason"))
+    rejected = parsed.where(F.isnotnull("reason") & F.col("requested").isin(*feeds))
     return Ingested(verdicts, rejected, batches.admitted_records(parsed, verdicts))
 
 
 def report_verdicts(verdicts: DataFrame) -> int:
-    """Log how the batches fared and return the worst exit code among them."""
+    """Log how the batches fared and return the worst exit code; no batch at all is a failure."""
     outcomes = (
         verdicts.groupBy("exit_code", "failed_stage")
         .agg(F.count("*"), F.sum("invalid_records"))
@@ -76,4 +81,4 @@ def report_verdicts(verdicts: DataFrame) -> int:
         log.log(
             level, "%d batches %s (exit code %d); %d invalid records", count, fate, code, invalid
         )
-    return max((outcome.exit_code for outcome in outcomes), default=0)
+    return max((outcome.exit_code for outcome in outcomes), default=batches.EXIT_CODES["extract"])

@@ -1,20 +1,22 @@
 """One all-or-nothing load: stations, readings, snapshot, summaries, expiry and the audit row."""
 
 import logging
-from collections.abc import Callable
-from datetime import datetime
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
+from datetime import date, datetime
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.times import instant
+from gaugehouse.functions.times import in_utc, instant
 from gaugehouse.operators import merges, rollups
 from gaugehouse.operators.constraints import with_reasons
 from gaugehouse.operators.dedupe import last_seen_stations, snapshot_candidates, winning_offers
 from gaugehouse.operators.joins import narrowed_to
 from gaugehouse.operators.retention import is_expired
-from gaugehouse.plans.upkeep import expire, expired_rows, first_recomputed_day
+from gaugehouse.plans.reach import Reach
+from gaugehouse.plans.upkeep import expire, expired_rows, extend_log, first_recomputed_day, revise
 from gaugehouse.policy import DEFAULT_POLICY, Policy
 from gaugehouse.session import side_by_side
 from gaugehouse.sources.scratch import materialize
@@ -66,12 +68,36 @@ def write_readings(draft: Draft, inserted: DataFrame, as_of: datetime, policy: P
 
 
 def write_summaries(
-    draft: Draft, table: Table, recomputed: DataFrame, clocks: list[datetime], policy: Policy
+    draft: Draft,
+    table: Table,
+    recomputed: DataFrame,
+    clocks: list[datetime],
+    policy: Policy,
+    days: Collection[date] | None = None,
 ) -> None:
-    """Merge in the summaries that the runs at these times recomputed, and expire old ones."""
+    """Merge in the summaries that the runs at these times recomputed, and expire old ones.
+
+    Given the ``days`` on which they lie, no period is rewritten that does not change.
+    """
     merge = partial(SUMMARY_MERGES[table], recomputed=recomputed, as_of=clocks[0], policy=policy)
-    since = first_recomputed_day(table, clocks[0], policy)
-    expire(draft, table, clocks[-1], policy, after=merge, since=since)
+    if days is None:
+        since = first_recomputed_day(table, clocks[0], policy)
+        expire(draft, table, clocks[-1], policy, after=merge, since=since)
+    elif expired_rows(draft.base, table, clocks[-1], policy).isEmpty():
+        revise(draft, table, merge, days=days)
+    else:
+        expire(draft, table, clocks[-1], policy, after=merge, days=days)
+
+
+def log_writes(
+    draft: Draft, appended: dict[Table, DataFrame], as_of: datetime, policy: Policy
+) -> list[Callable[[], None]]:
+    """The writes that extend tables of evidence and drop what they no longer need to keep."""
+    oldest = (in_utc(as_of) - policy.report_retention).date()
+    return [
+        partial(extend_log, draft, table, rows, date.min if table.is_permanent else oldest)
+        for table, rows in appended.items()
+    ]
 
 
 def write_audit(
@@ -92,6 +118,28 @@ def write_audit(
     draft.write(ETL_RUN, earlier.unionByName(logged).hint("rebalance"))
 
 
+def write_failure(draft: Draft, as_of: datetime, reason: str) -> None:
+    """Log a run that loaded nothing."""
+    unknown = {name: F.lit(None) for name in COUNTERS}
+    run = draft.spark.range(1, 2).toDF("run").withColumns({"as_of": instant(as_of), **unknown})
+    write_audit(draft, run, FAILED, F.lit(reason))
+
+
+@contextmanager
+def logging_failure(store: Store, as_of: datetime) -> Iterator[None]:
+    """Turn any error of a run into ``LoadFailed``, after entering it in the audit log."""
+    try:
+        yield
+    except Exception as error:
+        try:
+            draft = Store(store.spark, store.root).draft()
+            write_failure(draft, as_of, f"load stopped: {type(error).__name__}")
+            draft.commit()
+        except Exception:
+            log.exception("The failed run at %s could not be logged", as_of)
+        raise LoadFailed(f"The load at {as_of} changed nothing") from error
+
+
 def last_run(store: Store) -> DataFrame:
     """The newest row of the audit log."""
     return store.read(ETL_RUN).orderBy(F.desc("run_id")).limit(1)
@@ -119,7 +167,6 @@ class Load:
         self.draft = store.draft()
         self._queue = queue
         self._appended = appended or {}
-        self._stored = store.read(FACT_TELEMETRY)
 
     @classmethod
     def screened(
@@ -141,11 +188,12 @@ class Load:
     def run(self) -> Store:
         """Do all the steps, with the writes side by side. A failure enters the audit log."""
         try:
-            side_by_side(self.store.spark, *self._fact_writes(), *self._derived_writes())
-            return self.commit()
-        except Exception as error:
-            self._record_failure(error)
-            raise LoadFailed(f"The load at {self.as_of} changed nothing") from error
+            with logging_failure(self.store, self.as_of):
+                side_by_side(self.store.spark, *self._fact_writes(), *self._derived_writes())
+                return self.commit()
+        finally:
+            if "_reach" in vars(self):
+                self._reach.release()
 
     def write_facts(self) -> None:
         """Write the stations, the readings and the ``appended`` rows."""
@@ -157,14 +205,26 @@ class Load:
 
     def commit(self) -> Store:
         """Make all the writes visible at once."""
+        highest = self._checked_offers.agg(F.max("reading_id")).first()[0]
+        unused = self._free_ids if highest is None else range(highest + 1, self._free_ids.stop)
+        self._reach.record(self.draft, unused)
+        self._reach.release()
         return self.draft.commit()
 
+    @cached_property
+    def _reach(self) -> Reach:
+        return Reach(self.store, self._queue, self.as_of, self.policy)
+
+    @cached_property
+    def _free_ids(self) -> range:
+        return self._reach.free_ids()
+
     @cached_property
     def _checked_offers(self) -> DataFrame:
         """The offers with ``already_stored``, written once since every table builds on them."""
-        rivals = narrowed_to(self._stored, self._queue, READING_KEY)
+        rivals = narrowed_to(self._reach.readings, self._queue, READING_KEY)
         flagged = merges.flag_stored(winning_offers(self._queue), rivals)
-        numbered = merges.with_reading_ids(flagged, self._stored)
+        numbered = merges.numbered_from(flagged, self._free_ids)
         return materialize(numbered.select(*FACT_TELEMETRY.columns, "already_stored"), "offers")
 
     @property
@@ -173,35 +233,40 @@ class Load:
 
     def _fact_writes(self) -> list[Callable[[], None]]:
         seen = last_seen_stations(self._queue).withColumn("updated_at", instant(self.as_of))
+        refiled = self._reach.readings.where("refiled").drop("refiled").unionByName(self._inserted)
+        current = refiled.where(~is_expired(FACT_TELEMETRY, self.as_of, self.policy))
         return [
-            partial(write_readings, self.draft, self._inserted, self.as_of, self.policy),
+            partial(self.draft.write, FACT_TELEMETRY, current, keep=self._reach.later_parts),
             partial(write_stations, self.draft, seen),
-            *(partial(self.draft.append, *entry) for entry in self._appended.items()),
+            *log_writes(self.draft, self._appended, self.as_of, self.policy),
         ]
 
     def _derived_writes(self) -> list[Callable[[], None]]:
         """Expiry comes last, so these see the readings that this very run removes."""
-        as_of, policy = self.as_of, self.policy
-        readings = self._stored.unionByName(self._inserted)
-        hours = rollups.recent_hourly(readings, as_of, policy)
-        days = rollups.recent_daily(readings, as_of, policy)
-        candidates = snapshot_candidates(readings, as_of, policy)
+        as_of, policy, inserted = self.as_of, self.policy, self._inserted
+
+        def refresh(table: Table, summarise: Callable[..., DataFrame]) -> None:
+            readings, days = self._reach.to_recompute(table, inserted)
+            recomputed = summarise(readings, as_of, policy)
+            write_summaries(self.draft, table, recomputed, [as_of], policy, days)
+
+        held = self._reach.readings.drop("refiled").unionByName(inserted)
+        candidates = snapshot_candidates(held, as_of, policy)
         snapshot = merges.merge_latest(self.store.read(FACT_LATEST), candidates, policy)
         return [
-            partial(write_summaries, self.draft, AGG_HOURLY, hours, [as_of], policy),
-            partial(write_summaries, self.draft, AGG_DAILY, days, [as_of], policy),
+            partial(refresh, AGG_HOURLY, rollups.recent_hourly),
+            partial(refresh, AGG_DAILY, rollups.recent_daily),
             partial(self.draft.write, FACT_LATEST, snapshot),
-            partial(write_audit, self.draft, self._tally()),
+            lambda: write_audit(self.draft, self._tally()),
         ]
 
     def _tally(self) -> DataFrame:
         """Counted from files, since a task's own metrics count twice when it is run again."""
         store, as_of, policy = self.store, self.as_of, self.policy
         new, too_old = ~F.col("already_stored"), is_expired(FACT_TELEMETRY, as_of, policy)
-        deleted = {
-            name: expired_rows(store, table, as_of, policy).agg(F.count("*")).scalar()
-            for table, name in DELETIONS.items()
-        }
+        expired = {table: expired_rows(store, table, as_of, policy) for table in SUMMARY_MERGES}
+        expired[FACT_TELEMETRY] = self._reach.readings.where(too_old)
+        deleted = {name: expired[t].agg(F.count("*")).scalar() for t, name in DELETIONS.items()}
         deleted["deleted_raw"] += F.col("expired_on_arrival")
         counted = self._checked_offers.agg(
             F.count("*").alias("rows_extracted"),
@@ -210,14 +275,3 @@ class Load:
             F.count_if(new & too_old).alias("expired_on_arrival"),
         )
         return counted.withColumns({"run": F.lit(1), "as_of": instant(self.as_of), **deleted})
-
-    def _record_failure(self, error: Exception) -> None:
-        spark = self.store.spark
-        unknown = {name: F.lit(None) for name in COUNTERS}
-        run = spark.range(1, 2).toDF("run").withColumns({"as_of": instant(self.as_of), **unknown})
-        try:
-            draft = Store(spark, self.store.root).draft()
-            write_audit(draft, run, FAILED, F.lit(f"load stopped: {type(error).__name__}"))
-            draft.commit()
-        except Exception:
-            log.exception("The failed run at %s could not be logged", self.as_of)

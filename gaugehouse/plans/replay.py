@@ -56,9 +56,13 @@ class Runs:
 
     def apply(self) -> Store:
         """Write the tables as the last run leaves them, with an audit row for every run."""
+        if len(self.clocks) == 1:
+            return load.Load(self.store, self._queue, self.clocks[0], self.policy).run()
+        with load.logging_failure(self.store, self.clocks[0]):
+            return self._apply_together()
+
+    def _apply_together(self) -> Store:
         store, clocks, policy = self.store, self.clocks, self.policy
-        if len(clocks) == 1:
-            return load.Load(store, self._queue, clocks[0], policy).run()
         draft = store.draft()
         per_run = last_seen_stations(self._queue, within=("ingested_at",))
         per_run = per_run.withColumnRenamed("ingested_at", "updated_at")
@@ -148,6 +152,12 @@ class Runs:
         return changes
 
 
+def loaded_polls(store: Store) -> DataFrame:
+    """The ``ingested_at`` of each poll that the audit log shows as loaded."""
+    successes = store.read(ETL_RUN).where(F.col("status") == SUCCESS)
+    return successes.select(F.col("started_at").alias("ingested_at"))
+
+
 def _next_clocks(store: Store, queue: DataFrame, policy: Policy, limit: int) -> list[datetime]:
     """The earliest polls without a successful run, as many as can be applied together.
 
@@ -156,9 +166,8 @@ def _next_clocks(store: Store, queue: DataFrame, policy: Policy, limit: int) ->
     """
     if policy.seal_summaries or policy.monotonic_snapshot:
         limit = 1
-    applied = store.read(ETL_RUN).where(F.col("status") == SUCCESS)
     polls = queue.select("ingested_at").distinct()
-    pending = polls.join(applied, F.col("ingested_at") == F.col("started_at"), "left_anti")
+    pending = polls.join(loaded_polls(store), "ingested_at", "left_anti")
     earliest = pending.orderBy("ingested_at").select(F.unix_micros("ingested_at")).take(limit)
     clocks = [from_micros(row[0]) for row in earliest]
     span = min(

@@ -1,30 +1,44 @@
 """The job that runs after every poll: from landed responses to the warehouse's next state."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from gaugehouse.catalog import parse_feed_list
 from gaugehouse.functions.times import instant
 from gaugehouse.operators.batches import preview
+from gaugehouse.operators.joins import join_lookup
 from gaugehouse.plans.health import report_health
 from gaugehouse.plans.ingest import ingest, report_verdicts
-from gaugehouse.plans.load import Load
+from gaugehouse.plans.load import Load, log_writes, write_failure
 from gaugehouse.plans.upkeep import open_warehouse
 from gaugehouse.policy import DEFAULT_POLICY, Policy
 from gaugehouse.session import side_by_side
 from gaugehouse.sources.landing import read_responses
+from gaugehouse.sources.scratch import materialize
 from gaugehouse.sources.store import Store
-from gaugehouse.tables import DIM_PARAMETER
+from gaugehouse.tables import DIM_PARAMETER, Table
+
+# A row for each time that a batch was judged, with a digest of the responses that it had by then.
+HANDLED_BATCHES = Table(
+    "handled_batches",
+    "batch_id bigint, digest bigint, loaded boolean, judged_at timestamp",
+    time_column="judged_at",
+    period="month",
+    is_permanent=True,
+)
 
 
 class Outcome(NamedTuple):
     """How a scheduled run went.
 
     Attributes:
-        exit_code: The worst among the batches: 0 loaded, 1 aborted, 2 refused by the warehouse.
-        verdicts: Each batch's exit code, failed stage and record counts.
+        exit_code: The worst among the batches judged: 0 loaded, 1 aborted, 2 refused by the
+            warehouse. It is 1 if there was none.
+        verdicts: Each such batch's exit code, failed stage and record counts.
         preview: After a dry run, each batch's counts and first readings.
         warehouse: After a real run, the new version of the warehouse.
         health: After a real run, its health row.
@@ -37,6 +51,25 @@ class Outcome(NamedTuple):
     health: Row | None = None
 
 
+def _news(store: Store, landing: str, feeds: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The batches that are not loaded and have changed since they were judged, and their responses.
+
+    They are found by ids alone. Responses to other feeds come without their bodies.
+    """
+    spark, handled = store.spark, store.read(HANDLED_BATCHES)
+    done = handled.where("loaded").select("batch_id")
+    listed = read_responses(spark, landing, None, done).drop("body")
+    digest = F.bit_xor(F.xxhash64("response_id")).alias("digest")
+    batches = listed.select("batch_id", "response_id").distinct().groupBy("batch_id").agg(digest)
+    unjudged = batches.join(done, "batch_id", "anti").join(handled, ["batch_id", "digest"], "anti")
+    due = materialize(unjudged, "batches")
+    # As literals, the bounds reach the files' statistics, and older bundles are skipped unread.
+    in_range = F.col("batch_id").between(*due.agg(F.min("batch_id"), F.max("batch_id")).first())
+    others = listed.where(~F.col("requested").isin(*feeds))
+    landed = read_responses(spark, landing, feeds, done).unionByName(others, True).where(in_range)
+    return due, join_lookup(landed, due.select("batch_id"), ["batch_id"], "left_semi")
+
+
 def run_scheduled_load(
     spark: SparkSession,
     landing: str,
@@ -45,29 +78,43 @@ def run_scheduled_load(
     as_of: datetime | None = None,
     dry_run: bool = False,
     policy: Policy = DEFAULT_POLICY,
+    even_if_idle: bool = False,
 ) -> Outcome:
-    """Load every batch in the landing zone that passes as a whole, in one run.
+    """Load every new batch in the landing zone that passes as a whole, in one run.
+
+    A batch loads once: the commit that changes the tables also notes it as handled. One that failed
+    is judged again when another response for it lands. If none loads, the run is logged as failed.
 
     Args:
         warehouse: Folder of the warehouse, which is set up if it is new. A dry run ignores it.
         feeds: Comma-separated feeds that each batch must deliver; blank means the standard ones.
         as_of: The run's clock, by default now.
         dry_run: Stop after cleaning and deduplicating.
+        even_if_idle: Refresh and expire the tables, as a successful run, also if no batch loads.
     """
     if not dry_run and not warehouse:
         raise ValueError("No warehouse folder is set")
     expected = parse_feed_list(feeds)
-    responses = read_responses(spark, landing, expected)
     if dry_run:
-        ingested = ingest(responses, expected, policy=policy)
+        ingested = ingest(read_responses(spark, landing, expected), expected, policy=policy)
         _, readings = ingested.stations_and_readings()
         return Outcome(report_verdicts(ingested.verdicts), ingested.verdicts, preview(readings))
 
     store = open_warehouse(spark, warehouse)
     as_of = as_of or datetime.now(UTC)
+    due, responses = _news(store, landing, expected)
     ingested = ingest(responses, expected, store.read(DIM_PARAMETER), policy)
-    queue = ingested.records.withColumn("ingested_at", instant(as_of))
-    store = Load(store, queue, as_of, policy, ingested.reports()).run()
+    judged = due.join(ingested.verdicts, "batch_id").withColumn("loaded", F.col("exit_code") == 0)
+    logs = ingested.reports(instant(as_of))
+    logs[HANDLED_BATCHES] = judged.withColumn("judged_at", instant(as_of))
+    if even_if_idle or not ingested.verdicts.where("exit_code = 0").isEmpty():
+        queue = ingested.records.withColumn("ingested_at", instant(as_of))
+        store = Load(store, queue, as_of, policy, logs).run()
+    else:
+        draft = store.draft()
+        side_by_side(spark, *log_writes(draft, logs, as_of, policy))
+        write_failure(draft, as_of, "no batch to load")
+        store = draft.commit()
     exit_code, health = side_by_side(
         spark, lambda: report_verdicts(ingested.verdicts), lambda: report_health(store, policy)
     )

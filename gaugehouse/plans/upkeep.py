@@ -1,6 +1,7 @@
 """Setting up a warehouse and changing its tables by rewriting as little of them as possible."""
 
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable
 from datetime import date, datetime
 from functools import partial
 
@@ -12,6 +13,9 @@ from gaugehouse.operators.merges import reseed_catalog
 from gaugehouse.operators.retention import cutoff_day, is_expired
 from gaugehouse.policy import DEFAULT_POLICY, Policy
 from gaugehouse.session import side_by_side
+from gaugehouse.sources.activity import activity_of
+from gaugehouse.sources.files import Location
+from gaugehouse.sources.periods import day_of, filing_day
 from gaugehouse.sources.scratch import materialize
 from gaugehouse.sources.store import Draft, Folder, Part, Store
 from gaugehouse.tables import (
@@ -27,6 +31,8 @@ from gaugehouse.tables import (
 
 Change = Callable[[DataFrame], DataFrame]
 
+MAX_PARTS_PER_PERIOD = 16
+
 
 def adopt(store: Store, source: Folder, tables: Iterable[Table] = STAR_SCHEMA) -> Store:
     """Take over the folder's tables that the store lacks, where they lie and without copying.
@@ -61,15 +67,19 @@ def first_recomputed_day(table: Table, as_of: datetime, policy: Policy = DEFAULT
 
 
 def revise(
-    draft: Draft, table: Table, change: Change, up_to: date | None = None, since: date | None = None
+    draft: Draft,
+    table: Table,
+    change: Change,
+    since: date | None = None,
+    days: Collection[date] = (),
 ) -> list[Part]:
-    """Pass the periods that reach ``up_to`` a day or lie ``since`` one through ``change``.
+    """Pass the periods that lie ``since`` a day or hold one of the ``days`` through ``change``.
 
-    The periods in between are neither read nor written. Returns the parts that were written.
+    The other periods are neither read nor written. Returns the parts that were written.
     """
     touched, kept = [], []
     for part in draft.parts(table):
-        in_reach = (up_to and part.first_day <= up_to) or (since and part.last_day >= since)
+        in_reach = part.holds_any(days) or (since and part.last_day >= since)
         (touched if in_reach else kept).append(part)
     return draft.write(table, change(draft.read_parts(table, touched)), keep=kept)
 
@@ -81,15 +91,37 @@ def expire(
     policy: Policy = DEFAULT_POLICY,
     after: Change = lambda rows: rows,
     since: date | None = None,
+    days: Collection[date] = (),
 ) -> None:
-    """Remove a table's expired rows, in the same write as a change to the days ``since`` one.
+    """Remove a table's expired rows, in the same write as a change that ``revise`` would make.
 
     Periods before the cutoff are dropped unread; only the one that it falls in is rewritten.
     """
     cutoff = cutoff_day(table, as_of, policy)
     draft.set_parts(table, [part for part in draft.parts(table) if part.last_day >= cutoff])
     current = ~is_expired(table, as_of, policy)
-    revise(draft, table, lambda rows: after(rows).where(current), up_to=cutoff, since=since)
+    revise(draft, table, lambda rows: after(rows).where(current), since, {cutoff, *days})
+
+
+def replace_rows(draft: Draft, table: Table, keys: DataFrame, rows: DataFrame) -> None:
+    """Remove the rows with these keys and add others, rewriting only the periods concerned."""
+    key = list(table.key)
+    leaving = keys if table.time_column in key else draft.read(table).join(keys, key, "left_semi")
+    day = filing_day(day_of(table))
+    days = {row[0] for row in leaving.select(day).union(rows.select(day)).distinct().collect()}
+    revise(draft, table, lambda held: held.join(keys, key, "left_anti").unionByName(rows), days=days)
+
+
+def extend_log(draft: Draft, table: Table, rows: DataFrame, keep_since: date = date.min) -> None:
+    """Append to a table that every load adds a little to, without letting its parts pile up.
+
+    Periods that ended before ``keep_since`` are dropped, and one with many parts is merged.
+    """
+    parts = [part for part in draft.parts(table) if part.last_day >= keep_since]
+    draft.set_parts(table, parts)
+    per_period = Counter(part.first_day for part in parts)
+    crowded = [day for day, count in per_period.items() if count >= MAX_PARTS_PER_PERIOD]
+    revise(draft, table, rows.select(table.columns).unionByName, days=crowded)
 
 
 def expired_rows(
@@ -126,3 +158,28 @@ def remove_stations(store: Store, site_ids: DataFrame) -> Store:
             for table in _as_laid_out(store, STATION_TABLES)
         }
     )
+
+
+def restore_days(store: Store, rebuilt: DataFrame) -> Store:
+    """Put rebuilt daily summaries in the place of the stored ones, in one commit."""
+    draft, days = store.draft(), rebuilt.select(AGG_DAILY.columns)
+    replace_rows(draft, AGG_DAILY, days.select(*AGG_DAILY.key), days)
+    return draft.commit()
+
+
+def purge(spark: SparkSession, root: str, keep_versions: int = 1) -> None:
+    """Delete the folders that this run wrote and the last ``keep_versions`` no longer list.
+
+    Readers of those versions notice nothing, wherever the purge stops. Adopted files and those of
+    earlier runs are never deleted; ``Store.unused_folders`` lists the latter.
+    """
+    if keep_versions < 1:
+        raise ValueError("At least the current version must be kept")
+    newest = Store(spark, root)
+    kept = (Store(spark, root, version) for version in range(1, newest.version + 1)[-keep_versions:])
+    needed = {part.path for store in kept for parts in store.listed.values() for part in parts}
+    written = activity_of(spark).written[newest.root]
+    for folder, version in list(written.items()):
+        if folder not in needed and version <= newest.version:
+            Location(spark, folder).remove()
+            del written[folder]

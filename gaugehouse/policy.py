@@ -19,6 +19,7 @@ class Policy:
         storage_budget: Size in bytes above which the health report warns.
         seal_summaries: Never overwrite a stored summary whose readings have begun to expire.
         monotonic_snapshot: Never let a late, older reading replace a newer one in the snapshot.
+        report_retention: How long quarantined rows and reports on batches are kept, at least.
     """
 
     zone: str = "Asia/Manila"
@@ -31,6 +32,7 @@ class Policy:
     storage_budget: int = 400 * 2**20
     seal_summaries: bool = False
     monotonic_snapshot: bool = False
+    report_retention: timedelta = timedelta(days=30)
 
     def __post_init__(self) -> None:
         if self.hourly_retention < self.raw_retention + timedelta(hours=1):

@@ -1,17 +1,23 @@
 """Whole loads: from responses or from the queue to the warehouse's next state."""
 
-from datetime import datetime
+import logging
+import time
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.measures import ACTIVE
+from gaugehouse.functions.times import instant, local_midnight
 from gaugehouse.operators.accounting import control_totals, per_table
 from gaugehouse.operators.constraints import with_reasons
-from gaugehouse.plans.health import series_holdings
+from gaugehouse.plans.health import changes_between, series_holdings
 from gaugehouse.plans.load import Load, last_run
 from gaugehouse.plans.replay import catch_up, run_log
-from gaugehouse.plans.scheduled import run_scheduled_load
-from gaugehouse.plans.serving import latest_view
+from gaugehouse.plans.scheduled import Outcome, run_scheduled_load
+from gaugehouse.plans.serving import define_views, latest_view
+from gaugehouse.policy import DEFAULT_POLICY
 from gaugehouse.queries.context import (
     RESPONSES_CLOCK,
     WAREHOUSE_CLOCK,
@@ -19,14 +25,32 @@ from gaugehouse.queries.context import (
     read,
     working_copy,
 )
+from gaugehouse.session import union_all
+from gaugehouse.sources.landing import land_responses
+from gaugehouse.sources.scratch import materialize, scratch_folder
 from gaugehouse.sources.store import Store
+from gaugehouse.streaming.job import POLL_INTERVAL
 from gaugehouse.tables import (
+    AGG_HOURLY,
     DIM_PARAMETER,
+    FEED_RESPONSES,
     QUARANTINE,
     SERIES,
     STAGED_READINGS,
+    STATION_CHILDREN,
     STATION_DETAILS,
     STATION_TABLES,
+    Table,
+)
+
+log = logging.getLogger(__name__)
+
+# Runs over the capture's responses: after a backlog, with nothing new, amid a poll and at the end.
+SCHEDULE = (
+    datetime(2025, 7, 18, 6, 25, tzinfo=UTC),
+    datetime(2025, 7, 18, 6, 30, tzinfo=UTC),
+    datetime(2025, 7, 18, 9, 5, 20, tzinfo=UTC),
+    RESPONSES_CLOCK,
 )
 
 
@@ -41,10 +65,56 @@ def scheduled_load(
     """Run the scheduled job on the responses and show what the warehouse then holds per series."""
     warehouse = working_copy(spark, data_dir, output).root
     landing = landing_zone(spark, data_dir, feed_list)
-    outcome = run_scheduled_load(spark, landing, warehouse, feed_list, as_of)
+    outcome = run_scheduled_load(spark, landing, warehouse, feed_list, as_of, even_if_idle=True)
     return series_holdings(outcome.warehouse)
 
 
+def _run_report(spark: SparkSession, outcome: Outcome, as_of: datetime) -> DataFrame:
+    """One row on a scheduled run, with what the session's views show after it."""
+
+    def samples(view: str) -> Column:
+        return spark.table(view).agg(F.zeroifnull(F.sum("sample_count"))).scalar()
+
+    def count(rows: DataFrame, condition: Column) -> Column:
+        return rows.agg(F.count_if(condition)).scalar()
+
+    inserted = last_run(outcome.warehouse).select(F.zeroifnull("rows_inserted")).scalar()
+    return spark.table("vw_health").select(
+        instant(as_of).alias("as_of"),
+        F.lit(outcome.exit_code).alias("exit_code"),
+        count(outcome.verdicts, F.col("exit_code") == 0).alias("loaded_batches"),
+        count(outcome.verdicts, F.col("exit_code") != 0).alias("failed_batches"),
+        inserted.alias("rows_inserted"),
+        "station_count",
+        "telemetry_rows",
+        "last_success_at",
+        count(spark.table("vw_latest"), F.col("station_status") == ACTIVE).alias("active_series"),
+        samples("vw_hourly").alias("hourly_samples"),
+        samples("vw_daily").alias("daily_samples"),
+    )
+
+
+def load_new_batches(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    schedule: Sequence[datetime] = SCHEDULE,
+    output: str | None = None,
+) -> DataFrame:
+    """Run the scheduled job again and again over one growing landing zone; a row for each run."""
+    warehouse, landing = working_copy(spark, data_dir, output), scratch_folder(spark, "landing")
+    waiting, reports = read(spark, data_dir, FEED_RESPONSES), []
+    as_of = schedule[0]
+    define_views(warehouse, clock=lambda: instant(as_of))
+    for as_of in schedule:
+        arrived = F.col("fetched_at") <= instant(as_of)
+        land_responses(waiting.where(arrived), landing)
+        waiting = waiting.where(~arrived)
+        outcome = run_scheduled_load(spark, landing, warehouse.root, as_of=as_of)
+        reports.append(materialize(_run_report(spark, outcome, as_of), "report"))
+    return union_all(reports)
+
+
 def first_load_to_latest_view(
     spark: SparkSession,
     data_dir: str,
@@ -72,6 +142,39 @@ def load_staged_readings(
     return last_run(Load.screened(store, read(spark, data_dir, STAGED_READINGS), as_of).run())
 
 
+def load_next_poll(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = WAREHOUSE_CLOCK,
+    output: str | None = None,
+) -> DataFrame:
+    """Load the queue up to the poll before, then the next poll, and list what that one changed."""
+    queue, earlier = read(spark, data_dir, STAGED_READINGS), as_of - POLL_INTERVAL
+    by_then = F.col("ingested_at") <= instant(earlier)
+    versions = [working_copy(spark, data_dir, output)]
+    for clock, poll in ((earlier, queue.where(by_then)), (as_of, queue.where(~by_then))):
+        began = time.monotonic()
+        versions.append(Load.screened(Store(spark, versions[0].root), poll, clock).run())
+        log.info("The load at %s took %.1f s", clock, time.monotonic() - began)
+
+    def changes(table: Table) -> DataFrame:
+        when = F.col(table.time_column)
+        return changes_between(*versions[1:], table).select(
+            *SERIES,
+            (local_midnight(when, DEFAULT_POLICY.zone) if table.is_dated else when).alias("row_time"),
+            "change",
+            F.col(table.value_column).alias("value"),
+            *(
+                (F.col(name) if name in table.columns else F.lit(None)).cast(kind).alias(name)
+                for name, kind in AGG_HOURLY.types.items()
+                if name in ("min_value", "max_value", "sample_count")
+            ),
+        )
+
+    return per_table(STATION_CHILDREN, changes)
+
+
 def restart_interrupted_load(
     spark: SparkSession,
     data_dir: str,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugehouse.functions.times import instant
 from gaugehouse.operators import dedupe, merges, rollups
 from gaugehouse.operators.accounting import add_up, per_table
-from gaugehouse.plans import upkeep
+from gaugehouse.plans import health, upkeep
 from gaugehouse.plans.load import SUMMARY_MERGES
 from gaugehouse.plans.serving import define_views
 from gaugehouse.policy import DEFAULT_POLICY, Policy
@@ -22,6 +22,7 @@ from gaugehouse.queries.context import (
     working_copy,
 )
 from gaugehouse.session import literal_frame
+from gaugehouse.sources.scratch import materialize
 from gaugehouse.sources.store import Store
 from gaugehouse.tables import (
     AGG_DAILY,
@@ -31,6 +32,7 @@ from gaugehouse.tables import (
     EXPIRING_TABLES,
     FACT_LATEST,
     FACT_TELEMETRY,
+    STAR_SCHEMA,
     STATION_REMOVALS,
     STATION_TABLES,
     Table,
@@ -38,7 +40,6 @@ from gaugehouse.tables import (
 
 log = logging.getLogger(__name__)
 
-_CHANGE = "change string"
 _SEALED = Policy(seal_summaries=True)
 
 
@@ -72,8 +73,9 @@ def rollup_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replace_with_merged(store: Store, table: Table, merged: DataFrame) -> DataFrame:
-    labelled = table.plus(_CHANGE)
-    return store.replace({labelled: merged}).read(labelled)
+    labelled = materialize(merged, "merged")
+    store.replace({table: labelled})
+    return labelled
 
 
 def upsert_stations(
@@ -144,17 +146,13 @@ def _merge_summaries(
     """The table after a refresh. Only the periods that the refresh can reach are rewritten."""
     recompute = {AGG_HOURLY: rollups.recent_hourly, AGG_DAILY: rollups.recent_daily}[table]
     recomputed = recompute(read(spark, data_dir, FACT_TELEMETRY), as_of, policy)
-    draft, labelled = working_copy(spark, data_dir, output, table).draft(), table.plus(_CHANGE)
-    rewritten = upkeep.revise(
-        draft,
-        labelled,
-        lambda stored: SUMMARY_MERGES[table](stored, recomputed, as_of, policy),
-        since=upkeep.first_recomputed_day(table, as_of, policy),
-    )
-    store = draft.commit()
-    untouched = store.read_parts(table, [p for p in store.parts(table) if p not in rewritten])
-    kept = untouched.withColumn("change", F.lit("kept"))
-    return store.read_parts(labelled, rewritten).union(kept)
+    draft = working_copy(spark, data_dir, output, table).draft()
+    first_day = upkeep.first_recomputed_day(table, as_of, policy)
+    earlier = [part for part in draft.parts(table) if part.last_day < first_day]
+    in_reach = draft.read_parts(table, [p for p in draft.parts(table) if p.last_day >= first_day])
+    merged = materialize(SUMMARY_MERGES[table](in_reach, recomputed, as_of, policy), "merged")
+    draft.write(table, merged, keep=earlier)
+    return merged.union(draft.commit().read_parts(table, earlier).withColumn("change", F.lit("kept")))
 
 
 def merge_hourly(
@@ -246,3 +244,33 @@ def cascade_station_delete(
     }
     every_table = literal_frame(spark, [[t.name] for t in STATION_TABLES], "table_name string")
     return add_up(["table_name"], per_station.drop("site_id").withColumns(stations), every_table)
+
+
+def purge_storage(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = WAREHOUSE_CLOCK
+) -> DataFrame:
+    """Remove stations and expire rows in a copy of the warehouse, then free the space they took."""
+
+    def counts(store: Store, name: str) -> DataFrame:
+        return per_table(STAR_SCHEMA, lambda table: store.read(table).agg(F.count("*").alias(name)))
+
+    contents = {table.unfiled: read(spark, data_dir, table) for table in STAR_SCHEMA}
+    copy = Store(spark, output_folder(spark, None)).replace(contents)
+    removed = upkeep.stations_to_remove(copy, read(spark, data_dir, STATION_REMOVALS))
+    reduced = upkeep.remove_stations(copy, removed)
+    current = upkeep.apply_retention(reduced, as_of)
+    sizes = health.disk_usage(current).selectExpr("table_name", "bytes AS bytes_before")
+    figures = add_up(["table_name"], counts(copy, "rows_before"), counts(reduced, "reduced"), sizes)
+    before = materialize(figures, "figures")
+    upkeep.purge(spark, copy.root)
+    after = health.disk_usage(current, DEFAULT_POLICY)
+    return add_up(["table_name"], before, counts(current, "kept_rows"), after).selectExpr(
+        "table_name",
+        "rows_before",
+        "rows_before - reduced AS removed_rows",
+        "reduced - kept_rows AS expired_rows",
+        "kept_rows",
+        "rows_on_disk",
+        "bytes_before",
+        "bytes AS bytes_after",
+    )

@@ -5,14 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.operators import accounting, availability, constraints, integrity, views
-from gaugehouse.plans import health
+from gaugehouse.plans import health, upkeep
 from gaugehouse.queries.context import (
     WAREHOUSE_CLOCK,
     read,
     read_each,
     storable_queue,
     stored_under_queued_keys,
+    working_copy,
 )
+from gaugehouse.sources.scratch import materialize
 from gaugehouse.sources.store import Folder
 from gaugehouse.tables import (
     AGG_DAILY,
@@ -66,9 +68,15 @@ def reconcile_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.snapshot_disagreements(*inputs)
 
 
-def rebuild_eroded_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild from the hourly history the days that lost samples as their readings expired."""
-    return integrity.eroded_days(*read_each(spark, data_dir, AGG_DAILY, AGG_HOURLY))
+def rebuild_eroded_days(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Rebuild from the hourly history the days that lost samples, store them and list them."""
+    store = working_copy(spark, data_dir, output, AGG_DAILY, AGG_HOURLY)
+    rebuilt = integrity.eroded_days(store.read(AGG_DAILY), store.read(AGG_HOURLY))
+    rebuilt = materialize(rebuilt, "days")
+    upkeep.restore_days(store, rebuilt)
+    return rebuilt
 
 
 def health_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.operators import rollups, spatial, weather
+from gaugehouse.plans import serving
 from gaugehouse.queries.context import WAREHOUSE_CLOCK, read, read_each
+from gaugehouse.sources.store import Folder
 from gaugehouse.tables import AGG_DAILY, AGG_HOURLY, DIM_STATION, FACT_LATEST, FACT_TELEMETRY
 
 
@@ -69,3 +71,15 @@ def colocated_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_station_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a region for each station filed under Unknown, from a neighbour within 50 km."""
     return spatial.suggested_regions(read(spark, data_dir, DIM_STATION))
+
+
+def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each station's hourly rain into storms, with their length, total and peak hour."""
+    return weather.rain_events(read(spark, data_dir, AGG_HOURLY))
+
+
+def weather_map(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = WAREHOUSE_CLOCK
+) -> DataFrame:
+    """Estimate each measure between the stations, on a grid of tenths of a degree."""
+    return spatial.interpolated_grid(serving.latest_view(Folder(spark, data_dir), as_of))

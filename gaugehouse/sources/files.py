@@ -43,8 +43,13 @@ class Location:
             stream.close()
 
     def rename(self, target: "Location") -> bool:
+        self._system.mkdirs(target._path.getParent())
         return self._system.rename(self._path, target._path)
 
+    def remove(self) -> None:
+        """Delete this folder, which must be one that this run made."""
+        self._system.delete(self._path, True)
+
 
 class OwnFolder(Location):
     """A folder made here and now, and removed at the latest when the application ends."""
@@ -57,5 +62,5 @@ class OwnFolder(Location):
         self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        self._system.delete(self._path, True)
+        super().remove()
         self._system.cancelDeleteOnExit(self._path)

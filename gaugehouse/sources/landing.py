@@ -30,17 +30,33 @@ def land_responses(responses: DataFrame, root: str) -> None:
     filed.write.mode("append").partitionBy("feed").parquet(root)
 
 
-def read_responses(spark: SparkSession, root: str, feeds: Sequence[str]) -> DataFrame:
-    """The landed responses to the given feeds. The files of other feeds are not opened."""
-    if any(name.startswith("batch_id=") for name in Location(spark, root).names()):
-        return _read_loose_files(spark, root).where(F.col("requested").isin(*feeds))
-    bundles = spark.read.schema(f"{FEED_RESPONSES.schema}, feed string").parquet(root)
-    return bundles.where(F.col("feed").isin(*feeds)).drop("feed")
+def read_responses(
+    spark: SparkSession, root: str, feeds: Sequence[str] | None, done: DataFrame | None = None
+) -> DataFrame:
+    """The landed responses to the given feeds, or to all. The files of other feeds are not opened.
 
+    Nor are the folders of the batches whose ``batch_id`` is in ``done``, though bundles may still
+    hold such batches. A landing zone that does not exist yet is empty.
+    """
+    names = Location(spark, root).names()
+    batches = [name for name in names if name.startswith("batch_id=")]
+    if names and not batches:
+        bundles = spark.read.schema(f"{FEED_RESPONSES.schema}, feed string").parquet(root)
+        return (bundles.where(F.col("feed").isin(*feeds)) if feeds else bundles).drop("feed")
+    if done is not None:
+        folders = literal_frame(spark, zip(batches), "name string")
+        number = F.substring_index("name", "=", -1).try_cast("bigint")
+        batches = [row.name for row in folders.join(done, number == done.batch_id, "anti").collect()]
+    if not batches:
+        return literal_frame(spark, [], FEED_RESPONSES.schema)
+    loose = _read_loose_files(spark, root, batches)
+    return loose.where(F.col("requested").isin(*feeds)) if feeds else loose
 
-def _read_loose_files(spark: SparkSession, root: str) -> DataFrame:
+
+def _read_loose_files(spark: SparkSession, root: str, batches: list[str]) -> DataFrame:
     files = spark.read.load(
-        root,
+        [f"{root}/{name}" for name in batches],
+        basePath=root,
         format="binaryFile",
         schema="path string, modificationTime timestamp, length bigint, content binary, "
         "batch_id bigint, requested string",

@@ -6,11 +6,10 @@ each table, and readers follow the highest number::
     <root>/<table>/<write id>/period=2025-07-18/part-....parquet
     <root>/_versions/0000000042/manifest.json
 
-Nothing is overwritten or deleted. A run that stops early leaves no manifest and so no trace in the
+Nothing is overwritten. A run that stops early leaves no manifest and so no trace in the
 tables, and a period that a run does not touch is carried over by name instead of being copied.
 """
 
-import calendar
 import json
 from abc import ABC, abstractmethod
 from bisect import bisect_left
@@ -23,13 +22,14 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.times import DAY, HOUR, floor_to, utc_date
+from gaugehouse.functions.times import DAY
 from gaugehouse.session import apply_required_settings, literal_frame, side_by_side
+from gaugehouse.sources.activity import activity_of
 from gaugehouse.sources.files import Location
+from gaugehouse.sources.periods import days_of, write_periods
 from gaugehouse.tables import Table
 
 _MANIFEST = "manifest.json"
-_SLOT_OF_A_CROWDED_DAY = 4 * HOUR
 
 
 class ConcurrentChange(RuntimeError):
@@ -47,12 +47,8 @@ class Part(NamedTuple):
     def is_filed(self) -> bool:
         return self != Part(self.path)
 
-
-def day_of(table: Table) -> Column:
-    """The day under which a row is filed: its date or UTC date, held within years 1 to 9999."""
-    day = F.col(table.time_column) if table.is_dated else utc_date(table.time_column)
-    earliest, latest = (F.lit(str(end)).cast("date") for end in (date.min, date.max))
-    return F.least(F.greatest(day, earliest), latest)
+    def holds_any(self, days: Iterable[date]) -> bool:
+        return any(self.first_day <= day <= self.last_day for day in days)
 
 
 def table_like(name: str, frame: DataFrame) -> Table:
@@ -90,7 +86,8 @@ class Tables(ABC):
     def read_parts(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             return literal_frame(self.spark, [], table.schema)
-        return self.spark.read.schema(table.schema).parquet(*(part.path for part in parts))
+        rows = self.spark.read.schema(table.schema).parquet(*(part.path for part in parts))
+        return rows.drop("period")
 
 
 class Folder(Tables):
@@ -138,7 +135,8 @@ class Store(Tables):
     def unused_folders(self, keep_versions: int) -> list[str]:
         """Folders of this store that only versions before the last ``keep_versions`` list.
 
-        The library deletes nothing; hand this list to whatever clears the storage.
+        The library deletes nothing that an earlier run wrote; hand this list to whatever clears
+        the storage.
         """
         if keep_versions < 1:
             raise ValueError("At least the current version must be kept")
@@ -180,6 +178,7 @@ class Draft(Tables):
         apply_required_settings(base.spark)
         self.base = base
         self._listed = dict(base.listed)
+        self._written: list[Part] = []
 
     def parts(self, table: Table) -> list[Part]:
         return self._listed.get(table.name, [])
@@ -198,6 +197,7 @@ class Draft(Tables):
             rows.write.parquet(folder)
             written = [Part(folder)]
         self.set_parts(table, [*keep, *written])
+        self._written += written
         return written
 
     def append(self, table: Table, rows: DataFrame) -> list[Part]:
@@ -223,29 +223,14 @@ class Draft(Tables):
             pending.rename(target)
         if Location(self.spark, f"{target}/{_MANIFEST}").read_text() != manifest:
             raise ConcurrentChange(f"Version {version} of {root} was committed by another job")
+        activity_of(self.spark).committed(root, version, [part.path for part in self._written])
         return Store(self.spark, root, version)
 
     def _write_periods(self, table: Table, rows: DataFrame, folder: str) -> list[Part]:
-        day = day_of(table).cast("string")
-        month = F.substring(day, 1, len("yyyy-mm"))
-        period = day if table.period == "day" else month
-        slot = F.lit(0)
-        if table.stragglers:
-            straggles = F.expr(table.stragglers)
-            period = F.when(straggles, month).otherwise(period)
-            slot = F.when(~straggles, floor_to(table.time_column, _SLOT_OF_A_CROWDED_DAY))
-        # Rebalancing gathers a sparse period into one file and splits a full one over many tasks.
-        (
-            rows.withColumns({"period": period, "slot": slot})
-            .hint("rebalance", "period", "slot")
-            .drop("slot")
-            .sortWithinPartitions("period", *table.key)
-            .write.partitionBy("period")
-            .parquet(folder)
-        )
+        write_periods(table, rows, folder)
         written = Location(self.spark, folder).names()
         names = (name for name in written if name.startswith("period="))
-        return [Part(f"{folder}/{name}", *_days_of(name.removeprefix("period="))) for name in names]
+        return [Part(f"{folder}/{name}", *days_of(name.removeprefix("period="))) for name in names]
 
 
 def save(root: str, **frames: DataFrame) -> list[DataFrame]:
@@ -255,13 +240,5 @@ def save(root: str, **frames: DataFrame) -> list[DataFrame]:
     return list(map(written.read, contents))
 
 
-def _days_of(period: str) -> tuple[date, date]:
-    """The first and last day of ``2025-07-18`` or ``2025-07``."""
-    if len(period) > len("yyyy-mm"):
-        return date.fromisoformat(period), date.fromisoformat(period)
-    first = date.fromisoformat(f"{period}-01")
-    return first, first.replace(day=calendar.monthrange(first.year, first.month)[1])
-
-
 def _version_folder(root: str, version: int) -> str:
     return f"{root}/_versions/{version:010d}"

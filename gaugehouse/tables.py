@@ -24,6 +24,7 @@ class Table:
         stragglers: For a table whose rows crowd into a few days, a SQL condition for the rest.
             They are filed by month, so that they do not leave hundreds of tiny files.
         value_column: The measurement that control totals add up.
+        is_permanent: For a log that loads append to, whether its old periods are kept for good.
     """
 
     name: str
@@ -33,6 +34,7 @@ class Table:
     period: str | None = None
     stragglers: str | None = None
     value_column: str | None = None
+    is_permanent: bool = False
 
     @property
     def types(self) -> dict[str, str]:
@@ -52,10 +54,6 @@ class Table:
         """This table with all its rows in one folder."""
         return replace(self, period=None)
 
-    def plus(self, columns: str) -> "Table":
-        """This table with further columns, which readers of the plain declaration do not see."""
-        return replace(self, schema=f"{self.schema}, {columns}")
-
 
 FEED_RESPONSES = Table(
     "feed_responses",

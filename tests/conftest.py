@@ -5,6 +5,7 @@ import pytest
 
 from gaugehouse.operators import joins
 from gaugehouse.session import build_session
+from tests.events import UNREAD_EVENTS, EventLog
 
 
 @pytest.fixture(scope="session")
@@ -13,12 +14,23 @@ def checkpoint_folder(tmp_path_factory) -> Path:
 
 
 @pytest.fixture(scope="session")
-def spark(checkpoint_folder):
+def event_folder(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("events")
+
+
+@pytest.fixture(scope="session")
+def spark(checkpoint_folder, event_folder):
     """A session in a zone with an odd offset and summer time, which no result may depend on."""
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.checkpoint.dir": str(checkpoint_folder),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(event_folder),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(UNREAD_EVENTS),
+            "spark.sql.ui.explainMode": "simple",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-Duser.timezone=America/St_Johns",
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -30,6 +42,11 @@ def spark(checkpoint_folder):
     session.stop()
 
 
+@pytest.fixture
+def events(spark, event_folder) -> EventLog:
+    return EventLog(spark, next(event_folder.glob("local-*")))
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

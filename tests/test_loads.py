@@ -1,7 +1,7 @@
 """Whole loads against a plain restatement of their rules, and what happens when one stops."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP
 from zoneinfo import ZoneInfo
@@ -9,13 +9,16 @@ from zoneinfo import ZoneInfo
 import pytest
 
 from gaugehouse.operators.kpis import kpi_board
-from gaugehouse.plans import load, upkeep
+from gaugehouse.plans import load, reach, upkeep
+from gaugehouse.plans.ingest import BATCH_REPORT
 from gaugehouse.plans.load import Load, LoadFailed, UnstorableReadings
 from gaugehouse.plans.replay import catch_up, run_log
 from gaugehouse.plans.scheduled import run_scheduled_load
-from gaugehouse.plans.serving import latest_view
+from gaugehouse.plans.serving import define_views, latest_view
 from gaugehouse.policy import DEFAULT_POLICY, Policy
-from gaugehouse.queries.maintenance import init_warehouse, merge_hourly_sealed
+from gaugehouse.queries import sql
+from gaugehouse.queries.loading import load_new_batches, load_next_poll
+from gaugehouse.queries.maintenance import init_warehouse, merge_hourly_sealed, purge_storage
 from gaugehouse.sources.landing import land_responses
 from gaugehouse.sources.store import Folder, Store
 from gaugehouse.tables import (
@@ -32,7 +35,7 @@ from gaugehouse.tables import (
     STAR_SCHEMA,
     STATION_TABLES,
 )
-from tests.support import NOW, ago, body, build, record, rows_of, standard_catalog, stored
+from tests.support import NOW, ago, body, build, record, rows_of, run_sql, standard_catalog, stored
 
 
 class PlainWarehouse:
@@ -140,7 +143,7 @@ SHORT_MEMORY = Policy(
 
 @pytest.mark.parametrize(
     ("seed", "policy", "polls_at_once"),
-    [(1, DEFAULT_POLICY, 96), (2, DEFAULT_POLICY, 5), (3, SHORT_MEMORY, 96)],
+    [(1, DEFAULT_POLICY, 96), (2, DEFAULT_POLICY, 5), (3, SHORT_MEMORY, 96), (4, SHORT_MEMORY, 1)],
 )
 def test_catching_up_equals_one_load_per_poll(spark, tmp_path, seed, policy, polls_at_once):
     polls, plain = random_polls(seed), PlainWarehouse(policy)
@@ -184,6 +187,54 @@ def test_one_poll_from_landed_responses_to_the_dashboard(spark, tmp_path):
     assert rows_of(kpi_board(view)) == [(None, 0, 3, None, datetime(2025, 7, 18, 13, 50), 12.5)]
 
 
+def test_a_growing_landing_zone_loads_each_batch_once(spark, tmp_path):
+    landing, root = tmp_path / "landing", str(tmp_path / "warehouse")
+    define_views(Store(spark, root))
+
+    def land(batch: int, feed: str, day: int, value: str) -> None:
+        answer = body(record(observed_at=f"2025-07-{day} 14:00:00", value=value))
+        ids = {"response_id": 100 * batch + len(feed), "batch_id": batch}
+        land_responses(build(spark, FEED_RESPONSES, ids | {"requested": feed, "body": answer}), str(landing))
+
+    def run(hours: float) -> tuple:
+        outcome = run_scheduled_load(spark, str(landing), root, "temperature,rainfall", ago(hours=-hours))
+        shown = spark.sql("SELECT value FROM vw_latest WHERE parameter = 'temperature'")
+        return outcome.exit_code, rows_of(outcome.verdicts, "batch_id"), rows_of(shown)
+
+    assert run(-1) == (1, [], [])
+    land(1, "temperature", 18, "21"), land(1, "rainfall", 18, "0"), land(2, "temperature", 19, "30")
+    assert run(0) == (1, [(1,), (2,)], [(21,)])
+    assert run(1) == (1, [], [(21,)])
+    assert rows_of(spark.table("vw_health"), "last_success_at") == [(NOW,)]
+    land(2, "rainfall", 19, "0")
+    assert run(49) == (0, [(2,)], [(30,)])
+    land(3, "temperature", 19, "30"), land(3, "rainfall", 20, "4")
+    assert run(52) == (0, [(3,)], [(30,)])
+    store = Store(spark, root)
+    assert rows_of(store.read(FACT_TELEMETRY), "value") == [(0,), (4,), (30,)]
+    assert rows_of(store.read(BATCH_REPORT), "batch_id", "exit_code") == [(1, 0), (2, 0), (2, 1), (3, 0)]
+
+
+def test_the_schedule_loads_every_good_batch_and_fails_when_idle(spark, small_data, tmp_path):
+    runs = load_new_batches(spark, small_data, output=str(tmp_path)).orderBy("as_of").collect()
+    codes = run_sql(sql.statement("batch_exit_codes"), small_data)["exit_code"].to_pylist()
+    assert sum(run.loaded_batches for run in runs) == codes.count(0)
+    assert runs[1][1:] == (1, 0, 0, 0, *runs[0][5:8], runs[1].active_series, *runs[0][9:])
+    assert runs[-1].telemetry_rows == Store(spark, str(tmp_path)).read(FACT_TELEMETRY).count()
+
+
+def test_the_next_poll_changes_what_a_full_recomputation_would(spark, medium_data, tmp_path, monkeypatch):
+    listed = rows_of(load_next_poll(spark, medium_data))
+    monkeypatch.setattr(reach, "MAX_DAYS", 0)
+    assert rows_of(load_next_poll(spark, medium_data, output=str(tmp_path))) == listed
+    before, after = (contents(Store(spark, str(tmp_path), version)) for version in (2, 3))
+    changes = Counter((row[0], row[4]) for row in listed)
+    for name in before.keys() - {DIM_STATION.name}:
+        old, new = set(before[name]), set(after[name])
+        assert len(new - old) == changes[name, "inserted"] + changes[name, "updated"] > 0
+        assert len(old - new) == changes[name, "deleted"] + changes[name, "updated"]
+
+
 def test_an_interrupted_load_shows_nothing_and_a_restart_equals_one_run(
     spark, warehouse, queue, small_data, tmp_path
 ):
@@ -212,12 +263,14 @@ def test_a_failed_load_changes_nothing_but_the_audit_log(spark, warehouse, queue
     assert rows_of(load.last_run(after), "status", "notes") == [("failed", "load stopped: OSError")]
 
 
-def test_a_later_load_leaves_untouched_periods_where_they_are(spark, warehouse, queue):
+def test_a_later_load_leaves_untouched_periods_where_they_are(spark, warehouse, queue, events):
     first = Load.screened(warehouse, queue, NOW).run()
     later = ago(minutes=-15)
     poll = build(spark, STAGED_READINGS, {"ingested_at": later}, {"latitude": 99.0})
+    events.skip()
     second = Load.screened(first, poll, later).run()
-    for table, most in [(FACT_TELEMETRY, 2), (AGG_HOURLY, 6), (AGG_DAILY, 4)]:
+    assert 0 < events.rows_scanned("/fact_telemetry/") <= first.read(FACT_TELEMETRY).count()
+    for table, most in [(FACT_TELEMETRY, 2), (AGG_HOURLY, 2), (AGG_DAILY, 2)]:
         assert 0 < len(set(second.parts(table)) - set(first.parts(table))) <= most
     assert len(set(second.parts(AGG_HOURLY)) & set(first.parts(AGG_HOURLY))) > 20
     assert second.read(QUARANTINE).count() == first.read(QUARANTINE).count() + 1
@@ -225,6 +278,36 @@ def test_a_later_load_leaves_untouched_periods_where_they_are(spark, warehouse,
     assert readings.select("reading_id").distinct().count() == readings.count()
 
 
+def test_a_log_keeps_few_parts_and_purging_keeps_its_files_as_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upkeep, "MAX_PARTS_PER_PERIOD", 3)
+    for age in (90, *[0] * 7):
+        draft = Store(spark, str(tmp_path)).draft()
+        row = build(spark, QUARANTINE, {"ingested_at": ago(days=age)})
+        upkeep.extend_log(draft, QUARANTINE, row, keep_since=ago(days=30).date())
+        store = draft.commit()
+        upkeep.purge(spark, store.root)
+        assert len(list(tmp_path.rglob("part-*.parquet"))) <= 3
+    assert rows_of(store.read(QUARANTINE), "ingested_at") == [(NOW,)] * 7
+
+
+def test_a_purge_spares_files_that_this_run_did_not_write(spark, tmp_path):
+    build(spark, DIM_STATION, {}).write.parquet(f"{tmp_path}/dim_station.parquet")
+    store = upkeep.adopt(Store(spark, str(tmp_path)), Folder(spark, str(tmp_path)))
+    store.replace({DIM_STATION: build(spark, DIM_STATION)})
+    upkeep.purge(spark, store.root)
+    assert store.read(DIM_STATION).count() == 1
+
+
+def test_after_a_purge_the_disk_holds_just_the_readable_rows(spark, medium_data):
+    report = purge_storage(spark, medium_data).collect()
+    removed = run_sql(sql.statement("cascade_station_delete"), medium_data)["deleted_rows"]
+    assert sum(row.removed_rows for row in report) == sum(removed.to_pylist()) > 0
+    for row in report:
+        assert row.rows_before == row.removed_rows + row.expired_rows + row.kept_rows
+        assert row.rows_on_disk == row.kept_rows
+        assert row.bytes_after < row.bytes_before or row.kept_rows == row.rows_before
+
+
 def test_a_strict_load_refuses_before_writing(spark, warehouse):
     with pytest.raises(UnstorableReadings, match="latitude:range"):
         Load.screened(

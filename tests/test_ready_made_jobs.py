@@ -22,6 +22,8 @@ ROWS_WITHOUT_INPUT = {
     "find_orphans": 10,
     "health_view": 1,
     "capacity_report": 7,
+    "load_new_batches": 4,
+    "purge_storage": 7,
 }
 
 
@@ -34,13 +36,16 @@ def empty_data(small_data, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", list(filter(sql.is_defined, JOBS)))
-def test_result_matches_its_sql_and_plan_scales(spark, medium_data, capsys, name):
-    result = JOBS[name](spark, medium_data)
-    assert_matches_sql(result, name, medium_data)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+def test_result_matches_its_sql_and_all_its_plans_scale(spark, medium_data, events, name):
+    events.skip()
+    assert_matches_sql(JOBS[name](spark, medium_data), name, medium_data)
+    nodes = list(events.plan_nodes())
+    assert nodes
+    for node in nodes:
+        assert not re.match("Cartesian|BroadcastNestedLoopJoin|BatchEvalPython", node["nodeName"])
+        if node["nodeName"] == "Window":
+            below = node["children"][0]["children"]
+            assert not any("Exchange SinglePartition" in each["simpleString"] for each in below)
 
 
 @pytest.mark.parametrize(

@@ -7,15 +7,17 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugehouse.operators import views
 from gaugehouse.operators.kpis import kpi_board
 from gaugehouse.plans import health, serving
 from gaugehouse.policy import Policy
+from gaugehouse.queries.dashboard import write_star
 from gaugehouse.queries.quality import capacity_report, health_view
 from gaugehouse.sources.database import EMBEDDED, Database
 from gaugehouse.sources.store import Folder, Store, table_like
-from gaugehouse.tables import DIM_STATION, FACT_LATEST, STAR_SCHEMA
+from gaugehouse.tables import AGG_DAILY, DIM_STATION, FACT_LATEST, STAR_SCHEMA
 from tests.support import NOW, ago, build, column_of, rows_of, run_sql, standard_catalog
 
 
@@ -65,6 +67,26 @@ def test_a_new_export_replaces_the_earlier_one(spark, tmp_path):
     serving.export(latest(spark, [{}] * 3, []), "latest", str(tmp_path))
     exported = serving.export(latest(spark, [{"site_name": ""}], [{}]), "latest", str(tmp_path))
     assert set(rows_of(exported, "site_id", "site_name", "value")) == {(0, "", 20.0), (0, "", None)}
+    assert rows_of(spark.read.parquet(f"{tmp_path}/latest.parquet")) == rows_of(exported)
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 7
+
+
+def test_the_written_star_is_plain_parquet_in_the_types_of_its_source(spark, small_data, tmp_path):
+    first, second = (rows_of(write_star(spark, small_data, output=str(tmp_path))) for _ in "12")
+    assert first == second
+    for table in STAR_SCHEMA:
+        given, written = (spark.read.parquet(f"{at}/{table.name}.parquet") for at in (small_data, tmp_path))
+        assert written.drop("period").dtypes == given.dtypes
+        assert rows_of(written.drop("period")) == rows_of(given)
+    assert (tmp_path / "fact_telemetry.parquet" / "period=2025-07-17").is_dir()
+
+
+def test_a_day_beyond_the_year_9999_is_reported_as_it_is(spark, tmp_path):
+    days = build(spark, AGG_DAILY, {}).withColumn("day_local", F.make_date(*map(F.lit, (12345, 6, 7))))
+    for table in STAR_SCHEMA:
+        rows = days if table is AGG_DAILY else build(spark, table)
+        rows.write.parquet(f"{tmp_path}/{table.name}.parquet")
+    assert rows_of(write_star(spark, str(tmp_path)).select(F.year("day"))) == [(12345,)]
 
 
 def test_health_and_capacity_describe_the_files(spark, small_data):
