@@ -1,24 +1,33 @@
 """What all streaming jobs share: a file source, a checkpoint and two ways to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 from threading import Event
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gaugehouse.functions.times import micros
+from gaugehouse.functions.times import DAY, micros, shifted
+from gaugehouse.plans.upkeep import purge, replace_rows
 from gaugehouse.policy import DEFAULT_POLICY, Policy
-from gaugehouse.session import apply_required_settings
+from gaugehouse.session import apply_required_settings, literal_frame
 from gaugehouse.sources.files import Location
-from gaugehouse.sources.scratch import is_local
+from gaugehouse.sources.scratch import is_local, materialize, short_lived
 from gaugehouse.sources.store import Store
 from gaugehouse.tables import Table
 
 POLL_INTERVAL = timedelta(minutes=15)
 _PROGRESS_CHECK_SECONDS = 1
+# How many versions of its tables a job keeps readable, for the queries that are still under way.
+READABLE_VERSIONS = 4
+_PUBLISHED_BATCH = Table("published_batch", "batch_id bigint")
+# Watermarks start at 1970 and drop all that is earlier, so event times are moved by this much.
+_ERA = 3_000_000 * DAY
+# By default the file source ignores files that were last modified a week before the newest.
+_ANY_AGE = "3000000d"
 
 # Used where the session does not decide otherwise. State grows with the network, so it is kept on
 # disk rather than on the heap, and a busy station's sessions are merged before the shuffle.
@@ -36,6 +45,16 @@ def interval(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
+def event_time(time: Column | str) -> Column:
+    """An instant as a watermark needs it; whole hours and days stay whole."""
+    return shifted(time, _ERA)
+
+
+def true_time(time: Column | str) -> Column:
+    """The inverse of ``event_time``."""
+    return shifted(time, -_ERA)
+
+
 def watch(spark: SparkSession, path: str, table: Table, **options: str) -> DataFrame:
     """The rows of the Parquet files that are or appear under ``path``, as a stream.
 
@@ -46,8 +65,8 @@ def watch(spark: SparkSession, path: str, table: Table, **options: str) -> DataF
         # The source takes folders and patterns only, so a single file is named by a pattern.
         folder, name = str(location).rsplit("/", 1)
         path = f"{folder}/{{{name}}}"
-    reader = spark.readStream.schema(table.schema).options(recursiveFileLookup=True, **options)
-    return reader.parquet(path)
+    chosen = {"recursiveFileLookup": True, "maxFileAge": _ANY_AGE} | options
+    return spark.readStream.schema(table.schema).options(**chosen).parquet(path)
 
 
 @contextmanager
@@ -117,11 +136,44 @@ class StreamJob(ABC):
     def _appended(self, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.output)
 
-    def _state(self) -> DataFrame | None:
-        """The ``key`` and ``value`` of the last committed state; None before the first batch."""
-        if not any(map(str.isdigit, Location(self.spark, f"{self.checkpoint}/commits").names())):
-            return None
-        return self.spark.read.format("statestore").load(self.checkpoint)
+    def _committed_batches(self) -> list[int]:
+        names = Location(self.spark, f"{self.checkpoint}/commits").names()
+        return sorted(int(name) for name in names if name.isdigit())
+
+    def _state(self, **options: int | bool) -> DataFrame:
+        return self.spark.read.format("statestore").options(**options).load(self.checkpoint)
+
+    def _logs_changes(self, batches: list[int]) -> bool:
+        """Whether the checkpoint still has a log of each of these batches' changes to the state."""
+        names = set(Location(self.spark, f"{self.checkpoint}/state/0/0").names())
+        return all({f"{batch + 1}.changelog", f"{batch + 1}.delta"} & names for batch in batches)
+
+    def _publish_state(self, table: Table, as_rows: Callable[[DataFrame], DataFrame]) -> None:
+        """Make a filed table mirror the state, given how its ``key`` and ``value`` become rows.
+
+        Only the keys that changed since the last publication are read, and only their periods are
+        rewritten. The whole state is copied the first time, or if its log has a gap.
+        """
+        store, batches = self._published(), self._committed_batches()
+        noted = store.read(_PUBLISHED_BATCH).first() if store.has(_PUBLISHED_BATCH) else None
+        if not batches or (noted and noted.batch_id == batches[-1]):
+            return
+        draft, new = store.draft(), list(range(noted.batch_id + 1, batches[-1] + 1)) if noted else []
+        with short_lived():
+            if new and self._logs_changes(new):
+                log = self._state(
+                    readChangeFeed=True, changeStartBatchId=new[0], changeEndBatchId=new[-1]
+                )
+                deleted = F.col("change_type") == "delete"
+                last = F.max_by(F.when(~deleted, F.col("value")), F.struct("batch_id", deleted))
+                changed = materialize(log.groupBy("key").agg(last.alias("value")), "changes")
+                keys = as_rows(changed).select(*table.key)
+                replace_rows(draft, table, keys, as_rows(changed.where(F.isnotnull("value"))))
+            else:
+                draft.write(table, as_rows(self._state(batchId=batches[-1])))
+        note = literal_frame(self.spark, [batches[-1:]], _PUBLISHED_BATCH.schema)
+        draft.write(_PUBLISHED_BATCH, note)
+        purge(self.spark, draft.commit().root, READABLE_VERSIONS)
 
     def _published(self) -> Store:
         return Store(self.spark, f"{self.folder}/tables")

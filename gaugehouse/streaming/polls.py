@@ -10,12 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from gaugehouse.functions.measures import arrived_within, stored_value
 from gaugehouse.functions.times import HOUR
 from gaugehouse.operators.constraints import storable, with_reasons
-from gaugehouse.plans.replay import catch_up
-from gaugehouse.plans.upkeep import open_warehouse
+from gaugehouse.operators.joins import join_lookup
+from gaugehouse.plans.replay import catch_up, loaded_polls
+from gaugehouse.plans.upkeep import extend_log, open_warehouse, purge
 from gaugehouse.policy import DEFAULT_POLICY, Policy
 from gaugehouse.sources.scratch import short_lived
 from gaugehouse.sources.store import Store
-from gaugehouse.streaming.job import StreamJob, interval
+from gaugehouse.streaming.job import READABLE_VERSIONS, StreamJob, event_time, interval, true_time
 from gaugehouse.tables import DIM_PARAMETER, QUARANTINE, READING_KEY, VALUE_TYPE, Table
 
 _PASSED_ON = Table(
@@ -24,6 +25,11 @@ _PASSED_ON = Table(
     f"value {VALUE_TYPE}, unit string, ingested_at timestamp",
 )
 _BOOKMARK = Table("bookmark", "written_micros bigint")
+# Which journal files a poll's rows lay in when the poll was about to be loaded.
+_TAKEN = Table(
+    "taken_files", "ingested_at timestamp, file string", time_column="ingested_at", period="month"
+)
+TOO_LATE = "ingested_at:poll_already_loaded"
 _SHARDS_PER_TASK = 8
 _ROWS_PER_SHARD = 200_000
 
@@ -75,9 +81,11 @@ class FirstOffers(StreamJob):
             .groupBy(F.pmod(F.xxhash64(*READING_KEY), self.shards))
             .applyInArrow(_winners, offers.schema)
             .withColumns({name: F.timestamp_micros(name) for name in times})
+            .withColumn("observed_at", event_time("observed_at"))
             # A row on the watermark counts as late, so the watermark stays behind the oldest one.
             .withWatermark("observed_at", interval(memory + HOUR))
             .dropDuplicates(READING_KEY)
+            .withColumn("observed_at", true_time("observed_at"))
             .withColumn("value", stored_value(F.col("value")))
         )
         return self._append(first_offers.select(_PASSED_ON.columns))
@@ -91,7 +99,8 @@ class WarehouseFeed(StreamJob):
     """Keeps a warehouse as one batch load per poll would.
 
     The stream screens the readings into a journal, with the unstorable ones in a folder of their
-    own. After every trigger, the polls that the audit log does not list yet are applied.
+    own. After every trigger, the polls that the audit log does not list yet are applied. Rows that
+    come after their poll was loaded are quarantined as ``TOO_LATE``.
     """
 
     def __init__(
@@ -110,19 +119,32 @@ class WarehouseFeed(StreamJob):
 
     def publish(self) -> None:
         # The bookmark only spares reading old journal files; the audit log decides what is due.
-        written, bookmarks = F.col("_metadata.file_modification_time"), self._published()
+        warehouse, notes = self.warehouse(), self._published().draft()
         fresh = self._journal().where("storable")
-        if bookmark := bookmarks.read(_BOOKMARK).first():
-            fresh = fresh.where(written >= F.timestamp_micros(F.lit(bookmark.written_micros)))
+        if bookmark := notes.read(_BOOKMARK).first():
+            fresh = fresh.where(F.col("written") >= F.timestamp_micros(F.lit(bookmark[0])))
+        polls = fresh.select(_TAKEN.columns).distinct()
+        extend_log(notes, _TAKEN, polls.join(loaded_polls(warehouse), "ingested_at", "left_anti"))
+        noted = notes.commit()
         with short_lived():
-            _, applied = catch_up(self.warehouse(), fresh, self.policy)
+            _, applied = catch_up(warehouse, fresh.drop("file", "written"), self.policy)
         if applied:
-            newest = fresh.select(written.alias("at")).agg(F.unix_micros(F.max("at")))
-            bookmarks.replace({_BOOKMARK: newest.toDF("written_micros")})
+            noted.replace({_BOOKMARK: fresh.agg(F.unix_micros(F.max("written"))).toDF("written_micros")})
+        for root in (warehouse.root, noted.root):
+            purge(self.spark, root, READABLE_VERSIONS)
 
     def quarantined(self) -> DataFrame:
-        """The unstorable readings so far, with their ``reasons``."""
-        return self._journal().where("NOT storable").drop("storable")
+        """The readings so far that were not and will not be loaded, with their ``reasons``."""
+        journal = self._journal()
+        polls = journal.where("storable").select(_TAKEN.columns).distinct()
+        missed = polls.join(loaded_polls(self.warehouse()), "ingested_at", "left_semi").join(
+            self._published().read(_TAKEN), _TAKEN.columns, "left_anti"
+        )
+        late = join_lookup(journal.where("storable"), missed, _TAKEN.columns)
+        both = journal.where("NOT storable").unionByName(late.withColumn("reasons", F.lit(TOO_LATE)))
+        return both.select(QUARANTINE.columns)
 
     def _journal(self) -> DataFrame:
-        return self._appended(f"{QUARANTINE.schema}, storable boolean")
+        return self._appended(f"{QUARANTINE.schema}, storable boolean").selectExpr(
+            "*", "_metadata.file_name AS file", "_metadata.file_modification_time AS written"
+        )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaugehouse.functions.times import shifted
-from gaugehouse.streaming.job import StreamJob, interval
+from gaugehouse.plans.upkeep import purge
+from gaugehouse.streaming.job import READABLE_VERSIONS, StreamJob, event_time, interval, true_time
 from gaugehouse.tables import Table
 
 _CONTACTS = Table(
@@ -23,10 +24,10 @@ class SilenceAlerts(StreamJob):
     """
 
     def _as_contacts(self, sessions: DataFrame) -> DataFrame:
-        end = F.col("session_window.end")
+        end = true_time("session_window.end")
         return sessions.select(
             "site_id",
-            F.col("session_window.start").alias("first_heard_at"),
+            true_time("session_window.start").alias("first_heard_at"),
             shifted(end, -self.policy.stale_after).alias("last_heard_at"),
             end.alias("alert_at"),
         )
@@ -34,7 +35,7 @@ class SilenceAlerts(StreamJob):
     def writer(self, source: DataFrame) -> DataStreamWriter:
         # The millisecond keeps a session open while the silence is exactly as long as allowed.
         sessions = (
-            source.select("site_id", "ingested_at")
+            source.select("site_id", event_time("ingested_at").alias("ingested_at"))
             .withWatermark("ingested_at", "1 millisecond")
             .groupBy("site_id", F.session_window("ingested_at", interval(self.policy.stale_after)))
             .count()
@@ -42,8 +43,9 @@ class SilenceAlerts(StreamJob):
         return self._append(self._as_contacts(sessions))
 
     def publish(self) -> None:
-        if (state := self._state()) is not None:
-            self._published().replace({_CONTACTS: self._as_contacts(state.select("value.*"))})
+        if self._committed_batches():
+            ongoing = self._as_contacts(self._state().select("value.*"))
+            purge(self.spark, self._published().replace({_CONTACTS: ongoing}).root, READABLE_VERSIONS)
 
     def read(self) -> DataFrame:
         """Every alert so far; ``resumed_at`` is null while the station is still silent."""

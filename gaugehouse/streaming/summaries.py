@@ -1,6 +1,7 @@
 """Hourly and daily summaries and the snapshot, kept current from a stream of readings."""
 
 from abc import abstractmethod
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gaugehouse.functions.measures import arrived_within, stored_mean
 from gaugehouse.functions.times import DAY, HOUR, utc_date
-from gaugehouse.streaming.job import StreamJob, interval
+from gaugehouse.streaming.job import StreamJob, event_time, interval, true_time
 from gaugehouse.tables import AGG_DAILY, AGG_HOURLY, FACT_LATEST, SERIES, Table
 
 
@@ -38,7 +39,7 @@ class _Summaries(StreamJob):
     def _as_summaries(self, buckets: DataFrame) -> DataFrame:
         return buckets.select(
             *SERIES,
-            self._label(F.col("window.start")).alias(self.table.time_column),
+            self._label(true_time("window.start")).alias(self.table.time_column),
             stored_mean(F.col("sum"), F.col("count")).alias("avg_value"),
             F.col("min").alias("min_value"),
             F.col("max").alias("max_value"),
@@ -52,7 +53,7 @@ class _Summaries(StreamJob):
         totals = (F.expr(f"{name}(value) AS {name}") for name in ("sum", "count", "min", "max"))
         buckets = (
             source.where(arrived_within(self._lateness()))
-            .select(*SERIES, "value", self._clock().alias("time"))
+            .select(*SERIES, "value", event_time(self._clock()).alias("time"))
             .withWatermark("time", interval(delay))
             .groupBy(*SERIES, F.window("time", interval(self.width)))
             .agg(*totals)
@@ -60,9 +61,8 @@ class _Summaries(StreamJob):
         return self._append(self._as_summaries(buckets))
 
     def publish(self) -> None:
-        if (state := self._state()) is not None:
-            still_open = self._as_summaries(state.select("key.*", "value.*"))
-            self._published().replace({self.table.unfiled: still_open})
+        still_open = replace(self.table, period="day")
+        self._publish_state(still_open, lambda rows: self._as_summaries(rows["key.*", "value.*"]))
 
     def read(self) -> DataFrame:
         """Every bucket in its last revision."""
@@ -110,8 +110,8 @@ class LatestReadings(StreamJob):
         return newest.writeStream.outputMode("update").format("noop")
 
     def publish(self) -> None:
-        if (state := self._state()) is not None:
-            self._published().replace({FACT_LATEST: state.select("key.*", "value.max.*")})
+        snapshot = replace(FACT_LATEST, period="month")
+        self._publish_state(snapshot, lambda state: state.select("key.*", "value.max.*"))
 
     def read(self) -> DataFrame:
         """The snapshot as last published."""

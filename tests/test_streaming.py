@@ -1,5 +1,6 @@
 """Streams fed in several deliveries, with stops and a crash in between."""
 
+import os
 import shutil
 import time
 from datetime import timedelta
@@ -13,10 +14,17 @@ import pytest
 from gaugehouse.queries import streams
 from gaugehouse.streaming.intake import LatenessRouter, ResponseIntake
 from gaugehouse.streaming.job import StreamJob, watch
-from gaugehouse.streaming.polls import FirstOffers, WarehouseFeed
+from gaugehouse.streaming.polls import TOO_LATE, FirstOffers, WarehouseFeed
 from gaugehouse.streaming.silences import SilenceAlerts
 from gaugehouse.streaming.summaries import DailySummaries, HourlySummaries, LatestReadings
-from gaugehouse.tables import ETL_RUN, FACT_TELEMETRY, FEED_RESPONSES, STAGED_READINGS, Table
+from gaugehouse.tables import (
+    AGG_HOURLY,
+    ETL_RUN,
+    FACT_TELEMETRY,
+    FEED_RESPONSES,
+    STAGED_READINGS,
+    Table,
+)
 from tests.support import (
     NOW,
     ago,
@@ -152,6 +160,45 @@ def test_each_poll_gets_one_audit_row_and_bad_rows_are_quarantined(spark, tmp_pa
     assert rows_of(job.quarantined(), "reasons") == [("parameter:unknown_code",)]
 
 
+def test_the_late_part_of_a_split_poll_is_quarantined(spark, tmp_path):
+    job = WarehouseFeed(spark, str(tmp_path), str(tmp_path / "warehouse"))
+    deliver(job, STAGED_READINGS, {"site_id": 1})
+    deliver(job, STAGED_READINGS, {"site_id": 2}, {"site_id": 3, "ingested_at": ago(minutes=-15)})
+    assert rows_of(job.warehouse().read(FACT_TELEMETRY), "site_id") == [(1,), (3,)]
+    assert rows_of(job.quarantined(), "site_id", "reasons") == [(2, TOO_LATE)]
+
+
+def test_a_backfilled_file_with_an_old_modification_time_is_read(spark, tmp_path):
+    job, inbox = LatenessRouter(spark, str(tmp_path)), tmp_path / "inbox"
+    deliver(job, FACT_TELEMETRY, {"site_id": 1})
+    pq.write_table(build(spark, FACT_TELEMETRY, {"site_id": 2}).toArrow(), inbox / "old.parquet")
+    os.utime(inbox / "old.parquet", (time.time() - 31 * 86_400,) * 2)
+    job.run_once(watch(spark, str(inbox), FACT_TELEMETRY))
+    assert rows_of(job.read(), "site_id") == [(1,), (2,)]
+
+
+def test_times_before_1970_pass_every_watermark(spark, tmp_path):
+    then, later = ago(days=40_000, minutes=20), ago(days=39_999, minutes=20)
+    readings = [{"observed_at": time, "ingested_at": time} for time in (then, later)]
+    hours, alerts = HourlySummaries(spark, f"{tmp_path}/a"), SilenceAlerts(spark, f"{tmp_path}/b")
+    offers = FirstOffers(spark, f"{tmp_path}/c", standard_catalog(spark))
+    for job, table in ((hours, FACT_TELEMETRY), (alerts, FACT_TELEMETRY), (offers, STAGED_READINGS)):
+        deliver(job, table, *readings)
+    assert rows_of(hours.read(), "hour_start") == [(then,), (later,)]
+    assert rows_of(offers.read(), "observed_at") == [(then,), (later,)]
+    assert rows_of(alerts.read(), "last_heard_at", "resumed_at") == [(then, later)]
+
+
+def test_a_one_row_trigger_rewrites_only_its_own_period(spark, tmp_path):
+    job = HourlySummaries(spark, str(tmp_path))
+    deliver(job, FACT_TELEMETRY, *({"observed_at": ago(hours=age)} for age in (0, 20, 40)))
+    before = set(job._published().parts(AGG_HOURLY))
+    deliver(job, FACT_TELEMETRY, {"observed_at": ago(hours=20, minutes=1)})
+    [rewritten] = set(job._published().parts(AGG_HOURLY)) - before
+    assert rewritten.first_day == rewritten.last_day == ago(hours=20).date()
+    assert [count for _, count in rows_of(job.read(), "hour_start", "sample_count")] == [1, 2, 1]
+
+
 def test_a_following_job_publishes_as_files_arrive(spark, tmp_path):
     job, inbox, stop = LatestReadings(spark, str(tmp_path / "job")), tmp_path / "inbox", Event()
     inbox.mkdir()
