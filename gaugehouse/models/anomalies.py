@@ -3,6 +3,9 @@
 A sensor is expected to read its own normal level plus whatever the stations around it depart from
 theirs in that hour, which accounts for the time of day and for passing weather. Everything is
 learned from one summary per series and hour, so a busy station weighs no more than a quiet one.
+
+Rain and wind come in bursts, so their scatter is learned from the hours that have any, and no spell
+of zeros is stuck. A bearing has no level: it is averaged round the circle and can only leave it.
 """
 
 from datetime import timedelta
@@ -10,11 +13,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.catalog import STEADY_MEASURES
 from gaugehouse.functions.text import look_up
 from gaugehouse.functions.times import HOUR, floor_to, micros, micros_between
 from gaugehouse.operators.joins import join_lookup
-from gaugehouse.operators.quantiles import bounded_percentile
+from gaugehouse.operators.quantiles import medians
 from gaugehouse.sources.scratch import materialize
 from gaugehouse.tables import SERIES
 
@@ -23,8 +25,21 @@ STUCK_READINGS = 6
 STUCK_FOR = timedelta(hours=2)
 
 # The least scatter assumed of a sensor, in the measure's unit, so that a shower is no spike.
-_LEAST_SCATTER = {"temperature": 0.75, "heat-index": 1.0, "humidity": 3.5, "pressure": 0.6}
-_SATURATED_HUMIDITY = 100
+_LEAST_SCATTER = {
+    "rainfall": 20.0,
+    "temperature": 0.75,
+    "heat-index": 1.0,
+    "humidity": 3.5,
+    "pressure": 0.6,
+    "wind-speed": 4.0,
+    "wind-direction": 45.0,
+}
+_OTHER_LEAST_SCATTER = 1.0
+# Measures that start at zero, and a value that no weather on Earth takes them beyond.
+_HIGHEST_POSSIBLE = {"rainfall": 500, "wind-speed": 150, "wind-direction": 360}
+# The value at which a sound sensor may stay for days: dry, calm or saturated air.
+_RESTING_VALUE = {"rainfall": 0, "humidity": 100, "wind-speed": 0, "wind-direction": 0}
+_BEARING = "wind-direction"
 _AREA_DEGREES = 1.0
 _AREA_QUORUM = 5
 _DRIFT_REACH = timedelta(hours=3)
@@ -34,12 +49,33 @@ _MAD_TO_SIGMA = 1.4826
 _SERIES_HOUR = [*SERIES, "hour_start"]
 
 
+def _is_bearing() -> Column:
+    return F.col("parameter") == _BEARING
+
+
+def _level() -> Column:
+    """A reading's value, with north spelled one way."""
+    return F.when(_is_bearing() & (F.col("value") == 360), 0).otherwise(F.col("value"))
+
+
+def _is_impossible(value: Column) -> Column:
+    highest = look_up(F.col("parameter"), _HIGHEST_POSSIBLE)
+    return highest.isNotNull() & ~value.between(0, highest)
+
+
+def _is_resting(value: Column) -> Column:
+    return value.eqNullSafe(look_up(F.col("parameter"), _RESTING_VALUE))
+
+
 def _hour_summaries(readings: DataFrame) -> DataFrame:
     """``typical`` leaves out the hour's lowest and highest reading, where it has others."""
-    count, low, high = F.count("*"), F.min("value"), F.max("value")
-    trimmed = F.when(count > 2, (F.sum("value") - low - high) / (count - 2))
+    count, low, high = F.count("*"), F.min(_level()), F.max(_level())
+    trimmed = F.when(count > 2, (F.sum(_level()) - low - high) / (count - 2))
+    angle = F.when(_is_bearing() & ~_is_impossible(_level()), F.radians("value"))
+    heading = F.pmod(F.degrees(F.atan2(F.sum(F.sin(angle)), F.sum(F.cos(angle)))), 360)
+    middle = trimmed.otherwise((low + high) / 2).cast("double")
     return readings.groupBy(_SERIES_HOUR).agg(
-        trimmed.otherwise((low + high) / 2).cast("double").alias("typical"),
+        F.when(_is_bearing(), F.round(heading, 3) % 360).otherwise(middle).alias("typical"),
         low.cast("double").alias("low"),
         high.cast("double").alias("high"),
         count.alias("readings"),
@@ -50,10 +86,8 @@ def _hour_summaries(readings: DataFrame) -> DataFrame:
 
 
 def _normal_levels(hours: DataFrame, history: DataFrame) -> DataFrame:
-    earlier = history.where(F.col("parameter").isin(*STEADY_MEASURES)).select(
-        *SERIES, F.col("avg_value").cast("double").alias("typical")
-    )
-    known = hours.select(earlier.columns).union(earlier)
+    earlier = history.select(*SERIES, F.col("avg_value").cast("double").alias("typical"))
+    known = hours.select(earlier.columns).union(earlier).where(~_is_bearing())
     return known.groupBy(SERIES).agg(F.median("typical").alias("normal"))
 
 
@@ -61,22 +95,23 @@ def _with_expectations(hours: DataFrame, history: DataFrame, stations: DataFrame
     """Add ``expected``. Where too few stations stand nearby, the whole network is the neighbour."""
     area = F.xxhash64(*(F.rint(F.col(axis) / _AREA_DEGREES) for axis in ("latitude", "longitude")))
     placed = (
-        hours.join(_normal_levels(hours, history), SERIES)
+        hours.join(_normal_levels(hours, history), SERIES, "left")
         .join(stations.select("site_id", area.alias("area")), "site_id", "left")
         .withColumn("departure", F.col("typical") - F.col("normal"))
     )
     placed = materialize(placed, "departures")
 
     def consensus(name: str, keys: list[str], quorum: int) -> DataFrame:
-        median = bounded_percentile(F.col("departure"), 0.5, limit=100, places=1)
-        agreed = F.when(F.count("*") >= quorum, median)
-        return placed.groupBy(keys).agg(agreed.alias(name))
+        known = placed.where(F.isnotnull("departure"))
+        agreed = medians(known, keys, F.rint(F.col("departure") * 1000).cast("bigint"))
+        return agreed.where(F.col("count") >= quorum).selectExpr(*keys, f"median / 1000 AS {name}")
 
+    by_level = F.col("normal") + F.coalesce("nearby", "everywhere", F.lit(0.0))
     everywhere, nearby = ["parameter", "hour_start"], ["area", "parameter", "hour_start"]
     return (
         placed.join(consensus("nearby", nearby, _AREA_QUORUM), nearby, "left")
-        .join(consensus("everywhere", everywhere, 3), everywhere)
-        .withColumn("expected", F.col("normal") + F.coalesce("nearby", "everywhere", F.lit(0.0)))
+        .join(consensus("everywhere", everywhere, 3), everywhere, "left")
+        .withColumn("expected", F.when(_is_bearing(), F.col("typical")).otherwise(by_level))
     )
 
 
@@ -98,9 +133,9 @@ def _with_scatter(hours: DataFrame) -> DataFrame:
 
     An hour that stands alone gives less to go by, so it is allowed twice as much.
     """
-    miss = F.abs(F.col("typical") - F.col("expected"))
+    miss = F.when(~_is_resting(F.col("typical")), F.abs(F.col("typical") - F.col("expected")))
     usual = _MAD_TO_SIGMA * F.median(miss).over(Window.partitionBy(SERIES))
-    least = look_up(F.col("parameter"), _LEAST_SCATTER)
+    least = F.coalesce(look_up(F.col("parameter"), _LEAST_SCATTER), F.lit(_OTHER_LEAST_SCATTER))
     leniency = F.when(F.isnull("drift"), 2).otherwise(1)
     corrected = _with_drift(hours).withColumn("expected", F.col("expected") + F.zeroifnull("drift"))
     return corrected.withColumn("scatter", leniency * F.greatest(usual, least))
@@ -113,41 +148,45 @@ def _with_stuck_values(hours: DataFrame) -> DataFrame:
     constant = F.when(F.col("low") == F.col("high"), F.col("low"))
     continues = F.coalesce(constant == F.lag(constant).over(in_order), F.lit(False))
     lasted = micros_between(F.min("first").over(spell), F.max("last").over(spell))
-    saturated = (F.col("parameter") == "humidity") & (constant == _SATURATED_HUMIDITY)
     too_long = (F.sum("readings").over(spell) >= STUCK_READINGS) & (lasted >= micros(STUCK_FOR))
     return (
         hours.withColumn("spell", F.count_if(~continues).over(in_order))
-        .withColumn("stuck", F.when(too_long & ~saturated, constant))
+        .withColumn("stuck", F.when(too_long & ~_is_resting(constant), constant))
         .withColumn("stuck_at", F.array(*(F.lag("stuck", n).over(in_order) for n in (-1, 0, 1))))
     )
 
 
 def _score(value: Column) -> Column:
-    return F.abs(value - F.col("expected")) / F.col("scatter")
+    miss = F.abs(value - F.col("expected"))
+    shorter_way = F.when(_is_bearing() & ~_is_impossible(value), 360 - miss)
+    return F.least(miss, shorter_way) / F.col("scatter")
+
+
+def _is_spike(value: Column) -> Column:
+    return _is_impossible(value) | (_score(value) > SPIKE_SCORE)
 
 
 def _suspect_hours(hours: DataFrame) -> DataFrame:
     """The few hours whose readings need to be looked at one by one."""
-    worst = F.greatest(_score(F.col("low")), _score(F.col("high")))
-    suspect = hours.where((worst > SPIKE_SCORE) | F.exists("stuck_at", F.isnotnull))
+    spiking = _is_spike(F.col("low")) | _is_spike(F.col("high"))
+    suspect = hours.where(spiking | F.exists("stuck_at", F.isnotnull))
     return materialize(suspect.select(*_SERIES_HOUR, "expected", "scatter", "stuck_at"), "suspects")
 
 
 def sensor_anomalies(readings: DataFrame, history: DataFrame, stations: DataFrame) -> DataFrame:
-    """The readings of the steady measures whose ``anomaly`` is ``stuck`` or ``spike``.
+    """The readings, of any measure, whose ``anomaly`` is ``stuck`` or ``spike``.
 
-    ``score`` is the distance from ``expected`` in units of the sensor's own scatter.
+    ``score`` is the distance from ``expected`` in units of the sensor's own scatter. Both are null
+    for a bearing whose hour has no possible one.
     """
-    steady = readings.where(F.col("parameter").isin(*STEADY_MEASURES) & F.isnotnull("value"))
     hour_start = floor_to("observed_at", HOUR).alias("hour_start")
-    steady = steady.select(*SERIES, hour_start, "observed_at", "value")
-    hours = materialize(_hour_summaries(steady), "hours")
+    valued = readings.where(F.isnotnull("value")).select(*SERIES, hour_start, "observed_at", "value")
+    hours = materialize(_hour_summaries(valued), "hours")
     learned = _with_stuck_values(_with_scatter(_with_expectations(hours, history, stations)))
-    value = F.col("value").cast("double")
-    stuck, spike = F.array_contains("stuck_at", value), F.col("score") > SPIKE_SCORE
-    anomaly = F.when(stuck, "stuck").when(spike, "spike")
+    value = _level().cast("double")
+    anomaly = F.when(F.array_contains("stuck_at", value), "stuck").when(_is_spike(value), "spike")
     return (
-        join_lookup(steady, _suspect_hours(learned), _SERIES_HOUR)
+        join_lookup(valued, _suspect_hours(learned), _SERIES_HOUR)
         .withColumn("score", _score(value))
         .select(*SERIES, "observed_at", "value", "expected", "score", anomaly.alias("anomaly"))
         .where(F.isnotnull("anomaly"))

@@ -11,7 +11,7 @@ from gaugehouse.sources.scratch import materialize
 from gaugehouse.tables import SERIES
 
 _MEDIANS = {"temperature": "median_temperature", "humidity": "median_humidity"}
-_STATIONS_PER_TASK = 1_000_000
+TASKS = 16
 _STARTS = 8
 # Another start is tried while the classes leave more than this share of the variance unexplained.
 _ACCEPTABLE_REST = 1 / 3
@@ -27,9 +27,8 @@ def _typical_weather(readings: DataFrame) -> DataFrame:
     return per_series.groupBy("site_id").agg(*columns).dropna()
 
 
-def _best_of_several_starts(points: DataFrame, stations: int, classes: int) -> KMeansModel:
-    """The layout depends only on the stations, so a rerun draws the same starting centres."""
-    tasks = stations // _STATIONS_PER_TASK + 1
+def _best_of_several_starts(points: DataFrame, stations: int, classes: int, tasks: int) -> KMeansModel:
+    """The layout depends only on stations and tasks, so a rerun draws the same centres."""
     laid_out = points.repartition(tasks, "site_id").sortWithinPartitions("site_id")
     models = []
     for seed in range(_STARTS):
@@ -39,7 +38,7 @@ def _best_of_several_starts(points: DataFrame, stations: int, classes: int) -> K
     return min(models, key=lambda model: round(model.summary.trainingCost / stations, 9))
 
 
-def climate_classes(readings: DataFrame, classes: int = 3) -> DataFrame:
+def climate_classes(readings: DataFrame, classes: int = 3, tasks: int = TASKS) -> DataFrame:
     """Each station's exact medians and its k-means ``cluster``, numbered from the coolest."""
     typical = materialize(_typical_weather(readings), "medians")
     names = list(_MEDIANS.values())
@@ -53,7 +52,7 @@ def climate_classes(readings: DataFrame, classes: int = 3) -> DataFrame:
     }
     assembler = VectorAssembler(inputCols=list(standardised), outputCol="features")
     points = assembler.transform(typical.withColumns(standardised))
-    model = _best_of_several_starts(points, stations, classes)
+    model = _best_of_several_starts(points, stations, classes, tasks)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(set(centres)).index(centre) for centre in centres])
     return model.transform(points).select(

@@ -8,30 +8,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.times import instant
-from gaugehouse.operators.quantiles import bounded_percentile
+from gaugehouse.operators.quantiles import medians
 from gaugehouse.operators.weather import wide_observations
 from gaugehouse.sources.scratch import materialize
 
 _INPUTS = ["temperature", "humidity"]
 _LABEL = "heat_index"
-_RESOLUTION = 0.1
+# Values more than this many median absolute deviations from their median are spikes.
+_FENCE = 10
+# The least deviation assumed, in the column's unit, for weather that is the same most of the time.
+_LEAST_DEVIATION = {"temperature": 1.0, "humidity": 4.0, _LABEL: 2.0, "residual": 0.1}
 
 Fences = dict[str, tuple[float, float]]
 
 
-def _fences(examples: DataFrame) -> Fences | None:
-    """Per column, the middle 80% widened by twice its own width; beyond lie the spikes."""
-    columns = [*_INPUTS, _LABEL]
-    values = (F.col(name).cast("double") for name in columns)
-    deciles = examples.agg(
-        *(bounded_percentile(v, [0.1, 0.9], limit=500, places=1) for v in values)
-    ).first()
-    if deciles[0] is None:
-        return None
-    return {
-        name: (low - 2 * (high - low) - _RESOLUTION, high + 2 * (high - low) + _RESOLUTION)
-        for name, (low, high) in zip(columns, deciles, strict=True)
-    }
+def _medians(rows: DataFrame, values: dict[str, Column]) -> dict[str, float]:
+    """The exact median of each value, to the thousandth; nothing if there are no rows."""
+    levels = (F.rint(value * 1000).cast("bigint").alias(name) for name, value in values.items())
+    stacked = rows.select(*levels).unpivot([], list(values), "name", "amount")
+    found = medians(stacked, ["name"], F.col("amount")).collect()
+    return {row.name: row.median / 1000 for row in found}
+
+
+def _fences(rows: DataFrame, columns: list[str]) -> Fences:
+    """Per column, the range that holds no spikes, as long as they are under half of its values."""
+    centres = _medians(rows, {name: F.col(name) for name in columns})
+    deviations = centres and _medians(rows, {n: F.abs(F.col(n) - centres[n]) for n in columns})
+    reach = {name: _FENCE * max(deviations[name], _LEAST_DEVIATION[name]) for name in centres}
+    return {name: (centre - reach[name], centre + reach[name]) for name, centre in centres.items()}
+
+
+def _within(rows: DataFrame, fences: Fences) -> DataFrame:
+    """The rows inside all fences, or all rows if that would leave none."""
+    inside = rows
+    for name, (low, high) in fences.items():
+        inside = inside.where(F.col(name).cast("double").between(low, high))
+    return rows if inside.isEmpty() else inside
 
 
 def _terms(fences: Fences) -> dict[str, Column]:
@@ -46,21 +58,27 @@ def _terms(fences: Fences) -> dict[str, Column]:
     return {"t": t, "h": h, "tt": t * t, "th": t * h, "hh": h * h}
 
 
-def fit(labelled: DataFrame) -> Column:
-    """An expression in ``temperature`` and ``humidity``; null if there is nothing to learn from."""
-    fences = _fences(labelled)
-    if fences is None:
-        return F.lit(None).cast("double")
-    for name, (low, high) in fences.items():
-        labelled = labelled.where(F.col(name).cast("double").between(low, high))
-    terms = _terms(fences)
+def _least_squares(rows: DataFrame, terms: dict[str, Column]) -> Column:
     assembler = VectorAssembler(inputCols=list(terms), outputCol="features")
     regression = LinearRegression(labelCol=_LABEL, solver="normal", regParam=1e-4)
-    model = regression.fit(assembler.transform(labelled.withColumns(terms)))
+    model = regression.fit(assembler.transform(rows.withColumns(terms)))
     weighted = zip(model.coefficients.toArray().tolist(), terms.values(), strict=True)
     return model.intercept + sum(weight * term for weight, term in weighted)
 
 
+def fit(labelled: DataFrame) -> Column:
+    """An expression in ``temperature`` and ``humidity``; null if there is nothing to learn from.
+
+    A first fit leaves out the spikes, and a second also the labels that the first misses by far.
+    """
+    fences = _fences(labelled, [*_INPUTS, _LABEL])
+    if not fences:
+        return F.lit(None).cast("double")
+    plausible, terms = _within(labelled, fences), _terms(fences)
+    judged = plausible.withColumn("residual", F.col(_LABEL) - _least_squares(plausible, terms))
+    return _least_squares(_within(judged, _fences(judged, ["residual"])), terms)
+
+
 def estimate_heat_index(readings: DataFrame, learn_before: datetime) -> DataFrame:
     """Learn from the observations before a time and estimate those from then on."""
     wanted = readings.where(F.col("parameter").isin(*_INPUTS, "heat-index"))

@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.measures import thousandths
 from gaugehouse.functions.times import HOUR, instant, micros, whole_spans
-from gaugehouse.operators.quantiles import bounded_percentile
+from gaugehouse.operators.quantiles import medians
 
 
 def predict_next_hour(hours: DataFrame, learn_before: datetime) -> DataFrame:
@@ -32,9 +33,9 @@ def predict_next_hour(hours: DataFrame, learn_before: datetime) -> DataFrame:
         .withColumn("hour_of_day", F.pmod(whole_spans(F.unix_micros("hour_start"), HOUR), 24))
     )
     earlier = F.col("hour_start") < instant(learn_before)
-    change = (F.col("actual") - F.col("previous")).cast("double")
-    median_change = bounded_percentile(change, 0.5, limit=20, places=3).alias("change")
-    at_most_24_rows = steps.where(earlier).groupBy("hour_of_day").agg(median_change)
+    change = thousandths(F.col("actual") - F.col("previous"))
+    learned = medians(steps.where(earlier), ["hour_of_day"], change)
+    at_most_24_rows = learned.select("hour_of_day", (F.col("median") / 1000).alias("change"))
     return (
         steps.where(~earlier)
         .join(F.broadcast(at_most_24_rows), "hour_of_day", "left")

@@ -48,23 +48,14 @@ def levels_at_ranks(
 
 
 def medians(rows: DataFrame, keys: list[str], level: Column) -> DataFrame:
-    """Each key's ``median`` level: the mean of the middle two for an even count."""
+    """Each key's ``count`` and ``median`` level: the mean of the middle two for an even count."""
     counts = histogram(rows, keys, level)
     total = F.sum("count")
     middle = counts.groupBy(keys).agg(
-        F.shiftright(total + 1, 1).alias("lower"), (F.shiftright(total, 1) + 1).alias("upper")
+        total.alias("total"),
+        F.shiftright(total + 1, 1).alias("lower"),
+        (F.shiftright(total, 1) + 1).alias("upper"),
     )
     found = levels_at_ranks(counts, keys, middle, ["lower", "upper"])
-    return found.select(*keys, ((F.col("lower") + F.col("upper")) / 2).alias("median"))
-
-
-def bounded_percentile(
-    values: Column, shares: float | list[float], limit: int, places: int
-) -> Column:
-    """An exact percentile of the values, held within ``limit`` either way and rounded.
-
-    The aggregate keeps a count per distinct value, of which this leaves a fixed number. Unlike a
-    sketch, it gives the same answer in whatever order the rows come.
-    """
-    held = F.when(values > limit, limit).when(values < -limit, -limit).otherwise(values)
-    return F.percentile(F.rint(held * 10**places) / 10**places, shares)
+    median = (F.col("lower") + F.col("upper")) / 2
+    return found.select(*keys, median.alias("median"), F.col("total").alias("count"))

@@ -19,7 +19,7 @@ from gaugehouse.models.hourly_temperature import predict_next_hour
 from gaugehouse.queries import learning
 from gaugehouse.sources.store import Folder
 from gaugehouse.tables import AGG_HOURLY, DIM_STATION, FACT_TELEMETRY, SERIES, VALUE_TYPE
-from tests.support import NOW, ago, assert_same, build, column_of, rows_of, run_sql
+from tests.support import NOW, ago, assert_same, build, column_of, rows_of, run_sql, stored
 
 
 def clipped_by_hand(values: list) -> tuple:
@@ -98,6 +98,24 @@ def test_heat_index_from_few_or_identical_examples(spark, examples, estimate):
     assert rows_of(estimates, "predicted") == [(estimate,)]
 
 
+def test_the_heat_index_is_learned_although_a_third_of_the_labels_are_spikes(spark):
+    chance, rows = random.Random(3), []
+    for site in range(900):
+        temperature, humidity = chance.uniform(22, 36), chance.uniform(50, 100)
+        spike = site < 800 and site % 3 == 0
+        label = 999.9 if spike else temperature + (temperature - 20) * humidity / 200
+        values = {"temperature": temperature, "humidity": humidity, "heat-index": label}
+        when = {"site_id": site, "observed_at": ago(hours=site < 800)}
+        rows += [when | {"parameter": code, "value": value} for code, value in values.items()]
+    estimates = estimate_heat_index(build(spark, FACT_TELEMETRY, *rows), NOW)
+    assert median_error(rows_of(estimates, "heat_index", "predicted")) < 0.05
+
+
+def test_a_large_hourly_change_is_learned_as_it_is(spark):
+    hours = ({"hour_start": ago(hours=age), "avg_value": 50 * (age == 24)} for age in (25, 24, 1, 0))
+    assert rows_of(predict_next_hour(build(spark, AGG_HOURLY, *hours), NOW), "predicted") == [(50,)]
+
+
 def test_hourly_prediction_beats_repeating_the_last_hour(spark, medium_data):
     result = learning.predict_hourly_temperature(spark, medium_data)
     pairs = run_sql(
@@ -194,10 +212,36 @@ def test_planted_faults_are_flagged_and_shared_weather_is_not(spark):
     assert set(rows_of(flagged, "site_id", "observed_at", "anomaly")) == planted
 
 
+def test_rain_and_wind_faults_are_flagged_but_no_dry_spell_calm_or_storm(spark):
+    weather = {
+        "rainfall": [0] * 30 + [12, 45, 80, 30, 2] + [0] * 30,
+        "wind-speed": [0] * 30 + [3, 11, 24, 9, 2] + [0] * 30,
+        "wind-direction": [0] * 30 + [355, 5, 360, 2, 180, 358],
+    }
+    faults = {
+        "rainfall": [999.9, 0, 0, 0, -1],
+        "wind-speed": [0, 0, 0, 120, 0, 0, 0, -9],
+        "wind-direction": [999, 10, *[77] * 16],
+    }
+    readings = [
+        {"parameter": code, "observed_at": ago(minutes=15 * step), "value": value}
+        for code in weather
+        for step, value in enumerate(weather[code] + faults[code])
+    ]
+    flagged = sensor_anomalies(
+        build(spark, FACT_TELEMETRY, *readings), build(spark, AGG_HOURLY), build(spark, DIM_STATION)
+    )
+    spikes = [("spike", stored(value)) for value in (-9, -1, 120, 999, 999.9)]
+    assert rows_of(flagged, "anomaly", "value") == spikes + [("stuck", 77)] * 16
+
+
 def test_all_impossible_stored_values_are_flagged_and_little_else(spark, medium_data):
     flagged = learning.detect_sensor_anomalies(spark, medium_data)
     keys = set(rows_of(flagged, *FACT_TELEMETRY.key))
     readings = Folder(spark, medium_data).read(FACT_TELEMETRY)
-    impossible = readings.where("parameter = 'temperature' AND value NOT BETWEEN 0 AND 60")
+    impossible = readings.where(
+        "parameter = 'temperature' AND value NOT BETWEEN 0 AND 60 "
+        "OR parameter RLIKE 'rain|wind' AND (value < 0 OR value >= 900)"
+    )
     assert set() < set(rows_of(impossible, *FACT_TELEMETRY.key)) < keys
     assert len(keys) < readings.count() / 100
