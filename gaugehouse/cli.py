@@ -5,13 +5,13 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.functions.times import in_utc
 from gaugehouse.operators.batches import EXIT_CODES
-from gaugehouse.plans import health, serving, upkeep
+from gaugehouse.plans import health, mirror, serving, upkeep
 from gaugehouse.plans.load import LoadFailed
 from gaugehouse.plans.scheduled import run_scheduled_load
 from gaugehouse.policy import Policy
@@ -53,7 +53,7 @@ def _init(args: argparse.Namespace) -> None:
 
 
 def _load(args: argparse.Namespace) -> int:
-    """Load landed responses. Exits with 1 if a batch was aborted and 2 if one was refused."""
+    """Load new batches. Exits with 1 if there is none or one is aborted, 2 if one is refused."""
     policy = Policy(args.zone, seal_summaries=args.seal, monotonic_snapshot=args.monotonic)
     outcome = run_scheduled_load(
         build_session(), args.landing, args.warehouse, args.feeds, args.as_of, args.dry_run, policy
@@ -73,7 +73,11 @@ def _health(args: argparse.Namespace) -> None:
 def _publish(args: argparse.Namespace) -> None:
     """Publish a warehouse to the JDBC address in the variable GAUGEHOUSE_DATABASE_URL."""
     database = Database(os.environ.get(DATABASE_VARIABLE, ""))
-    serving.publish_star(Store(build_session(), args.warehouse), database).show(truncate=False)
+    store = Store(build_session(), args.warehouse)
+    if args.refill:
+        serving.publish_star(store, database).show(truncate=False)
+    else:
+        mirror.publish_changes(store, database, datetime.now(UTC)).show(truncate=False)
 
 
 def _unused(args: argparse.Namespace) -> None:
@@ -126,7 +130,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--seal", action="store_true", help="keep summaries whose readings began to expire")
     option("--monotonic", action="store_true", help="never move the snapshot back in time")
     command(_health, "warehouse")
-    command(_publish, "warehouse")
+    option = command(_publish, "warehouse")
+    option("--refill", action="store_true", help="send all rows to plain tables, for any database")
     option = command(_unused, "warehouse")
     option("--keep-versions", type=int, default=96, help="how many versions stay readable")
     command(_jobs)

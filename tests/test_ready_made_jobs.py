@@ -19,6 +19,7 @@ ROWS_WITHOUT_INPUT = {
     "cascade_station_delete": 5,
     "dashboard_refresh": 1,
     "publish_to_database": 7,
+    "publish_changes": 10,
     "find_orphans": 10,
     "health_view": 1,
     "capacity_report": 7,

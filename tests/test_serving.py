@@ -2,22 +2,22 @@
 
 import logging
 import math
-from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from gaugehouse.operators import views
 from gaugehouse.operators.kpis import kpi_board
-from gaugehouse.plans import health, serving
+from gaugehouse.plans import health, mirror, serving, upkeep
 from gaugehouse.policy import Policy
 from gaugehouse.queries.dashboard import write_star
 from gaugehouse.queries.quality import capacity_report, health_view
 from gaugehouse.sources.database import EMBEDDED, Database
 from gaugehouse.sources.store import Folder, Store, table_like
-from gaugehouse.tables import AGG_DAILY, DIM_STATION, FACT_LATEST, STAR_SCHEMA
+from gaugehouse.tables import AGG_DAILY, DIM_STATION, FACT_LATEST, STAR_SCHEMA, Table
 from tests.support import NOW, ago, build, column_of, rows_of, run_sql, standard_catalog
 
 
@@ -148,7 +148,9 @@ def test_publishing_twice_round_trips_exactly(spark):
     database, relation = Database.at(spark, EMBEDDED), table_like("latest_readings", view)
     for _ in range(2):
         database.publish(spark, {relation: view})
-    assert rows_of(replace(database, connections=3).read(spark, relation)) == rows_of(view)
+    imported = database.read(spark, relation)
+    assert rows_of(imported) == rows_of(view)
+    assert imported.select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_coordinates_that_are_not_finite_round_trip(spark):
@@ -166,6 +168,33 @@ def test_a_second_publication_doubles_nothing(spark, small_data):
     assert rows_of(serving.publish_star(source, database)) == first
 
 
+def test_changes_reach_the_databases_views_whole_or_not_at_all(spark, tmp_path, monkeypatch):
+    def publish(store: Store) -> dict:
+        sent = mirror.publish_changes(store, database, NOW).dropna(subset="inserted_rows")
+        return {row[0]: row[1:4] for row in rows_of(sent) if any(row[1:4])}
+
+    def shown() -> list:
+        statuses = Table("latest_view", "site_id bigint, station_status string, unit string")
+        return rows_of(database.read(spark, statuses).where("station_status NOT LIKE 'Offline%'"))
+
+    def stations(*sites: tuple[int, int]) -> dict:
+        rows = [{"site_id": site, "observed_at": ago(minutes=age), "unit": ""} for site, age in sites]
+        return {table: build(spark, table, *rows) for table in (DIM_STATION, FACT_LATEST)}
+
+    database = Database.at(spark, EMBEDDED)
+    first = upkeep.open_warehouse(spark, str(tmp_path)).replace(stations((1, 90), (2, 91)))
+    second = first.replace(stations((2, 0), (3, 0)))
+    publish(first)
+    with monkeypatch.context() as patch, pytest.raises(Py4JJavaError):
+        transact = Database.transact
+        patch.setattr(Database, "transact", lambda *given: transact(*given[:2], [*given[2], "FAIL"]))
+        publish(second)
+    assert shown() == [(1, "Active", "°C"), (2, "Stale", "°C")]
+    assert publish(second) == {"dim_station": (1, 0, 1), "fact_latest": (1, 1, 1)}
+    assert publish(second) == {}
+    assert shown() == [(2, "Active", "°C"), (3, "Active", "°C")]
+
+
 def test_rows_that_a_repeated_task_doubles_are_written_anew(spark, monkeypatch):
     write, copies = Database._write, iter([1, 2, 1, 1])
 
