@@ -133,7 +133,12 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_publish, "warehouse")
     option("--refill", action="store_true", help="send all rows to plain tables, for any database")
     option = command(_unused, "warehouse")
-    option("--keep-versions", type=int, default=96, help="how many versions stay readable")
+    option(
+        "--keep-versions",
+        type=int,
+        default=upkeep.KEPT_VERSIONS,
+        help="how many versions stay readable",
+    )
     command(_jobs)
     option = command(_run)
     option("job", choices=ready_made_jobs(), metavar="job")

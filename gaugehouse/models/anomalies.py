@@ -180,7 +180,9 @@ def sensor_anomalies(readings: DataFrame, history: DataFrame, stations: DataFram
     for a bearing whose hour has no possible one.
     """
     hour_start = floor_to("observed_at", HOUR).alias("hour_start")
-    valued = readings.where(F.isnotnull("value")).select(*SERIES, hour_start, "observed_at", "value")
+    valued = readings.where(F.isnotnull("value")).select(
+        *SERIES, hour_start, "observed_at", "value"
+    )
     hours = materialize(_hour_summaries(valued), "hours")
     learned = _with_stuck_values(_with_scatter(_with_expectations(hours, history, stations)))
     value = _level().cast("double")

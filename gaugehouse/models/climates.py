@@ -27,7 +27,9 @@ def _typical_weather(readings: DataFrame) -> DataFrame:
     return per_series.groupBy("site_id").agg(*columns).dropna()
 
 
-def _best_of_several_starts(points: DataFrame, stations: int, classes: int, tasks: int) -> KMeansModel:
+def _best_of_several_starts(
+    points: DataFrame, stations: int, classes: int, tasks: int
+) -> KMeansModel:
     """The layout depends only on stations and tasks, so a rerun draws the same centres."""
     laid_out = points.repartition(tasks, "site_id").sortWithinPartitions("site_id")
     models = []

@@ -65,14 +65,25 @@ def flag_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(keys, READING_KEY, "left").fillna({"already_stored": False})
 
 
+def possible_rivals(stored: DataFrame, queue: DataFrame) -> DataFrame:
+    """At least the stored readings under a queued key; for a long queue, all of its hours."""
+    by_key = narrowed_to(stored, queue, READING_KEY)
+    if by_key is not stored:
+        return by_key
+    hour = floor_to("observed_at", HOUR).alias("hour")
+    return narrowed_to(
+        stored.select("*", hour), queue.select(hour).distinct(), ["hour"]
+    ).drop("hour")
+
+
 def unseen_readings(queue: DataFrame, stored: DataFrame) -> DataFrame:
     """The queue's winning offers whose key is not stored yet, each with a new ``reading_id``."""
-    rivals = narrowed_to(stored, queue, READING_KEY)
+    rivals = possible_rivals(stored, queue)
     return with_reading_ids(winning_offers(queue).join(rivals, READING_KEY, "left_anti"), stored)
 
 
 def free_reading_ids(stored: DataFrame) -> range:
-    """A wide range of unused ids: those above all stored ones, or else the widest gap among them."""
+    """A wide range of unused ids: those above all stored ones, or else the widest gap."""
     blocks = stored.groupBy(F.shiftright("reading_id", _ID_BLOCK_BITS))
     used = sorted(row[1:] for row in blocks.agg(F.min("reading_id"), F.max("reading_id")).collect())
     starts = [-(2**63), *(high + 1 for _, high in used)] if used else [1]

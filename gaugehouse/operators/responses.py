@@ -83,13 +83,13 @@ def raw_records(responses: DataFrame) -> DataFrame:
     text, accepted = F.col("text"), open_envelopes(responses)
     reparsed = accepted.withColumn("reparsed", F.from_json(text, "data array<string>")["data"])
     doubtful = F.isnull("error") & (F.isnull("reparsed") | text.rlike(_FRAGILE_NUMBER))
-    spellings = {"cut_out": taken_apart(F.when(doubtful, text))["as_written"], "reparsed": "reparsed"}
-    both = F.arrays_zip("data", *(F.coalesce(of, F.array()).alias(n) for n, of in spellings.items()))
+    cut_out = F.coalesce(taken_apart(F.when(doubtful, text))["as_written"], F.array())
+    spellings = cut_out.alias("cut_out"), F.coalesce("reparsed", F.array()).alias("reparsed")
     element, name = F.col("element.data"), F.col("name")
     lost_its_quotes = F.col("element_type") == "string"
     respelled = F.coalesce(F.when(~lost_its_quotes, F.col("element.reparsed")), F.to_json(element))
     return (
-        unnest(reparsed.withColumn("data", both))
+        unnest(reparsed.withColumn("data", F.arrays_zip("data", *spellings)))
         .where(F.isnotnull("pos"))
         .withColumn("element_type", json_type(element))
         .withColumn("name", F.try_variant_get(element, "$.site_name", "variant"))

@@ -150,7 +150,9 @@ def interpolated_grid(latest: DataFrame, radius_km: float = 25.0) -> DataFrame:
     return (
         sources.withColumn("lat_tenths", F.explode(_tenths_around(latitude, math.degrees(reach))))
         .where(F.col("lat_tenths").between(-900, 900))
-        .withColumn("lon_tenths", F.explode(meridians.otherwise(_tenths_around(longitude, sideways))))
+        .withColumn(
+            "lon_tenths", F.explode(meridians.otherwise(_tenths_around(longitude, sideways)))
+        )
         .withColumn("lon_tenths", F.pmod(F.col("lon_tenths") + 1800, 3600) - 1800)
         .withColumn("km", great_circle_km(F.struct(*POSITION), point))
         .where(F.round("km", 6) <= radius_km)

@@ -13,7 +13,6 @@ from gaugehouse.functions.times import in_utc, instant
 from gaugehouse.operators import merges, rollups
 from gaugehouse.operators.constraints import with_reasons
 from gaugehouse.operators.dedupe import last_seen_stations, snapshot_candidates, winning_offers
-from gaugehouse.operators.joins import narrowed_to
 from gaugehouse.operators.retention import is_expired
 from gaugehouse.plans.reach import Reach
 from gaugehouse.plans.upkeep import expire, expired_rows, extend_log, first_recomputed_day, revise
@@ -31,7 +30,6 @@ from gaugehouse.tables import (
     FACT_TELEMETRY,
     FAILED,
     QUARANTINE,
-    READING_KEY,
     SUCCESS,
     Table,
 )
@@ -222,7 +220,7 @@ class Load:
     @cached_property
     def _checked_offers(self) -> DataFrame:
         """The offers with ``already_stored``, written once since every table builds on them."""
-        rivals = narrowed_to(self._reach.readings, self._queue, READING_KEY)
+        rivals = merges.possible_rivals(self._reach.readings, self._queue)
         flagged = merges.flag_stored(winning_offers(self._queue), rivals)
         numbered = merges.numbered_from(flagged, self._free_ids)
         return materialize(numbered.select(*FACT_TELEMETRY.columns, "already_stored"), "offers")

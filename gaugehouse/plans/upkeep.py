@@ -32,6 +32,8 @@ from gaugehouse.tables import (
 Change = Callable[[DataFrame], DataFrame]
 
 MAX_PARTS_PER_PERIOD = 16
+# A day of loads: time enough for long queries to end and for a database to catch up.
+KEPT_VERSIONS = 96
 
 
 def adopt(store: Store, source: Folder, tables: Iterable[Table] = STAR_SCHEMA) -> Store:
@@ -109,7 +111,9 @@ def replace_rows(draft: Draft, table: Table, keys: DataFrame, rows: DataFrame) -
     leaving = keys if table.time_column in key else draft.read(table).join(keys, key, "left_semi")
     day = filing_day(day_of(table))
     days = {row[0] for row in leaving.select(day).union(rows.select(day)).distinct().collect()}
-    revise(draft, table, lambda held: held.join(keys, key, "left_anti").unionByName(rows), days=days)
+    revise(
+        draft, table, lambda held: held.join(keys, key, "left_anti").unionByName(rows), days=days
+    )
 
 
 def extend_log(draft: Draft, table: Table, rows: DataFrame, keep_since: date = date.min) -> None:
@@ -176,7 +180,9 @@ def purge(spark: SparkSession, root: str, keep_versions: int = 1) -> None:
     if keep_versions < 1:
         raise ValueError("At least the current version must be kept")
     newest = Store(spark, root)
-    kept = (Store(spark, root, version) for version in range(1, newest.version + 1)[-keep_versions:])
+    kept = (
+        Store(spark, root, version) for version in range(1, newest.version + 1)[-keep_versions:]
+    )
     needed = {part.path for store in kept for parts in store.listed.values() for part in parts}
     written = activity_of(spark).written[newest.root]
     for folder, version in list(written.items()):

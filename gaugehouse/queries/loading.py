@@ -160,9 +160,10 @@ def load_next_poll(
 
     def changes(table: Table) -> DataFrame:
         when = F.col(table.time_column)
+        start = local_midnight(when, DEFAULT_POLICY.zone) if table.is_dated else when
         return changes_between(*versions[1:], table).select(
             *SERIES,
-            (local_midnight(when, DEFAULT_POLICY.zone) if table.is_dated else when).alias("row_time"),
+            start.alias("row_time"),
             "change",
             F.col(table.value_column).alias("value"),
             *(

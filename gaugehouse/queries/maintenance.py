@@ -152,7 +152,9 @@ def _merge_summaries(
     in_reach = draft.read_parts(table, [p for p in draft.parts(table) if p.last_day >= first_day])
     merged = materialize(SUMMARY_MERGES[table](in_reach, recomputed, as_of, policy), "merged")
     draft.write(table, merged, keep=earlier)
-    return merged.union(draft.commit().read_parts(table, earlier).withColumn("change", F.lit("kept")))
+    return merged.union(
+        draft.commit().read_parts(table, earlier).withColumn("change", F.lit("kept"))
+    )
 
 
 def merge_hourly(

@@ -13,7 +13,7 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class Activity:
-    """By warehouse root: the folders that this run committed, with their versions, and its follower."""
+    """By warehouse: the folders that this run committed, with their versions, and its follower."""
 
     written: dict[str, dict[str, int]] = field(default_factory=lambda: defaultdict(dict))
     followers: dict[str, Callable[[], None]] = field(default_factory=dict)

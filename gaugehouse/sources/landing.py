@@ -46,7 +46,9 @@ def read_responses(
     if done is not None:
         folders = literal_frame(spark, zip(batches), "name string")
         number = F.substring_index("name", "=", -1).try_cast("bigint")
-        batches = [row.name for row in folders.join(done, number == done.batch_id, "anti").collect()]
+        batches = [
+            row.name for row in folders.join(done, number == done.batch_id, "anti").collect()
+        ]
     if not batches:
         return literal_frame(spark, [], FEED_RESPONSES.schema)
     loose = _read_loose_files(spark, root, batches)

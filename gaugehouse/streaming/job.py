@@ -158,7 +158,8 @@ class StreamJob(ABC):
         noted = store.read(_PUBLISHED_BATCH).first() if store.has(_PUBLISHED_BATCH) else None
         if not batches or (noted and noted.batch_id == batches[-1]):
             return
-        draft, new = store.draft(), list(range(noted.batch_id + 1, batches[-1] + 1)) if noted else []
+        draft = store.draft()
+        new = list(range(noted.batch_id + 1, batches[-1] + 1)) if noted else []
         with short_lived():
             if new and self._logs_changes(new):
                 log = self._state(

@@ -12,7 +12,7 @@ from gaugehouse.functions.times import HOUR
 from gaugehouse.operators.constraints import storable, with_reasons
 from gaugehouse.operators.joins import join_lookup
 from gaugehouse.plans.replay import catch_up, loaded_polls
-from gaugehouse.plans.upkeep import extend_log, open_warehouse, purge
+from gaugehouse.plans.upkeep import KEPT_VERSIONS, extend_log, open_warehouse, purge
 from gaugehouse.policy import DEFAULT_POLICY, Policy
 from gaugehouse.sources.scratch import short_lived
 from gaugehouse.sources.store import Store
@@ -129,9 +129,10 @@ class WarehouseFeed(StreamJob):
         with short_lived():
             _, applied = catch_up(warehouse, fresh.drop("file", "written"), self.policy)
         if applied:
-            noted.replace({_BOOKMARK: fresh.agg(F.unix_micros(F.max("written"))).toDF("written_micros")})
-        for root in (warehouse.root, noted.root):
-            purge(self.spark, root, READABLE_VERSIONS)
+            newest = fresh.agg(F.unix_micros(F.max("written")).alias("written_micros"))
+            noted.replace({_BOOKMARK: newest})
+        purge(self.spark, warehouse.root, KEPT_VERSIONS)
+        purge(self.spark, noted.root, READABLE_VERSIONS)
 
     def quarantined(self) -> DataFrame:
         """The readings so far that were not and will not be loaded, with their ``reasons``."""
@@ -141,7 +142,9 @@ class WarehouseFeed(StreamJob):
             self._published().read(_TAKEN), _TAKEN.columns, "left_anti"
         )
         late = join_lookup(journal.where("storable"), missed, _TAKEN.columns)
-        both = journal.where("NOT storable").unionByName(late.withColumn("reasons", F.lit(TOO_LATE)))
+        both = journal.where("NOT storable").unionByName(
+            late.withColumn("reasons", F.lit(TOO_LATE))
+        )
         return both.select(QUARANTINE.columns)
 
     def _journal(self) -> DataFrame:

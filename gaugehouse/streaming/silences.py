@@ -45,7 +45,8 @@ class SilenceAlerts(StreamJob):
     def publish(self) -> None:
         if self._committed_batches():
             ongoing = self._as_contacts(self._state().select("value.*"))
-            purge(self.spark, self._published().replace({_CONTACTS: ongoing}).root, READABLE_VERSIONS)
+            published = self._published().replace({_CONTACTS: ongoing})
+            purge(self.spark, published.root, READABLE_VERSIONS)
 
     def read(self) -> DataFrame:
         """Every alert so far; ``resumed_at`` is null while the station is still silent."""

@@ -194,25 +194,34 @@ def test_a_growing_landing_zone_loads_each_batch_once(spark, tmp_path):
     def land(batch: int, feed: str, day: int, value: str) -> None:
         answer = body(record(observed_at=f"2025-07-{day} 14:00:00", value=value))
         ids = {"response_id": 100 * batch + len(feed), "batch_id": batch}
-        land_responses(build(spark, FEED_RESPONSES, ids | {"requested": feed, "body": answer}), str(landing))
+        land_responses(
+            build(spark, FEED_RESPONSES, ids | {"requested": feed, "body": answer}), str(landing)
+        )
 
     def run(hours: float) -> tuple:
-        outcome = run_scheduled_load(spark, str(landing), root, "temperature,rainfall", ago(hours=-hours))
+        outcome = run_scheduled_load(
+            spark, str(landing), root, "temperature,rainfall", ago(hours=-hours)
+        )
         shown = spark.sql("SELECT value FROM vw_latest WHERE parameter = 'temperature'")
         return outcome.exit_code, rows_of(outcome.verdicts, "batch_id"), rows_of(shown)
 
     assert run(-1) == (1, [], [])
-    land(1, "temperature", 18, "21"), land(1, "rainfall", 18, "0"), land(2, "temperature", 19, "30")
+    land(1, "temperature", 18, "21")
+    land(1, "rainfall", 18, "0")
+    land(2, "temperature", 19, "30")
     assert run(0) == (1, [(1,), (2,)], [(21,)])
     assert run(1) == (1, [], [(21,)])
     assert rows_of(spark.table("vw_health"), "last_success_at") == [(NOW,)]
     land(2, "rainfall", 19, "0")
     assert run(49) == (0, [(2,)], [(30,)])
-    land(3, "temperature", 19, "30"), land(3, "rainfall", 20, "4")
+    land(3, "temperature", 19, "30")
+    land(3, "rainfall", 20, "4")
     assert run(52) == (0, [(3,)], [(30,)])
     store = Store(spark, root)
     assert rows_of(store.read(FACT_TELEMETRY), "value") == [(0,), (4,), (30,)]
-    assert rows_of(store.read(BATCH_REPORT), "batch_id", "exit_code") == [(1, 0), (2, 0), (2, 1), (3, 0)]
+    assert rows_of(store.read(BATCH_REPORT), "batch_id", "exit_code") == [
+        (1, 0), (2, 0), (2, 1), (3, 0)
+    ]
 
 
 def test_the_schedule_loads_every_good_batch_and_fails_when_idle(spark, small_data, tmp_path):
@@ -223,7 +232,9 @@ def test_the_schedule_loads_every_good_batch_and_fails_when_idle(spark, small_da
     assert runs[-1].telemetry_rows == Store(spark, str(tmp_path)).read(FACT_TELEMETRY).count()
 
 
-def test_the_next_poll_changes_what_a_full_recomputation_would(spark, medium_data, tmp_path, monkeypatch):
+def test_the_next_poll_changes_what_a_full_recomputation_would(
+    spark, medium_data, tmp_path, monkeypatch
+):
     listed = rows_of(load_next_poll(spark, medium_data))
     monkeypatch.setattr(reach, "MAX_DAYS", 0)
     assert rows_of(load_next_poll(spark, medium_data, output=str(tmp_path))) == listed

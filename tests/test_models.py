@@ -112,7 +112,9 @@ def test_the_heat_index_is_learned_although_a_third_of_the_labels_are_spikes(spa
 
 
 def test_a_large_hourly_change_is_learned_as_it_is(spark):
-    hours = ({"hour_start": ago(hours=age), "avg_value": 50 * (age == 24)} for age in (25, 24, 1, 0))
+    hours = (
+        {"hour_start": ago(hours=age), "avg_value": 50 * (age == 24)} for age in (25, 24, 1, 0)
+    )
     assert rows_of(predict_next_hour(build(spark, AGG_HOURLY, *hours), NOW), "predicted") == [(50,)]
 
 

@@ -93,16 +93,26 @@ def test_elements_come_back_as_they_were_sent(spark):
 
 def test_an_oversized_element_leaves_its_neighbours_valid(spark):
     good = json.dumps(record())
-    oversized = ["9" * 1001, f'{{"{"k" * 50_001}": 1}}', f'"{"s" * 20_000_001}"', "[" * 1000 + "]" * 1000]
-    texts = [f'{{"data": 1, "success": true, "data": [{good}, {odd} ,{good}]}}' for odd in oversized]
-    broken = [texts[3].replace("[]", "[1 2]"), texts[0] + "x", texts[0][:-1], texts[0].replace(" ,", "s")]
+    oversized = [
+        "9" * 1001, f'{{"{"k" * 50_001}": 1}}', f'"{"s" * 20_000_001}"', "[" * 1000 + "]" * 1000
+    ]
+    texts = [
+        f'{{"data": 1, "success": true, "data": [{good}, {odd} ,{good}]}}' for odd in oversized
+    ]
+    broken = [
+        texts[3].replace("[]", "[1 2]"), texts[0] + "x", texts[0][:-1], texts[0].replace(" ,", "s")
+    ]
     sent = landed(spark, *(text.encode() for text in texts + broken))
     envelopes = responses.open_envelopes(sent)
     assert column_of(envelopes, "error", by="response_id") == [None] * 4 + ["not_json"] * 4
     validated = responses.validate(responses.unnest(envelopes)).where("pos IS NOT NULL")
     reasons = [reason for *_, reason in rows_of(validated, "pos", "response_id", "reject_reason")]
-    assert reasons == [*[None] * 4, "not_object", "site_id", "not_object", "not_object", *[None] * 4]
-    assert column_of(responses.raw_records(sent).where("pos = 1"), "record", "response_id") == oversized
+    assert reasons == [
+        *[None] * 4, "not_object", "site_id", "not_object", "not_object", *[None] * 4
+    ]
+    assert column_of(
+        responses.raw_records(sent).where("pos = 1"), "record", "response_id"
+    ) == oversized
 
 
 def test_numbers_beyond_a_double_keep_their_digits(spark):
@@ -111,8 +121,12 @@ def test_numbers_beyond_a_double_keep_their_digits(spark):
     assert column_of(responses.raw_records(sent), "record", by="pos") == numbers
     ids = [b"9007199254740993.5", b"9007199254740993.0", b"1.5e10", b"7.50"]
     bodies = (body(record(site_id="id")).replace(b'"id"', number) for number in ids)
-    validated = responses.validate(responses.unnest(responses.open_envelopes(landed(spark, *bodies))))
-    assert column_of(validated, "reject_reason", "response_id") == ["site_id", None, None, "site_id"]
+    validated = responses.validate(
+        responses.unnest(responses.open_envelopes(landed(spark, *bodies)))
+    )
+    assert column_of(validated, "reject_reason", "response_id") == [
+        "site_id", None, None, "site_id"
+    ]
 
 
 def test_whole_feed_survives_unnesting(spark, medium_data):

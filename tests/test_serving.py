@@ -75,14 +75,18 @@ def test_the_written_star_is_plain_parquet_in_the_types_of_its_source(spark, sma
     first, second = (rows_of(write_star(spark, small_data, output=str(tmp_path))) for _ in "12")
     assert first == second
     for table in STAR_SCHEMA:
-        given, written = (spark.read.parquet(f"{at}/{table.name}.parquet") for at in (small_data, tmp_path))
+        given, written = (
+            spark.read.parquet(f"{at}/{table.name}.parquet") for at in (small_data, tmp_path)
+        )
         assert written.drop("period").dtypes == given.dtypes
         assert rows_of(written.drop("period")) == rows_of(given)
     assert (tmp_path / "fact_telemetry.parquet" / "period=2025-07-17").is_dir()
 
 
 def test_a_day_beyond_the_year_9999_is_reported_as_it_is(spark, tmp_path):
-    days = build(spark, AGG_DAILY, {}).withColumn("day_local", F.make_date(*map(F.lit, (12345, 6, 7))))
+    days = build(spark, AGG_DAILY, {}).withColumn(
+        "day_local", F.make_date(*map(F.lit, (12345, 6, 7)))
+    )
     for table in STAR_SCHEMA:
         rows = days if table is AGG_DAILY else build(spark, table)
         rows.write.parquet(f"{tmp_path}/{table.name}.parquet")
@@ -178,7 +182,9 @@ def test_changes_reach_the_databases_views_whole_or_not_at_all(spark, tmp_path,
         return rows_of(database.read(spark, statuses).where("station_status NOT LIKE 'Offline%'"))
 
     def stations(*sites: tuple[int, int]) -> dict:
-        rows = [{"site_id": site, "observed_at": ago(minutes=age), "unit": ""} for site, age in sites]
+        rows = [
+            {"site_id": site, "observed_at": ago(minutes=age), "unit": ""} for site, age in sites
+        ]
         return {table: build(spark, table, *rows) for table in (DIM_STATION, FACT_LATEST)}
 
     database = Database.at(spark, EMBEDDED)
@@ -187,7 +193,9 @@ def test_changes_reach_the_databases_views_whole_or_not_at_all(spark, tmp_path,
     publish(first)
     with monkeypatch.context() as patch, pytest.raises(Py4JJavaError):
         transact = Database.transact
-        patch.setattr(Database, "transact", lambda *given: transact(*given[:2], [*given[2], "FAIL"]))
+        patch.setattr(
+            Database, "transact", lambda *given: transact(*given[:2], [*given[2], "FAIL"])
+        )
         publish(second)
     assert shown() == [(1, "Active", "°C"), (2, "Stale", "°C")]
     assert publish(second) == {"dim_station": (1, 0, 1), "fact_latest": (1, 1, 1)}

@@ -182,7 +182,9 @@ def test_times_before_1970_pass_every_watermark(spark, tmp_path):
     readings = [{"observed_at": time, "ingested_at": time} for time in (then, later)]
     hours, alerts = HourlySummaries(spark, f"{tmp_path}/a"), SilenceAlerts(spark, f"{tmp_path}/b")
     offers = FirstOffers(spark, f"{tmp_path}/c", standard_catalog(spark))
-    for job, table in ((hours, FACT_TELEMETRY), (alerts, FACT_TELEMETRY), (offers, STAGED_READINGS)):
+    for job, table in (
+        (hours, FACT_TELEMETRY), (alerts, FACT_TELEMETRY), (offers, STAGED_READINGS)
+    ):
         deliver(job, table, *readings)
     assert rows_of(hours.read(), "hour_start") == [(then,), (later,)]
     assert rows_of(offers.read(), "observed_at") == [(then,), (later,)]

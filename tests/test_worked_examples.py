@@ -1,7 +1,7 @@
 """Ready-made jobs on a few made-up rows each, against results worked out by hand."""
 
 from collections.abc import Callable
-from datetime import date, datetime
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -108,7 +108,9 @@ def test_keys_repeat_within_the_queue_or_against_the_warehouse(run):
     queue = [{"arrival_id": 9}, {"arrival_id": 9}, {"batch_id": 2}, {"site_id": 2}, {"site_id": 3}]
     queue += [{"site_id": None}] * 2
     found = run(quality.find_duplicate_keys, staged_readings=queue, fact_telemetry=[{"site_id": 2}])
-    assert rows_of(found.drop("observed_at", "parameter")) == [(1, 3, 2, 2, False), (2, 1, 1, 1, True)]
+    assert rows_of(found.drop("observed_at", "parameter")) == [
+        (1, 3, 2, 2, False), (2, 1, 1, 1, True)
+    ]
 
 
 def test_reconciling_names_the_first_problem_of_each_row(run):
@@ -130,12 +132,16 @@ def test_an_eroded_day_is_rebuilt_from_its_hours_and_stored(spark, run, tmp_path
     days, output = [summary(30, 30, 30), summary(5, site_id=2)], f"{tmp_path}/output"
     rebuilt = run(quality.rebuild_eroded_days, {"output": output}, agg_hourly=hours, agg_daily=days)
     assert rows_of(rebuilt) == [(1, "temperature", TODAY, 15, 8, 30, 4, 1)]
-    assert rows_of(Store(spark, output).read(AGG_DAILY), "site_id", "avg_value") == [(1, 15), (2, 5)]
+    assert rows_of(
+        Store(spark, output).read(AGG_DAILY), "site_id", "avg_value"
+    ) == [(1, 15), (2, 5)]
 
 
 def test_a_region_is_suggested_from_the_nearest_station_that_has_one(run):
     places = [(0.0, "Unknown"), (0.1, "Near"), (-0.2, "Far"), (1.0, "Unknown")]
-    stations = [{"site_id": n, "latitude": at, "region": name} for n, (at, name) in enumerate(places)]
+    stations = [
+        {"site_id": n, "latitude": at, "region": name} for n, (at, name) in enumerate(places)
+    ]
     suggested = run(weather.suggest_station_regions, dim_station=stations)
     assert rows_of(suggested) == [(0, 1, 11.119493, "Near"), (3, None, None, None)]
 
@@ -165,7 +171,9 @@ def test_a_station_goes_from_offline_to_active_to_stale(run):
 
 
 def test_a_gap_is_a_silence_of_more_than_ninety_minutes(run):
-    gaps = run(quality.reporting_gaps, fact_telemetry=series((400, 1), (310, None), (91, 1), (-5, 1)))
+    gaps = run(
+        quality.reporting_gaps, fact_telemetry=series((400, 1), (310, None), (91, 1), (-5, 1))
+    )
     assert rows_of(gaps.drop("site_id", "parameter")) == [
         (ago(minutes=310), ago(minutes=91), 219 * 60),
         (ago(minutes=91), None, 91 * 60),
@@ -175,13 +183,17 @@ def test_a_gap_is_a_silence_of_more_than_ninety_minutes(run):
 def test_a_reading_is_carried_until_the_next_or_for_ninety_minutes(run):
     grid = run(weather.resample_series, fact_telemetry=series((51, 7), (20, None)))
     carried = [(ago(minutes=20 - 15 * step), None) for step in range(7)]
-    assert rows_of(grid, "grid_time", "value") == [(ago(minutes=50), 7), (ago(minutes=35), 7), *carried]
+    assert rows_of(grid, "grid_time", "value") == [
+        (ago(minutes=50), 7), (ago(minutes=35), 7), *carried
+    ]
 
 
 def test_consecutive_faults_form_one_episode(run):
     readings = series((900, 5), (800, None), (30, None), (20, 6), (0, None))
     episodes = run(quality.fault_episodes, fact_telemetry=readings).drop("site_id", "parameter")
-    assert rows_of(episodes) == [(ago(minutes=800), ago(minutes=30), 2, SIX, 5), (NOW, NOW, 1, None, 6)]
+    assert rows_of(episodes) == [
+        (ago(minutes=800), ago(minutes=30), 2, SIX, 5), (NOW, NOW, 1, None, 6)
+    ]
 
 
 def test_uptime_ends_with_a_fault_or_with_staleness(run):
@@ -211,7 +223,9 @@ def test_six_dry_hours_end_a_storm(run):
 
 def test_the_map_reaches_across_the_date_line_and_round_the_pole(run):
     places = [(0.0, 180.0), (0.0, -180.0), (90.0, 0.0)]
-    stations = [{"site_id": n, "latitude": lat, "longitude": lon} for n, (lat, lon) in enumerate(places)]
+    stations = [
+        {"site_id": n, "latitude": lat, "longitude": lon} for n, (lat, lon) in enumerate(places)
+    ]
     readings = [{"site_id": site, "value": 10 * site} for site in range(3)]
     grid = run(weather.weather_map, dim_station=stations, fact_latest=readings)
     on_equator = rows_of(grid.where("lat_tenths = 0"), "lon_tenths", "stations")
@@ -224,5 +238,6 @@ def test_transformed_records_are_written_in_key_order(spark, small_data, tmp_pat
     records.transform_records(spark, small_data, output=str(tmp_path))
     for name, key in (("stations", ["site_id"]), ("readings", READING_KEY)):
         files = sorted(tmp_path.glob(f"{name}/*/part-*.parquet"))
-        rows = [[*row.values()] for file in files for row in pq.read_table(file, columns=key).to_pylist()]
+        tables = (pq.read_table(file, columns=key) for file in files)
+        rows = [list(row.values()) for table in tables for row in table.to_pylist()]
         assert rows == sorted(rows) != []
