@@ -19,7 +19,8 @@ def texts_of(documents: DataFrame, *carry: str) -> DataFrame:
 def with_row_key(documents: DataFrame) -> DataFrame:
     """Add ``row_key``, which tells all rows apart and stays the same when a task is redone.
 
-    It is the ``doc_id`` unless one is null or repeated; then the rows are numbered and written once.
+    It is the ``doc_id`` unless one is null or repeated; then the rows are numbered and written
+    once.
     """
     rows, ids = documents.agg(F.count("*"), F.count_distinct("doc_id")).first()
     if rows == ids:

@@ -29,12 +29,14 @@ Span = tuple[str, int, int]
 
 def _shape(core: str) -> str:
     """Digits one by one and runs of letters as one, such as ``999-99-9999`` or ``A'Aa``."""
-    classes = ("9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in core)
+    classes = (
+        "9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in core
+    )
     return re.sub(r"([Aa])\1+", r"\1", "".join(classes))[:_LONGEST_SHAPE]
 
 
 def _describe(spellings: pa.Array) -> tuple[list[pa.Array], pa.Array]:
-    """Each spelling's features (word, shape, ending), and what it is a mention of, if of anything."""
+    """Each spelling's features (word, shape, ending), and what it mentions, if anything."""
     spellings = spellings.cast(pa.string())
     core = pc.utf8_trim(pc.replace_substring(spellings, "'s", ""), PUNCTUATION)
     plain, small, capitals = pc.utf8_is_alpha(core), pc.utf8_is_lower(core), pc.utf8_is_upper(core)
@@ -85,7 +87,7 @@ def _normalised(messages: np.ndarray) -> np.ndarray:
 
 @dataclass
 class SkipChainField:
-    """The labels, of which the first means none; the feature values seen; and the log potentials."""
+    """The labels, the first meaning none; the feature values seen; and the log potentials."""
 
     labels: Sequence[str]
     known: Sequence[pa.Array]
@@ -112,7 +114,9 @@ class SkipChainField:
         onward = backward = to_later = to_earlier = np.float32(1)
         for _ in range(sweeps):
             left, right = beliefs[:, :-1] / backward, beliefs[:, 1:] / onward
-            earlier, later = beliefs[:, graph.earlier] / to_earlier, beliefs[:, graph.later] / to_later
+            earlier, later = beliefs[:, graph.earlier] / to_earlier, beliefs[
+                :, graph.later
+            ] / to_later
             onward, backward = _normalised(chain.T @ left), _normalised(chain @ right)
             to_later, to_earlier = _normalised(skip.T @ earlier), _normalised(skip @ later)
             onward[:, graph.breaks] = backward[:, graph.breaks] = 1
@@ -169,9 +173,9 @@ def fit_field(
 ) -> SkipChainField:
     """Fit texts and their (kind, start, end) spans, piece by piece.
 
-    The chain is fitted by Adam, with an L2 ``penalty`` that grows with a feature's distance from its
-    word; the skip potential follows from counts. Feature values in fewer than ``min_texts`` texts
-    count as unknown, which teaches the field what to make of words that it has never seen.
+    The chain is fitted by Adam, with an L2 ``penalty`` that grows with a feature's distance from
+    its word; the skip potential follows from counts. Feature values in fewer than ``min_texts``
+    texts count as unknown, which teaches the field what to make of words that it has never seen.
     """
     labels = ["", *sorted({kind for _, spans in examples for kind, _, _ in spans})]
     tags = [

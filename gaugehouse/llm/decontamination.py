@@ -1,8 +1,8 @@
 """Find benchmark items in a corpus, also where their numbers, names and units were changed.
 
 Items and documents become templates, and their windows are joined by hash. Matches at the same
-shift between item and document form an alignment. An alignment is a re-parameterisation if its slots
-are consistent: what is equal in the item is equal in the document, and different names stay
+shift between item and document form an alignment. An alignment is a re-parameterisation if its
+slots are consistent: what is equal in the item is equal in the document, and different names stay
 different. Everything runs in Spark's own functions; unless the benchmark is too large to broadcast,
 only the matches are shuffled.
 """
@@ -27,13 +27,15 @@ class Matching:
 
     Windows have ``window`` tokens, or all of a shorter item's. One with fewer than ``min_fixed``
     tokens besides its slots would fit any table of figures, and matches only with the item's own
-    values. An item is found once ``min_tokens`` of its tokens, or all of them, are matched. Items of
-    fewer than ``min_fixed`` tokens are phrases that anyone may write, and are never found.
+    values. An item is found once ``min_tokens`` of its tokens, or ``min_share`` of them, are
+    matched. Items of fewer than ``min_fixed`` tokens are phrases that anyone may write, and are
+    never found.
     """
 
     window: int = 8
     min_fixed: int = 4
     min_tokens: int = 13
+    min_share: float = 0.6
 
     def __post_init__(self):
         if not 1 <= self.min_fixed <= self.window:
@@ -115,7 +117,7 @@ def _matched_windows(rows: DataFrame, index: DataFrame, matching: Matching) -> D
 
 
 def _consistent(bindings: Column) -> Column:
-    """Whether distinct (part, asked, found) triples give each value one partner, and each name too."""
+    """Whether distinct (part, asked, found) triples map each value once and no two names alike."""
     names = F.filter(bindings, lambda binding: binding["parts"] == NAME)
     return (F.size(F.array_distinct(bindings["asked"])) == F.size(bindings)) & (
         F.size(F.array_distinct(names["found"])) == F.size(names)
@@ -152,7 +154,7 @@ def _leaks(rows: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
             F.size(_union(F.coalesce(counted, "verbatim"))).alias("matched_tokens"),
             F.size(_union(F.col("verbatim"))).alias("verbatim_tokens"),
         )
-        enough = F.least("item_tokens", F.lit(matching.min_tokens))
+        enough = F.least(F.col("item_tokens") * matching.min_share, F.lit(matching.min_tokens))
         return keep(pairs.where(F.col("matched_tokens") >= enough))
 
 
@@ -161,12 +163,14 @@ def find_leaks(
 ) -> DataFrame:
     """The evidence behind ``flag_contamination``, a row for each item found in a document.
 
-    It has ``doc_id``, ``item_id``, ``item_tokens``, and how many of those are ``matched_tokens`` and
-    ``verbatim_tokens``.
+    It has ``doc_id``, ``item_id``, ``item_tokens``, and how many of those are ``matched_tokens``
+    and ``verbatim_tokens``.
     """
     rows = with_row_key(texts_of(documents))
     found = _leaks(rows, benchmark, matching).join(rows["row_key", "doc_id"], "row_key")
-    return found.select("doc_id", "item.item_id", "item_tokens", "matched_tokens", "verbatim_tokens")
+    return found.select(
+        "doc_id", "item.item_id", "item_tokens", "matched_tokens", "verbatim_tokens"
+    )
 
 
 def flag_contamination(
@@ -180,8 +184,8 @@ def flag_contamination(
     spacing do not matter.
 
     A null or empty text matches nothing on either side; a long one is read whole. Rows with a null
-    or repeated ``doc_id`` are judged one by one. Repeated items count once, and an item without an id
-    still contaminates. Other columns are ignored. No documents give no rows, and no items leave
+    or repeated ``doc_id`` are judged one by one. Repeated items count once, and an item without an
+    id still contaminates. Other columns are ignored. No documents give no rows, and no items leave
     every document clean.
     """
     rows = with_row_key(texts_of(documents))

@@ -1,7 +1,7 @@
 """A page as a tree of block elements, and simple tree matching between two such trees.
 
-The reader forgives what browsers forgive: missing and stray end tags, bare angle brackets and markup
-inside scripts. Inline elements get no nodes; their text belongs to the block around them.
+The reader forgives what browsers forgive: missing and stray end tags, bare angle brackets and
+markup inside scripts. Inline elements get no nodes; their text belongs to the block around them.
 """
 
 import json
@@ -42,6 +42,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses to convert thousands of digits, and no such number is a character.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{99,};?")
 _DISTINCT_SIBLINGS = 8
 
 
@@ -82,7 +84,7 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         if raw and not self._muted_by:
-            self._pieces.append(unescape(re.sub(r"&#\d{99,};?", "�", raw) if "&#" in raw else raw))
+            self._pieces.append(unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw)))
             self._link_chars += len(self._pieces[-1].strip()) * self._in_link
 
     def end_block(self) -> None:
@@ -170,10 +172,10 @@ def _number(element: _Element, outline: tuple, node: int) -> None:
 
 
 def read_page(html: str) -> tuple[str, list[tuple[int, str, int, bool]]]:
-    """A page's outline as JSON, and its blocks outside furniture as (node, text, link_chars, marked).
+    """A page's outline as JSON, and its blocks as (node, text, link_chars, marked).
 
-    If the page marks an article or a main part that has text, only the blocks in there are given,
-    and ``marked`` is true.
+    Furniture is left out. If the page marks an article or a main part that has text, only the
+    blocks in there are given, and ``marked`` is true.
     """
     reader, position = _Reader(), 0
     for markup in _MARKUP.finditer(html):
@@ -196,7 +198,9 @@ def read_page(html: str) -> tuple[str, list[tuple[int, str, int, bool]]]:
     return json.dumps(outline, separators=(",", ":")), placed
 
 
-def match_trees(left: tuple, right: tuple, nodes: tuple[int, int] = (0, 0)) -> list[tuple[int, int]]:
+def match_trees(
+    left: tuple, right: tuple, nodes: tuple[int, int] = (0, 0)
+) -> list[tuple[int, int]]:
     """The pairs of nodes in a largest matching of two outlines that keeps ancestry and order.
 
     This is Yang's simple tree matching: roots match if their labels do, and their children are

@@ -2,8 +2,8 @@
 
 A host's commonest outline is its model. Simple tree matching aligns every other outline with it,
 which gives each block of text a slot that means the same on all of the host's pages. A text that
-stays constant in its slot is template, and so is a slot filled mostly with links; what varies in the
-other slots is content. Elements that declare themselves furniture are left out beforehand, as
+stays constant in its slot is template, and so is a slot filled mostly with links; what varies in
+the other slots is content. Elements that declare themselves furniture are left out beforehand, as
 adverts and comments vary too.
 
 Pages are parsed once and each distinct outline is aligned once. The statistics are aggregates over
@@ -50,7 +50,9 @@ class Evidence:
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        pages = [read_page((html or b"").decode(errors="replace")) for html in as_bytes(chunk["text"])]
+        pages = [
+            read_page((html or b"").decode(errors="replace")) for html in as_bytes(chunk["text"])
+        ]
         outlines, blocks = zip(*pages, strict=True)
         parsed = chunk.drop_columns("text").append_column("outline", pa.array(outlines))
         yield parsed.append_column("blocks", pa.array(blocks, _BLOCKS))
@@ -66,7 +68,9 @@ def _parsed_pages(pages: DataFrame) -> DataFrame:
     url = F.col("url").cast("string")
     html = F.col("html").cast("string").alias("text")
     rows = pages.select(F.col("page_id").cast("long"), url, host_of(url).alias("host"), html)
-    schema = rows.drop("text").schema.add("outline", "string").add("blocks", from_arrow_type(_BLOCKS))
+    schema = rows.drop("text").schema.add("outline", "string").add(
+        "blocks", from_arrow_type(_BLOCKS)
+    )
     return rows.mapInArrow(_parse, schema).withColumn("layout", F.xxhash64("outline"))
 
 
@@ -131,10 +135,10 @@ def extract_main_text(pages: DataFrame, evidence: Evidence = Evidence()) -> Data
     are joined in page order by an empty line.
 
     Null or empty html gives an empty text; long html is read whole. A page without a host, or alone
-    on its host, has no wrapper and loses only its declared furniture. Of equally common outlines the
-    last in sort order is the model. Ids play no part, so they may be null or repeated; repeated rows
-    count once as evidence and each get their text. Other columns are ignored, and no rows give no
-    rows.
+    on its host, has no wrapper and loses only its declared furniture. Of equally common outlines
+    the last in sort order is the model. Ids play no part, so they may be null or repeated; repeated
+    rows count once as evidence and each get their text. Other columns are ignored, and no rows give
+    no rows.
     """
     spark = pages.sparkSession
     with workspace(spark, "pages") as keep:

@@ -178,13 +178,13 @@ def group_near_duplicates(
 
     A document's set is its distinct runs of ``width`` words, with A to Z lower-cased; with fewer
     words it is their whole sequence. The result has a row for each input row: ``doc_id``,
-    ``n_shingles``, ``component_id`` (the group's smallest ``doc_id``) and ``is_first``, which is true
-    for exactly one row of each group, one with that id. ``fragments`` has no bearing on it.
+    ``n_shingles``, ``component_id`` (the group's smallest ``doc_id``) and ``is_first``, which is
+    true for exactly one row of each group, one with that id. ``fragments`` has no bearing on it.
 
     A similarity exactly at the threshold links. A null or blank text has an empty set and links
     with nothing; a long one is read whole. Rows with a null or repeated ``doc_id`` are documents of
-    their own, and a group without any id has a null one. Other columns are ignored, and no rows give
-    no rows.
+    their own, and a group without any id has a null one. Other columns are ignored, and no rows
+    give no rows.
     """
     return _groups(with_row_key(texts_of(documents)), width, similarity, fragments).drop("row_key")
 

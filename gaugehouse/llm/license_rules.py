@@ -70,7 +70,7 @@ SENTENCES = {
     "public_domain": "(?<!not )(?:dedicated to|released into|placed in|is in) the public domain",
 }
 UNKNOWN_SENTENCE = "unknown"
-# A sentence that fits none of the above still counts, as unknown, if it speaks of a licence's terms.
+# A sentence that fits none of the above still counts, as unknown, if it speaks of licence terms.
 UNKNOWN_PATTERN = f"licensed under|{_GRANT}license|license agreement"
 
 # From the most to the least restrictive.
@@ -112,7 +112,9 @@ def _creative_commons(sentence: str, category: str) -> list[LicenseRule]:
 
 # Each rule uses up its sentences, so a longer sequence stands before those that it contains.
 RULES = (
-    LicenseRule("BSD-3-Clause", "permissive", "bsd_grant bsd_source bsd_binary bsd_endorsement as_is?"),
+    LicenseRule(
+        "BSD-3-Clause", "permissive", "bsd_grant bsd_source bsd_binary bsd_endorsement as_is?"
+    ),
     LicenseRule("BSD-2-Clause", "permissive", "bsd_grant bsd_source bsd_binary as_is?"),
     LicenseRule("BSD-3-Clause", "permissive", "bsd_3_named"),
     LicenseRule("BSD-2-Clause", "permissive", "bsd_2_named"),

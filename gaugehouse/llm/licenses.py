@@ -53,12 +53,10 @@ def _identifiers(sentence: Column) -> Column:
     )
     numbered = F.transform(places, lambda place, number: F.array(place, number))
     names = constant(list(SENTENCES), "array<string>")
-    known = F.transform(F.sort_array(F.filter(numbered, lambda at: at[0] > 0)), lambda at: names[at[1]])
-    unknown = F.array(F.lit(UNKNOWN_SENTENCE))
-    return bind(
-        known,
-        lambda ids: F.when((F.size(ids) == 0) & sentence.rlike(UNKNOWN_PATTERN), unknown).otherwise(ids),
-    )
+    present = F.sort_array(F.filter(numbered, lambda at: at[0] > 0))
+    unknown = F.array_compact(F.array(F.when(sentence.rlike(UNKNOWN_PATTERN), UNKNOWN_SENTENCE)))
+    known = F.transform(present, lambda at: names[at[1]])
+    return bind(known, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(unknown))
 
 
 def sentence_identifiers(text: Column) -> Column:
@@ -101,11 +99,12 @@ def _fitting_rules(identifiers: Column, rules: Sequence[LicenseRule]) -> Column:
 def scan_licenses(
     documents: DataFrame, rules: Sequence[LicenseRule] = RULES, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """For each input row: ``doc_id``, ``text``, ``carry``, ``sentences``, ``licenses``, ``category``.
+    """Add ``sentences``, ``licenses`` and ``category`` to ``doc_id``, ``text`` and ``carry``.
 
     ``sentences`` are the identifiers found, and ``licenses`` the distinct licences in the order of
-    the rules, by their SPDX names where they have one. ``category`` is the most restrictive of their
-    ``CATEGORIES``, or ``none``. "All rights reserved" counts only where no licence is granted.
+    the rules, by their SPDX names where they have one. ``category`` is the most restrictive of
+    their ``CATEGORIES``, or ``none``. "All rights reserved" counts only where no licence is
+    granted.
 
     A null or empty text has no licence; a long one is read whole. Ids play no part, so they may be
     null or repeated; repeated rows get the same result. Other columns are ignored, and no rows give
@@ -119,6 +118,8 @@ def scan_licenses(
         .withColumn("sentences", sentence_identifiers(F.col("text")))
         .withColumn("fitting", _fitting_rules(F.col("sentences"), rules))
         .withColumn("licenses", F.array_distinct(F.transform("fitting", lambda at: names[at])))
-        .withColumn("category", F.coalesce(F.get(F.lit(list(CATEGORIES)), strictest), F.lit("none")))
+        .withColumn(
+            "category", F.coalesce(F.get(F.lit(list(CATEGORIES)), strictest), F.lit("none"))
+        )
         .drop("fitting")
     )

@@ -35,8 +35,8 @@ class LogisticModel:
 def _steps(examples: DataFrame, model: LogisticModel) -> dict[int, float]:
     """How far to lower the weight of each bucket in use, and ``_INTERCEPT``.
 
-    A bucket's step is its slope over a quarter of its rows, which bounds its share of the log loss's
-    curvature. A few imagined rows more keep rare buckets from being learned by heart.
+    A bucket's step is its slope over a quarter of its rows, which bounds its share of the log
+    loss's curvature. A few imagined rows more keep rare buckets from being learned by heart.
     """
     error = model.probability(F.col("features")) - F.col("label").cast("double")
     scored = examples.select("features", error.alias("error"))
@@ -51,8 +51,8 @@ def fit_logistic(
 ) -> LogisticModel:
     """Fit rows of ``features`` and a boolean ``label`` by Nesterov's accelerated gradient descent.
 
-    At most ``max_examples`` rows are used, chosen by hash, and stopping after a fixed number of steps
-    regularises. Without any labelled row, every probability is one half.
+    At most ``max_examples`` rows are used, chosen by hash, and stopping after a fixed number of
+    steps regularises. Without any labelled row, every probability is one half.
     """
     usable = labelled.select("features", "label").dropna()
     examples = usable.orderBy(F.xxhash64("features", "label")).limit(max_examples).cache()

@@ -101,7 +101,7 @@ def starter_field() -> SkipChainField:
 
 
 def fit_personal_field(labelled: DataFrame, max_chars: int = MAX_TRAINING_CHARS) -> SkipChainField:
-    """Fit a field to rows of ``text`` and ``spans``, using a sample of about ``max_chars`` in all."""
+    """Fit a field to a sample of about ``max_chars`` from rows of ``text`` and ``spans``."""
     rows = labelled["text", "spans"].dropna()
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 1
     sample = rows.sample(min(1.0, max_chars / chars), seed=0).collect()
@@ -116,14 +116,15 @@ def find_personal_data(
 ) -> DataFrame:
     """For each input row: ``doc_id``, ``text``, ``carry``, its ``spans`` and the ``masked`` text.
 
-    Spans have a ``kind`` and count code points, end exclusive. Those of ``PATTERNS`` are the leftmost
-    non-overlapping matches of each kind that pass their check: address parts up to 255, 14 to 19
-    digits passing Luhn's test, and 10 to 15 digits for a phone. The field adds spans that overlap
-    none of these. Spans are listed by start, and those that start together follow ``PATTERNS``.
+    Spans have a ``kind`` and count code points, end exclusive. Those of ``PATTERNS`` are the
+    leftmost non-overlapping matches of each kind that pass their check: address parts up to 255, 14
+    to 19 digits passing Luhn's test, and 10 to 15 digits for a phone. The field adds spans that
+    overlap none of these. Spans are listed by start, and those that start together follow
+    ``PATTERNS``.
 
-    A null or empty text has no spans and stays as it is; a long one is read whole. Ids play no part,
-    so they may be null or repeated; repeated rows get the same spans. Other columns are ignored, and
-    no rows give no rows.
+    A null or empty text has no spans and stays as it is; a long one is read whole. Ids play no
+    part, so they may be null or repeated; repeated rows get the same spans. Other columns are
+    ignored, and no rows give no rows.
     """
     model = field or starter_field()
 
@@ -132,5 +133,6 @@ def find_personal_data(
             yield chunk.append_column("spans", _spans(chunk["text"], model, confidence))
 
     rows = texts_of(documents, *carry)
-    tagged = rows.mapInArrow(tag, StructType([*rows.schema, StructField("spans", from_arrow_type(_SPANS))]))
+    schema = StructType([*rows.schema, StructField("spans", from_arrow_type(_SPANS))])
+    tagged = rows.mapInArrow(tag, schema)
     return tagged.withColumn("masked", mask_spans(F.col("text"), F.col("spans"), MASK))

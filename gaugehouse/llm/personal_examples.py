@@ -101,7 +101,9 @@ def _example(draw: Random) -> tuple[str, list[Span]]:
         "bystander": lambda: f"{draw.choice(GIVEN_NAMES)} {invented().title()}",
         "surname": lambda: surname,
         "title": lambda: draw.choice(TITLES),
-        "address": lambda: f"{digits('9', '99', '999')} {invented().title()} {draw.choice(streets)}",
+        "address": lambda: (
+            f"{digits('9', '99', '999')} {invented().title()} {draw.choice(streets)}"
+        ),
         "local_phone": lambda: digits("(999) 999-9999", "999-999-9999", "999.999.9999"),
         "national_id": lambda: digits("999-99-9999"),
         "street_word": lambda: draw.choice([str.lower, str.title])(draw.choice(streets)),
@@ -116,7 +118,9 @@ def _example(draw: Random) -> tuple[str, list[Span]]:
         "prose": lambda: words().rstrip(",;") + ".",
     }
     sentences = ["{thing} {prose}", *draw.sample(DECOYS, 2)]
-    sentences += [draw.choice(COMMON_WORDS).title() + draw.choice([" {prose}", "."]), words().upper()]
+    sentences += [
+        draw.choice(COMMON_WORDS).title() + draw.choice([" {prose}", "."]), words().upper()
+    ]
     subjects = ["{place}"] * draw.choice((0, 1, 2, 2, 3, 6)) + ["{thing}"] * 2
     if draw.random() < 0.8:
         sentences += [draw.choice(INTRODUCTIONS), draw.choice(DETAILS)]

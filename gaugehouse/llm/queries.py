@@ -18,8 +18,7 @@ from gaugehouse.llm.personal import find_personal_data
 from gaugehouse.llm.quality import REPETITIVE, TOO_SHORT, judge_quality
 from gaugehouse.llm.secrets import scan_secrets
 from gaugehouse.llm.substrings import remove_repeated_passages
-from gaugehouse.llm.url_examples import starter_examples
-from gaugehouse.llm.urls import fit_url_model, judge_urls
+from gaugehouse.llm.urls import judge_urls
 
 URL_RULES = {
     "net/": "block",
@@ -56,7 +55,9 @@ def _span_report(scanned: DataFrame, kinds: Sequence[str]) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated 35-word windows, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +98,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed, by ``URL_RULES`` or else by a model of the starter examples."""
-    model = fit_url_model(starter_examples(spark))
-    judged = judge_urls(read_table(spark, data_dir, "pages"), model, URL_RULES)
+    """Whether each page is allowed, by ``URL_RULES`` or else by the standard classifier."""
+    judged = judge_urls(read_table(spark, data_dir, "pages"), rules=URL_RULES)
     score = F.round("score", 4).alias("score")
     return judged.select("page_id", "host", "path", "rule", "verdict", score)
 

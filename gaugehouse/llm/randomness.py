@@ -1,7 +1,8 @@
 """A battery of tests of whether a string was drawn at random from its alphabet, as expressions.
 
-Each test gives the logarithm of its p-value under the hypothesis that the characters are independent
-and uniform. Words, identifiers and counters get tiny p-values; generated keys get uniform ones.
+Each test gives the logarithm of its p-value under the hypothesis that the characters are
+independent and uniform. Words, identifiers and counters get tiny p-values; generated keys get
+uniform ones.
 """
 
 import math
@@ -100,7 +101,9 @@ def surprise(token: Column) -> Column:
         size = F.length(alphabet)
         middle, deviation = (size + 1) / 2, F.sqrt((size * size - 1) / 12)
         standard = F.transform(
-            F.split(token, ""), lambda character: (F.instr(alphabet, character) - middle) / deviation
+            F.split(token, ""), lambda character: (
+                F.instr(alphabet, character) - middle
+            ) / deviation
         )
         order = bind(
             bind(standard, _neighbour_products),

@@ -1,10 +1,10 @@
 """Find and mask secrets: known patterns, and any other string that passes for random.
 
 Every long run of key characters goes through the tests of ``randomness``. To dismiss a run as
-ordinary text is a discovery, and a false one leaks a key. The Benjamini-Hochberg procedure therefore
-sets the bar over the whole corpus, separately for each band of lengths: the tests have more power on
-long strings, so each doubling of the length halves the share of false discoveries allowed.
-Everything runs in Spark's own functions, and no text is shuffled.
+ordinary text is a discovery, and a false one leaks a key. The Benjamini-Hochberg procedure
+therefore sets the bar over the whole corpus, separately for each band of lengths: the tests have
+more power on long strings, so each doubling of the length halves the share of false discoveries
+allowed. Everything runs in Spark's own functions, and no text is shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -64,7 +64,7 @@ def fit_cutoffs(documents: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dic
 
 
 def secret_spans(text: Column, cutoffs: Mapping[int, int]) -> Column:
-    """The ``kind``, ``start`` and ``end`` of a text's secrets, by start and then as in ``KINDS``."""
+    """The ``kind``, ``start`` and ``end`` of a text's secrets, by start and then by kind."""
     bars = constant([cutoffs.get(band, _TOP_GRADE + 1) for band in range(32)], "array<long>")
     conditions = {
         "assign": lambda hit: (
@@ -85,7 +85,9 @@ def secret_spans(text: Column, cutoffs: Mapping[int, int]) -> Column:
     names = constant(KINDS, "array<string>")
     return F.transform(
         F.sort_array(F.concat(*map(of_kind, KINDS))),
-        lambda hit: F.struct(names[hit[1]].alias("kind"), hit[0].alias("start"), hit[2].alias("end")),
+        lambda hit: F.struct(
+            names[hit[1]].alias("kind"), hit[0].alias("start"), hit[2].alias("end")
+        ),
     )
 
 
@@ -99,9 +101,9 @@ def scan_secrets(
     characters; ``random`` is any other run that the tests do not dismiss. Kinds may overlap, and
     those that start together follow ``KINDS``.
 
-    A null or empty text has no spans and stays as it is; a long one is read whole. Ids play no part,
-    so they may be null or repeated; repeated rows get the same spans. Other columns are ignored, and
-    no rows give no rows.
+    A null or empty text has no spans and stays as it is; a long one is read whole. Ids play no
+    part, so they may be null or repeated; repeated rows get the same spans. Other columns are
+    ignored, and no rows give no rows.
     """
     spans = secret_spans(F.col("text"), fit_cutoffs(documents, rate))
     scanned = texts_of(documents, *carry).withColumn("spans", spans)

@@ -62,7 +62,9 @@ def _tally(shard: pa.Table, width: int, exchange: Exchange) -> pa.Table:
     shingles, _ = _shingle_sets(shard, width)
     counters, counts = np.unique(_counters(shingles, exchange.buckets), return_counts=True)
     sender = shard["shard"][0].as_py()
-    tallies = records_of(_TALLY, counter=counters, documents=counts, shard=sender, to=counters >> 32)
+    tallies = records_of(
+        _TALLY, counter=counters, documents=counts, shard=sender, to=counters >> 32
+    )
     return exchange.send(tallies, sender)
 
 
@@ -113,8 +115,8 @@ def _profile(
 def profile_documents(rows: DataFrame, width: int, least: Fraction, fragments: int) -> DataFrame:
     """``row_key``, ``doc_id``, ``n_shingles`` and ``set`` for each keyed document.
 
-    ``set`` is null if too many of the n-grams occur nowhere else to reach a similarity of ``least``.
-    Otherwise it holds:
+    ``set`` is null if too many of the n-grams occur nowhere else to reach a similarity of
+    ``least``. Otherwise it holds:
 
     - ``fingerprint``, which equal sets share;
     - ``n_unique``, the number of n-grams known to occur nowhere else;

@@ -1,4 +1,4 @@
-"""What the exact corpus-wide jobs return, stated plainly in DuckDB SQL as the tests' second opinion."""
+"""What the exact corpus-wide jobs return, stated plainly in DuckDB SQL."""
 
 WORDS_OUTSIDE_REPEATS = r"""
 WITH split AS (

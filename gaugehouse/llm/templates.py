@@ -38,7 +38,8 @@ OPENERS = """
 
 def tokens_of(text: Column) -> Column:
     """The words, numbers and unit signs of a text, without its punctuation; none if it is null."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), 0)
+    as_capitals_spell_it = F.replace(F.coalesce(text, F.lit("")), F.lit("ß"), F.lit("ss"))
+    return F.regexp_extract_all(as_capitals_spell_it, F.lit(TOKEN), 0)
 
 
 def values_of(tokens: Column) -> Column:

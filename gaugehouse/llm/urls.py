@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.llm.expressions import constant
 from gaugehouse.llm.logistic import MAX_EXAMPLES, LogisticModel, fit_logistic
+from gaugehouse.llm.url_examples import starter_examples
 
 BUCKETS = 1 << 14
 GRAM_LENGTHS = (3, 4, 5)
@@ -20,7 +21,7 @@ _ADDRESS = "://([^/?#]*)([^?#]*)"
 
 
 def host_of(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A to Z lower-cased; or nothing."""
+    """What follows the first ``://``, if any, up to ``/``, ``?`` or ``#``; A to Z lower-cased."""
     host = F.regexp_extract(F.coalesce(url, F.lit("")), _ADDRESS, 1)
     return F.translate(host, ascii_uppercase, ascii_lowercase)
 
@@ -45,7 +46,7 @@ def url_features(url: Column, buckets: int = BUCKETS) -> Column:
 def fit_url_model(
     labelled: DataFrame, buckets: int = BUCKETS, max_examples: int = MAX_EXAMPLES
 ) -> LogisticModel:
-    """Learn from at most ``max_examples`` rows of ``url`` and ``blocked``; rows with a null are skipped."""
+    """Learn from at most ``max_examples`` rows that have both a ``url`` and ``blocked``."""
     features = url_features(F.col("url"), buckets).alias("features")
     rows = labelled["url", "blocked"].dropna().select(features, F.col("blocked").alias("label"))
     return fit_logistic(rows, buckets, max_examples=max_examples)
@@ -70,20 +71,22 @@ def _fitting_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Colum
 
 def judge_urls(
     pages: DataFrame,
-    model: LogisticModel,
+    model: LogisticModel | None = None,
     rules: Mapping[str, str] | None = None,
     threshold: float = 0.5,
 ) -> DataFrame:
     """``page_id``, ``url``, ``host``, ``path``, ``rule``, ``score`` and ``verdict`` for each row.
 
     ``rules`` maps names such as ``example.net/en/`` to ``allow`` or ``block``. A rule fits its host
-    and all subdomains if the path starts with its own. The longest that fits decides, and of equally
-    long ones that with the longer host. Without one, a ``score`` above the threshold blocks.
+    and all subdomains if the path starts with its own. The longest that fits decides, and of
+    equally long ones that with the longer host. Without one, a ``score`` above the threshold
+    blocks. The model defaults to one fitted to the table of ``url_examples``.
 
     A null URL, or one without ``://``, has an empty host and path and is scored as such; a long one
     is read whole. Ids play no part, so they may be null or repeated; repeated rows get the same
     verdict. Other columns are ignored, and no rows give no rows.
     """
+    model = model or fit_url_model(starter_examples(pages.sparkSession))
     url = F.col("url").cast("string")
     split = pages.select("page_id", url, host_of(url).alias("host"), path_of(url).alias("path"))
     judged = split.withColumns(

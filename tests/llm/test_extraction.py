@@ -12,6 +12,8 @@ from gaugehouse.llm.extraction import extract_main_text
 from gaugehouse.session import literal_frame
 from tests.llm.support import prose, with_clashes
 
+PLAIN_TAGS = "<p> </p> <div> </div> <li> <td> <b> </b> <br> <hr> </x>".split()
+
 
 def blocks_of(html: str) -> list[str]:
     return [text for _, text, *_ in read_page(html)[1]]
@@ -25,8 +27,14 @@ def extracted(spark, rows: list) -> Counter:
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
-        ("<p><b>one<br>two<br><P>a &amp;amp;\n\t b &lt;i&gt; &#233;", ["one two", "a &amp; b <i> é"]),
-        ('<title>t</title><script>x="</p>"</script><!-- <p>c -->1 < 2<style>p{}</style>', ["1 < 2"]),
+        (
+            "<p><b>one<br>two<br><P>a &amp;amp;\n\t b &lt;i&gt; &#233;",
+            ["one two", "a &amp; b <i> é"],
+        ),
+        (
+            '<title>t</title><script>x="</p>"</script><!-- <p>c -->1 < 2<style>p{}</style>',
+            ["1 < 2"],
+        ),
         ('<p title="a>b">un<i>broken</i></div></p>tail', ["unbroken", "tail"]),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", list("abcde")),
         ("<header>h</header><nav>n</nav>text<aside>s</aside><form>f</form><footer>f", ["text"]),
@@ -45,7 +53,7 @@ def test_blocks_of_one_page(html, blocks):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <b> </b> <br> <hr> </x> word".split())))
+@given(st.lists(st.sampled_from([*PLAIN_TAGS, "word"])))
 def test_no_arrangement_of_plain_tags_loses_text(pieces):
     html = "".join(pieces)
     outline, blocks = read_page(html)
@@ -84,6 +92,8 @@ def test_a_wrapper_removes_template_that_no_markup_declares(spark, request, larg
 def test_odd_rows_and_copies_keep_their_text(spark):
     long = [prose(seed, 20) for seed in range(10_000)]
     texts = {None: "", "": "", "<p>same": "same", "<p>" + "<p>".join(long): "\n\n".join(long)}
-    rows = [(1, url, html) for html in texts for url in (None, "no host", f"a://{len(html or '')}/")]
+    rows = [
+        (1, url, html) for html in texts for url in (None, "no host", f"a://{len(html or '')}/")
+    ]
     rows += [(None, f"a://copies/{n % 4}", "<p>same") for n in range(8)]
     assert extracted(spark, rows) == Counter((*row[:2], texts[row[2]]) for row in rows)

@@ -29,7 +29,9 @@ def families(seed: int) -> list[str]:
 
 def all_links(sets: list[set], similarity: float) -> dict[tuple[int, int], float]:
     filled = [(at, own) for at, own in enumerate(sets) if own]
-    shares = {(a, b): Fraction(len(x & y), len(x | y)) for (a, x), (b, y) in combinations(filled, 2)}
+    shares = {
+        (a, b): Fraction(len(x & y), len(x | y)) for (a, x), (b, y) in combinations(filled, 2)
+    }
     return {pair: float(s) for pair, s in shares.items() if s >= Fraction(str(similarity))}
 
 
@@ -42,7 +44,9 @@ def brute_force(rows: list, width: int, similarity: float) -> Counter:
     for (doc_id, _), group in zip(rows, groups, strict=True):
         ids[group] += [] if doc_id is None else [doc_id]
     described = zip(rows, sets, groups, strict=True)
-    return Counter((row[0], len(own), min(ids[group], default=None)) for row, own, group in described)
+    return Counter(
+        (row[0], len(own), min(ids[group], default=None)) for row, own, group in described
+    )
 
 
 @pytest.mark.parametrize(("width", "similarity", "fragments"), [(3, 0.9, 8), (5, 0.8, 3)])

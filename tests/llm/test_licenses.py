@@ -36,7 +36,11 @@ NOTICES = [
     (GNU.format("Affero ", 3), ["AGPL-3.0-or-later"], "copyleft"),
     ("Licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft"),
     ("Distributed under GPLv2", ["GPL-2.0-only"], "copyleft"),
-    ("It is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
+    (
+        "It is subject to the terms of the Mozilla Public License, v. 2.0.",
+        ["MPL-2.0"],
+        "weak_copyleft",
+    ),
     ("int x;\n// SPDX-License-Identifier: MIT OR Apache-2.0", ["MIT", "Apache-2.0"], "permissive"),
     ("RELEASED  UNDER THE\nMIT LICENCE!!", ["MIT"], "permissive"),
     ("Photo: CC BY-NC-SA 3.0", ["CC-BY-NC-SA-3.0"], "non_commercial"),

@@ -58,7 +58,9 @@ def test_pieces_fill_the_sequences_without_gaps_and_rebuild_every_document(spark
     assert documents == [(doc_id, len(ids), ids) for doc_id, ids in expected]
 
 
-@pytest.mark.parametrize(("letters", "tail"), [(4, [257, 257, 257, 0]), (3, [257, 257, 0, *[9] * 5])])
+@pytest.mark.parametrize(
+    ("letters", "tail"), [(4, [257, 257, 257, 0]), (3, [257, 257, 0, *[9] * 5])]
+)
 def test_a_short_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, letters, tail):
     documents = corpus(spark, numbered(" a" * 6, " a" * letters))
     sequences = assemble_sequences(pack_documents(documents, sequence_tokens=8), 8, pad_id=9)

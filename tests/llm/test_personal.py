@@ -44,10 +44,14 @@ def plain_spans(text: str | None) -> tuple:
 
 def test_pattern_spans_equal_plain_python(spark):
     draw = Random(8)
-    pieces = ["4111 1111 1111 1111", "+1 (555) 010-", "10.0.", "255", "256.", "0007", "a@b.c", "_d@"]
+    pieces = [
+        "4111 1111 1111 1111", "+1 (555) 010-", "10.0.", "255", "256.", "0007", "a@b.c", "_d@"
+    ]
     pieces += [*" .-+1é𝒳\n", "e.f", "0000000"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(14))) for _ in range(2000)]
-    rows = [*numbered(*ODD_TEXTS, *texts, f"{prose(0, 100_000)} a@b.c"), (None, "1.2.3.4"), (3, "one")]
+    rows = [
+        *numbered(*ODD_TEXTS, *texts, f"{prose(0, 100_000)} a@b.c"), (None, "1.2.3.4"), (3, "one")
+    ]
     found = Counter(
         (row.doc_id, tuple(tuple(span) for span in row.spans if span.kind in PLAIN_PATTERNS))
         for row in find_personal_data(corpus(spark, rows)).collect()
@@ -70,7 +74,9 @@ def test_a_skip_edge_carries_a_name_to_its_distant_mention(spark):
     assert by_id(find_personal_data(documents, chain_only), "masked")[0].endswith("Varelo for it.")
 
 
-@pytest.mark.parametrize(("text", "tolerance"), [("Ana to be Bob is", 1e-4), ("Ana to be ANA's is", 0.02)])
+@pytest.mark.parametrize(
+    ("text", "tolerance"), [("Ana to be Bob is", 1e-4), ("Ana to be ANA's is", 0.02)]
+)
 def test_beliefs_are_exact_on_a_chain_and_close_on_a_loop(text, tolerance):
     draw, known = np.random.default_rng(0), starter_field().known
     emissions = [draw.normal(0, 0.3, (5, 3, len(seen) + 2)).astype(np.float32) for seen in known]
@@ -81,7 +87,9 @@ def test_beliefs_are_exact_on_a_chain_and_close_on_a_loop(text, tolerance):
     assert len(graph.earlier) == ("ANA" in text)
     evidence, exact = field._evidence(graph), np.zeros((3, 6))
     for tags in map(np.array, product(range(3), repeat=6)):
-        edges = chain[tags[:4], tags[1:5]].sum() + skip[tags[graph.earlier], tags[graph.later]].sum()
+        edges = chain[tags[:4], tags[1:5]].sum() + skip[
+            tags[graph.earlier], tags[graph.later]
+        ].sum()
         exact[tags, range(6)] += evidence[tags, range(6)].prod() * np.exp(edges)
     assert np.abs(field.propagate(graph)[0] - exact / exact.sum(axis=0)).max() < tolerance
 
@@ -99,4 +107,6 @@ def test_a_field_fitted_to_a_table_is_accurate_on_held_out_texts(spark):
 
 def test_prose_without_people_is_left_alone(spark, medium_data):
     spans = by_id(find_personal_data(read_table(spark, medium_data, "documents")), "spans")
-    assert sum(any(span.kind not in PLAIN_PATTERNS for span in own) for own in spans) < len(spans) / 100
+    assert sum(
+        any(span.kind not in PLAIN_PATTERNS for span in own) for own in spans
+    ) < len(spans) / 100

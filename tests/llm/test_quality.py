@@ -7,7 +7,14 @@ from random import Random
 import pyarrow as pa
 
 from gaugehouse.llm import quality
-from gaugehouse.llm.quality import RULES, Measures, Rule, judge_quality, order_by_yield, plan_cascade
+from gaugehouse.llm.quality import (
+    RULES,
+    Measures,
+    Rule,
+    judge_quality,
+    order_by_yield,
+    plan_cascade,
+)
 from gaugehouse.llm.queries import read_table
 from tests.llm.support import ODD_TEXTS, by_id, corpus, numbered, prose, words_of
 

@@ -13,7 +13,9 @@ from gaugehouse.llm import randomness
 from gaugehouse.llm.secrets import MASK, fit_cutoffs, scan_secrets
 from tests.llm.support import ODD_TEXTS, assert_native, by_id, corpus, numbered, prose
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 ORDINARY = [
     "internationalization",
     "Donaudampfschifffahrtsgesellschaft",
@@ -37,9 +39,12 @@ def plain_spans(text: str | None) -> tuple:
 
 def test_pattern_spans_equal_plain_python(spark):
     draw = Random(4)
-    pieces = "token= Api_Key': PASSWD: ſecret= toKen= AKIA QRSTUVWX 0a1b2c3d4e5f abc 𝒳 é \" =".split()
-    texts = ["".join(draw.choices([*pieces, " ", "\n"], k=draw.randrange(25))) for _ in range(500)]
-    rows = numbered(*ODD_TEXTS, "token=token:abcdefg", *texts, f"é{prose(0, 30)} secret=123456 " * 3000)
+    pieces = "token= Api_Key': PASSWD: ſecret= toKen= AKIA QRSTUVWX 0a1b2c3d4e5f abc 𝒳 é".split()
+    pieces += '"= \n'
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(500)]
+    rows = numbered(
+        *ODD_TEXTS, "token=token:abcdefg", *texts, f"é{prose(0, 30)} secret=123456 " * 3000
+    )
     rows += [(None, "token=abcdef"), rows[30]]
     scanned = scan_secrets(corpus(spark, rows))
     found = Counter(
@@ -53,7 +58,9 @@ def test_pattern_spans_equal_plain_python(spark):
 def test_random_strings_are_found_and_ordinary_ones_are_not(spark):
     draw = Random(5)
     alphabets = [randomness.ENCODINGS[name][0] for name in ("base32", "base36", "base62", "base64")]
-    keys = ["".join(draw.choices(a, k=n)) for a in alphabets for n in (20, 32, 64) for _ in range(25)]
+    keys = [
+        "".join(draw.choices(a, k=n)) for a in alphabets for n in (20, 32, 64) for _ in range(25)
+    ]
     texts = [f"see {token} here" for token in (*ORDINARY, *keys)]
     masked = by_id(scan_secrets(corpus(spark, numbered(*texts))), "masked")
     assert masked[: len(ORDINARY)] == texts[: len(ORDINARY)]
@@ -63,7 +70,9 @@ def test_random_strings_are_found_and_ordinary_ones_are_not(spark):
 def test_cutoffs_are_those_of_benjamini_and_hochberg(spark):
     draw = Random(6)
     weights = [[1 + lean * (at < 4) for at in range(16)] for lean in range(12)]
-    tokens = ["".join(draw.choices("0123456789abcdef", w, k=n)) for w in weights * 9 for n in (22, 50)]
+    tokens = [
+        "".join(draw.choices("0123456789abcdef", w, k=n)) for w in weights * 9 for n in (22, 50)
+    ]
     documents = corpus(spark, numbered(*tokens))
     surprises = by_id(documents.withColumn("x", randomness.surprise(F.col("text"))), "x")
     expected = {}

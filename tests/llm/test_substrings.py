@@ -39,7 +39,9 @@ def test_equals_brute_force(spark, monkeypatch, width, odd_ids, fan_out):
         *(" ".join(draw.choices("abc", k=draw.randrange(90))) for _ in range(60)),
     )
     if odd_ids:
-        rows += [(None, prose(5, 40)), (None, passage), (7, prose(6, 40)), *[(-1, prose(7, 40))] * 2]
+        rows += [
+            (None, prose(5, 40)), (None, passage), (7, prose(6, 40)), *[(-1, prose(7, 40))] * 2
+        ]
     cleaned = remove_repeated_passages(corpus(spark, rows), width, bytes_per_bucket=9_000)
     assert Counter(map(tuple, cleaned.drop("removed").collect())) == brute_force(rows, width)
 

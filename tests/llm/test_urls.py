@@ -20,7 +20,9 @@ def pages(spark, *rows):
 def test_urls_are_split_and_the_longest_rule_wins(spark):
     long_path = "/de/" + "é" * 100_000
     cases = {
-        "http://A.Example.NET/en/x?q=/de/#y": ("a.example.net", "/en/x", "example.net/en/", "allow"),
+        "http://A.Example.NET/en/x?q=/de/#y": (
+            "a.example.net", "/en/x", "example.net/en/", "allow"
+        ),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
         "http://net/": ("net", "/", "net/", "block"),
@@ -48,7 +50,9 @@ def test_a_rule_overrides_the_model(spark):
 
 
 def test_the_model_is_accurate_on_held_out_addresses(spark):
-    unlabelled = literal_frame(spark, [(None, True), ("a://b", None)], "url string, blocked boolean")
+    unlabelled = literal_frame(
+        spark, [(None, True), ("a://b", None)], "url string, blocked boolean"
+    )
     model = fit_url_model(starter_examples(spark).union(unlabelled))
     held_out = starter_examples(spark, seed=1).withColumn("page_id", F.col("blocked").cast("long"))
     verdicts = judge_urls(held_out, model).select("page_id", "verdict").collect()
