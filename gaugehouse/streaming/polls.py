@@ -61,7 +61,7 @@ class FirstOffers(StreamJob):
         folder: str,
         catalog: DataFrame,
         policy: Policy = DEFAULT_POLICY,
-        largest_trigger: int = 0,
+        largest_trigger: int = 50_000_000,
     ):
         super().__init__(spark, folder, policy)
         self.catalog = catalog

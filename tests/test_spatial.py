@@ -63,12 +63,13 @@ def test_a_deep_search_without_broadcasts(spark, network, nothing_is_small):
     assert_matches_sql(found, "nearest_active_station", network)
 
 
-def test_long_chains_of_scattered_ids_span_many_batches(spark):
+def test_long_chains_of_scattered_ids_span_many_tasks(spark):
     links = spark.range(60_000).where("id % 20000 != 19999")
     edges = links.select(F.xxhash64("id").alias("a"), F.xxhash64(F.col("id") + 1).alias("b"))
     chain = spark.range(60_000).select(
         F.xxhash64("id").alias("node"), F.expr("id DIV 20000 AS chain")
     )
-    found = connected_components(edges).join(chain, "node").groupBy("component")
+    components = connected_components(edges, edges_per_task=10_000)
+    found = components.join(chain, "node").groupBy("component")
     sizes = found.agg(F.count("*"), F.count_distinct("chain")).drop("component")
     assert rows_of(sizes) == [(20_000, 1)] * 3
