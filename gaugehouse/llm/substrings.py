@@ -1,9 +1,9 @@
 """Remove passages that occur more than once anywhere in a corpus.
 
 Every window of a fixed number of words gets two Rabin-Karp hashes. One picks the bucket in which
-the window is counted and the other stands for it there. Buckets keep their size as the corpus grows,
-so the chance of taking a window for another stays near 1e-13 at any scale. The repeated windows go
-back to their documents and merge into maximal intervals.
+the window is counted and the other stands for it there. Buckets keep their size as the corpus
+grows, so the chance of taking a window for another stays near 1e-13 at any scale. The repeated
+windows go back to their documents and merge into maximal intervals.
 """
 
 from collections.abc import Iterator
@@ -114,12 +114,13 @@ def remove_repeated_passages(
 
     Every occurrence goes, also within one document, and windows are judged on the input. The result
     has a row for each input row: ``doc_id``, ``text`` (the kept words, joined by one space),
-    ``n_words``, ``n_removed`` and ``removed``, the maximal intervals of word positions, end exclusive.
+    ``n_words``, ``n_removed`` and ``removed``, the maximal intervals of word positions, end
+    exclusive.
 
     A null or blank text has no words and comes back empty; a text shorter than a window loses
     nothing; a long one is read whole. Every row is a document of its own, whether its ``doc_id`` is
-    null or repeated, so repeated rows remove each other. Other columns are ignored, and no rows give
-    no rows. ``bytes_per_bucket`` sizes the tasks and has no bearing on the result.
+    null or repeated, so repeated rows remove each other. Other columns are ignored, and no rows
+    give no rows. ``bytes_per_bucket`` sizes the tasks and has no bearing on the result.
     """
     if width < 1:
         raise ValueError("A window needs at least one word")
@@ -128,4 +129,5 @@ def remove_repeated_passages(
     with workspace(rows.sparkSession, "intervals") as keep:
         intervals = keep(_removal_intervals(rows, width, exchange))
     schema = f"doc_id long, text string, n_words long, n_removed long, removed {_INTERVALS}"
-    return rows.join(intervals, "row_key", "left").mapInArrow(_cut_out, schema)
+    # The intervals grow with the corpus, so they are never broadcast, however well they compress.
+    return rows.join(intervals.hint("shuffle_hash"), "row_key", "left").mapInArrow(_cut_out, schema)
