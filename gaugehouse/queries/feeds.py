@@ -72,7 +72,8 @@ def ingest_responses(
     landed = read_responses(spark, landing_zone(spark, data_dir, feed_list), expected)
     ingested = ingest(landed, expected)
     stations, readings = ingested.stations_and_readings()
-    reports = {table.name: rows.select(table.columns) for table, rows in ingested.reports().items()}
+    evidence = ingested.reports(judged_at=F.now())
+    reports = {table.name: rows.select(table.columns) for table, rows in evidence.items()}
     folder = output_folder(spark, output)
     stations, readings, *_ = save(folder, stations=stations, readings=readings, **reports)
     report_verdicts(ingested.verdicts)
