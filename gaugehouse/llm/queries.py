@@ -93,6 +93,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, whether those alone reject it, and the cascade's verdict."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = judge_quality(read_table(spark, data_dir, "documents"), report=measures)
+    # A rule reads its measures by name, so it applies to their reported columns as well.
     base_failed = TOO_SHORT.rejects(judged) | REPETITIVE.rejects(judged)
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
 

@@ -128,6 +128,7 @@ def profile_documents(rows: DataFrame, width: int, least: Fraction, fragments: i
     shard = F.pmod(F.xxhash64("row_key"), F.lit(shards))
 
     def sharded() -> DataFrame:
+        """Under new aliases each time, which Spark needs to group a frame with its own result."""
         columns = (F.col(name).alias(name) for name in ("row_key", "doc_id", "text"))
         return rows.select(shard.alias("shard"), *columns)
 
