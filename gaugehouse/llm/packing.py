@@ -13,10 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.corpus import texts_of, workspace
+from gaugehouse.llm.expressions import bind
 from gaugehouse.llm.tokens import ID_TYPE, Encoder
 from gaugehouse.llm.words import chunks, list_array, offsets_of
 from gaugehouse.session import literal_frame
@@ -29,13 +30,17 @@ _CHUNK_BYTES = 4 << 20
 
 def _tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     spark = documents.sparkSession
-    definition = spark.sparkContext.broadcast(Location(spark, tokenizer_path).read_text())
+    # A worker unpacks a broadcast once, so the encoder kept in it serves all that worker's tasks.
+    shared = spark.sparkContext.broadcast(
+        {"definition": Location(spark, tokenizer_path).read_text()}
+    )
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before = None, 0
+        before = 0
         for chunk in chunks(batches, _CHUNK_BYTES):
-            encoder = encoder or Encoder(definition.value)
-            ids = encoder.encode(chunk["text"], end_id)
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = Encoder(shared.value["definition"])
+            ids = shared.value["encoder"].encode(chunk["text"], end_id)
             counts = pc.binary_length(ids).to_numpy().astype(np.int64) // ID_TYPE.itemsize
             offsets = before + offsets_of(counts)
             before = offsets[-1]
@@ -68,11 +73,11 @@ def pack_documents(
     A document is its token ids followed by ``end_id``; they follow each other in the input's order.
     Each piece is a boundary record: ``doc_id``, ``start`` in the document, ``length``,
     ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence, and ``ids`` as little-endian 32-bit
-    integers. Only the last sequence can be short. The tokenizer defaults to ``TOKENIZER_FILE`` in the
-    folder that the environment names in ``TOKENIZER_DIR``.
+    integers. Only the last sequence can be short. The tokenizer defaults to ``TOKENIZER_FILE`` in
+    the folder that the environment names in ``TOKENIZER_DIR``.
 
-    A null or empty text is just ``end_id``, and a long one spans as many sequences as it needs. Rows
-    with a null or repeated ``doc_id`` are packed like any other, each in its own place. Other
+    A null or empty text is just ``end_id``, and a long one spans as many sequences as it needs.
+    Rows with a null or repeated ``doc_id`` are packed like any other, each in its own place. Other
     columns are ignored, and no rows give no pieces.
     """
     if sequence_tokens < 1:
@@ -80,21 +85,25 @@ def pack_documents(
     if tokenizer_path is None:
         tokenizer_path = f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{TOKENIZER_FILE}"
     placed = _with_positions(_tokenize(documents, tokenizer_path, end_id))
-    first = F.expr(f"position div {sequence_tokens}")
-    last = F.expr(f"(position + doc_tokens - 1) div {sequence_tokens}")
-    position, opens = F.col("position"), F.col("sequence_id") * sequence_tokens
-    begin = F.greatest(position, opens)
-    length = F.least(position + F.col("doc_tokens"), opens + sequence_tokens) - begin
-    start, width = begin - position, ID_TYPE.itemsize
-    return placed.withColumn("sequence_id", F.explode(F.sequence(first, last))).select(
-        "doc_id",
-        start.alias("start"),
-        length.alias("length"),
-        "doc_tokens",
-        "sequence_id",
-        (begin - opens).alias("offset"),
-        F.substring("ids", start * width + 1, length * width).alias("ids"),
-    )
+    position, doc_tokens, width = F.col("position"), F.col("doc_tokens"), ID_TYPE.itemsize
+
+    def piece(ids: Column, sequence_id: Column) -> Column:
+        opens = sequence_id * sequence_tokens
+        start = F.greatest(opens - position, F.lit(0))
+        length = F.least(opens + sequence_tokens - position, doc_tokens) - start
+        return F.struct(
+            start.alias("start"),
+            length.alias("length"),
+            doc_tokens,
+            sequence_id.alias("sequence_id"),
+            (position + start - opens).alias("offset"),
+            F.substring(ids, start * width + 1, length * width).alias("ids"),
+        )
+
+    ends = (position, position + doc_tokens - 1)
+    spanned = F.sequence(*(F.call_function("div", end, F.lit(sequence_tokens)) for end in ends))
+    pieces = bind(F.col("ids"), lambda ids: F.transform(spanned, lambda at: piece(ids, at)))
+    return placed.select("doc_id", F.inline(pieces))
 
 
 def assemble_sequences(

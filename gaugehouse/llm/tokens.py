@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from gaugehouse.llm.words import as_bytes, binary_array, buffers_of, offsets_of
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED = 600_000
+MAX_REMEMBERED_BYTES = 64 << 20
 FRAGMENTS_PER_CALL = 250
 
 
@@ -21,7 +21,7 @@ def _byte_mask(characters: str) -> np.ndarray:
 
 _BLANK = _byte_mask(" \n")
 _ALPHANUMERIC = _byte_mask(string.ascii_letters + string.digits)
-_PUNCTUATION = _byte_mask(".,;:!?")
+_PUNCTUATION = _byte_mask(".,;:!?#$%&*")
 # The last two bytes of each white-space character beyond ASCII.
 _WIDE_SPACES = [
     int.from_bytes(chr(point).encode()[-2:])
@@ -50,13 +50,15 @@ def _splits_at_words(definition: dict) -> bool:
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """A mask of the bytes that surely start a token, with one more place for the end.
 
-    They are a blank after anything but white space, and punctuation after a letter or digit.
+    They are a blank after anything but white space, a letter or digit after such a line break, and
+    punctuation after a letter or digit.
     """
     cuts = np.zeros(len(data) + 1, bool)
-    before, here = data[:-1], data[1:]
-    cuts[1:-1] = _BLANK[here] & (before > 0x20) | _PUNCTUATION[here] & _ALPHANUMERIC[before]
+    before, here, alphanumeric = data[:-1], data[1:], _ALPHANUMERIC[data]
+    cuts[1:-1] = _BLANK[here] & (before > 0x20) | _PUNCTUATION[here] & alphanumeric[:-1]
     wide = np.flatnonzero(cuts[1:-1] & (before > 0x7F)) + 1
     cuts[wide] = ~np.isin(data[wide - 2].astype(int) << 8 | data[wide - 1], _WIDE_SPACES)
+    cuts[1:-1] |= cuts[:-2] & (before == ord("\n")) & alphanumeric[1:]
     return cuts
 
 
@@ -71,7 +73,10 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _splits_at_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._fragments = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """Each text's ids and then ``end_id``, as bytes of ``ID_TYPE``. A null text is empty."""
@@ -91,20 +96,26 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         fragments = binary_array(cuts, data).dictionary_encode()
-        distinct = as_bytes(fragments.dictionary)
-        self._learn(distinct)
-        known = pa.array([self._known[fragment] for fragment in distinct], pa.large_binary())
-        id_bounds, ids = buffers_of(known.take(fragments.indices))
+        id_bounds, ids = buffers_of(self._ids_of(fragments.dictionary).take(fragments.indices))
         return binary_array(id_bounds[np.searchsorted(cuts, bounds)], ids)
 
-    def _learn(self, fragments: list[bytes]) -> None:
-        if len(self._known) > MAX_REMEMBERED:
-            self._known.clear()
-        new = [fragment for fragment in fragments if fragment not in self._known]
-        for first in range(0, len(new), FRAGMENTS_PER_CALL):
-            asked = new[first : first + FRAGMENTS_PER_CALL]
-            words = [fragment.decode(errors="replace") for fragment in asked]
-            found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(found.word_ids, minlength=len(asked)) * ID_TYPE.itemsize
-            ids = binary_array(offsets_of(sizes), np.array(found.ids, ID_TYPE))
-            self._known.update(zip(asked, as_bytes(ids), strict=True))
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        if self._fragments.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget()
+        wanted = pc.index_in(self._fragments, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._fragments) + np.arange(len(new))
+        calls = (
+            new.slice(first, FRAGMENTS_PER_CALL) for first in range(0, len(new), FRAGMENTS_PER_CALL)
+        )
+        self._ids = pa.concat_arrays([self._ids, *map(self._ask, calls)])
+        self._fragments = pa.concat_arrays([self._fragments, new])
+        return self._ids.take(places)
+
+    def _ask(self, fragments: pa.Array) -> pa.Array:
+        words = [fragment.decode(errors="replace") for fragment in as_bytes(fragments)]
+        found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(found.word_ids, minlength=len(words)) * ID_TYPE.itemsize
+        return binary_array(offsets_of(sizes), np.array(found.ids, ID_TYPE))
