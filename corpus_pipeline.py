@@ -5,16 +5,19 @@ last return the columns of ``documents`` and ignore any others. ``lang``, ``sour
 pass through unread and may be null; a stage without rows returns none.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.corpus import workspace
 from gaugehouse.llm.decontamination import drop_contaminated
 from gaugehouse.llm.jaccard import drop_near_duplicates
-from gaugehouse.llm.packing import pack_documents
-from gaugehouse.llm.quality import judge_quality
-from gaugehouse.llm.queries import piece_report, read_table
+from gaugehouse.llm.packing import assemble_sequences, pack_documents
+from gaugehouse.llm.quality import judge_quality, plan_cascade
+from gaugehouse.llm.queries import piece_report, read_table, rules_for
 from gaugehouse.llm.secrets import scan_secrets
+from gaugehouse.session import build_session
 from gaugehouse.sources.scratch import materialize
 
 DETAILS = ("lang", "source", "n_chars")
@@ -22,11 +25,12 @@ COLUMNS = ("doc_id", "text", *DETAILS)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass every quality rule.
+    """Keep the documents that pass every quality rule, also one learned from the folder's labels.
 
     Null and empty texts are too short and go; repeated rows share their fate.
     """
-    return judge_quality(docs, carry=("text", *DETAILS)).where("kept").select(*COLUMNS)
+    cascade = plan_cascade(docs, rules_for(spark, sf_dir))
+    return judge_quality(docs, cascade, carry=("text", *DETAILS)).where("kept").select(*COLUMNS)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,3 +84,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in cleaning:
             docs = materialize(stage(spark, docs, sf_dir), name)
         return keep(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the training sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.data)).write.parquet(args.output)

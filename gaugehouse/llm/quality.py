@@ -9,6 +9,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +78,15 @@ class Measures:
         pattern = rf"(?i)^[[:punct:]]*({'|'.join(ABUSIVE_WORDS)})[[:punct:]]*$"
         return self._summed(pc.match_substring_regex, pattern)
 
+    def uses_of(self, lexicon: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words that a lower-case lexicon lists, and how many different ones."""
+        distinct, codes = self._words.vocabulary
+        bare = pc.utf8_lower(pc.ascii_trim(distinct, punctuation))
+        entries = pc.index_in(bare, lexicon).fill_null(-1).to_numpy()[codes]
+        listed = entries >= 0
+        different = np.unique(self._words.owners[listed] << 32 | entries[listed])
+        return self._words.totals(listed), np.bincount(different >> 32, minlength=len(self.n_words))
+
     @cached_property
     def n_echo_words(self) -> np.ndarray:
         """Words equal to the one before."""
@@ -141,6 +151,17 @@ RULES = (
 )
 
 
+def lexicon_rule(name: str, words: Sequence[str]) -> Rule:
+    """Reject texts in which over one word in 200 is listed, with two different ones at least."""
+    lexicon = pa.array(sorted({word.lower() for word in words}), pa.large_string())
+
+    def rejects(measures: Measures) -> np.ndarray:
+        listed, different = measures.uses_of(lexicon)
+        return (different > 1) & (200 * listed > measures.n_words)
+
+    return Rule(name, rejects)
+
+
 def order_by_yield(costs: Sequence[float], outcomes: Mapping[tuple[bool, ...], int]) -> list[int]:
     """Order rules by rejections per cost, counting only documents that no earlier rule rejects.
 

@@ -12,13 +12,23 @@ from pyspark.sql import functions as F
 from gaugehouse.llm.decontamination import flag_contamination
 from gaugehouse.llm.extraction import extract_main_text
 from gaugehouse.llm.jaccard import group_near_duplicates
+from gaugehouse.llm.lexicon import learn_abusive_words
 from gaugehouse.llm.licenses import scan_licenses
 from gaugehouse.llm.packing import pack_documents
 from gaugehouse.llm.personal import find_personal_data
-from gaugehouse.llm.quality import REPETITIVE, TOO_SHORT, judge_quality
+from gaugehouse.llm.quality import (
+    REPETITIVE,
+    RULES,
+    TOO_SHORT,
+    Rule,
+    judge_quality,
+    lexicon_rule,
+    plan_cascade,
+)
 from gaugehouse.llm.secrets import scan_secrets
 from gaugehouse.llm.substrings import remove_repeated_passages
 from gaugehouse.llm.urls import judge_urls
+from gaugehouse.sources.files import Location
 
 URL_RULES = {
     "net/": "block",
@@ -33,6 +43,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def rules_for(spark: SparkSession, data_dir: str) -> tuple[Rule, ...]:
+    """The standard quality rules, and a learned one if the folder has labelled documents."""
+    tables = ("documents", "labels")
+    if not all(Location(spark, f"{data_dir}/{name}.parquet").exists() for name in tables):
+        return RULES
+    learned = learn_abusive_words(*(read_table(spark, data_dir, name) for name in tables))
+    return (*RULES, lexicon_rule("learned_abuse", learned))
+
+
 def _listed(spans: Column) -> Column:
     each = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
     return F.array_join(each, ",")
@@ -92,7 +111,9 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, whether those alone reject it, and the cascade's verdict."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = judge_quality(read_table(spark, data_dir, "documents"), report=measures)
+    documents = read_table(spark, data_dir, "documents")
+    cascade = plan_cascade(documents, rules_for(spark, data_dir))
+    judged = judge_quality(documents, cascade, report=measures)
     # A rule reads its measures by name, so it applies to their reported columns as well.
     base_failed = TOO_SHORT.rejects(judged) | REPETITIVE.rejects(judged)
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
