@@ -28,25 +28,30 @@ WANTED_WORDS = """
     cooking forum garden music photo recipes sport travel
 """.split()
 _SYLLABLES = [head + rest for head in "bdfghklmnprstvw" for rest in "a e i o u an er in on".split()]
+# Common English word endings, which must not count against a name because "gamble" has one.
+_ENDINGS = "able al ance ble ent er ette ing ion ist ive ize ly ment ness s tion".split()
 
 
-def starter_examples(spark: SparkSession, rows: int = 900, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, rows: int = 2_400, seed: int = 0) -> DataFrame:
     """``url`` and ``blocked``, which is true for a third of the rows.
 
-    Both kinds share their subdomains, endings, paths and invented names, so only the words tell.
+    Both kinds share their subdomains, endings, paths and invented names, so only the words tell. A
+    word stands in the host or, less often, in the path.
     """
     draw = Random(seed)
 
     def invented() -> str:
-        return "".join(draw.choices(_SYLLABLES, k=draw.randint(2, 3)))
+        stem = "".join(draw.choices(_SYLLABLES, k=draw.randint(2, 3)))
+        return stem + draw.choice(["", draw.choice(_ENDINGS)])
 
     def address(word: str) -> str:
-        name = draw.choice([word, f"{word}-{invented()}", f"{invented()}-{word}"])
+        telling = draw.choice([word, f"{word}-{invented()}", f"{invented()}-{word}"])
+        name, topic = (telling, "") if draw.random() < 0.7 else (invented(), f"{telling}/")
         host = draw.choice(["", "www.", "m.", "blog."]) + name
         domain = draw.choice(["example.com", "example.net", "example.org", "test"])
         folder = draw.choice(["", "en/", "de/", "fr/", "es/", f"{invented()}/"])
         page = f"{draw.randrange(10_000)}{draw.choice(['', '/', '.html'])}"
-        return f"https://{host}.{domain}/{folder}{page}"
+        return f"https://{host}.{domain}/{folder}{topic}{page}"
 
     examples = []
     for row in range(rows // 3):

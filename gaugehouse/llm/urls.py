@@ -32,7 +32,10 @@ def path_of(url: Column) -> Column:
 
 
 def url_features(url: Column, buckets: int = BUCKETS) -> Column:
-    """The distinct buckets of the n-grams of host and path, which are hashed apart."""
+    """The distinct buckets of the n-grams of host and path, which are hashed apart.
+
+    All numbers in a path read alike, or the model would learn its examples' page numbers by heart.
+    """
 
     def hashed(field: str, text: Column) -> Column:
         patterns = (F.lit(f"(?s)(?=(.{{{length}}}))") for length in GRAM_LENGTHS)
@@ -40,7 +43,8 @@ def url_features(url: Column, buckets: int = BUCKETS) -> Column:
         return F.transform(grams, lambda gram: F.pmod(F.hash(F.lit(field), gram), F.lit(buckets)))
 
     host = F.concat(F.lit("."), F.translate(host_of(url), "-", "."), F.lit("."))
-    return F.array_distinct(F.concat(hashed("host", host), hashed("path", F.lower(path_of(url)))))
+    path = F.regexp_replace(F.lower(path_of(url)), "[0-9]+", "0")
+    return F.array_distinct(F.concat(hashed("host", host), hashed("path", path)))
 
 
 def fit_url_model(

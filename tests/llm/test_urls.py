@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugehouse.llm.logistic import LogisticModel, fit_logistic
 from gaugehouse.llm.queries import URL_RULES
 from gaugehouse.llm.url_examples import starter_examples
-from gaugehouse.llm.urls import fit_url_model, judge_urls
+from gaugehouse.llm.urls import fit_url_model, judge_urls, url_features
 from gaugehouse.session import literal_frame
 from tests.llm.support import assert_native, with_clashes
 
@@ -60,6 +60,11 @@ def test_the_model_is_accurate_on_held_out_addresses(spark):
     assert right > 0.95 * len(verdicts)
 
 
+def test_page_numbers_do_not_change_the_features(spark):
+    numbered = pages(spark, (1, "a://b.org/en/7.html"), (2, "a://b.org/en/20480.html"))
+    assert numbered.select(url_features(F.col("url"))).distinct().count() == 1
+
+
 def test_without_examples_the_model_is_undecided(spark):
     nothing = literal_frame(spark, [], "features array<int>, label boolean")
     assert fit_logistic(nothing, buckets=4, steps=2) == LogisticModel((0.0,) * 4)
