@@ -17,6 +17,7 @@ from gaugehouse.llm.words import as_bytes
 
 BLOCK_SCHEMA = "bucket long, n_records long, payload binary"
 MAX_FAN_OUT = 512
+BUCKETS_PER_TASK = 32
 
 
 def bucket_of(values: np.ndarray, buckets: int) -> np.ndarray:
@@ -85,6 +86,16 @@ class Exchange:
         stations = records["to"] // stride * stride + sender % stride
         return pack(records, stations.astype(np.min_scalar_type(self.buckets + stride)))
 
+    def spread(self, frame: DataFrame, key: str) -> DataFrame:
+        """Ready a frame for a shuffle by ``key``, with a task for every ``BUCKETS_PER_TASK``.
+
+        Tasks thus keep their size as the corpus grows. A session that already asks for that many
+        partitions is left to plan the shuffle itself.
+        """
+        tasks = -(-self.buckets // BUCKETS_PER_TASK)
+        configured = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return frame.repartition(tasks, key) if tasks > configured else frame
+
     def deliver(self, blocks: DataFrame, layout: np.dtype) -> GroupedData:
         """The blocks that ``send`` gave, grouped by the buckets for which they are meant."""
 
@@ -92,5 +103,6 @@ class Exchange:
             return lambda held: self.send(unpack(held, layout), held["bucket"][0].as_py(), hop)
 
         for hop in range(1, len(self.strides)):
-            blocks = blocks.groupBy("bucket").applyInArrow(relay(hop), BLOCK_SCHEMA)
-        return blocks.groupBy("bucket")
+            stations = self.spread(blocks, "bucket").groupBy("bucket")
+            blocks = stations.applyInArrow(relay(hop), BLOCK_SCHEMA)
+        return self.spread(blocks, "bucket").groupBy("bucket")

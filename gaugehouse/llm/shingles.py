@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -125,20 +125,19 @@ def profile_documents(rows: DataFrame, width: int, least: Fraction, fragments: i
     - ``segments``, for each fragment of that order the n-grams that others may have too.
     """
     shards = bucket_count(rows, BYTES_PER_SHARD)
-    shard = F.pmod(F.xxhash64("row_key"), F.lit(shards))
+    shard, exchange = F.pmod(F.xxhash64("row_key"), F.lit(shards)), Exchange.of(shards)
 
-    def sharded() -> DataFrame:
+    def by_shard() -> GroupedData:
         """Under new aliases each time, which Spark needs to group a frame with its own result."""
         columns = (F.col(name).alias(name) for name in ("row_key", "doc_id", "text"))
-        return rows.select(shard.alias("shard"), *columns)
+        sharded = rows.select(shard.alias("shard"), *columns)
+        return exchange.spread(sharded, "shard").groupBy("shard")
 
-    exchange, by_shard = Exchange.of(shards), sharded().groupBy("shard")
-    sent = by_shard.applyInArrow(lambda texts: _tally(texts, width, exchange), BLOCK_SCHEMA)
+    sent = by_shard().applyInArrow(lambda texts: _tally(texts, width, exchange), BLOCK_SCHEMA)
     tallies = exchange.deliver(sent, _TALLY)
     answers = tallies.applyInArrow(lambda blocks: _answer(blocks, exchange), BLOCK_SCHEMA)
     return (
-        sharded()
-        .groupBy("shard")
+        by_shard()
         .cogroup(exchange.deliver(answers, _TOTAL))
         .applyInArrow(
             lambda texts, totals: _profile(texts, totals, width, shards, least, fragments),

@@ -130,4 +130,5 @@ def remove_repeated_passages(
         intervals = keep(_removal_intervals(rows, width, exchange))
     schema = f"doc_id long, text string, n_words long, n_removed long, removed {_INTERVALS}"
     # The intervals grow with the corpus, so they are never broadcast, however well they compress.
-    return rows.join(intervals.hint("shuffle_hash"), "row_key", "left").mapInArrow(_cut_out, schema)
+    texts, removals = (exchange.spread(side, "row_key") for side in (rows, intervals))
+    return texts.join(removals.hint("shuffle_hash"), "row_key", "left").mapInArrow(_cut_out, schema)

@@ -58,6 +58,7 @@ def test_groups_equal_brute_force(spark, monkeypatch, width, similarity, fragmen
     if width == 5:
         monkeypatch.setattr(shingles, "BYTES_PER_SHARD", 50_000)
         monkeypatch.setattr(blocks, "MAX_FAN_OUT", 5)
+        monkeypatch.setattr(blocks, "BUCKETS_PER_TASK", 2)
         rows += [(None, "one"), (None, "nameless"), (None, "nameless"), (0, "É"), rows[-1]]
     found = jaccard.group_near_duplicates(corpus(spark, rows), width, similarity, fragments)
     expected = brute_force(rows, width, similarity)

@@ -1,5 +1,6 @@
 """Substring dedup against counting every window in a dictionary."""
 
+import re
 from collections import Counter
 from random import Random
 
@@ -46,6 +47,15 @@ def test_equals_brute_force(spark, monkeypatch, width, odd_ids, fan_out):
     assert Counter(map(tuple, cleaned.drop("removed").collect())) == brute_force(rows, width)
 
 
+def test_a_larger_corpus_gets_more_tasks_than_the_session_asks_for(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BUCKETS_PER_TASK", 2)
+    rows = numbered(*(f"{prose(seed % 20, 10)}." for seed in range(22)))
+    cleaned = remove_repeated_passages(corpus(spark, rows), 3, bytes_per_bucket=len(rows[0][1]))
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(row_key#\w+, (\d+)\)", plan) == ["11", "11"]
+    assert Counter(map(tuple, cleaned.drop("removed").collect())) == brute_force(rows, 3)
+
+
 def test_windows_that_overlap_or_touch_become_one_interval(spark):
     rows = numbered("x a b c d e f y a b c", "d e f", "p q r s", "z p q r s")
     removed = by_id(remove_repeated_passages(corpus(spark, rows), width=3), "removed")
