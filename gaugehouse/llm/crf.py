@@ -114,9 +114,8 @@ class SkipChainField:
         onward = backward = to_later = to_earlier = np.float32(1)
         for _ in range(sweeps):
             left, right = beliefs[:, :-1] / backward, beliefs[:, 1:] / onward
-            earlier, later = beliefs[:, graph.earlier] / to_earlier, beliefs[
-                :, graph.later
-            ] / to_later
+            earlier = beliefs[:, graph.earlier] / to_earlier
+            later = beliefs[:, graph.later] / to_later
             onward, backward = _normalised(chain.T @ left), _normalised(chain @ right)
             to_later, to_earlier = _normalised(skip.T @ earlier), _normalised(skip @ later)
             onward[:, graph.breaks] = backward[:, graph.breaks] = 1

@@ -68,9 +68,8 @@ def _parsed_pages(pages: DataFrame) -> DataFrame:
     url = F.col("url").cast("string")
     html = F.col("html").cast("string").alias("text")
     rows = pages.select(F.col("page_id").cast("long"), url, host_of(url).alias("host"), html)
-    schema = rows.drop("text").schema.add("outline", "string").add(
-        "blocks", from_arrow_type(_BLOCKS)
-    )
+    schema = rows.drop("text").schema.add("outline", "string")
+    schema = schema.add("blocks", from_arrow_type(_BLOCKS))
     return rows.mapInArrow(_parse, schema).withColumn("layout", F.xxhash64("outline"))
 
 

@@ -101,9 +101,8 @@ def surprise(token: Column) -> Column:
         size = F.length(alphabet)
         middle, deviation = (size + 1) / 2, F.sqrt((size * size - 1) / 12)
         standard = F.transform(
-            F.split(token, ""), lambda character: (
-                F.instr(alphabet, character) - middle
-            ) / deviation
+            F.split(token, ""),
+            lambda character: (F.instr(alphabet, character) - middle) / deviation,
         )
         order = bind(
             bind(standard, _neighbour_products),
