@@ -6,8 +6,11 @@ markup inside scripts. Inline elements get no nodes; their text belongs to the b
 
 import json
 import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import takewhile
+from operator import eq, itemgetter
 
 MAX_DEPTH = 100
 
@@ -198,25 +201,51 @@ def read_page(html: str) -> tuple[str, list[tuple[int, str, int, bool]]]:
     return json.dumps(outline, separators=(",", ":")), placed
 
 
+def _equal_run(ours: Iterable[tuple], theirs: Iterable[tuple]) -> int:
+    """How many outlines the two sequences have in common before they first differ."""
+    return sum(takewhile(bool, map(eq, ours, theirs)))
+
+
+def _align(ours: Sequence[tuple], theirs: Sequence[tuple]) -> list[tuple[int, int]]:
+    """The largest matching of two rows of (outline, node) siblings, by dynamic programming.
+
+    A cell holds its number of pairs, the pairs that it adds and the cell that it continues.
+    """
+    best = [(0, [], None)] * (len(theirs) + 1)
+    for child, node in ours:
+        row = best[:1]
+        for at, (other, partner) in enumerate(theirs):
+            paired = match_trees(child, other, (node, partner))
+            extended = (best[at][0] + len(paired), paired, best[at])
+            row.append(max(best[at + 1], row[at], extended, key=itemgetter(0)))
+        best = row
+    pairs, cell = [], best[-1]
+    while cell:
+        _, paired, cell = cell
+        pairs += paired
+    return pairs
+
+
 def match_trees(
     left: tuple, right: tuple, nodes: tuple[int, int] = (0, 0)
 ) -> list[tuple[int, int]]:
     """The pairs of nodes in a largest matching of two outlines that keeps ancestry and order.
 
     This is Yang's simple tree matching: roots match if their labels do, and their children are
-    aligned by dynamic programming.
+    aligned by dynamic programming. Equal children at either end can find no better partner than
+    each other, so the quadratic work is spent only on the stretch in which two pages differ.
     """
     if left[0] != right[0]:
         return []
-    right_nodes = _first_nodes(right, nodes[1])
-    best = [[]] * (len(right[2]) + 1)
-    for child, node in zip(left[2], _first_nodes(left, nodes[0]), strict=False):
-        row = [[]]
-        for at, other in enumerate(right[2]):
-            paired = match_trees(child, other, (node, right_nodes[at]))
-            row.append(max(best[at + 1], row[at], paired and best[at] + paired, key=len))
-        best = row
-    return [nodes, *best[-1]]
+    ours = list(zip(left[2], _first_nodes(left, nodes[0]), strict=False))
+    theirs = list(zip(right[2], _first_nodes(right, nodes[1]), strict=False))
+    head = _equal_run(left[2], right[2])
+    tail = _equal_run(reversed(left[2][head:]), reversed(right[2][head:]))
+    pairs = [nodes, *_align(ours[head : len(ours) - tail], theirs[head : len(theirs) - tail])]
+    for at in range(-tail, head):
+        (child, node), (_, partner) = ours[at], theirs[at]
+        pairs += ((node + step, partner + step) for step in range(child[1]))
+    return sorted(pairs)
 
 
 def slots_of(outline: str, model: str) -> list[str]:

@@ -69,6 +69,48 @@ def test_tree_matching_pairs_nodes_across_an_inserted_sibling():
     assert slots_of(other, model)[7] == "4/h2"
 
 
+def tree(label: str, children: list) -> tuple:
+    return label, 1 + sum(child[1] for child in children), tuple(children)
+
+
+def most_pairs(ours: tuple, theirs: tuple) -> int:
+    """The size of the largest matching of two rows of siblings, by trying every choice."""
+    if not (ours and theirs):
+        return 0
+    first = 1 + most_pairs(ours[0][2], theirs[0][2]) if ours[0][0] == theirs[0][0] else 0
+    skipping = most_pairs(ours[1:], theirs), most_pairs(ours, theirs[1:])
+    return max(first + most_pairs(ours[1:], theirs[1:]), *skipping)
+
+
+def labels_of(outline: tuple) -> list[str]:
+    return [outline[0], *(label for child in outline[2] for label in labels_of(child))]
+
+
+LABELS = st.sampled_from("ab")
+TREES = st.recursive(
+    st.builds(tree, LABELS, st.just([])),
+    lambda smaller: st.builds(tree, LABELS, st.lists(smaller, max_size=4)),
+    max_leaves=8,
+)
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(TREES, max_size=5), st.lists(TREES, max_size=5))
+def test_tree_matching_equals_brute_force(ours, theirs):
+    left, right = tree("body", ours), tree("body", theirs)
+    nodes, partners = map(list, zip(*match_trees(left, right), strict=True))
+    assert len(nodes) == most_pairs((left,), (right,))
+    assert nodes == sorted(set(nodes)) and partners == sorted(set(partners))
+    assert [labels_of(left)[at] for at in nodes] == [labels_of(right)[at] for at in partners]
+
+
+def test_very_wide_pages_that_differ_in_one_place_are_matched_whole():
+    sections = [tree(f"div.part{number}", []) for number in range(50_000)]
+    widened = [*sections[:20_000], tree("table", []), *sections[20_000:]]
+    pairs = match_trees(tree("body", widened), tree("body", sections))
+    assert pairs == [(node + (node > 20_000), node) for node in range(50_001)]
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_a_wrapper_removes_template_that_no_markup_declares(spark, request, large):
     if large:
