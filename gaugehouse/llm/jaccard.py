@@ -133,6 +133,11 @@ class _Join:
         summed = counted.groupBy("a", "b", "size_a", "size_b").agg(F.sum(partial).alias("overlap"))
         return materialize(summed.where(self._suffices(F.col("overlap"))), "links")
 
+    def all_links(self) -> DataFrame:
+        """Every link between two different sets."""
+        apart = self.sets.withColumn("component", F.col("set_id"))
+        return self.links_among(self.pairs_across(apart))
+
     def _grouped_by(self, links: DataFrame) -> DataFrame:
         components = connected_components(links).withColumnRenamed("node", "set_id")
         labelled = self.sets.join(components, "set_id", "left")
@@ -206,15 +211,49 @@ def similar_pairs(
 ) -> DataFrame:
     """Every link between different sets: ``doc_id_a``, ``doc_id_b`` and their ``similarity``.
 
-    Sets are those of ``group_near_duplicates``, and one document stands for all with the same set.
-    Unlike the groups, this result grows with the square of a crowd of near copies.
+    Sets and odd rows are treated as in ``group_near_duplicates``. One document stands for all with
+    the same set, and ``count_links`` says for which. Unlike the groups, this result grows with the
+    square of a crowd of near copies.
     """
     rows = with_row_key(texts_of(documents))
     with workspace(rows.sparkSession, "pairs") as keep:
         join = _Join(rows, width, similarity, FRAGMENTS)
-        apart = join.sets.withColumn("component", F.col("set_id"))
-        links = join.links_among(join.pairs_across(apart))
+        links = join.all_links()
         for side in "ab":
             links = links.join(_sided(join.sets["set_id", "doc_id"], side), side)
         share = F.expr("overlap / (size_a + size_b - overlap)").alias("similarity")
         return keep(links.select("doc_id_a", "doc_id_b", share))
+
+
+def count_links(
+    documents: DataFrame, width: int = SHINGLE_WORDS, similarity: float = SIMILARITY
+) -> DataFrame:
+    """For each input row: ``doc_id``, its ``representative_id`` and its ``n_links``.
+
+    The representative stands for the row in ``similar_pairs``. The links are the other rows that
+    are similar enough, copies included; those are counted by the set and never paired off. Sets and
+    odd rows are treated as in ``group_near_duplicates``, so a text without words stands for itself
+    and has no links.
+    """
+    rows = with_row_key(texts_of(documents))
+    with workspace(rows.sparkSession, "degrees") as keep:
+        join = _Join(rows, width, similarity, FRAGMENTS)
+        classes = join.linkable.groupBy("fingerprint").agg(
+            F.min("row_key").alias("set_id"),
+            F.min_by("doc_id", "row_key").alias("representative_id"),
+            F.count("*").alias("copies"),
+        )
+        links = join.all_links()
+        both_ways = links["a", "b"].union(links["b", "a"]).toDF("set_id", "partner")
+        partners = _sided(classes["set_id", "copies"], "partner")
+        weighed = salted_join(both_ways, partners, ["partner"])
+        reached = weighed.groupBy("set_id").agg(F.sum("copies_partner").alias("others"))
+        n_links = (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links")
+        counted = classes.join(reached, "set_id", "left").select("*", n_links)
+        members = join.linkable["row_key", "doc_id", "fingerprint"]
+        linked = salted_join(members, counted, ["fingerprint"])
+        alone = join.profiles.where(F.col("fingerprint").isNull()).withColumns(
+            {"representative_id": F.col("doc_id"), "n_links": F.lit(0)}
+        )
+        columns = ["doc_id", "representative_id", "n_links"]
+        return keep(linked.select(columns).union(alone.select(columns)))

@@ -72,6 +72,15 @@ def test_all_links_between_different_sets_are_listed(spark):
     assert sorted(map(tuple, pairs.collect())) == sorted((*pair, s) for pair, s in expected.items())
 
 
+def test_link_counts_and_representatives_equal_brute_force(spark):
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *families(8)]
+    sets = [shingles_of(text, 3) for text in texts]
+    links = Counter(end for pair in all_links(sets, 0.85) for end in pair)
+    expected = [(sets.index(own) if own else at, links[at]) for at, own in enumerate(sets)]
+    counted = jaccard.count_links(corpus(spark, numbered(*texts)), width=3, similarity=0.85)
+    assert by_id(counted, "representative_id", "n_links") == expected
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     at_limit, below = prose(1, 12).split(), prose(2, 11).split()
     texts = map(" ".join, (at_limit, at_limit[1:], below, below[1:]))
