@@ -18,7 +18,10 @@ from gaugehouse.llm.quality import judge_quality, plan_cascade
 from gaugehouse.llm.queries import piece_report, read_table, rules_for
 from gaugehouse.llm.secrets import scan_secrets
 from gaugehouse.session import build_session
-from gaugehouse.sources.scratch import materialize
+from gaugehouse.sources.exports import export_table
+from gaugehouse.sources.files import Location
+from gaugehouse.sources.scratch import materialize, short_lived
+from gaugehouse.sources.store import table_like
 
 DETAILS = ("lang", "source", "n_chars")
 COLUMNS = ("doc_id", "text", *DETAILS)
@@ -86,9 +89,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return keep(last(spark, docs, sf_dir))
 
 
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Keep each stage's result as ``<output>/<name>.parquet``, and count the rows of each.
+
+    The last table, ``sequences``, holds the padded training rows. A table appears whole or not at
+    all, and one that is there is not computed again: a run that was cut off resumes at its first
+    missing table. Other documents therefore need another ``output``.
+    """
+    steps = [*STAGES, ("sequences", lambda spark, pieces, sf_dir: assemble_sequences(pieces))]
+    docs = read_table(spark, sf_dir, "documents")
+    counts = {"documents": docs.count()}
+    for name, step in steps:
+        if not Location(spark, f"{output}/{name}.parquet").exists():
+            with short_lived():
+                rows = step(spark, docs, sf_dir)
+                export_table(table_like(name, rows), rows, output)
+        docs = read_table(spark, output, name)
+        counts[name] = docs.count()
+    return counts
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a new Parquet folder for the training sequences")
+    parser.add_argument("output", help="the folder for each stage's table; a rerun resumes there")
     args = parser.parse_args()
-    assemble_sequences(run(build_session(), args.data)).write.parquet(args.output)
+    for table, count in write_sequences(build_session(), args.data, args.output).items():
+        print(f"{table:<20}{count:>16,} rows")

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -52,6 +53,26 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, folder
     }
 
 
+def test_an_interrupted_run_resumes_at_its_first_missing_table(spark, folder, monkeypatch):
+    def fail(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error(F.lit("cut off")).cast("string"))
+
+    def run_with(quality, packing):
+        stages = [("quality_rules", quality), ("packing", packing)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.write_sequences(spark, folder, f"{folder}/out")
+
+    rows = numbered(prose(0, 20), "too short", prose(1, 20))
+    corpus(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    with pytest.raises(Exception, match="cut off"):
+        run_with(corpus_pipeline.filter_quality, fail)
+    counts = run_with(fail, corpus_pipeline.pack)
+    assert counts == {"documents": 3, "quality_rules": 2, "packing": 2, "sequences": 1}
+    sequence = spark.read.parquet(f"{folder}/out/sequences.parquet").first()
+    assert [piece.doc_id for piece in sequence.boundaries] in ([0, 2], [2, 0])
+    assert len(sequence.input_ids) == 1024
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_handles_odd_rows(spark, folder, name, stage):
     good = [(None, prose(1, 20)), (7, prose(2, 20)), (7, prose(2, 20)), (7, prose(3, 50_000))]
