@@ -1,9 +1,11 @@
 """A skip-chain conditional random field over words (Sutton and McCallum, 2004).
 
-Besides the chain between neighbours, an edge joins each capitalised word or number to its next
-mention in the document, however far away. Mentions are alike if they agree apart from case,
-punctuation and a possessive ending. The edges close loops, so the marginals come from loopy belief
-propagation, run for all words of a batch at once.
+Besides the chain between neighbours, all mentions of a capitalised word or number in a document
+share an entity, however many and far apart they are. Mentions are alike if they agree apart from
+case, punctuation and a possessive ending. An entity passes on what its most telling mention
+believes, not the product of all: a bare repeat of a name is no further evidence against it. These
+skip edges close loops, so the marginals come from loopy belief propagation, run for all words of a
+batch at once until the messages settle.
 """
 
 import re
@@ -19,12 +21,20 @@ from gaugehouse.llm.words import Words
 
 PUNCTUATION = "!\"#$%&'()*,.:;<>?[]{}|«»‘’“”"
 CONTEXT = (-2, -1, 0, 1, 2)
-SWEEPS = 8
+# A message has settled once an update moves none of its logarithms by more than this.
+TOLERANCE = 1e-4
+_UNDAMPED_UPDATES = 32
+# A word hears from the word before it, from the word after it and from its entity.
+_BEFORE, _AFTER, _ENTITY = range(3)
+# What the sender of each passes on: all it has heard, except from the side that it sends to.
+_PASSED_ON = ((_BEFORE, _ENTITY), (_AFTER, _ENTITY), (_BEFORE, _AFTER))
 _LONGEST_SHAPE = 24
 # The log odds against each label for a word about which nothing is known.
 _PRIOR_OF_NONE = 4.0
 
 Span = tuple[str, int, int]
+# The side on which the messages arrive, their potential, their senders and their receivers.
+_Edges = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 
 
 def _shape(core: str) -> str:
@@ -54,7 +64,7 @@ def _describe(spellings: pa.Array) -> tuple[list[pa.Array], pa.Array]:
 
 
 class _Graph:
-    """A batch of texts as the field sees it: features, chain breaks and skip edges."""
+    """A batch of texts as the field sees it: features, chain breaks and mentions by entity."""
 
     def __init__(self, words: Words, known: Sequence[pa.Array]):
         spellings, codes = words.vocabulary
@@ -73,18 +83,61 @@ class _Graph:
 
         subject = subjects.dictionary_encode().indices.fill_null(-1).to_numpy()[codes]
         self.mentions = mentions = np.flatnonzero(subject >= 0)
-        keys = words.owners[mentions] << 32 | subject[mentions]
+        self.entities = keys = words.owners[mentions] << 32 | subject[mentions]
         order = np.argsort(keys, kind="stable")
         distant = np.diff(mentions[order]) > max(CONTEXT)
         again = np.flatnonzero((np.diff(keys[order]) == 0) & distant)
         self.earlier, self.later = mentions[order[again]], mentions[order[again + 1]]
 
+    def skip_edges(self, doubts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Senders and receivers, given how likely each mention is to have no label.
+
+        An entity's surest mention is its cue, and sends to all the others. It hears in turn from
+        the surest of those that lie outside its own context.
+        """
+        order = np.lexsort((doubts, self.entities))
+        ranked = self.mentions[order]
+        _, firsts, entity = np.unique(self.entities[order], return_index=True, return_inverse=True)
+        cues = ranked[firsts][entity]
+        others = ranked != cues
+        distant = np.flatnonzero(np.abs(ranked - cues) > max(CONTEXT))
+        seconds = distant[np.unique(entity[distant], return_index=True)[1]]
+        return np.r_[cues[others], ranked[seconds]], np.r_[ranked[others], cues[seconds]]
+
 
 def _normalised(messages: np.ndarray) -> np.ndarray:
     messages /= messages.sum(axis=0)
     return messages
 
 
+def _settle(
+    evidence: np.ndarray, heard: np.ndarray, edges: Sequence[_Edges], starts: np.ndarray
+) -> None:
+    """Update what the words have ``heard``, sending first from ``starts``, until nothing moves.
+
+    Only a word with something new to say sends again, so no text depends on the rest of its batch.
+    A message that keeps moving takes ever shorter steps, which calms swings around a loop.
+    """
+    updates = np.ones((len(heard), evidence.shape[1]), np.float32)
+    news = np.zeros(evidence.shape[1], bool)
+    news[starts] = True
+    while news.any():
+        sending, news = news, np.zeros_like(news)
+        for side, potential, senders, receivers in edges:
+            live = np.flatnonzero(sending[senders])
+            at, to = senders[live], receivers[live]
+            beliefs = evidence.take(at, axis=1)
+            for source in _PASSED_ON[side]:
+                beliefs *= heard[source].take(at, axis=1)
+            old = heard[side].take(to, axis=1)
+            pace = np.minimum(1, _UNDAMPED_UPDATES / updates[side, to])
+            step = pace * np.log(_normalised(potential @ beliefs) / old)
+            moved = np.abs(step).max(axis=0) > TOLERANCE
+            heard[side][:, to[moved]] = (old * np.exp(step)).compress(moved, axis=1)
+            updates[side, to[moved]] += 1
+            news[to[moved]] = news[at[moved & (pace < 1)]] = True
+
+
 @dataclass
 class SkipChainField:
     """The labels, the first meaning none; the feature values seen; and the log potentials."""
@@ -103,34 +156,33 @@ class SkipChainField:
             scores += sum(table[at].take(ids, axis=1) for table, ids in tables).take(codes, axis=1)
         return np.exp(np.maximum(scores - scores.max(axis=0), -25))
 
-    def propagate(self, graph: _Graph, sweeps: int = SWEEPS) -> tuple[np.ndarray, ...]:
-        """Pass messages both ways along all edges, ``sweeps`` times.
+    def propagate(self, graph: _Graph) -> tuple[np.ndarray, ...]:
+        """Settle the messages along the chains, which shows the cues, and then along all edges.
 
         Gives the beliefs by label and word, and what the left and the right end of each chain edge
         believe without that edge.
         """
         evidence, chain, skip = self._evidence(graph), np.exp(self.chain), np.exp(self.skip)
-        beliefs = evidence
-        onward = backward = to_later = to_earlier = np.float32(1)
-        for _ in range(sweeps):
-            left, right = beliefs[:, :-1] / backward, beliefs[:, 1:] / onward
-            earlier = beliefs[:, graph.earlier] / to_earlier
-            later = beliefs[:, graph.later] / to_later
-            onward, backward = _normalised(chain.T @ left), _normalised(chain @ right)
-            to_later, to_earlier = _normalised(skip.T @ earlier), _normalised(skip @ later)
-            onward[:, graph.breaks] = backward[:, graph.breaks] = 1
-            beliefs = evidence.copy()
-            beliefs[:, 1:] *= onward
-            beliefs[:, :-1] *= backward
-            beliefs[:, graph.later] *= to_later
-            beliefs[:, graph.earlier] *= to_earlier
-        return _normalised(beliefs), left, right
-
-    def tag(self, words: Words, confidence: float, sweeps: int = SWEEPS) -> np.ndarray:
+        heard = np.full((len(_PASSED_ON), *evidence.shape), 1 / len(evidence), np.float32)
+        words = np.arange(evidence.shape[1])
+        lefts = np.delete(words[:-1], graph.breaks)
+        edges = [(_BEFORE, chain.T, lefts, lefts + 1), (_AFTER, chain, lefts + 1, lefts)]
+        _settle(evidence, heard, edges, words)
+
+        alone = _normalised((evidence * heard.prod(axis=0)).take(graph.mentions, axis=1))
+        senders, receivers = graph.skip_edges(alone[0])
+        for potential, chosen in ((skip.T, senders < receivers), (skip, senders > receivers)):
+            edges.append((_ENTITY, potential, senders[chosen], receivers[chosen]))
+        _settle(evidence, heard, edges, senders)
+
+        beliefs = _normalised(evidence * heard.prod(axis=0))
+        return beliefs, (beliefs / heard[_AFTER])[:, :-1], (beliefs / heard[_BEFORE])[:, 1:]
+
+    def tag(self, words: Words, confidence: float) -> np.ndarray:
         """Each word's likeliest label by number, or 0 unless some label is that likely to apply."""
         if not len(words):
             return np.zeros(0, np.intp)
-        beliefs = self.propagate(_Graph(words, self.known), sweeps)[0]
+        beliefs = self.propagate(_Graph(words, self.known))[0]
         tags = np.zeros(len(words), np.intp)
         sure = beliefs[0] < 1 - confidence
         tags[sure] = beliefs[:, sure].argmax(axis=0)

@@ -1,8 +1,8 @@
 """Find and mask personal data: by patterns where it has a fixed form, and by a learned field.
 
 The skip-chain field of ``crf`` adds names, street addresses, local phone numbers and national ids.
-Once a document gives a person away, as in "Dr. Varelo", the field carries that label to the bare
-"Varelo" further on. Documents are tagged where they are read, without a shuffle.
+Once a document gives a person away, as in "Dr. Varelo", the field carries that label to every bare
+"Varelo" in it. Documents are tagged where they are read, without a shuffle.
 """
 
 from collections.abc import Iterator, Sequence

@@ -74,6 +74,34 @@ def test_a_skip_edge_carries_a_name_to_its_distant_mention(spark):
     assert by_id(find_personal_data(documents, chain_only), "masked")[0].endswith("Varelo for it.")
 
 
+def test_one_cue_labels_every_bare_mention_in_its_document(spark):
+    cue, opening = "We met Dr. Varelo at noon.", "It was late. Varelo left the room."
+    bare = [f"{prose(n, 12)} and the board thanked Varelo for it." for n in range(2000)]
+    cued = [
+        " ".join(sentences)
+        for sentences in (
+            [cue, *bare[:50]],
+            [*bare[:50], cue],
+            [*bare[:1000], cue, *bare[1000:]],
+            [cue, *[opening] * 50],
+            ["We met Dr. Varelo and Varelo was glad.", *bare[:50]],
+        )
+    ]
+    uncued = " ".join(bare[:50])
+    masked = by_id(find_personal_data(corpus(spark, numbered(*cued, uncued))), "masked")
+    assert [text.count("Varelo") for text in masked] == [0] * len(cued) + [50]
+    assert masked == [*(text.replace("Varelo", MASK) for text in cued), uncued]
+
+
+def test_messages_travel_the_whole_of_a_tightly_bound_chain():
+    known = [pa.array(["cue"]), *[pa.array([], pa.string())] * 2]
+    emissions = [np.zeros((5, 2, len(seen) + 2), np.float32) for seen in known]
+    emissions[0][2, 1] = 10, 4, 4
+    chain, skip = 12 * np.eye(2, dtype=np.float32), np.zeros((2, 2), np.float32)
+    field = crf.SkipChainField(["", "a"], known, emissions, chain, skip)
+    assert field.tag(Words.of(pa.array([f"cue {prose(0, 200)}"])), 0.99).all()
+
+
 @pytest.mark.parametrize(
     ("text", "tolerance"), [("Ana to be Bob is", 1e-4), ("Ana to be ANA's is", 0.02)]
 )
