@@ -25,11 +25,11 @@ _STRETCH = 256
 class Matching:
     """When an item counts as found.
 
-    Windows have ``window`` tokens, or all of a shorter item's. One with fewer than ``min_fixed``
-    tokens besides its slots would fit any table of figures, and matches only with the item's own
-    values. An item is found once ``min_tokens`` of its tokens, or ``min_share`` of them, are
-    matched. Items of fewer than ``min_fixed`` tokens are phrases that anyone may write, and are
-    never found.
+    Windows have ``window`` tokens, or all of a shorter item's. An alignment whose windows together
+    cover fewer than ``min_fixed`` tokens besides their slots would fit any table of figures, and
+    counts only where it has the item's own values. An item is found once ``min_tokens`` of its
+    tokens, or ``min_share`` of them, are matched. Items of fewer than ``min_fixed`` tokens are
+    phrases that anyone may write, and are never found.
     """
 
     window: int = 8
@@ -86,7 +86,6 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     forms = items.select(item, F.explode(F.array(tokens, values_of(tokens))).alias("tokens"))
     templated = _templated(forms.where(F.size("tokens") >= matching.min_fixed), "item")
     width = F.least(F.size("template"), F.lit(matching.window))
-    fixed = F.size(F.filter("parts", lambda part: ~is_slot(part)))
     return (
         _windows(templated, "item", width, matching.window)
         .select(
@@ -98,7 +97,6 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
             _under_window("values").alias("asked"),
         )
         .distinct()
-        .withColumn("telling", fixed >= matching.min_fixed)
     )
 
 
@@ -131,25 +129,28 @@ def _union(arrays: Column) -> Column:
 def _leaks(rows: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """A row for each item found in a document.
 
-    Windows with the item's own values always count, others only in a consistent alignment.
+    Windows with the item's own values always count, others only in a consistent alignment with
+    enough fixed tokens.
     """
     with workspace(rows.sparkSession, "leaks") as keep:
         index = materialize(_item_windows(benchmark, matching), "items")
         verbatim = F.col("asked") == F.col("found")
         covered = F.sequence("item_place", F.col("item_place") + F.size("parts") - 1)
+        fixed = F.filter(covered, lambda _, step: ~is_slot(F.get("parts", step)))
         slots = F.filter(F.arrays_zip("parts", "asked", "found"), lambda at: is_slot(at["parts"]))
         pair = ("row_key", "item", "item_tokens")
         alignments = (
             _matched_windows(rows, index, matching)
-            .where(verbatim | F.col("telling"))
             .groupBy(*pair, F.col("place") - F.col("item_place"))
             .agg(
                 _union(covered).alias("aligned"),
                 _union(F.when(verbatim, covered)).alias("verbatim"),
+                _union(fixed).alias("fixed"),
                 _union(slots).alias("bindings"),
             )
         )
-        counted = F.when(_consistent(F.col("bindings")), F.col("aligned"))
+        telling = F.size("fixed") >= matching.min_fixed
+        counted = F.when(telling & _consistent(F.col("bindings")), F.col("aligned"))
         pairs = alignments.groupBy(*pair).agg(
             F.size(_union(F.coalesce(counted, "verbatim"))).alias("matched_tokens"),
             F.size(_union(F.col("verbatim"))).alias("verbatim_tokens"),

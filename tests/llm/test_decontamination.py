@@ -47,6 +47,19 @@ def test_copies_and_consistent_variants_are_caught_and_nothing_else(spark):
     assert found == [(outcome != clean, *outcome) for _, outcome in cases]
 
 
+def test_a_question_dense_in_slots_is_judged_by_its_whole_alignment(spark):
+    race = "{} drives {} km in {} hours. {} drives {} km in {} hours. Who is faster?"
+    documents = numbered(
+        race.format("Olu", 75, 4, "Bea", 120, 5),
+        race.format("Olu", 75, 4, "Olu", 120, 5),
+        "add 1 2 3 and 4 5 6 to 7 8 9",
+        "add 1 2 3 and 4 5 6 to 7 8 9 twice",
+    )
+    items = race.format("Tom", 60, 2, "Ann", 90, 3), "add 11 12 13 and 14 15 16 to 17 18 19 twice"
+    leaks = find_leaks(corpus(spark, documents), benchmark(spark, *numbered(*items)))
+    assert sorted(map(tuple, leaks.collect())) == [(0, 0, 17, 17, 0), (3, 1, 13, 13, 0)]
+
+
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_partial_copies_equal_a_plain_search(spark, monkeypatch, broadcast):
     monkeypatch.setattr(decontamination, "fits_in_memory", lambda *_, **__: broadcast)
