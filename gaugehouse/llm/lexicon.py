@@ -2,8 +2,7 @@
 
 A word is abusive if it is used several times, and nearly always in documents labelled toxic. Copies
 of one text are a single use, so uses are counted twice, by family of near copies and by the word
-that follows, and the smaller count holds. Each count is a 64-bit sketch, which combines before the
-shuffle and can only be too low.
+that follows, and the smaller count holds. Both counts are exact.
 """
 
 from string import punctuation
@@ -38,11 +37,7 @@ def _uses(texts: DataFrame) -> DataFrame:
 
 
 def _independent_uses(among: Column) -> Column:
-    def sketched(name: str) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(name), F.lit(64)))
-        return F.bit_count(F.bit_or(F.when(among, bit).otherwise(0)))
-
-    return F.least(sketched("family"), sketched("after"))
+    return F.least(F.count(F.when(among, F.col("family"))), F.count(F.when(among, F.col("after"))))
 
 
 def learn_abusive_words(
@@ -62,8 +57,12 @@ def learn_abusive_words(
     side give no words.
     """
     toxic = F.col("toxic")
+    ways = [["word", "toxic", "family"], ["word", "toxic", "after"]]
     counted = (
         _uses(_labelled_texts(documents, labels, max_labels))
+        .fillna("", "after")
+        .groupingSets(ways, "word", "toxic", "family", "after")
+        .agg(F.grouping_id())
         .groupBy("word")
         .agg(_independent_uses(toxic).alias("uses"), _independent_uses(~toxic).alias("others"))
     )

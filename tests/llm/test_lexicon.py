@@ -27,6 +27,13 @@ def test_only_words_that_independent_toxic_texts_share_are_learned(spark):
     assert learn_abusive_words(documents, labels_of(spark, [])) == []
 
 
+def test_the_odds_are_exact_however_often_a_word_is_used(spark):
+    toxic = [f"zorp {prose(n, 30)} {'gnäx' * (n > 0)} {prose(1000 + n, 30)}" for n in range(180)]
+    clean = [f"zorp {prose(2000 + n, 30)} gnäx {prose(3000 + n, 30)}" for n in range(30)]
+    labels = labels_of(spark, [(at, int(at < len(toxic))) for at in range(len(toxic + clean))])
+    assert learn_abusive_words(corpus(spark, numbered(*toxic, *clean)), labels) == ["zorp"]
+
+
 def test_the_rule_needs_two_different_words_and_more_than_one_in_two_hundred():
     around_the_limit = (f"zorp gnäx {prose(0, words - 2)}" for words in (399, 400))
     measures = Measures(pa.array([None, "", "zorp zorp", "(ZORP) Gnäx!", *around_the_limit]))
