@@ -2,7 +2,9 @@
 
 from dataclasses import dataclass
 
-# A sentence is looked at only if it holds one of these, in any case.
+# A sentence is looked at only if it holds one of these stems or of the words below, in any case.
+# Every wording that ``SENTENCES`` knows must hold one. None spans two words, as only normalising
+# settles what stands between them.
 LEGAL_STEMS = (
     "licen",
     "copyright",
@@ -14,10 +16,17 @@ LEGAL_STEMS = (
     "domain",
     "commons",
     "gpl",
-    "cc by",
-    "cc-by",
-    "cc0",
+    "apache",
+    "bsd",
+    "provided",
+    "basis",
+    "hereby",
+    "endorse",
+    "unencumbered",
+    "later",
 )
+# Names that are also part of everyday words, and so count only with no letter beside them.
+LEGAL_WORDS = ("mit", "isc", "mpl", "epl", "cc")
 
 _GRANT = (
     r"(?<!not )(?:(?:licensed|released|distributed|available|published|provided|modify it) under"
@@ -69,6 +78,8 @@ SENTENCES = {
     "unlicense": f"free and unencumbered software released into|{_GRANT}unlicense",
     "public_domain": "(?<!not )(?:dedicated to|released into|placed in|is in) the public domain",
 }
+# What else a sentence must hold for these to count: "needs Apache 2 or later" widens no licence.
+CONTEXTS = {"or_later": "licens|gpl|your option"}
 UNKNOWN_SENTENCE = "unknown"
 # A sentence that fits none of the above still counts, as unknown, if it speaks of licence terms.
 UNKNOWN_PATTERN = f"licensed under|{_GRANT}license|license agreement"

@@ -16,7 +16,9 @@ from gaugehouse.llm.corpus import texts_of
 from gaugehouse.llm.expressions import bind, constant
 from gaugehouse.llm.license_rules import (
     CATEGORIES,
+    CONTEXTS,
     LEGAL_STEMS,
+    LEGAL_WORDS,
     RULES,
     SENTENCES,
     UNKNOWN_PATTERN,
@@ -36,7 +38,11 @@ _SPELLINGS = (
 
 
 def _is_legal(text: Column) -> Column:
-    return bind(F.lower(text), lambda small: reduce(or_, map(small.contains, LEGAL_STEMS)))
+    word = f"(?<![a-z])(?:{'|'.join(LEGAL_WORDS)})(?![a-z])"
+    return bind(
+        F.lower(text),
+        lambda small: reduce(or_, map(small.contains, LEGAL_STEMS)) | small.rlike(word),
+    )
 
 
 def _normalised(sentence: Column) -> Column:
@@ -46,11 +52,14 @@ def _normalised(sentence: Column) -> Column:
     return F.trim(text)
 
 
+def _place(sentence: Column, name: str) -> Column:
+    place = F.regexp_instr(sentence, F.lit(rf"\b(?:{SENTENCES[name]})\b"))
+    return F.when(sentence.rlike(CONTEXTS[name]), place).otherwise(0) if name in CONTEXTS else place
+
+
 def _identifiers(sentence: Column) -> Column:
     """The known sentences within a normalised one, in order; clauses often share a full stop."""
-    places = F.array(
-        *(F.regexp_instr(sentence, F.lit(rf"\b(?:{pattern})\b")) for pattern in SENTENCES.values())
-    )
+    places = F.array(*(_place(sentence, name) for name in SENTENCES))
     numbered = F.transform(places, lambda place, number: F.array(place, number))
     names = constant(list(SENTENCES), "array<string>")
     present = F.sort_array(F.filter(numbered, lambda at: at[0] > 0))

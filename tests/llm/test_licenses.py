@@ -2,7 +2,7 @@
 
 import pytest
 
-from gaugehouse.llm.license_rules import LicenseRule
+from gaugehouse.llm.license_rules import SENTENCES, LicenseRule
 from gaugehouse.llm.licenses import scan_licenses
 from tests.llm.support import ODD_TEXTS, by_id, corpus, numbered, prose
 
@@ -53,10 +53,45 @@ NOTICES = [
     ("This work is dedicated to the public domain.", ["Public-Domain"], "public_domain"),
     ("© 2031 Nobody. All rights reserved.", ["All-Rights-Reserved"], "proprietary"),
     ("Licensed under the Frobnitz License.", ["Unknown"], "unknown"),
+    ("Released under Apache 2.0.", ["Apache-2.0"], "permissive"),
+    ("Distributed under MIT.", ["MIT"], "permissive"),
+    ("Available under BSD 3-Clause.", ["BSD-3-Clause"], "permissive"),
+    ("Published under MPL 2.0.", ["MPL-2.0"], "weak_copyleft"),
+    ("Released under GPL 2. It needs Apache 2 or later.", ["GPL-2.0-only"], "copyleft"),
     ("This is not released under the MIT License.", [], "none"),
     ("She studied at MIT and lost her driving licence.", [], "none"),
     *((text, [], "none") for text in ODD_TEXTS),
 ]
+SHORTEST = {
+    **{name: [words] for name, words in SENTENCES.items() if words.replace(" ", "").isalpha()},
+    "copyright": ["Copyright 2031", "©2031"],
+    "as_is": ['Provided "as is"', "As-is basis"],
+    "mit_named": ["Subject to MIT", "MIT License"],
+    "isc_named": ["Subject to ISC"],
+    "bsd_2_named": ["Subject to BSD-2-Clause", "Subject to simplified BSD"],
+    "bsd_3_named": ["Subject to 3-clause BSD", "Subject to new BSD"],
+    "apache_2_named": ["Subject to Apache 2"],
+    "mpl_2_named": ["Subject to MPL-2"],
+    "epl_2_named": ["Subject to EPL_2"],
+    "gpl_2_named": ["Subject to GPLv2"],
+    "gpl_3_named": ["Subject to GPL 3"],
+    "gpl_named": ["Subject to GPL"],
+    "lgpl_2_named": ["Subject to LGPL 2.1"],
+    "lgpl_3_named": ["Subject to LGPL 3"],
+    "agpl_3_named": ["Subject to AGPL 3"],
+    "or_later": ["GPL 2 or later", "At your option, any later version"],
+    "cc_by": ["CC BY", "CC\nBY", "CC_BY", "CC\N{EN DASH}BY"],
+    "cc_by_sa": ["CC BY-SA"],
+    "cc_by_nd": ["CC BY-ND"],
+    "cc_by_nc": ["CC BY-NC"],
+    "cc_by_nc_sa": ["CC BY-NC-SA"],
+    "cc_by_nc_nd": ["CC BY-NC-ND"],
+    "cc_3": ["CC  BY 3.0"],
+    "cc_4": ["Commons Attribution 4.0"],
+    "cc_zero": ["CC0 1.0", "Subject to CC0", "Creative Commons Zero"],
+    "unlicense": ["Free and unencumbered software released into", "Subject to Unlicense"],
+    "public_domain": ["Is in the public domain"],
+}
 
 
 def test_notices_are_recognised(spark):
@@ -64,6 +99,13 @@ def test_notices_are_recognised(spark):
     assert by_id(scanned, "licenses", "category") == [notice[1:] for notice in NOTICES]
 
 
+def test_every_known_sentence_is_found_in_its_shortest_wordings(spark):
+    cases = [(name, text) for name in SENTENCES for text in SHORTEST[name]]
+    scanned = scan_licenses(corpus(spark, numbered(*(text for _, text in cases))))
+    found = zip(cases, by_id(scanned, "sentences"), strict=True)
+    assert [text for (name, text), names in found if name not in names] == []
+
+
 def test_sentences_are_listed_in_order_whatever_the_ids(spark):
     scanned = scan_licenses(corpus(spark, [(None, BSD), (1, BSD), (1, BSD)]))
     sentences = ["copyright", "all_rights_reserved", "bsd_grant", "bsd_source", "bsd_binary"]
