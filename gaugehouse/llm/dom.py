@@ -2,18 +2,18 @@
 
 The reader forgives what browsers forgive: missing and stray end tags, bare angle brackets and
 markup inside scripts. Inline elements get no nodes; their text belongs to the block around them.
+Nothing here recurses, so a page may be nested to any depth.
 """
 
-import json
 import re
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from hashlib import blake2b
 from html import unescape
-from itertools import takewhile
+from itertools import accumulate, takewhile
 from operator import eq, itemgetter
 
-MAX_DEPTH = 100
-
 # HTML elements by the way that they take part in a page's text.
 LAYOUT = set("div section article main aside nav header footer form table td th ul ol dl".split())
 BLOCKS = LAYOUT | set(
@@ -47,7 +47,19 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Python refuses to convert thousands of digits, and no such number is a character.
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{99,};?")
-_DISTINCT_SIBLINGS = 8
+# The label and the size with which each node of an outline begins. Labels need no escapes.
+_OUTLINE_NODE = re.compile(r'"([^"]*)",([0-9]+)')
+# A longer path is named by its digest, so that names do not grow with the depth of a page.
+_LONGEST_PATH = 200
+
+
+@dataclass(slots=True, eq=False)
+class _Shape:
+    """A subtree of an outline. ``_shape`` makes equal ones the same object."""
+
+    label: str
+    size: int
+    children: tuple["_Shape", ...]
 
 
 @dataclass(slots=True, eq=False)
@@ -59,7 +71,9 @@ class _Element:
     in_main: bool = False
     in_article: bool = False
     children: list = field(default_factory=list)
-    twin: int = 0
+    cleared_for: tuple[str, ...] = ()
+    shape: _Shape | None = None
+    offset: int = 0
     node: int = 0
 
 
@@ -80,7 +94,9 @@ class _Reader:
 
     def __init__(self):
         self.open = [_Element("body", "body", None)]
+        self.elements = self.open.copy()
         self.blocks: list[tuple[_Element, str, int]] = []
+        self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars, self._in_link = 0, False
         self._muted_by: list[str] = []
@@ -112,22 +128,30 @@ class _Reader:
     def _start_block(self, tag: str, attributes: str) -> None:
         self.end_block()
         while self.open[-1].tag == "p" or self.open[-1].tag in CLOSES.get(tag, ()):
-            self.open.pop()
+            self._close()
             self._muted_by = []
-        parent = self.open[min(len(self.open), MAX_DEPTH) - 1]
+        parent = self.open[-1]
         label, furniture, is_main = _describe(tag, attributes)
         furniture |= tag == "header" and not (parent.in_article or parent.in_main)
         inside = parent.in_main or is_main, parent.in_article or tag == "article"
         element = _Element(tag, label, parent, furniture, *inside)
         parent.children.append(element)
+        self.elements.append(element)
         self.open.append(element)
+        self._open_tags[tag] += 1
         if is_main or (tag == "h1" and element.in_article):
             self._clear_wrappers(element, "in_main" if is_main else "in_article")
 
+    def _close(self) -> str:
+        tag = self.open.pop().tag
+        self._open_tags[tag] -= 1
+        return tag
+
     @staticmethod
     def _clear_wrappers(element: _Element, region: str) -> None:
         """What encloses the main part or a headlined article is no furniture, whatever its name."""
-        while element := element.parent:
+        while (element := element.parent) and region not in element.cleared_for:
+            element.cleared_for += (region,)
             if not getattr(element, region) and element.tag in ("div", "form"):
                 element.furniture = False
 
@@ -135,9 +159,8 @@ class _Reader:
         if tag in BLOCKS:
             self.end_block()
             self._muted_by, self._in_link = [], False
-            for depth in range(len(self.open) - 1, max(len(self.open) - MAX_DEPTH, 0), -1):
-                if self.open[depth].tag == tag:
-                    del self.open[depth:]
+            while self._open_tags[tag]:
+                if self._close() == tag:
                     break
         else:
             self._in_link &= tag != "a"
@@ -145,33 +168,40 @@ class _Reader:
                 self._muted_by.pop()
 
 
-def _outline(element: _Element) -> tuple:
-    """The element as (label, size, children), with repeated paragraphs, items and rows as one."""
-    children, places = [], {}
-    for child in element.children:
-        child.furniture |= element.furniture
-        shape = _outline(child)
-        twins = places.setdefault(shape, [])
-        if len(twins) < (_DISTINCT_SIBLINGS if child.tag in LAYOUT else 1):
-            twins.append(len(children))
-            children.append(shape)
-        child.twin = twins[-1]
-    return element.label, 1 + sum(shape[1] for shape in children), tuple(children)
+def _shape(label: str, children: Sequence[_Shape], known: dict) -> _Shape:
+    key = label, tuple(children)
+    if key not in known:
+        known[key] = _Shape(label, 1 + sum(child.size for child in children), key[1])
+    return known[key]
 
 
-def _first_nodes(outline: tuple, node: int) -> list[int]:
-    """The preorder numbers of the children of the outline that has number ``node``."""
-    firsts = [node + 1]
-    for child in outline[2]:
-        firsts.append(firsts[-1] + child[1])
-    return firsts
+def _outline(elements: Sequence[_Element]) -> _Shape:
+    """The shape of a page's elements, with repeated paragraphs, items and rows as one.
 
-
-def _number(element: _Element, outline: tuple, node: int) -> None:
-    element.node = node
-    firsts = _first_nodes(outline, node)
-    for child in element.children:
-        _number(child, outline[2][child.twin], firsts[child.twin])
+    Each element learns the ``offset`` of its preorder number from that of its parent.
+    """
+    known = {}
+    for element in reversed(elements):
+        children, offsets, size = [], {}, 1
+        for child in element.children:
+            child.offset = size if child.tag in LAYOUT else offsets.setdefault(child.shape, size)
+            if child.offset == size:
+                children.append(child.shape)
+                size += child.shape.size
+        element.shape = _shape(element.label, children, known)
+    return elements[0].shape
+
+
+def _as_json(outline: _Shape) -> str:
+    """The outline as nested [label, size, children]."""
+    pieces, pending = [], [outline]
+    while pending:
+        if shape := pending.pop():
+            pieces.append(f'["{shape.label}",{shape.size},[')
+            pending += [None, *reversed(shape.children)]
+        else:
+            pieces.append("]]")
+    return "".join(pieces).replace("][", "],[")
 
 
 def read_page(html: str) -> tuple[str, list[tuple[int, str, int, bool]]]:
@@ -192,75 +222,149 @@ def read_page(html: str) -> tuple[str, list[tuple[int, str, int, bool]]]:
     reader.text(html[position:])
     reader.end_block()
 
-    outline = _outline(reader.open[0])
-    _number(reader.open[0], outline, 0)
+    outline = _outline(reader.elements)
+    for element in reader.elements[1:]:
+        element.node = element.parent.node + element.offset
+        element.furniture |= element.parent.furniture
     blocks = [block for block in reader.blocks if not block[0].furniture]
     blocks = [block for block in blocks if block[0].in_main] or blocks
     blocks = [block for block in blocks if block[0].in_article] or blocks
     placed = [(at.node, text, links, at.in_main or at.in_article) for at, text, links in blocks]
-    return json.dumps(outline, separators=(",", ":")), placed
+    return _as_json(outline), placed
+
+
+def _nodes_of_json(outline: str) -> list[tuple[str, int]]:
+    return [(label, int(size)) for label, size in _OUTLINE_NODE.findall(outline)]
+
 
+def _nodes_of_tree(outline: tuple) -> Iterator[tuple[str, int]]:
+    pending = [outline]
+    while pending:
+        label, size, children = pending.pop()
+        yield label, size
+        pending += reversed(children)
 
-def _equal_run(ours: Iterable[tuple], theirs: Iterable[tuple]) -> int:
-    """How many outlines the two sequences have in common before they first differ."""
+
+def _assembled(nodes: Iterable[tuple[str, int]], known: dict) -> _Shape:
+    """The shape whose nodes have these labels and sizes, in preorder."""
+    done = []
+    for label, size in reversed(list(nodes)):
+        children = []
+        while size > 1:
+            children.append(done.pop())
+            size -= children[-1].size
+        done.append(_shape(label, children, known))
+    return done[0]
+
+
+def _numbered_children(shape: _Shape, node: int) -> list[tuple[_Shape, int]]:
+    """The children of the shape that has number ``node``, each with its preorder number."""
+    firsts = accumulate((child.size for child in shape.children), initial=node + 1)
+    return list(zip(shape.children, firsts, strict=False))
+
+
+def _equal_run(ours: Iterable[_Shape], theirs: Iterable[_Shape]) -> int:
+    """How many shapes the two sequences have in common before they first differ."""
     return sum(takewhile(bool, map(eq, ours, theirs)))
 
 
-def _align(ours: Sequence[tuple], theirs: Sequence[tuple]) -> list[tuple[int, int]]:
-    """The largest matching of two rows of (outline, node) siblings, by dynamic programming.
+def _differing(left: _Shape, right: _Shape) -> tuple[int, Sequence[_Shape], Sequence[_Shape]]:
+    """Where the children of two shapes begin to differ, and both rows without their equal ends."""
+    ours, theirs = left.children, right.children
+    head = _equal_run(ours, theirs)
+    tail = _equal_run(reversed(ours[head:]), reversed(theirs[head:]))
+    return head, ours[head : len(ours) - tail], theirs[head : len(theirs) - tail]
+
 
-    A cell holds its number of pairs, the pairs that it adds and the cell that it continues.
+def _align(left: _Shape, right: _Shape, aligned: dict) -> tuple[int, list[tuple[int, int]]]:
+    """The size of the largest matching of two shapes, and the places of the children it pairs.
+
+    Their children are ``aligned`` already. A cell of the dynamic programme holds its number of
+    pairs, the places that it adds and the cell that it continues.
     """
-    best = [(0, [], None)] * (len(theirs) + 1)
-    for child, node in ours:
+    head, ours, theirs = _differing(left, right)
+    best = [(0, None, None)] * (len(theirs) + 1)
+    for place, child in enumerate(ours, head):
         row = best[:1]
-        for at, (other, partner) in enumerate(theirs):
-            paired = match_trees(child, other, (node, partner))
-            extended = (best[at][0] + len(paired), paired, best[at])
+        for at, other in enumerate(theirs):
+            paired = aligned[child, other][0] if child.label == other.label else 0
+            extended = (best[at][0] + paired, (place, head + at), best[at])
             row.append(max(best[at + 1], row[at], extended, key=itemgetter(0)))
         best = row
-    pairs, cell = [], best[-1]
-    while cell:
-        _, paired, cell = cell
-        pairs += paired
+    tail = len(left.children) - head - len(ours)
+    places, cell = [(at, at) for at in range(-tail, head)], best[-1]
+    while cell[1]:
+        _, added, cell = cell
+        places.append(added)
+    return left.size - sum(child.size for child in ours) + best[-1][0], places
+
+
+def _alignments(left: _Shape, right: _Shape) -> dict:
+    """Align each pair of shapes on which the matching of these two depends, once."""
+    needed, pending = {(left, right)}, [(left, right)]
+    while pending:
+        ours, theirs = map(set, _differing(*pending.pop())[1:])
+        fresh = {(a, b) for a in ours for b in theirs if a.label == b.label} - needed
+        needed |= fresh
+        pending += fresh
+    aligned = {}
+    for pair in sorted(needed, key=lambda pair: pair[0].size):
+        aligned[pair] = _align(*pair, aligned)
+    return aligned
+
+
+def _matched_nodes(left: _Shape, right: _Shape) -> list[tuple[int, int]]:
+    if left.label != right.label:
+        return []
+    aligned = _alignments(left, right)
+    pairs, pending = [], [(left, 0, right, 0)]
+    while pending:
+        shape, node, other, partner = pending.pop()
+        if shape is other:
+            pairs += ((node + step, partner + step) for step in range(shape.size))
+        else:
+            pairs.append((node, partner))
+            ours, theirs = _numbered_children(shape, node), _numbered_children(other, partner)
+            pending += ((*ours[at], *theirs[to]) for at, to in aligned[shape, other][1])
     return pairs
 
 
-def match_trees(
-    left: tuple, right: tuple, nodes: tuple[int, int] = (0, 0)
-) -> list[tuple[int, int]]:
+def match_trees(left: tuple, right: tuple) -> list[tuple[int, int]]:
     """The pairs of nodes in a largest matching of two outlines that keeps ancestry and order.
 
     This is Yang's simple tree matching: roots match if their labels do, and their children are
     aligned by dynamic programming. Equal children at either end can find no better partner than
     each other, so the quadratic work is spent only on the stretch in which two pages differ.
     """
-    if left[0] != right[0]:
-        return []
-    ours = list(zip(left[2], _first_nodes(left, nodes[0]), strict=False))
-    theirs = list(zip(right[2], _first_nodes(right, nodes[1]), strict=False))
-    head = _equal_run(left[2], right[2])
-    tail = _equal_run(reversed(left[2][head:]), reversed(right[2][head:]))
-    pairs = [nodes, *_align(ours[head : len(ours) - tail], theirs[head : len(theirs) - tail])]
-    for at in range(-tail, head):
-        (child, node), (_, partner) = ours[at], theirs[at]
-        pairs += ((node + step, partner + step) for step in range(child[1]))
-    return sorted(pairs)
+    known = {}
+    shapes = (_assembled(_nodes_of_tree(outline), known) for outline in (left, right))
+    return sorted(_matched_nodes(*shapes))
 
 
 def slots_of(outline: str, model: str) -> list[str]:
     """A name for each node of an outline that is the same on all pages aligned with this model.
 
     A node without a partner in the model is named by its path from the nearest node that has one.
+    Layout siblings that would share such a path are numbered.
     """
-    tree = json.loads(outline)
-    partners, names = dict(match_trees(tree, json.loads(model))), []
-
-    def name(subtree: tuple, above: str) -> None:
-        own = str(partners.get(len(names), f"{above}/{subtree[0]}"))
-        names.append(own)
-        for child in subtree[2]:
-            name(child, own)
-
-    name(tree, "")
+    known = {}
+    tree, other = (_assembled(_nodes_of_json(text), known) for text in (outline, model))
+    names = [""] * tree.size
+    for node, partner in _matched_nodes(tree, other):
+        names[node] = str(partner)
+    pending = [("", [(tree, 0)])]
+    while pending:
+        above, siblings = pending.pop()
+        repeats = {}
+        for shape, node in siblings:
+            if not names[node]:
+                path = f"{above}/{shape.label}"
+                repeats[path] = repeats.get(path, 0) + 1
+                if repeats[path] > 1 and shape.label.partition(".")[0] in LAYOUT:
+                    path += f"#{repeats[path]}"
+                if len(path) > _LONGEST_PATH:
+                    path = blake2b(path.encode(), digest_size=16).hexdigest()
+                names[node] = path
+            if shape.children:
+                pending.append((names[node], _numbered_children(shape, node)))
     return names

@@ -52,6 +52,31 @@ def test_blocks_of_one_page(html, blocks):
     assert blocks_of(html) == blocks
 
 
+@pytest.mark.parametrize("depth", [150, 30_000])
+def test_marks_and_end_tags_reach_across_any_depth(depth):
+    deep = "<div>" * depth
+    assert blocks_of(f"{deep}<nav><ul><li>menu</ul></nav><p>text<div id=comments><p>c") == ["text"]
+    assert blocks_of(f"{deep}<p>out<main><p>out<article><p>in</article></main>") == ["in"]
+    assert blocks_of(f"<nav>{deep}menu</nav><p>text") == ["text"]
+    model, outline = (read_page(html)[0] for html in (f"{deep}<p>", f"{deep}<ul>{deep}</ul><p>"))
+    slots = slots_of(outline, model)
+    assert slots[-1] == str(depth + 1)
+    assert len(set(slots)) == 2 * depth + 3
+
+
+def test_every_layout_sibling_has_a_slot_of_its_own():
+    outline, blocks = read_page("<div>text</div>" * 40)
+    for model in (outline, read_page("<div></div>")[0]):
+        slots = slots_of(outline, model)
+        assert len({slots[node] for node, *_ in blocks}) == 40
+
+
+def test_a_menu_is_told_from_the_content_after_many_siblings_of_its_shape(spark):
+    page = "<div></div>" * 12 + "<div><a href=/a>{}</a></div><div>{}</div>"
+    rows = [(n, f"a://host/{n}", page.format(prose(9 + n, 3), prose(n, 30))) for n in range(4)]
+    assert extracted(spark, rows) == Counter((n, url, prose(n, 30)) for n, url, _ in rows)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from([*PLAIN_TAGS, "word"])))
 def test_no_arrangement_of_plain_tags_loses_text(pieces):
