@@ -19,8 +19,10 @@ class ResponseIntake(StreamJob):
     folder per outcome receives both kinds, so each body is parsed once and they commit together.
     """
 
+    folders_by = ("outcome",)
+
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        return self._append(parse_responses(source, self.policy), "outcome")
+        return self._append(parse_responses(source, self.policy))
 
     def read(self) -> DataFrame:
         """The clean readings so far; ``ingested_at`` is when their response was fetched."""
@@ -40,12 +42,14 @@ class ResponseIntake(StreamJob):
 class LatenessRouter(StreamJob):
     """Files each reading in the folder of its ``lateness_tier``, so that none is dropped unseen."""
 
+    folders_by = ("tier",)
+
     def writer(self, source: DataFrame) -> DataStreamWriter:
         late_seconds = whole_spans(micros_between("observed_at", "ingested_at"), SECOND)
         routed = source.withColumns(
             {"late_seconds": late_seconds, "tier": lateness_tier(self.policy)}
         )
-        return self._append(routed, "tier")
+        return self._append(routed)
 
     def read(self) -> DataFrame:
         """The readings routed so far, with their tier and lateness."""

@@ -38,6 +38,10 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# A task sorts all its rows by folder, unless it may keep more files open than there are folders.
+OPEN_FILES = 8
+# The sink asks the job's own session at every trigger, not the copy that the query takes.
+_FOLDER_DEFAULTS = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}
 
 
 def interval(span: timedelta) -> str:
@@ -69,13 +73,18 @@ def watch(spark: SparkSession, path: str, table: Table, **options: str) -> DataF
     return spark.readStream.schema(table.schema).options(**chosen).parquet(path)
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset options while a query starts, which is when it copies the session's."""
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """The options that are needed while a query starts, which is when it copies the session's."""
     defaults = dict(_DEFAULTS)
     if is_local(spark):
         # Nothing coalesces a stream's partitions, and each has a state store of its own.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return defaults
+
+
+@contextmanager
+def _where_unset(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Fill in, for this block, those of the options that the session leaves unset."""
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
         for name in unset:
@@ -91,8 +100,13 @@ class StreamJob(ABC):
 
     Rows that are final go to Spark's exactly-once file sink. What the stream may still revise is
     published from its committed state after each trigger, a step that is safe to repeat.
+
+    Attributes:
+        folders_by: Columns with a few values, for each of which the sink keeps a folder.
     """
 
+    folders_by: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY):
         apply_required_settings(spark)
         self.spark, self.folder, self.policy = spark, folder, policy
@@ -108,30 +122,34 @@ class StreamJob(ABC):
 
     def run_once(self, source: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
-        self._start(source, availableNow=True).awaitTermination()
+        with self._running(source, availableNow=True) as query:
+            query.awaitTermination()
         self.publish()
 
     def follow(self, source: DataFrame, stop: Event, every: timedelta = POLL_INTERVAL) -> None:
         """Keep processing at an interval until ``stop`` is set or the stream fails."""
-        query = self._start(source, processingTime=interval(every))
         published = None
-        try:
+        with self._running(source, processingTime=interval(every)) as query:
             while not stop.is_set() and not query.awaitTermination(_PROGRESS_CHECK_SECONDS):
                 done = [p.batchId for p in query.recentProgress if "addBatch" in p.durationMs]
                 if done and done[-1] != published:
                     published = done[-1]
                     self.publish()
-        finally:
-            query.stop()
 
-    def _start(self, source: DataFrame, **trigger: bool | str) -> StreamingQuery:
+    @contextmanager
+    def _running(self, source: DataFrame, **trigger: bool | str) -> Iterator[StreamingQuery]:
         writer = self.writer(source).option("checkpointLocation", self.checkpoint)
-        with _stream_defaults(self.spark):
-            return writer.trigger(**trigger).start()
-
-    def _append(self, rows: DataFrame, *folders_by: str) -> DataStreamWriter:
+        with _where_unset(self.spark, _FOLDER_DEFAULTS if self.folders_by else {}):
+            with _where_unset(self.spark, _stream_defaults(self.spark)):
+                query = writer.trigger(**trigger).start()
+            try:
+                yield query
+            finally:
+                query.stop()
+
+    def _append(self, rows: DataFrame) -> DataStreamWriter:
         sink = rows.writeStream.format("parquet").option("path", self.output)
-        return sink.partitionBy(*folders_by)
+        return sink.partitionBy(*self.folders_by)
 
     def _appended(self, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.output)

@@ -103,6 +103,8 @@ class WarehouseFeed(StreamJob):
     come after their poll was loaded are quarantined as ``TOO_LATE``.
     """
 
+    folders_by = ("storable",)
+
     def __init__(
         self, spark: SparkSession, folder: str, warehouse: str, policy: Policy = DEFAULT_POLICY
     ):
@@ -115,7 +117,7 @@ class WarehouseFeed(StreamJob):
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         screened = with_reasons(source, self.warehouse().read(DIM_PARAMETER))
-        return self._append(screened.withColumn("storable", F.isnull("reasons")), "storable")
+        return self._append(screened.withColumn("storable", F.isnull("reasons")))
 
     def publish(self) -> None:
         # The bookmark only spares reading old journal files; the audit log decides what is due.

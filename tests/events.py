@@ -48,6 +48,15 @@ class EventLog:
                     totals[counter["ID"]] = int(counter["Value"])
         return sum(totals.values())
 
+    def writing_stages(self) -> Iterator[set[str]]:
+        """The operators of each stage that wrote rows, with those that a sink adds to the plan."""
+        for event in self._events():
+            stage = event.get("Stage Info", {})
+            counters = {counter["Name"] for counter in stage.get("Accumulables", ())}
+            if "internal.metrics.output.recordsWritten" in counters:
+                scopes = (rdd["Scope"] for rdd in stage["RDD Info"] if "Scope" in rdd)
+                yield {json.loads(scope)["name"] for scope in scopes}
+
     def _flush(self) -> None:
         self._spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
 

@@ -13,7 +13,7 @@ import pytest
 
 from gaugehouse.queries import streams
 from gaugehouse.streaming.intake import LatenessRouter, ResponseIntake
-from gaugehouse.streaming.job import StreamJob, watch
+from gaugehouse.streaming.job import OPEN_FILES, StreamJob, watch
 from gaugehouse.streaming.polls import TOO_LATE, FirstOffers, WarehouseFeed
 from gaugehouse.streaming.silences import SilenceAlerts
 from gaugehouse.streaming.summaries import DailySummaries, HourlySummaries, LatestReadings
@@ -152,6 +152,46 @@ def test_each_tier_has_its_own_folder(spark, tmp_path):
     assert len(list(Path(job.output).glob("tier=*"))) == 4
 
 
+@pytest.mark.parametrize("following", [False, True])
+@pytest.mark.parametrize("column", ["tier", "outcome", "storable"])
+def test_no_trigger_holds_its_rows_to_file_them_in_folders(
+    spark, tmp_path, events, monkeypatch, column, following
+):
+    folder, inbox, stop = str(tmp_path), str(tmp_path / "inbox"), Event()
+    # The error page and the damaged records are made up.
+    bodies = [b"<html>", body(), body(17), body(record(observed_at="noon")), body(record())]
+    job, table, one_per_folder = {
+        "tier": (
+            LatenessRouter(spark, folder),
+            FACT_TELEMETRY,
+            [{"observed_at": ago(days=age)} for age in (-1, 2, 40, 41)],
+        ),
+        "outcome": (ResponseIntake(spark, folder), FEED_RESPONSES, [{"body": b} for b in bodies]),
+        "storable": (
+            WarehouseFeed(spark, folder, f"{folder}/warehouse"),
+            STAGED_READINGS,
+            [{}, {"parameter": "soil"}],
+        ),
+    }[column]
+    for _ in range(2):
+        build(spark, table, *one_per_folder * 3).coalesce(1).write.mode("append").parquet(inbox)
+    source = watch(spark, inbox, table, maxFilesPerTrigger="1")
+    monkeypatch.setattr(job, "publish", lambda: job._committed_batches() == [0, 1] and stop.set())
+    settings = spark.conf.getAll
+    events.skip()
+    if following:
+        job.follow(source, stop, timedelta(milliseconds=100))
+    else:
+        job.run_once(source)
+    *_, first_trigger, second_trigger = events.writing_stages()
+    assert "Sort" not in first_trigger | second_trigger
+    filed = spark.read.parquet(job.output).groupBy(column).count()
+    assert rows_of(filed, "count") == [(6,)] * len(one_per_folder)
+    # At the limit the sink would fall back on a sort of its own, which no stage shows.
+    assert len(one_per_folder) < OPEN_FILES
+    assert spark.conf.getAll == settings
+
+
 def test_each_poll_gets_one_audit_row_and_bad_rows_are_quarantined(spark, tmp_path):
     job = WarehouseFeed(spark, str(tmp_path), str(tmp_path / "warehouse"))
     deliver(job, STAGED_READINGS, {"ingested_at": ago(minutes=15)}, {}, {"parameter": "soil"})
